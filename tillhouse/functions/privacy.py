@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
+import secrets
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from tillhouse.session import small_frame
 
 SECRET_SETTING = "spark.tillhouse.token.secret"
 SECRET_VARIABLE = "TILLHOUSE_TOKEN_SECRET"
+_SET_SECRET = f"Tokens need a secret: set {SECRET_SETTING} or ${SECRET_VARIABLE}"
 
 # Block size of SHA-256 and the inner and outer pads of HMAC (RFC 2104).
 _BLOCK_BYTES = 64
@@ -60,6 +64,13 @@ def configured_secret(spark: SparkSession) -> str | None:
     return spark.conf.get(SECRET_SETTING, None) or os.environ.get(SECRET_VARIABLE)
 
 
+@cache
+def throwaway_secret() -> str:
+    """A random secret that lasts as long as this process, for results that nobody keeps."""
+    logging.getLogger(__name__).warning("%s. Until then they differ from run to run.", _SET_SECRET)
+    return secrets.token_hex(32)
+
+
 def tokenizer(spark: SparkSession, secret: str | None = None) -> Tokenizer:
     """A function from a column to its 44-character HMAC-SHA-256 tokens.
 
@@ -68,7 +79,7 @@ def tokenizer(spark: SparkSession, secret: str | None = None) -> Tokenizer:
     """
     secret = secret or configured_secret(spark)
     if not secret:
-        raise ValueError(f"Tokens need a secret: set {SECRET_SETTING} or ${SECRET_VARIABLE}")
+        raise ValueError(_SET_SECRET)
     key = secret.encode()
     if len(key) > _BLOCK_BYTES:
         key = hashlib.sha256(key).digest()

@@ -85,6 +85,11 @@ def named_values(names: Column, values: Column) -> Column:
     )
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` for a ``select``, such that Spark won't copy it into the filters that follow."""
+    return F.explode(F.array(value))
+
+
 def as_json(record: Column) -> Column:
     """A struct as JSON text that loses nothing, for people who review rejected rows."""
     return F.to_json(record, JSON_MICROSECONDS)

@@ -5,6 +5,8 @@ Silver tables are not here: they follow from their configuration in ``plans.silv
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from tillhouse.functions.money import MONEY, MONEY_TOTAL, RATE
 from tillhouse.sources.tables import Field, TableSpec
 
@@ -17,6 +19,12 @@ DETAIL_FEED = "money_in_extended_details"
 # How the fact's transaction_source names each payment feed.
 SOURCE_TAGS = {CARD_FEED: "CARD", ACCOUNT_FEED: "ACCOUNT"}
 
+# How the control table names the card, account and detail feeds.
+CONTROL_NAMES = ("Card_MoneyIn", "Account_MoneyIn", "MoneyIn_Extended_Details")
+
+# Where every high-water mark starts. A version dated at or before it is never loaded.
+BEGINNING = datetime(1900, 1, 1)
+
 # The columns of the feeds, in the order in which they break ties between versions.
 PAYMENT_COLUMNS = (
     "transaction_id",
@@ -189,6 +197,20 @@ REVENUE_SUMMARY = TableSpec(
     by_day="transaction_date_sk",
 )
 
+LIVE_REVENUE = TableSpec(
+    "gold",
+    "live_revenue",
+    (
+        Field("transaction_date", "date"),
+        Field("company_category"),
+        *REVENUE_FIELDS,
+        Field("refreshed_by"),
+    ),
+    by_day="transaction_date",
+)
+
+STAR = (FACT, DIM_DATE, DIM_CUSTOMER, DIM_COMPANY, DIM_CURRENCY)
+
 # Bookkeeping
 
 WATERMARKS = TableSpec(
@@ -274,6 +296,7 @@ INGESTED_FILES = TableSpec(
         Field("batch_id"),
         Field("ingestion_timestamp", TIME),
     ),
+    single_file=True,
 )
 
 UPLOAD_FIELDS = TableSpec(
@@ -333,8 +356,10 @@ QUALITY_SCORES = TableSpec(
         Field("score", "double"),
         Field("alarm", "boolean"),
         Field("worst_rule"),
+        Field("batch_id"),
+        Field("load_key"),
     ),
-    key=("source_system", "arrival_date"),
+    by_batch="load_key",
 )
 
 RULE_RESULTS = TableSpec(

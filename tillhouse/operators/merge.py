@@ -10,17 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.versions import latest_per_key
-from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Table
 
 MAX_BROADCAST_KEYS = 4_000_000
 
 
 class Replacement(NamedTuple):
-    """The complete new content of some days of a table."""
+    """The complete new content of some days of a table, or with ``days`` None of all of it."""
 
     rows: DataFrame
-    days: list[int]
+    days: list[int] | None
+
+    def apply_to(self, table: Table) -> None:
+        if self.days is None:
+            table.overwrite(self.rows)
+        else:
+            table.replace_days(self.rows, self.days)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -53,47 +58,32 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Da
     return kept.unionByName(incoming.select(stored.columns))
 
 
-def upsert(table: Table, incoming: DataFrame, days: Sequence[int] | None = None) -> None:
-    """Insert or overwrite rows by the table's key, rewriting only the days concerned.
+def upsert(table: Table, incoming: DataFrame) -> None:
+    """Insert or overwrite rows by the table's key, rewriting only the days that they belong in.
 
-    ``days`` must name the days that the rows go to and the days that hold their keys now. It can
-    be left out for rows that never change their day.
+    This is for keys that never change their day. ``incoming`` is read several times.
     """
-    key = table.recover().spec.key
-    if not table.has_data():
+    if not table.recover().has_data():
         table.append(incoming)
-    elif not table.spec.by_day:
-        table.overwrite(merge_rows(table.read(), incoming, key))
-    else:
-        days = table.days_of(incoming) if days is None else days
-        table.replace_days(merge_rows(table.read(days), incoming, key), days)
+        return
+    days = table.days_of(incoming) if table.spec.by_day else None
+    Replacement(merge_rows(table.read(days), incoming, table.spec.key), days).apply_to(table)
 
 
-def plan_newest_wins(table: Table, incoming: DataFrame, version: str) -> Replacement:
-    """The days of ``table`` that change if each key keeps its latest row, stored or incoming.
+def plan_newest_wins(table: Table, versions: DataFrame, version: str) -> Replacement:
+    """What changes in ``table`` if each key keeps its latest row, stored or among ``versions``.
 
-    ``incoming`` should be staged and have one row per key. A key can move to another day, so the
-    whole table is searched for it, but only its key and day columns are read for that.
+    The outcome depends neither on the order of such merges nor on how often one is repeated. A
+    key can move to another day, so the whole table is searched for it, but only its key and day
+    columns are read for that. ``versions`` is read several times, so it should be staged.
     """
     key = list(table.spec.key)
-    incoming = incoming.select(table.spec.columns)
-    days = table.days_of(table.read().join(incoming, key, "left_semi").unionByName(incoming))
-    return Replacement(_keep_newest(table.read(days), incoming, key, version), days)
-
-
-def merge_newest_wins(table: Table, incoming: DataFrame, version: str, staging: Staging) -> None:
-    """Upsert rows, one per key, unless the stored row is newer or wins the tie.
-
-    The result depends neither on the order of merges nor on how often one is repeated.
-    """
-    if not table.recover().has_data():
-        table.append(incoming)
-        return
-    incoming = staging.freeze(incoming.select(table.spec.columns))
+    versions = versions.select(table.spec.columns)
+    days = None
     if table.spec.by_day:
-        table.replace_days(*plan_newest_wins(table, incoming, version))
-    else:
-        table.overwrite(_keep_newest(table.read(), incoming, list(table.spec.key), version))
+        rivals = table.read().join(versions.select(key).distinct(), key, "left_semi")
+        days = table.days_of(rivals.unionByName(versions))
+    return Replacement(latest_per_key(table.read(days).unionByName(versions), key, version), days)
 
 
 def compare_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -119,9 +109,3 @@ def added_or_changed(before: DataFrame, after: DataFrame, key: Sequence[str]) ->
     effect = F.when(F.col("before").isNull(), "added").otherwise("changed")
     differences = compare_rows(before, after, key).where("after IS NOT NULL")
     return differences.select(*key, "after.*", effect.alias("effect"))
-
-
-def _keep_newest(stored: DataFrame, incoming: DataFrame, key: list[str], version: str) -> DataFrame:
-    keys = incoming.select(key)
-    contested = stored.join(keys, key, "left_semi").unionByName(incoming)
-    return stored.join(keys, key, "left_anti").unionByName(latest_per_key(contested, key, version))

@@ -61,21 +61,25 @@ def mask_columns(rows: DataFrame, tags: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: MASKS[tag](F.col(name)) for name, tag in tags.items()})
 
 
-def tokenize_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Replace columns by their tokens under the configured secret."""
-    token = tokenizer(rows.sparkSession)
+def tokenize_columns(
+    rows: DataFrame, columns: Iterable[str], secret: str | None = None
+) -> DataFrame:
+    """Replace columns by their tokens under ``secret``, by default the configured one."""
+    token = tokenizer(rows.sparkSession, secret)
     return rows.withColumns({name: token(F.col(name)) for name in columns})
 
 
-def persona_view(rows: DataFrame, layer: str, persona: str, policy: AccessPolicy) -> DataFrame:
-    """A table of ``layer`` as ``persona`` may see it. Raises ``PermissionError`` if they may not."""
+def persona_view(
+    rows: DataFrame, layer: str, persona: str, policy: AccessPolicy, secret: str | None = None
+) -> DataFrame:
+    """A table of ``layer`` as ``persona`` may see it; ``PermissionError`` if they may not."""
     treatment = policy.treatment(persona, layer)
     if treatment == CLEAR:
         return rows
     if treatment == MASKED:
         return mask_columns(rows, policy.personal_columns(rows, layer))
     if treatment == TOKENIZED:
-        return tokenize_columns(rows, policy.personal_columns(rows, layer))
+        return tokenize_columns(rows, policy.personal_columns(rows, layer), secret)
     raise PermissionError(f"{persona!r} has no access to {layer!r}")
 
 
@@ -85,7 +89,9 @@ def expose(rows: DataFrame, view: str) -> DataFrame:
     return rows.sparkSession.table(view)
 
 
-def expose_to_personas(layers: Mapping[str, DataFrame], policy: AccessPolicy) -> DataFrame:
+def expose_to_personas(
+    layers: Mapping[str, DataFrame], policy: AccessPolicy, secret: str | None = None
+) -> DataFrame:
     """Create the view ``<persona>_<layer>`` wherever the policy allows it.
 
     Returns what each persona can see of each layer, counted in the views themselves: rows, and
@@ -99,8 +105,9 @@ def expose_to_personas(layers: Mapping[str, DataFrame], policy: AccessPolicy) ->
             rows.sparkSession.catalog.dropTempView(view)
             visible = rows.where("false")
         else:
-            visible = expose(persona_view(rows, layer, persona, policy), view)
-        values = " + ".join(["0L", *(f"count({name})" for name in policy.personal_columns(rows, layer))])
+            visible = expose(persona_view(rows, layer, persona, policy, secret), view)
+        counts = (f"count({name})" for name in policy.personal_columns(rows, layer))
+        values = " + ".join(["0L", *counts])
         return visible.selectExpr(
             f"'{persona}' AS persona",
             f"'{layer}' AS layer",
@@ -113,9 +120,9 @@ def expose_to_personas(layers: Mapping[str, DataFrame], policy: AccessPolicy) ->
     return union_all(exposure(persona, layer) for persona in policy.personas for layer in layers)
 
 
-def tokenized_payments(payments: DataFrame) -> DataFrame:
+def tokenized_payments(payments: DataFrame, secret: str | None = None) -> DataFrame:
     """Silver payments with a token for the customer and nothing else about the payer."""
-    return tokenize_columns(payments, ["customer_id"]).selectExpr(
+    return tokenize_columns(payments, ["customer_id"], secret).selectExpr(
         "source_system",
         "transaction_id",
         "customer_id AS customer_token",
@@ -125,10 +132,10 @@ def tokenized_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def tokenized_customers(customers: DataFrame) -> DataFrame:
+def tokenized_customers(customers: DataFrame, secret: str | None = None) -> DataFrame:
     """Customers under the same tokens. Emails are normalised first, so shared ones show."""
     normalised = customers.withColumn("email", F.lower(blank_to_null(F.col("email"))))
-    return tokenize_columns(normalised, ["customer_id", "email"]).selectExpr(
+    return tokenize_columns(normalised, ["customer_id", "email"], secret).selectExpr(
         "customer_id AS customer_token", "email AS email_token", "segment", "region"
     )
 

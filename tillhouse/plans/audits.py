@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import business_date, date_from_key, seconds_between, time_literal
 from tillhouse.functions.money import total
-from tillhouse.model import FACT_VALUES, PAYMENT_COLUMNS, TIME
+from tillhouse.model import BEGINNING, FACT_VALUES, PAYMENT_COLUMNS, TIME
 from tillhouse.operators.merge import compare_rows, union_all
 from tillhouse.operators.quality import (
     Rule,
@@ -21,7 +21,6 @@ from tillhouse.operators.quality import (
     repeated_keys,
 )
 from tillhouse.operators.versions import latest_per_key, with_validity_periods
-from tillhouse.plans.fact import BEGINNING
 from tillhouse.sources.staging import Staging
 
 STALE_RATE_DAYS = 7

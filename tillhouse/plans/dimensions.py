@@ -98,18 +98,23 @@ def company_dimension(profiles: DataFrame, lookup_codes: DataFrame, staging: Sta
     return companies.select("company_id", "company_name", "region", *places.columns)
 
 
-def currency_dimension(payments: DataFrame, quotes: DataFrame, lookup_codes: DataFrame) -> DataFrame:
-    """Every code that is paid in, quoted or listed and that fits the fact, exactly as written."""
-    listed = code_list(lookup_codes, "CURRENCY").selectExpr(
-        "code AS currency",
-        "code_name AS currency_name",
-        "parent_code AS currency_region",
-        "true AS is_listed",
+def listed_currencies(lookup_codes: DataFrame) -> DataFrame:
+    """The name and region of each currency in the hand-kept list."""
+    return code_list(lookup_codes, "CURRENCY").selectExpr(
+        "code AS currency", "code_name AS currency_name", "parent_code AS currency_region"
     )
+
+
+def currency_dimension(
+    payments: DataFrame, quotes: DataFrame, lookup_codes: DataFrame
+) -> DataFrame:
+    """Every code that is paid in, quoted or listed and that fits the fact, exactly as written."""
+    listed = listed_currencies(lookup_codes).withColumn("is_listed", F.lit(True))
+    quoted = quotes.select(F.explode(F.array("currency_from", "currency_to")).alias("currency"))
     mentions = union_all(
         [
             payments.selectExpr("currency", "true AS is_used"),
-            quotes.selectExpr("explode(array(currency_from, currency_to)) AS currency", "false AS is_used"),
+            quoted.selectExpr("currency", "false AS is_used"),
             listed.selectExpr("currency", "false AS is_used"),
         ]
     )

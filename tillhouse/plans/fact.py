@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from tillhouse.functions.dates import business_date, date_from_key, date_key, ti
 from tillhouse.functions.records import as_json
 from tillhouse.model import (
     ACCOUNT_FEED,
+    BEGINNING,
     CARD_FEED,
     DETAIL_COLUMNS,
     FACT_VALUE_FIELDS,
@@ -24,9 +23,6 @@ from tillhouse.operators.versions import latest_per_key
 from tillhouse.plans.pricing import FITS_IN_USD, PRICE_COLUMNS, USD, price_in_usd
 from tillhouse.sources.inputs import PaymentFeeds
 
-# Where every high-water mark starts. A version dated at or before it is never loaded.
-BEGINNING = datetime(1900, 1, 1)
-
 # What a row must satisfy to enter the fact. The first rule broken is the reason for its rejection.
 FACT_RULES = (
     required_fields("missing_value", FACT_VALUE_FIELDS),
@@ -131,36 +127,44 @@ def change_log(changes: DataFrame) -> DataFrame:
 
 def refused_changes(changes: DataFrame) -> DataFrame:
     """The rejected payments and orphan details among planned changes, as reject records."""
-    payments = changes.where("action = 'reject'")
-    orphans = changes.where("action = 'orphan'").withColumn("update_date", F.col("detail_update_date"))
-    with_detail = (*PAYMENT_COLUMNS, "transaction_method", "in_fee")
-    return _rejects(payments, F.col("transaction_source"), with_detail).unionByName(
-        _rejects(orphans, F.lit("DETAIL"), DETAIL_COLUMNS)
+    is_orphan = F.col("action") == "orphan"
+    detail = as_json(F.struct(*DETAIL_COLUMNS))
+    payment = as_json(F.struct(*PAYMENT_COLUMNS, "transaction_method", "in_fee"))
+    own_version = F.coalesce("update_date", "detail_update_date")
+    return _rejects(
+        changes.where(f"NOT {IS_WRITTEN}").withColumn("update_date", own_version),
+        F.when(is_orphan, "DETAIL").otherwise(F.col("transaction_source")),
+        F.when(is_orphan, detail).otherwise(payment),
     )
 
 
-def unidentified_rows(payments: DataFrame, details: DataFrame) -> DataFrame:
+def unidentified_rows(card: DataFrame, account: DataFrame, details: DataFrame) -> DataFrame:
     """Every payment and detail version without an id, as reject records."""
 
-    def without_id(versions: DataFrame) -> DataFrame:
-        return versions.where("transaction_id IS NULL").withColumn("reason", F.lit("null_id"))
+    def without_id(versions: DataFrame, source: Column, record: tuple[str, ...]) -> DataFrame:
+        rows = versions.where("transaction_id IS NULL").withColumn("reason", F.lit("null_id"))
+        return _rejects(rows, source, as_json(F.struct(*record)))
 
-    return _rejects(without_id(payments), F.col("transaction_source"), PAYMENT_COLUMNS).unionByName(
-        _rejects(without_id(details), F.lit("DETAIL"), DETAIL_COLUMNS)
+    payments = payment_versions(card, account)
+    return without_id(payments, F.col("transaction_source"), PAYMENT_COLUMNS).unionByName(
+        without_id(details, F.lit("DETAIL"), DETAIL_COLUMNS)
     )
 
 
 def repriced_rows(fact: DataFrame, quotes: DataFrame) -> DataFrame:
     """The stored rows for which ``quotes`` now give another rate or rate date, priced anew.
 
-    The stored price comes along as ``old_rate``, ``old_rate_date`` and ``old_amount_usd``. A row
-    whose new value would overflow is left out, and so keeps its price.
+    For the log, both prices come along as ``old_`` and ``new_`` columns. A row whose new value
+    would overflow is left out, and so keeps its price.
     """
-    old_names = dict(zip(PRICE_COLUMNS, ("old_rate", "old_rate_date", "old_amount_usd")))
-    foreign = fact.where(F.col("currency") != USD).withColumnsRenamed(old_names)
+    logged_as = dict(zip(PRICE_COLUMNS, ("rate", "rate_date", "amount_usd")))
+    foreign = fact.where(F.col("currency") != USD).withColumnsRenamed(
+        {column: f"old_{name}" for column, name in logged_as.items()}
+    )
     return (
         price_in_usd(foreign, quotes, date_from_key(F.col("transaction_date_sk")))
-        .where("NOT (exchange_rate_used <=> old_rate AND exchange_rate_date <=> old_rate_date)")
+        .withColumns({f"new_{name}": F.col(column) for column, name in logged_as.items()})
+        .where("NOT (new_rate <=> old_rate AND new_rate_date <=> old_rate_date)")
         .where(passes([FITS_IN_USD]))
     )
 
@@ -170,11 +174,11 @@ def _priced(payments: DataFrame, quotes: DataFrame) -> DataFrame:
     return price_in_usd(dated, quotes, F.col("transaction_date"))
 
 
-def _rejects(rows: DataFrame, source: Column, record: tuple[str, ...]) -> DataFrame:
+def _rejects(rows: DataFrame, source: Column, record: Column) -> DataFrame:
     return rows.select(
         source.alias("record_source"),
         "transaction_id",
         "update_date",
         "reason",
-        as_json(F.struct(*record)).alias("original_record"),
+        record.alias("original_record"),
     )

@@ -2,7 +2,7 @@
 
 The same three steps serve uploads, streamed events and tables: ``judge`` cleans rows and names
 the rules they break, ``with_original_record`` keeps the failures, and ``conform`` turns the rest
-into one typed, protected row per key. The configurations are in ``silver_sources``.
+into typed, protected rows. The configurations are in ``silver_sources``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.privacy import MASKS, tokenizer
 from tillhouse.functions.records import as_json, blank_to_null
-from tillhouse.model import TIME
+from tillhouse.model import QUALITY_SCORES, TIME
 from tillhouse.operators.quality import (
     Rule,
     failed_rules,
@@ -105,10 +105,20 @@ class SilverConfig:
 
     @property
     def quarantine(self) -> TableSpec:
+        """Failing rows with their original content, in one folder per load."""
         keys = dict.fromkeys(table.key for table in self.tables)
         names = ("source_system", "source_file_name", *keys, "failed_rules", "original_record")
-        fields = (*map(Field, names), Field("arrival_date", "date"), Field("batch_id"))
-        return TableSpec("quarantine", self.name, fields, by_day="arrival_date")
+        lineage = (Field("arrival_date", "date"), Field("batch_id"), Field("load_key"))
+        return TableSpec("quarantine", self.name, (*map(Field, names), *lineage), by_batch="load_key")
+
+    @property
+    def scores(self) -> TableSpec:
+        """The rows that each load checked and failed, per source and day of arrival."""
+        return replace(QUALITY_SCORES, name=f"{self.name}_{QUALITY_SCORES.name}")
+
+    def only(self, *sources: str) -> SilverConfig:
+        """This configuration for a lake that gets rows from only some of its source systems."""
+        return replace(self, tables=tuple(t for t in self.tables if t.source_system in sources))
 
     def with_cleaning(self, **expressions: str) -> SilverConfig:
         """This configuration with the cleaning of some columns added or corrected."""
@@ -150,31 +160,44 @@ def daily_scores(judged: DataFrame, checks: Checks) -> DataFrame:
 
 
 def typed(valid: DataFrame, table: SilverTable) -> DataFrame:
-    """Cast the table's fields to their types. The rules must have ruled out values that don't fit."""
+    """Cast the table's fields to their types. The rules must have excluded values that don't fit."""
     return valid.withColumns(
         {f.name: F.expr(f"CAST({f.name} AS {f.type})") for f in table.fields if f.type != "string"}
     )
 
 
-def conform(valid: DataFrame, table: SilverTable, key: list[str] | None = None) -> DataFrame:
-    """The latest version of each key: typed, with defaults filled and personal columns protected."""
-    key = key or [table.key]
-    rows = typed(valid, table).select([column.name for column in table.fields])
-    if table.ties_on_clear_values:
-        return _as_stored(latest_per_key(rows, key, table.version), table)
-    return latest_per_key(_as_stored(rows, table), key, table.version)
-
+def conform(valid: DataFrame, table: SilverTable, secret: str | None = None) -> DataFrame:
+    """Valid rows as they are stored: typed, with defaults filled and personal columns protected.
 
-def _as_stored(rows: DataFrame, table: SilverTable) -> DataFrame:
+    A key can still have several versions. Merging them into the table leaves the latest.
+    """
+    rows = typed(valid, table)
+    if table.ties_on_clear_values:
+        names = [column.name for column in table.fields]
+        rows = latest_per_key(rows.select(names), [table.key], table.version)
     protections = dict(MASKS)
     if any(personal.protection == TOKEN for personal in table.personal.values()):
-        protections[TOKEN] = tokenizer(rows.sparkSession)
+        protections[TOKEN] = tokenizer(rows.sparkSession, secret)
 
     def stored(column: Field) -> Column:
-        value = F.expr(f"coalesce({column.name}, {column.default})" if column.default else column.name)
+        value = F.col(column.name)
+        if column.default:
+            value = F.coalesce(value, F.expr(column.default))
         personal = table.personal.get(column.name)
         if personal:
             return protections[personal.protection](value).alias(personal.stored_as)
         return value.alias(column.name)
 
     return rows.select(*map(stored, table.fields))
+
+
+def rebuilt_rows(stored: DataFrame, versions: DataFrame, table: SilverTable) -> DataFrame:
+    """The table as ``versions`` alone would fill it. Unchanged rows keep their ``written_at``."""
+    content = F.struct(*table.values, "origin")
+    before = stored.select(table.key, content.alias("before"), F.col("written_at").alias("since"))
+    written_at = F.when(content.eqNullSafe(F.col("before")), F.col("since"))
+    return (
+        latest_per_key(versions, [table.key], table.version)
+        .join(before, table.key, "left")
+        .withColumn("written_at", F.coalesce(written_at, "written_at"))
+    )

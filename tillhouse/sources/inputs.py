@@ -84,3 +84,18 @@ class PaymentFeeds:
         """The feeds as a run at ``moment`` found them; None means everything."""
         feeds = (self.card, self.account, self.details, self.quotes)
         return PaymentFeeds(*(arrived_between(feed, None, moment) for feed in feeds))
+
+
+@dataclass(frozen=True)
+class MasterData:
+    """What payments are checked, priced and described with. The profiles are optional."""
+
+    lookup_codes: DataFrame
+    quotes: DataFrame
+    customers: DataFrame | None = None
+    companies: DataFrame | None = None
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> MasterData:
+        names = ("lookup_codes", "currencies", "customer_profiles", "company_profiles")
+        return cls(*(read_input(spark, folder, name) for name in names))

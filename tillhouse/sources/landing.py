@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import business_date, date_key, day_folders
-from tillhouse.functions.records import csv_fields, csv_values, json_fields, named_values
+from tillhouse.functions.records import computed_once, csv_fields, csv_values, json_fields, named_values
 from tillhouse.session import small_frame
 from tillhouse.sources.files import Location
 from tillhouse.sources.staging import Staging
@@ -33,6 +33,9 @@ from tillhouse.sources.tables import DAY_FOLDERS, in_day_folders
 
 UPLOAD = ["source_system", "file_name", "arrival_date"]
 
+Days = Collection[int] | None
+Files = DataFrame | None
+
 _IS_CSV = "endswith(file_name, '.csv')"
 _FORMAT_SCHEMAS = {
     "text": "line string",
@@ -41,13 +44,13 @@ _FORMAT_SCHEMAS = {
 
 
 class Uploads(Protocol):
-    """Where a job finds its uploads."""
+    """Where a job finds its uploads. ``days`` limits them to those yyyyMMdd days of arrival."""
 
-    def files(self) -> DataFrame:
+    def files(self, days: Days = None) -> DataFrame:
         """One row per upload: ``source_system``, ``file_name`` and ``arrival_date``."""
 
-    def records(self, staging: Staging, days: Collection[int] | None = None) -> DataFrame:
-        """The records of all uploads, or of those that arrived on the given yyyyMMdd days."""
+    def records(self, staging: Staging, days: Days = None, only: Files = None) -> DataFrame:
+        """The records of the uploads, or ``only`` of some rows of ``files``."""
 
 
 @dataclass(frozen=True)
@@ -56,17 +59,23 @@ class LandedLines:
 
     lines: DataFrame
 
-    def files(self) -> DataFrame:
-        return self._lines(None).select(UPLOAD).distinct()
+    def files(self, days: Days = None) -> DataFrame:
+        return self._lines(days).where("line_no = 1").select(UPLOAD)
 
-    def records(self, staging: Staging, days: Collection[int] | None = None) -> DataFrame:
-        lines = self._lines(days)
+    def records(self, staging: Staging, days: Days = None, only: Files = None) -> DataFrame:
+        lines = _of_files(self._lines(days), only)
         csv = lines.where(_IS_CSV)
         headers = _frozen_headers(csv.where("line_no = 1"), staging)
         csv_body = csv.where("line_no <> 1").join(headers, UPLOAD)
         return _parse(lines.where(f"NOT {_IS_CSV}"), csv_body, headers)
 
-    def _lines(self, days: Collection[int] | None) -> DataFrame:
+    def kinds(self) -> DataFrame:
+        """The upload and ``kind`` of every line, for which nothing has to be parsed."""
+        is_header = F.expr(f"{_IS_CSV} AND line_no = 1")
+        kind = F.when(is_header, "header").otherwise(_body_kind())
+        return self._lines(None).select(*UPLOAD, kind.alias("kind"))
+
+    def _lines(self, days: Days) -> DataFrame:
         lines = self.lines.withColumns(
             {"arrival_date": business_date("arrived_at"), "line": F.col("line_text")}
         )
@@ -85,14 +94,17 @@ class LandingFolder:
     path: str
     in_parts: bool = False
 
-    def files(self) -> DataFrame:
-        return self._scan("binaryFile", None).select(UPLOAD).distinct()
+    def files(self, days: Days = None) -> DataFrame:
+        return self._scan("binaryFile", days).select(UPLOAD).distinct()
 
-    def records(self, staging: Staging, days: Collection[int] | None = None) -> DataFrame:
+    def records(self, staging: Staging, days: Days = None, only: Files = None) -> DataFrame:
         """Files are read in splits like any text, so one huge file is still read in parallel."""
-        lines = self._scan("text", days)
+        scanned = self._scan("text", days)
+        lines = _of_files(scanned, only)
         csv = lines.where(_IS_CSV)
-        numbered = csv.withColumn("position", F.struct("split", F.monotonically_increasing_id()))
+        # Numbered as they are read, before a join can reorder them.
+        starts = scanned.where(f"{_IS_CSV} AND split.file_block_start = 0")
+        numbered = starts.withColumn("position", F.struct("split", F.monotonically_increasing_id()))
         first_lines = numbered.groupBy(UPLOAD).agg(F.min_by("line", "position").alias("line"))
         headers = _frozen_headers(first_lines, staging)
 
@@ -104,12 +116,13 @@ class LandingFolder:
         csv_body = csv.where("line <> header").unionByName(repeats)
         return _parse(lines.where(f"NOT {_IS_CSV}"), csv_body, headers)
 
-    def _scan(self, file_format: str, days: Collection[int] | None) -> DataFrame:
+    def _scan(self, file_format: str, days: Days) -> DataFrame:
         """The format's rows, with their upload and a ``split`` that sorts in reading order."""
         schema = _FORMAT_SCHEMAS[file_format]
         if not Location(self.spark, self.path).has_data():
-            upload = "source_system string, file_name string, arrival_date date, split int"
-            return small_frame(self.spark, [], f"{schema}, {upload}")
+            upload = "source_system string, file_name string, arrival_date date"
+            split = "split struct<file_block_start: bigint>"
+            return small_frame(self.spark, [], f"{schema}, {upload}, {split}")
         folders = ["source", *DAY_FOLDERS, *(["upload"] if self.in_parts else [])]
         schema += "".join(f", {name} string" for name in folders)
         rows = self.spark.read.format(file_format).schema(schema).load(self.path)
@@ -140,6 +153,10 @@ def restore_uploads(lines: DataFrame, folder: str) -> LandingFolder:
     return LandingFolder(lines.sparkSession, folder, in_parts=True)
 
 
+def _of_files(lines: DataFrame, files: Files) -> DataFrame:
+    return lines if files is None else lines.join(files, UPLOAD, "left_semi")
+
+
 def _frozen_headers(first_lines: DataFrame, staging: Staging) -> DataFrame:
     """One row per CSV file. Staged, so that lines are joined to it without a shuffle if small."""
     line = F.col("line")
@@ -148,13 +165,16 @@ def _frozen_headers(first_lines: DataFrame, staging: Staging) -> DataFrame:
     )
 
 
+def _body_kind() -> Column:
+    return F.expr("if(trim(line) = '', 'blank', 'data')")
+
+
 def _parse(json_lines: DataFrame, csv_body: DataFrame, headers: DataFrame) -> DataFrame:
     line, names = F.col("line"), F.col("names")
-    has_text = F.trim(line) != ""
 
     def records(lines: DataFrame, fields: Column) -> DataFrame:
-        kind = F.when(has_text, "data").otherwise("blank")
-        return lines.select(*UPLOAD, kind.alias("kind"), line, F.when(has_text, fields).alias("fields"))
+        fields = F.when(_body_kind() == "data", fields)
+        return lines.select(*UPLOAD, _body_kind().alias("kind"), line, computed_once(fields).alias("fields"))
 
     no_values = F.array_repeat(F.lit(None).cast("string"), F.size(names))
     header_records = headers.select(

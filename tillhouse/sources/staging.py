@@ -6,10 +6,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import new_folder
+from tillhouse.session import shared_folder
 from tillhouse.sources.files import Location
 
 
+def new_folder(spark: SparkSession, purpose: str) -> Location:
+    """Make an empty folder inside the shared one. It lasts until the application ends."""
+    folder = Location(spark, f"{shared_folder(spark)}/tillhouse-{purpose}-{uuid.uuid4().hex}")
+    folder.make_folder()
+    folder.discard_on_exit()
+    return folder
+
+
 class Staging:
     """A new folder for the intermediate tables of one run.
 
@@ -18,19 +26,19 @@ class Staging:
     """
 
     def __init__(self, spark: SparkSession):
-        self._folder = Location(spark, new_folder(spark, "staging"))
-        self._folder.make_folder()
-        self._folder.discard_on_exit()
+        self._spark = spark
+        self._folder = new_folder(spark, "staging")
 
-    def freeze(self, rows: DataFrame) -> DataFrame:
+    def freeze(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Write ``rows`` out and read them back.
 
         Every later step then sees the same rows, even if their source changes or executors are
-        lost. Spark also learns their real size, and broadcasts them only if that is small.
+        lost. Spark also learns their real size, and broadcasts them only if that is small. With
+        ``split_by``, a step that filters on that column reads only its own share.
         """
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(path, partitionBy=split_by)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Staging:
         return self

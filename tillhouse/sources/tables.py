@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -11,8 +12,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, day_folders
-from tillhouse.session import new_folder, small_frame
+from tillhouse.session import small_frame
 from tillhouse.sources.files import Location
+from tillhouse.sources.staging import new_folder
 
 DAY_FOLDERS = ("year", "month", "day")
 
@@ -78,9 +80,12 @@ class TableSpec:
     @property
     def day_key(self) -> Column:
         """The yyyyMMdd number of the folder in which a row belongs."""
-        is_key = any(field.name == self.by_day and field.type == "int" for field in self.fields)
+        is_key = self.field(self.by_day).type == "int"
         return F.col(self.by_day) if is_key else date_key(self.by_day)
 
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
 
 def in_day_folders(days: Collection[int]) -> str:
     """A partition filter for the given yyyyMMdd days."""
@@ -127,9 +132,16 @@ class Table:
         """The days in which ``rows`` belong. The calendar bounds their number."""
         return sorted(day for (day,) in rows.select(self.spec.day_key).distinct().collect())
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, numbered: str | None = None) -> None:
+        """Add rows in new files.
+
+        The column ``numbered`` is filled, as rows are written, with positive numbers that are
+        unique within this call.
+        """
         self._refuse_if_unfinished()
-        self._writer(rows).mode("append").save(self.path)
+        # Under its default attempt number, Hadoop would also commit what a killed write left.
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        self._writer(rows, numbered).options(**attempt).mode("append").save(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. ``rows`` may be computed from the table itself."""
@@ -148,11 +160,12 @@ class Table:
         if not batch.isalnum():
             raise ValueError(f"A batch is named by letters and digits, not {batch!r}")
         column = self.spec.by_batch
-        rows = self._typed(rows.withColumn(column, F.lit(batch))).drop(column).hint("rebalance")
-        rows.write.parquet(f"{self.path}/{column}={batch}", "overwrite", compression=self.spec.codec)
+        rows = self._typed(rows.withColumn(column, F.lit(batch))).drop(column)
+        folder = f"{self.path}/{column}={batch}"
+        rows.hint("rebalance").write.parquet(folder, "overwrite", compression=self.spec.codec)
 
     def recover(self) -> Table:
-        """Finish a replacement that was stopped. Jobs call this before they read what they change."""
+        """Finish a replacement that was stopped. Jobs call this before they rely on a table."""
         plan = self._unfinished_plan()
         if plan:
             self._copy_in(plan["days"])
@@ -191,15 +204,19 @@ class Table:
         rows = self.spark.read.schema(f"{self.spec.schema}, {folders}").parquet(self.path)
         return (rows.where(condition) if condition else rows).drop(*DAY_FOLDERS)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, numbered: str | None = None) -> DataFrameWriter:
         """Rebalancing gives a small day one file and spreads a large day over many tasks."""
-        rows, folders = self._typed(rows), self.spec.folders
+        folders = self.spec.folders
+        rows = self._typed(rows.withColumn(numbered, F.lit(0)) if numbered else rows)
         if self.spec.by_day:
             rows = rows.withColumns(day_folders(self.spec.day_key))
         rows = rows.coalesce(1) if self.spec.single_file else rows.hint("rebalance", *folders)
+        if numbered:
+            rows = rows.withColumn(numbered, F.monotonically_increasing_id() + 1)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
-        return rows.write.format("parquet").option("compression", self.spec.codec).partitionBy(folders)
+        writer = rows.write.format("parquet").option("compression", self.spec.codec)
+        return writer.partitionBy(folders)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
@@ -207,11 +224,11 @@ class Table:
         )
 
     def _replace(self, rows: DataFrame, days: list[int] | None) -> None:
-        self._refuse_if_unfinished()
         if not self.has_data():
-            self._writer(rows).mode("append").save(self.path)
+            self.append(rows)
             return
-        self._typed(rows).write.mode("overwrite").parquet(f"{self._pending}/rows")
+        self._refuse_if_unfinished()
+        self._typed(rows).write.mode("overwrite").parquet(self._pending)
         self._plan_file().write_text(json.dumps({"days": days}) + "\n")
         self._copy_in(days)
         # Cleared first, so that a half-deleted folder is never taken for a replacement.
@@ -219,7 +236,7 @@ class Table:
         Location(self.spark, self._pending).discard()
 
     def _copy_in(self, days: list[int] | None) -> None:
-        rows = self.spark.read.schema(self.spec.schema).parquet(f"{self._pending}/rows")
+        rows = self.spark.read.schema(self.spec.schema).parquet(self._pending)
         if days is None:
             self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
         else:
@@ -235,7 +252,7 @@ class Table:
                 rows.limit(0).write.parquet(folder, mode="overwrite", compression=self.spec.codec)
 
     def _plan_file(self) -> Location:
-        return Location(self.spark, f"{self._pending}/plan.json")
+        return Location(self.spark, f"{self._pending}/_plan.json")
 
     def _unfinished_plan(self) -> dict | None:
         text = self._plan_file().read_text()
@@ -265,8 +282,8 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "lake"), f"lake_{uuid.uuid4().hex[:12]}_")
+        """A new, empty lake in the cluster's shared folder. It lasts until the application ends."""
+        return cls(spark, new_folder(spark, "lake").path, f"lake_{uuid.uuid4().hex[:12]}_")
 
     def folder(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
