@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,7 +28,7 @@ def keys_between(first: date, last: date) -> list[int]:
 
 def time_literal(moment: datetime) -> Column:
     """A zone-free timestamp literal; ``F.lit`` would apply the local time zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def business_date(moment: Column | str) -> Column:
@@ -36,33 +36,35 @@ def business_date(moment: Column | str) -> Column:
     return F.to_date(moment)
 
 
-def date_key(day: Column | str) -> Column:
-    """The day of a date or timestamp as the number yyyyMMdd."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+def date_key(day: str) -> Column:
+    """The day of a date or timestamp column as the number yyyyMMdd."""
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def month_key(key: Column) -> Column:
-    """The yyyyMM number of a yyyyMMdd number."""
-    return (key / 100).cast("int")
+def month_key(key: str) -> Column:
+    """The yyyyMM number of a yyyyMMdd column."""
+    return F.expr(f"int({key} / 100)")
 
 
-def date_from_key(key: Column) -> Column:
-    """The date that a yyyyMMdd number stands for."""
-    return F.make_date((key / 10000).cast("int"), month_key(key) % 100, key % 100)
+def date_from_key(key: str) -> Column:
+    """The date that a yyyyMMdd column stands for."""
+    return F.expr(f"make_date(int({key} / 10000), int({key} / 100) % 100, {key} % 100)")
 
 
-def day_folders(key: Column) -> dict[str, Column]:
-    """The zero-padded ``year``, ``month`` and ``day`` folder names of a yyyyMMdd number."""
-    return {
-        "year": _padded((key / 10000).cast("int"), 4),
-        "month": _padded(month_key(key) % 100, 2),
-        "day": _padded(key % 100, 2),
-    }
+def with_day_folders(rows: DataFrame, key: Column) -> DataFrame:
+    """Add the zero-padded ``year``, ``month`` and ``day`` folder names of a yyyyMMdd number."""
+    return rows.withColumn("_key", key.cast("string")).selectExpr(
+        "* EXCEPT (_key)",
+        "lpad(left(_key, length(_key) - 4), greatest(length(_key) - 4, 4), '0') AS year",
+        "substr(_key, -4, 2) AS month",
+        "right(_key, 2) AS day",
+    )
 
 
-def hour_folders(moment: Column) -> dict[str, Column]:
-    """The zero-padded ``year``, ``month``, ``day`` and ``hour`` folder names of a timestamp."""
-    return {**day_folders(date_key(moment)), "hour": _padded(F.hour(moment), 2)}
+def with_hour_folders(rows: DataFrame, moment: str) -> DataFrame:
+    """Add the folder names of a timestamp's day, and its zero-padded ``hour``."""
+    hour = f"lpad(string(hour({moment})), 2, '0') AS hour"
+    return with_day_folders(rows, date_key(moment)).selectExpr("*", hour)
 
 
 def period_start(moment: Column, minutes: int) -> Column:
@@ -75,8 +77,3 @@ def period_start(moment: Column, minutes: int) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """The time from ``start`` to ``end`` in seconds, exact to the microsecond."""
     return (end - start).cast("decimal(20,6)")
-
-
-def _padded(number: Column, digits: int) -> Column:
-    text = number.cast("string")
-    return F.lpad(text, F.greatest(F.length(text), F.lit(digits)), "0")

@@ -6,7 +6,8 @@ advance, and would pass ``14.60`` or an 18-digit amount through a double.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,34 +17,34 @@ JSON_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER_MEMBER = r'("\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}])'
 _VERBATIM_DEPTH = 16
+_END_MARK = secrets.token_hex(8)
 
 # One RFC 4180 field: quoted, with doubled quotes inside, or bare.
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
-def json_fields(line: Column) -> Column:
+def json_fields(line: Column, needed: Collection[str] | None = None) -> Column:
     """The top-level fields of a line, or null unless the line is exactly one JSON object.
 
-    Strings are unescaped, nulls are null and every other value is the text as written. After a
-    value nested more than 16 levels deep, the line's values come in Spark's own spelling.
+    Strings are unescaped, nulls are null and every other value is the text as written. Nested
+    values may be respelled in fields that are not ``needed``, and beyond 16 levels of nesting.
+
+    Most lines just need their numbers put in quotes. That can break a line but never mend one, so
+    lines that it breaks, and those with nested values or repeated names, are read the slow way.
     """
-    # from_json ignores whatever follows the first value. Inside an array that we close with a
-    # checksum of the line, it has to read the line to its end.
-    checksum = F.crc32(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"end":'), checksum, F.lit("}]"))
 
-    def as_written(parsed: Column, written: Column) -> Column:
-        return F.when(parsed.isNotNull() & (written != ""), written).otherwise(parsed)
+    def is_nested(name: Column, text: Column) -> Column:
+        nested = text.startswith("{") | text.startswith("[")
+        return nested if needed is None else nested & name.isin(*needed)
 
-    def fields(objects: Column) -> Column:
-        record = F.get(objects, 0)
-        written = F.regexp_extract_all(line, F.lit(_json_member_pattern()), 1)
-        values = F.zip_with(F.map_values(record), written, as_written)
-        is_whole = (F.size(objects) == 2) & (F.get(objects, 1)["end"] == checksum)
-        return F.when(is_whole, named_values(F.map_keys(record), values))
+    def unless_doubtful(fields: Column) -> Column:
+        has_no_repeats = F.size(F.array_distinct(F.map_keys(fields))) == F.size(fields)
+        is_plain = fields.isNotNull() & has_no_repeats & (F.size(F.map_filter(fields, is_nested)) == 0)
+        return F.when(is_plain, fields).otherwise(_verbatim_fields(line))
 
-    return _once(F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON), fields)
+    return _once(_one_object(F.regexp_replace(line, _JSON_NUMBER_MEMBER, '$1"$2"')), unless_doubtful)
 
 
 def csv_values(line: Column) -> Column:
@@ -101,6 +102,31 @@ def blank_to_null(text: Column) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
+def _one_object(text: Column) -> Column:
+    """``text`` as a map, in which names may repeat, or null unless it is exactly one object."""
+    # from_json ignores whatever follows the first value. Inside an array that ends in a mark that
+    # no sender knows, it has to read the text to its end.
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
+    return _once(
+        F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON),
+        lambda objects: F.when(F.get(objects, 1)[_END_MARK].isNotNull(), F.get(objects, 0)),
+    )
+
+
+def _verbatim_fields(line: Column) -> Column:
+    """Takes names and strings from the parser, and all other values from the text itself."""
+
+    def as_written(parsed: Column, written: Column) -> Column:
+        return F.when(parsed.isNotNull() & (written != ""), written).otherwise(parsed)
+
+    def fields(record: Column) -> Column:
+        written = F.regexp_extract_all(line, F.lit(_json_member_pattern()), 1)
+        values = F.zip_with(F.map_values(record), written, as_written)
+        return F.when(record.isNotNull(), named_values(F.map_keys(record), values))
+
+    return _once(_one_object(line), fields)
+
+
 def _json_member_pattern() -> str:
     """Matches each top-level member of a valid object and captures its value, unless a string."""
     flat = rf'{_JSON_STRING}|[^"{{}}\[\]]++'

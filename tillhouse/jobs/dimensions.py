@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import DIM_COMPANY, DIM_CURRENCY, DIM_CUSTOMER, DIM_CUSTOMER_KEYED, DIM_DATE, STAR
 from tillhouse.operators.merge import upsert
-from tillhouse.operators.numbering import assign_surrogate_keys, greatest_key
+from tillhouse.operators.numbering import assign_surrogate_keys, key_usage
 from tillhouse.operators.quality import require_key
 from tillhouse.plans.dimensions import (
     company_dimension,
@@ -89,5 +89,5 @@ def upsert_customers(lake: Lake, delivery: DataFrame, batch_id: str) -> None:
         .withColumn("inserted_by", F.coalesce("inserted_by", "written_by"))
     )
     with Staging(lake.spark) as staging:
-        last_key = greatest_key(stored, "customer_sk")
+        _, last_key = key_usage(stored, "customer_sk")
         upsert(table, assign_surrogate_keys(changes, "customer_sk", is_new, last_key, staging))

@@ -6,6 +6,7 @@ copy beside it, and its marks move only once everything else is stored.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -18,15 +19,13 @@ from tillhouse.jobs.warehouse import set_up_warehouse
 from tillhouse.model import (
     BEGINNING,
     CONTROL_NAMES,
-    DETAIL_COLUMNS,
     FACT,
     FACT_CHANGES,
     FACT_REJECTS,
-    PAYMENT_COLUMNS,
     REPRICINGS,
 )
-from tillhouse.operators.merge import Replacement, distinct_keys, merge_rows, narrow_to_keys
-from tillhouse.operators.numbering import assign_surrogate_keys, greatest_key
+from tillhouse.operators.merge import Replacement, merge_rows, narrow_to_keys, union_all
+from tillhouse.operators.numbering import assign_surrogate_keys, key_usage
 from tillhouse.plans.fact import (
     IS_WRITTEN,
     change_log,
@@ -44,6 +43,9 @@ from tillhouse.sources.inputs import PaymentFeeds
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 
+# A batch is selective if it has fewer rows than this share of the fact.
+SELECTIVE_SHARE = 0.125
+
 _SURROGATE_KEY = "fact_money_in_sk"
 
 
@@ -64,8 +66,7 @@ class LoadOptions:
 
 def tracked_feeds(feeds: PaymentFeeds) -> dict[str, DataFrame]:
     """The three feeds that have a mark, under their names in the control table."""
-    card, account = feeds.card.select(*PAYMENT_COLUMNS), feeds.account.select(*PAYMENT_COLUMNS)
-    return dict(zip(CONTROL_NAMES, (card, account, feeds.details.select(*DETAIL_COLUMNS))))
+    return dict(zip(CONTROL_NAMES, (feeds.card, feeds.account, feeds.details)))
 
 
 def load_fact(
@@ -79,25 +80,22 @@ def load_fact(
     run = _checked_run(batch_id)
     if not lake.table(FACT).has_data():
         set_up_warehouse(lake)
-    marks = Watermarks(lake, CONTROL_NAMES)
+    marks, fact = in_parallel(
+        lake.spark, lambda: Watermarks(lake, CONTROL_NAMES), lambda: _StoredFact(lake)
+    )
+    extracts = marks.extract(tracked_feeds(feeds), "update_date", options.lookback)
     with Staging(lake.spark) as staging:
-        extracts = marks.extract(tracked_feeds(feeds), "update_date", options.lookback, staging)
-        card, account, details = (extract.rows for extract in extracts.values())
-        without_id = unidentified_rows(card, account, details)
-        affected = _AffectedIds(extracts, marks)
-        if not options.changed_details_only and not affected.is_everything:
-            details = affected.narrow(loadable(feeds.details.select(*DETAIL_COLUMNS)))
-        sources = PaymentFeeds(card, account, details, feeds.quotes)
-        changes = _rebuild(lake, affected, sources, staging)
-        rejects = refused_changes(changes).unionByName(without_id)
-        in_parallel(
-            lake.spark,
-            lambda: _upsert(lake, changes.where(IS_WRITTEN), run),
-            lambda: _store_rejects(lake, rejects, marks, run),
-        )
+        batch = _Batch(extracts, fact.row_count, staging)
+        changed = PaymentFeeds(*batch.rows, feeds.quotes)
+        details = changed.details
+        if not options.changed_details_only:
+            details = batch.narrow(loadable(feeds.details))
+        changes = fact.stage_changes(batch, changed, details, staging)
+        rejects = refused_changes(changes).unionByName(unidentified_rows(*batch.rows))
+        _apply(lake, changes, rejects, marks.load_key, run)
         if options.log_changes:
             lake.table(FACT_CHANGES).append(_stamped(change_log(changes), run))
-        marks.advance(extracts, run)
+    marks.advance(extracts, run)
 
 
 def refresh_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> None:
@@ -111,19 +109,17 @@ def refresh_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> No
         f"silver.{table.source_system}": lake.table(table.spec).recover().read()
         for table in (CARD_PAYMENTS, ACCOUNT_PAYMENTS, DETAILS)
     }
-    marks = Watermarks(lake, silver)
+    marks, fact = in_parallel(lake.spark, lambda: Watermarks(lake, silver), lambda: _StoredFact(lake))
+    extracts = marks.extract(silver, "written_at")
     with Staging(lake.spark) as staging:
-        written = {name: rows.select("transaction_id", "written_at") for name, rows in silver.items()}
-        extracts = marks.extract(written, "written_at", staging=staging)
-        affected = _AffectedIds(extracts, marks)
-        sources = PaymentFeeds(*map(affected.narrow, silver.values()), quotes)
-        changes = _rebuild(lake, affected, sources, staging)
-        in_parallel(
-            lake.spark,
-            lambda: _upsert(lake, changes.where(IS_WRITTEN), run),
-            lambda: _store_rejects(lake, refused_changes(changes), marks, run),
-        )
-        marks.advance(extracts, run)
+        batch = _Batch(extracts, fact.row_count, staging)
+        card, account, details = map(batch.narrow, silver.values())
+        if any(marks[name] > BEGINNING for name in silver):
+            card, account = map(batch.with_own_ids, (card, account))
+        changed = PaymentFeeds(card, account, batch.rows[-1], quotes)
+        changes = fact.stage_changes(batch, changed, details, staging)
+        _apply(lake, changes, refused_changes(changes), marks.load_key, run)
+    marks.advance(extracts, run)
 
 
 def snapshot_fact(lake: Lake, feeds: PaymentFeeds, batch_id: str) -> None:
@@ -139,15 +135,10 @@ def snapshot_fact(lake: Lake, feeds: PaymentFeeds, batch_id: str) -> None:
 
 def preview_rejects(lake: Lake, feeds: PaymentFeeds, batch_id: str) -> None:
     """Store what a full load would reject, without touching the fact or its marks."""
-    card, account, details = map(loadable, tracked_feeds(feeds).values())
-    changes = plan_changes(
-        distinct_keys([card, account, details], "transaction_id"),
-        payment_versions(card, account),
-        details,
-        small_frame(lake.spark, [], FACT.schema),
-        feeds.quotes,
-    )
-    rejects = refused_changes(changes).unionByName(unidentified_rows(card, account, details))
+    rows = [loadable(feed) for feed in tracked_feeds(feeds).values()]
+    everything = PaymentFeeds(*rows, feeds.quotes)
+    changes = plan_changes(everything, everything.details, small_frame(lake.spark, [], FACT.schema))
+    rejects = refused_changes(changes).unionByName(unidentified_rows(*rows))
     lake.table(FACT_REJECTS).replace_batch(_stamped(rejects, Run(batch_id)), "preview")
 
 
@@ -163,39 +154,60 @@ def reprice_fact(lake: Lake, quotes: DataFrame, batch_id: str) -> None:
         _upsert(lake, repriced.withColumn("old_date_sk", F.col("transaction_date_sk")), run)
 
 
-class _AffectedIds:
-    """The ids that a run extracted from any of its sources."""
-
-    def __init__(self, extracts: dict[str, Extract], marks: Watermarks):
-        self.ids = distinct_keys((extract.rows for extract in extracts.values()), "transaction_id")
-        self.is_everything = all(marks[name] == BEGINNING for name in extracts)
-        self._at_most = sum(extract.count for extract in extracts.values())
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without those that are cheaply known to have another id."""
-        return rows if self.is_everything else narrow_to_keys(rows, self.ids, self._at_most)
+class _Batch:
+    """The rows that one run extracted.
 
+    A batch that is small beside the fact is staged, and its ids are used to search large tables.
+    For a batch that rivals the fact, as in a first load, that would cost more than it saves.
+    """
 
-def _rebuild(
-    lake: Lake, affected: _AffectedIds, sources: PaymentFeeds, staging: Staging
-) -> DataFrame:
-    """The staged change to each affected id, with new surrogate keys for inserts.
+    def __init__(self, extracts: Mapping[str, Extract], fact_rows: int, staging: Staging):
+        self._size = sum(extract.count for extract in extracts.values())
+        self.is_selective = self._size < fact_rows * SELECTIVE_SHARE
+        self.rows = [extract.rows for extract in extracts.values()]
+        if self.is_selective:
+            self.rows = staging.freeze_all(self.rows)
+        self._ids = union_all(rows.select("transaction_id") for rows in self.rows)
 
-    Only the id, day and key columns of the whole fact are scanned. Whole rows are read from the
-    days that turn out to hold an affected payment.
-    """
-    fact = lake.table(FACT).recover()
-    stored, last_key = fact.read(), 0
-    if fact.has_data():
-        holding = affected.narrow(stored).join(affected.ids, "transaction_id", "left_semi")
-        days, last_key = in_parallel(
-            lake.spark, lambda: fact.days_of(holding), lambda: greatest_key(stored, _SURROGATE_KEY)
-        )
-        stored = affected.narrow(fact.read(days))
-    payments = payment_versions(sources.card, sources.account)
-    changes = plan_changes(affected.ids, payments, sources.details, stored, sources.quotes)
-    is_new = F.col("action") == "insert"
-    return assign_surrogate_keys(changes, _SURROGATE_KEY, is_new, last_key, staging)
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those that are cheaply known to have none of the batch's ids."""
+        return narrow_to_keys(rows, self._ids, self._size) if self.is_selective else rows
+
+    def with_own_ids(self, rows: DataFrame) -> DataFrame:
+        """Exactly those of ``rows`` that have one of the batch's ids."""
+        return rows.join(self._ids.distinct(), "transaction_id", "left_semi")
+
+
+class _StoredFact:
+    """The fact as a run finds it, after finishing what a stopped run left half written."""
+
+    def __init__(self, lake: Lake):
+        self._table = lake.table(FACT).recover()
+        self._rows = self._table.read()
+        self.row_count, self._last_key = key_usage(self._rows, _SURROGATE_KEY)
+
+    def stage_changes(
+        self, batch: _Batch, changed: PaymentFeeds, details: DataFrame, staging: Staging
+    ) -> DataFrame:
+        """The staged change to each of the batch's ids, with new surrogate keys for inserts.
+
+        For a selective batch only the fact's id and day columns are scanned in full. Whole rows
+        are read from the days that turn out to hold one of its payments.
+        """
+        stored = self._rows
+        if batch.is_selective:
+            days = self._table.days_of(batch.with_own_ids(batch.narrow(stored)))
+            stored = batch.narrow(self._table.read(days))
+        changes, is_new = plan_changes(changed, details, stored), F.col("action") == "insert"
+        return assign_surrogate_keys(changes, _SURROGATE_KEY, is_new, self._last_key, staging)
+
+
+def _apply(lake: Lake, changes: DataFrame, rejects: DataFrame, load_key: str, run: Run) -> None:
+    in_parallel(
+        lake.spark,
+        lambda: _upsert(lake, changes.where(IS_WRITTEN), run),
+        lambda: lake.table(FACT_REJECTS).replace_batch(_stamped(rejects, run), load_key),
+    )
 
 
 def _upsert(lake: Lake, rows: DataFrame, run: Run) -> None:
@@ -208,10 +220,6 @@ def _upsert(lake: Lake, rows: DataFrame, run: Run) -> None:
     fact.register()
 
 
-def _store_rejects(lake: Lake, rejects: DataFrame, marks: Watermarks, run: Run) -> None:
-    lake.table(FACT_REJECTS).replace_batch(_stamped(rejects, run), marks.load_key)
-
-
 def _stamped(rows: DataFrame, run: Run) -> DataFrame:
     return rows.withColumns(
         {"etl_load_timestamp": time_literal(run.time), "etl_batch_id": F.lit(run.batch_id)}

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import time_literal, utc_now
 from tillhouse.model import BEGINNING, LOAD_HISTORY, TIME, WATERMARKS
 from tillhouse.operators.merge import Replacement, union_all
-from tillhouse.session import in_parallel, small_frame
-from tillhouse.sources.staging import Staging
+from tillhouse.session import small_frame
 from tillhouse.sources.tables import Field, Lake, TableSpec
 
 
@@ -55,28 +54,21 @@ class Watermarks:
         return self._marks[name]
 
     def extract(
-        self,
-        sources: Mapping[str, DataFrame],
-        version: str,
-        lookback: timedelta = timedelta(0),
-        staging: Staging | None = None,
+        self, sources: Mapping[str, DataFrame], version: str, lookback: timedelta = timedelta(0)
     ) -> dict[str, Extract]:
         """The rows of each source whose ``version`` is strictly above its mark, less ``lookback``.
 
-        With ``staging``, changes are copied there, so that their source is read only once. A first
-        extract is the whole source and stays where it is. Either way the rows end at ``newest``:
-        whatever a source gains in the meantime is left to the next run.
+        The rows end at the newest version found now, where the mark will go. So whatever a source
+        gains while the run lasts is left to the next one.
         """
         if lookback < timedelta(0):
             raise ValueError("A negative lookback would skip rows")
 
         def changes(name: str) -> DataFrame:
             start = self[name] - min(lookback, self[name] - BEGINNING)
-            rows = sources[name].where(F.col(version) > time_literal(start))
-            return staging.freeze(rows) if staging and start > BEGINNING else rows
+            return sources[name].where(F.col(version) > time_literal(start))
 
-        reads = (partial(changes, name) for name in sources)
-        changed = dict(zip(sources, in_parallel(self._lake.spark, *reads)))
+        changed = {name: changes(name) for name in sources}
         versions = union_all(
             rows.select(F.lit(name).alias("source"), version) for name, rows in changed.items()
         )

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_of
 from tillhouse.model import DIM_CUSTOMER, FACT, STAR
+from tillhouse.operators.layout import MEGABYTE
 from tillhouse.session import in_parallel
-from tillhouse.sources.compaction import MEGABYTE, data_files
+from tillhouse.sources.compaction import data_files
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Lake, TableSpec, create_schema
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.layout import in_one_task_if_tiny
+
 MAX_BROADCAST_ROWS = 2_000_000
 
 
@@ -13,31 +15,35 @@ def asof_join(
     series: DataFrame,
     by: str,
     day: Column,
-    series_day: str,
+    series_time: str,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Left-join to each row the latest ``series`` row of its ``by`` dated on or before ``day``.
+    """Left-join to each row the latest ``series`` row of its ``by``, up to the end of ``day``.
 
-    ``series`` has at most one row per ``by`` and ``series_day``; ``rows`` may be a stream.
+    Of series rows with the same time, the greatest counts. ``rows`` may be a stream.
 
     The series is filled in to one row per calendar day, which turns the search into an equi-join:
     the large side is neither sorted nor compared with ranges. The filled series is broadcast if
     its keys times its span in days stay within ``max_broadcast_rows``, and shuffled otherwise.
     """
-    series = series.dropna(subset=[by, series_day])
-    first_day, last_day = F.min(series_day), F.max(series_day)
-    size_bound = F.count_distinct(by) * (F.datediff(last_day, first_day) + 1)
-    last_epoch_day, filled_rows = series.agg(F.unix_date(last_day), size_bound).first()
-    series_end = F.date_from_unix_date(F.lit(last_epoch_day or 0))
+    values = ", ".join([series_time, *series.drop(by, series_time).columns])
+    known = in_one_task_if_tiny(series).where(f"{by} IS NOT NULL AND {series_time} IS NOT NULL")
+    points = known.selectExpr(
+        by, f"unix_date(date({series_time})) AS _from", f"struct({values}) AS _point"
+    )
+    last_day, filled_rows = points.selectExpr(
+        "nvl(max(_from), 0)", f"nvl(count(DISTINCT {by}) * (max(_from) - min(_from) + 1), 0)"
+    ).first()
 
-    next_day = F.lead(series_day).over(Window.partitionBy(by).orderBy(series_day))
+    until = f"nvl(lead(_from) OVER (PARTITION BY {by} ORDER BY _from) - 1, {last_day}) AS _until"
     filled = (
-        series.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), series_end))
-        .withColumn("_day", F.explode(F.sequence(series_day, "_until")))
-        .drop("_until")
+        points.groupBy(by, "_from")
+        .agg(F.max("_point").alias("_point"))
+        .selectExpr("*", until)
+        .selectExpr(by, "explode(sequence(_from, _until)) AS _day", "_point.*")
     )
-    strategy = "broadcast" if (filled_rows or 0) <= max_broadcast_rows else "merge"
+    strategy = "broadcast" if filled_rows <= max_broadcast_rows else "merge"
     # Nothing changes after the series ends, so later days look up its last day.
-    lookup_day = F.when(day > series_end, series_end).otherwise(day)
+    lookup_day = F.when(F.unix_date(day) > last_day, last_day).otherwise(F.unix_date(day))
     joined = rows.withColumn("_day", lookup_day).join(filled.hint(strategy), [by, "_day"], "left")
     return joined.drop("_day")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.sources.tables import Table
 
-MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 class Replacement(NamedTuple):
@@ -33,11 +33,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def distinct_keys(frames: Iterable[DataFrame], key: str) -> DataFrame:
-    """Every non-null value of ``key`` in any of the frames, once."""
-    return union_all(frame.select(key) for frame in frames).dropna().distinct()
-
-
 def narrow_to_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     """Drop rows that can't match ``keys`` where they are read, if that can be done cheaply.
 

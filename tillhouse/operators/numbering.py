@@ -23,9 +23,9 @@ def assign_surrogate_keys(
     return staged.withColumn(column, key).select(rows.columns)
 
 
-def greatest_key(rows: DataFrame, column: str) -> int:
-    """The greatest surrogate key in use, or 0."""
-    return rows.agg(F.max(column)).first()[0] or 0
+def key_usage(rows: DataFrame, column: str) -> tuple[int, int]:
+    """How many rows have a surrogate key, and the greatest key in use, or 0."""
+    return tuple(rows.selectExpr("count(*)", f"nvl(max({column}), 0)").first())
 
 
 def rank_rows(

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.layout import in_one_task_if_tiny
 from tillhouse.operators.merge import union_all
 from tillhouse.sources.tables import Field, sql_string
 
@@ -147,7 +148,7 @@ def most_broken_rule(rules: Iterable[Rule]) -> Column:
 
 def flag_listed(rows: DataFrame, column: str, listed: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``column`` occurs in the single column of ``listed``."""
-    known = listed.toDF(column).distinct().withColumn(flag, F.lit(True))
+    known = in_one_task_if_tiny(listed).toDF(column).distinct().withColumn(flag, F.lit(True))
     return rows.join(known, column, "left").withColumn(flag, F.col(flag).isNotNull())
 
 

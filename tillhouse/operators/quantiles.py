@@ -5,59 +5,59 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.staging import Staging
 
+# Bins of a logarithmic histogram, each about 3% wide. They rise with the value, also below zero.
+_BIN = "int(signum(double(value)) * log1p(abs(double(value)) * 100) * 32)"
+
 
 def exact_quantile(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    fraction: Decimal,
-    staging: Staging,
-    accuracy: int = 10_000,
+    rows: DataFrame, by: Sequence[str], value: str, fraction: Decimal, staging: Staging
 ) -> DataFrame:
-    """Per group, ``values`` (the count of non-null values) and their exact ``quantile``.
+    """Per group, ``value_count`` (its non-null values) and their exact ``quantile``.
 
-    With the values sorted and counted from 0, that is the one at ``fraction * (values - 1)``,
-    interpolated between its neighbours in decimal arithmetic. ``rows`` is read twice.
+    With the values sorted and counted from 0, that is the one at ``fraction * (value_count - 1)``,
+    interpolated between its neighbours in decimal arithmetic. Null is a group like any other.
 
     Spark's ``percentile`` gathers all distinct values of a group in memory, and returns a double.
-    Here a first pass brackets the wanted rank with ``percentile_approx``, whose rank error is
-    guaranteed to stay within ``1 / accuracy``. The second pass only counts what lies below the
-    bracket, and sorts the distinct values inside it: under a thousandth of a large group.
+    Here ``rows`` is read twice. A histogram of at most a few thousand bins per group shows which
+    bins hold the wanted ranks, and then only the distinct values in those bins are sorted.
     """
-    values = rows.select(F.struct(*by).alias("group"), F.col(value).alias("value")).dropna()
-    rough = F.col("value").cast("double")
-    margin = 3 / accuracy
-    around = [max(float(fraction) - margin, 0.0), min(float(fraction) + margin, 1.0)]
-    brackets = staging.freeze(
-        values.groupBy("group").agg(
-            F.count("*").alias("values"), F.percentile_approx(rough, around, accuracy).alias("ends")
-        )
+    group = ", ".join(by)
+    position = f"{fraction:f} * (value_count - 1)"
+    values = (
+        rows.selectExpr(*by, f"{value} AS value")
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"{_BIN} AS bin")
     )
-
-    # In a small group the margin is less than a rank, so all its values count as inside.
-    is_large = F.col("values") > 2 * accuracy
-    below = is_large & (rough < F.col("ends")[0])
-    above = is_large & (rough > F.col("ends")[1])
-    counts = (
-        values.join(brackets, "group")
-        .where(~above)
-        .groupBy("group", "values", F.when(~below, F.col("value")).alias("value"))
+    wanted_bins = staging.freeze(
+        values.groupBy(*by, "bin")
         .count()
+        .selectExpr(
+            "*",
+            f"sum(count) OVER (PARTITION BY {group}) AS value_count",
+            f"sum(count) OVER (PARTITION BY {group} ORDER BY bin) - count AS below",
+        )
+        .where(f"below <= ceil({position}) AND below + count > floor({position})")
     )
-    in_order = Window.partitionBy("group").orderBy(F.asc_nulls_first("value"))
-    position = F.lit(fraction) * (F.col("values") - 1)
+    same_bin = " AND ".join(f"found.{name} <=> wanted.{name}" for name in (*by, "bin"))
     neighbours = (
-        counts.withColumn("reached", F.sum("count").over(in_order))
-        .groupBy("group", "values")
+        values.alias("found")
+        .join(wanted_bins.alias("wanted"), F.expr(same_bin))
+        .select("wanted.*", "value")
+        .groupBy(*by, "value_count", "below", "value")
+        .count()
+        .selectExpr(
+            "*", f"below + sum(count) OVER (PARTITION BY {group}, below ORDER BY value) AS reached"
+        )
+        .groupBy(*by, "value_count")
         .agg(
-            F.min(F.when(F.col("reached") > F.floor(position), F.col("value"))).alias("low"),
-            F.min(F.when(F.col("reached") > F.ceil(position), F.col("value"))).alias("high"),
+            F.expr(f"min(value) FILTER (WHERE reached > floor({position})) AS low"),
+            F.expr(f"min(value) FILTER (WHERE reached > ceil({position})) AS high"),
         )
     )
-    quantile = F.col("low") + (F.col("high") - F.col("low")) * (position % 1)
-    return neighbours.select("group.*", "values", quantile.alias("quantile"))
+    quantile = f"low + (high - low) * ({position} % 1) AS quantile"
+    return neighbours.selectExpr(*by, "value_count", quantile)

@@ -8,41 +8,66 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import period_start
+from tillhouse.operators.layout import possibly_hot
 
+MAX_VERSIONS_PER_TASK = 100_000
 
-def latest_per_key(
-    rows: DataFrame, key: Sequence[str], version: str, tiebreak: Sequence[str] | None = None
-) -> DataFrame:
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The row with the greatest ``version`` of each key; a null version is the oldest.
 
-    Ties go to the least row by ``tiebreak``, nulls last. By default that is every other column in
-    order, so the winner never depends on how the rows are partitioned.
+    Ties go to the least row, comparing the other columns in order with nulls last, so the winner
+    never depends on how the rows are partitioned.
 
     Spark keeps only one row per key in each input partition before it shuffles, so a key with
     very many versions costs no more than any other.
     """
-    if tiebreak is None:
-        tiebreak = [name for name in rows.columns if name not in (*key, version)]
-    order = [F.desc_nulls_last(version), *map(F.asc_nulls_last, tiebreak)]
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    order = ", ".join([f"{version} DESC NULLS LAST", *_tiebreak(rows, *key, version)])
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) AS _place"
+    return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
-def with_validity_periods(versions: DataFrame, key: str, valid_from: str) -> DataFrame:
-    """Add ``version_no`` and ``valid_to`` to rows that are unique by key and non-null start.
+def validity_periods(
+    rows: DataFrame, key: str, valid_from: str, max_per_task: int = MAX_VERSIONS_PER_TASK
+) -> DataFrame:
+    """One row per key and non-null start, with its ``version_no`` and the next start, ``valid_to``.
 
-    One window per key would put all versions of a hot key into one task. Instead versions are
-    ordered within each minute, and only one summary row per minute is ordered across the key.
+    Of rows with the same start, the least is kept. An ordinary key takes one window. A key with
+    more than ``max_per_task`` versions is ordered piecewise, by many tasks.
     """
-    versions = versions.withColumn("_minute", period_start(F.col(valid_from), 1))
+    rows = rows.dropna(subset=[key, valid_from])
+    is_hot = possibly_hot(rows, key, max_per_task)
+    if is_hot is None:
+        return _periods_by_window(rows, key, valid_from)
+    ordinary = _periods_by_window(rows.where(~is_hot), key, valid_from)
+    return ordinary.unionByName(_periods_by_minute(rows.where(is_hot), key, valid_from))
+
+
+def _periods_by_window(rows: DataFrame, key: str, valid_from: str) -> DataFrame:
+    order = ", ".join([valid_from, *_tiebreak(rows, key, valid_from)])
+    history = f"OVER (PARTITION BY {key} ORDER BY {order})"
+    return (
+        rows.selectExpr("*", f"lag({valid_from}) {history} <=> {valid_from} AS _is_repeat")
+        .where("NOT _is_repeat")
+        .selectExpr(
+            *rows.columns,
+            f"row_number() {history} AS version_no",
+            f"lead({valid_from}) {history} AS valid_to",
+        )
+    )
+
+
+def _periods_by_minute(rows: DataFrame, key: str, valid_from: str) -> DataFrame:
+    """Versions are ordered within each minute, and only one row per minute across the key."""
+    versions = rows.withColumn("_minute", period_start(F.col(valid_from), 1))
     in_minute = Window.partitionBy(key, "_minute").orderBy(valid_from)
-    ordered = versions.withColumns(
+    ordered = latest_per_key(versions, [key, valid_from], valid_from).withColumns(
         {"_place": F.row_number().over(in_minute), "_next": F.lead(valid_from).over(in_minute)}
     )
     in_key = Window.partitionBy(key).orderBy("_minute")
     minutes = (
         versions.groupBy(key, "_minute")
-        .agg(F.count("*").alias("_versions"), F.min(valid_from).alias("_first"))
+        .agg(F.count_distinct(valid_from).alias("_versions"), F.min(valid_from).alias("_first"))
         .select(
             key,
             "_minute",
@@ -51,7 +76,11 @@ def with_validity_periods(versions: DataFrame, key: str, valid_from: str) -> Dat
         )
     )
     return ordered.join(minutes, [key, "_minute"]).select(
-        *versions.drop("_minute").columns,
+        *rows.columns,
         (F.col("_earlier") + F.col("_place")).cast("int").alias("version_no"),
         F.coalesce("_next", "_after_minute").alias("valid_to"),
     )
+
+
+def _tiebreak(rows: DataFrame, *decided: str) -> list[str]:
+    return [f"`{name}` NULLS LAST" for name in rows.columns if name not in decided]

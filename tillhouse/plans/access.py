@@ -159,7 +159,7 @@ def revenue_by_principal(fact: DataFrame, grants: DataFrame, companies: DataFram
 
     Payments are summed per company first, so they are not repeated for every principal.
     """
-    month = month_key(F.col("transaction_date_sk")).alias("month_key")
+    month = month_key("transaction_date_sk").alias("month_key")
     return (
         fact.groupBy("company_id", month)
         .agg(*revenue_measures())

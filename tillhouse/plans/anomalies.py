@@ -37,7 +37,7 @@ def deviation_baselines(payments: DataFrame, staging: Staging) -> DataFrame:
     """
     medians = staging.freeze(
         _medians(payments, PEERS, "amount_usd", staging)
-        .where(F.col("values") >= MIN_PEERS)
+        .where(F.col("value_count") >= MIN_PEERS)
         .select(*PEERS, F.col("quantile").cast(MEDIAN).alias("median_usd"))
     )
     distance = F.abs(F.col("amount_usd") - F.col("median_usd"))
@@ -77,7 +77,7 @@ def fit_size_model(training: DataFrame, staging: Staging) -> DataFrame:
     feed = "transaction_source"
 
     def centres(by: list[str], min_rows: int) -> DataFrame:
-        medians = _medians(training, by, "amount_usd", staging).where(F.col("values") >= min_rows)
+        medians = _medians(training, by, "amount_usd", staging).where(F.col("value_count") >= min_rows)
         return medians.select(*by, _log_size(F.col("quantile")).alias("centre"))
 
     known = staging.freeze(

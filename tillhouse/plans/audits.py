@@ -20,7 +20,7 @@ from tillhouse.operators.quality import (
     not_null,
     repeated_keys,
 )
-from tillhouse.operators.versions import latest_per_key, with_validity_periods
+from tillhouse.operators.versions import latest_per_key, validity_periods
 from tillhouse.sources.staging import Staging
 
 STALE_RATE_DAYS = 7
@@ -46,9 +46,7 @@ def by_table(results: Mapping[str, DataFrame]) -> DataFrame:
 
 def version_history(versions: DataFrame) -> DataFrame:
     """Every version of every payment with the period in which it held; the end is exclusive."""
-    timed = versions.dropna(subset=["transaction_id", "update_date"])
-    distinct = latest_per_key(timed, ["transaction_id", "update_date"], "update_date")
-    return with_validity_periods(distinct, "transaction_id", "update_date").selectExpr(
+    return validity_periods(versions, "transaction_id", "update_date").selectExpr(
         "transaction_id",
         "version_no",
         "update_date AS valid_from",
@@ -165,7 +163,7 @@ def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 def rate_coverage(fact: DataFrame, stale_after_days: int = STALE_RATE_DAYS) -> DataFrame:
     """Per foreign currency and day: the rate that the fact used, and how old it was."""
-    age = F.datediff(date_from_key(F.col("transaction_date_sk")), "exchange_rate_date")
+    age = F.datediff(date_from_key("transaction_date_sk"), "exchange_rate_date")
     coverage = (
         F.when(F.isnull("exchange_rate_used"), "unpriced")
         .when(age == 0, "same_day")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,13 @@ from tillhouse.model import (
     BEGINNING,
     CARD_FEED,
     DETAIL_COLUMNS,
+    FACT,
     FACT_VALUE_FIELDS,
     FACT_VALUES,
     PAYMENT_COLUMNS,
     SOURCE_TAGS,
 )
-from tillhouse.operators.merge import union_all
+from tillhouse.operators.merge import narrow_to_keys, union_all
 from tillhouse.operators.quality import field_widths, first_failed_rule, passes, required_fields
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.plans.pricing import FITS_IN_USD, PRICE_COLUMNS, USD, price_in_usd
@@ -44,14 +47,14 @@ def loadable(versions: DataFrame) -> DataFrame:
 def payment_versions(card: DataFrame, account: DataFrame) -> DataFrame:
     """All rows of both feeds, tagged with their source. The feeds share one space of ids."""
     return union_all(
-        feed.select(F.lit(SOURCE_TAGS[name]).alias("transaction_source"), *PAYMENT_COLUMNS)
+        feed.selectExpr(f"'{SOURCE_TAGS[name]}' AS transaction_source", *PAYMENT_COLUMNS)
         for name, feed in {CARD_FEED: card, ACCOUNT_FEED: account}.items()
     )
 
 
 def latest_payments(versions: DataFrame) -> DataFrame:
     """The latest version of each id across both feeds, dated by its day. ACCOUNT wins a tie."""
-    identified = versions.where("transaction_id IS NOT NULL").select("transaction_id", *_PAYMENT_VALUES)
+    identified = versions.where("transaction_id IS NOT NULL")
     latest = latest_per_key(identified, ["transaction_id"], "update_date")
     return latest.withColumn("transaction_date", business_date("transaction_date"))
 
@@ -70,36 +73,51 @@ def current_payments(feeds: PaymentFeeds) -> DataFrame:
     """
     payments = latest_payments(loadable(payment_versions(feeds.card, feeds.account)))
     detailed = payments.join(latest_details(loadable(feeds.details)), "transaction_id", "left")
-    return _priced(detailed, feeds.quotes).where(passes(FACT_RULES)).select(FACT_VALUES)
+    return _priced(detailed, feeds.quotes).where(passes(FACT_RULES)).selectExpr(FACT_VALUES)
+
 
+def current_payments_without_fees(feeds: PaymentFeeds) -> DataFrame:
+    """The same rows without their method and fee, for which most details needn't be shuffled.
+
+    A detail then matters only if its method is too long, which keeps the payment out of the fact.
+    """
+    method_fits = passes([field_widths("too_long", [FACT.field("transaction_method")])])
+    suspects = feeds.details.where(~method_fits).select("transaction_id")
+    details = narrow_to_keys(feeds.details, suspects, suspects.count())
+    return current_payments(replace(feeds, details=details)).drop("transaction_method", "in_fee")
 
-def plan_changes(
-    ids: DataFrame, payments: DataFrame, details: DataFrame, stored: DataFrame, quotes: DataFrame
-) -> DataFrame:
-    """Rebuild each of ``ids`` and decide what becomes of it: one row per id.
 
-    A row is rebuilt from the latest of ``payments``, whole, nulls included. An id that has none
-    there changed only in its details, and is rebuilt from its ``stored`` fact row.
+def plan_changes(changed: PaymentFeeds, details: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rebuild each id that occurs in ``changed`` and decide what becomes of it: one row per id.
+
+    A row is rebuilt from its latest changed payment, whole, nulls included. An id that changed
+    only in its details is rebuilt from its ``stored`` fact row. Either way its method and fee
+    come from the latest of ``details``.
 
     Besides the fact's values, the result has the stored surrogate key, ``old_date_sk``,
     ``old_amount_usd``, the ``reason`` for a rejection, and the ``action``: ``orphan``,
     ``reject``, ``insert``, ``update`` or ``details_only``.
     """
-    as_sent = F.struct(*_PAYMENT_VALUES)
-    extracted = latest_payments(payments).select("transaction_id", as_sent.alias("extracted"))
-    stored = stored.withColumn("transaction_date", date_from_key(F.col("transaction_date_sk"))).select(
+    # A changed detail stands in as an empty version of its payment, which any real version beats.
+    versions = payment_versions(changed.card, changed.account).unionByName(
+        changed.details.select("transaction_id"), allowMissingColumns=True
+    )
+    payment = f"struct({', '.join(_PAYMENT_VALUES)})"
+    extracted = latest_payments(versions).selectExpr(
+        "transaction_id", f"if(transaction_source IS NULL, NULL, {payment}) AS extracted"
+    )
+    stored = stored.withColumn("transaction_date", date_from_key("transaction_date_sk")).selectExpr(
         "transaction_id",
         "fact_money_in_sk",
-        as_sent.alias("stored"),
-        F.col("transaction_date_sk").alias("old_date_sk"),
-        F.col("amount_usd").alias("old_amount_usd"),
+        f"{payment} AS stored",
+        "transaction_date_sk AS old_date_sk",
+        "amount_usd AS old_amount_usd",
     )
     rebuilt = (
-        ids.join(extracted, "transaction_id", "left")
-        .join(stored, "transaction_id", "left")
+        extracted.join(stored, "transaction_id", "left")
         .join(latest_details(details), "transaction_id", "left")
-        .withColumn("payment", F.coalesce("extracted", "stored"))
-        .select("*", "payment.*")
+        .selectExpr("*", "coalesce(extracted, stored) AS payment")
+        .selectExpr("*", "payment.*")
     )
     action = F.expr(
         """CASE WHEN payment IS NULL THEN 'orphan'
@@ -109,8 +127,8 @@ def plan_changes(
                 ELSE 'details_only' END"""
     )
     reason = F.when(F.isnull("payment"), "orphan_detail").otherwise(first_failed_rule(FACT_RULES))
-    judged = _priced(rebuilt, quotes).withColumn("reason", reason).withColumn("action", action)
-    return judged.drop("extracted", "stored", "payment")
+    judged = _priced(rebuilt, changed.quotes).withColumn("reason", reason)
+    return judged.withColumn("action", action).drop("extracted", "stored", "payment")
 
 
 def change_log(changes: DataFrame) -> DataFrame:
@@ -162,7 +180,7 @@ def repriced_rows(fact: DataFrame, quotes: DataFrame) -> DataFrame:
         {column: f"old_{name}" for column, name in logged_as.items()}
     )
     return (
-        price_in_usd(foreign, quotes, date_from_key(F.col("transaction_date_sk")))
+        price_in_usd(foreign, quotes, date_from_key("transaction_date_sk"))
         .withColumns({f"new_{name}": F.col(column) for column, name in logged_as.items()})
         .where("NOT (new_rate <=> old_rate AND new_rate_date <=> old_rate_date)")
         .where(passes([FITS_IN_USD]))

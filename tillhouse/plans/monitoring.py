@@ -66,15 +66,16 @@ def consumer_lag(deliveries: DataFrame, max_lag_ms: int = MAX_LAG_MS) -> DataFra
 
 def daily_latency(query_log: DataFrame, staging: Staging, sla_ms: int = QUERY_SLA_MS) -> DataFrame:
     """The exact 95th percentile of query duration per day and class, against the service level."""
-    queries = staging.freeze(_timed_queries(query_log))
-    queries = queries.select(F.struct("query_date", "query_class").alias("kind"), "duration_ms")
-    breaches = queries.groupBy("kind").agg(F.count_if(F.col("duration_ms") > sla_ms).alias("over_sla"))
+    queries, kind = staging.freeze(_timed_queries(query_log)), ["query_date", "query_class"]
+    breaches = queries.groupBy(F.struct(*kind).alias("kind")).agg(
+        F.count_if(F.col("duration_ms") > sla_ms).alias("over_sla")
+    )
     return (
-        exact_quantile(queries, ["kind"], "duration_ms", Decimal("0.95"), staging)
-        .join(breaches, "kind")
+        exact_quantile(queries, kind, "duration_ms", Decimal("0.95"), staging)
+        .join(breaches, F.struct(*kind) == F.col("kind"))
         .select(
-            "kind.*",
-            F.col("values").alias("queries"),
+            *kind,
+            F.col("value_count").alias("queries"),
             F.col("quantile").cast("double").alias("p95_ms"),
             "over_sla",
             (F.col("quantile") > sla_ms).alias("alarm"),

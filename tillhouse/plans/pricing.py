@@ -19,32 +19,24 @@ FITS_IN_USD = Rule(
 )
 
 
-def closing_rates(quotes: DataFrame, into: str = USD) -> DataFrame:
-    """One rate per currency and quoted day: the day's last quote, the highest on a tie.
-
-    Only direct quotes count. No rate is inverted or crossed through a third currency.
-    """
-    return (
-        quotes.where(F.col("currency_to") == into)
-        .groupBy(
-            F.col("currency_from").alias("currency"), business_date("quoted_at").alias("rate_date")
-        )
-        .agg(F.max(F.struct("quoted_at", "rate"))["rate"].alias("rate"))
-    )
+def quotes_into(quotes: DataFrame, currency: str = USD) -> DataFrame:
+    """The direct quotes into a currency. No rate is inverted or crossed through a third one."""
+    direct = quotes.where(F.col("currency_to") == currency)
+    return direct.selectExpr("currency_from AS currency", "quoted_at", "rate")
 
 
 def price_in_usd(payments: DataFrame, quotes: DataFrame, day: Column) -> DataFrame:
     """Add ``amount_usd`` and, for audit, the rate used and its date. No row is lost or repeated.
 
-    USD has rate 1, dated on the payment's own day. Without a rate, or if the result would
-    overflow, ``amount_usd`` is null. ``payments`` may be a stream.
+    The rate is the last one quoted up to the end of the payment's ``day``, the highest on a tie.
+    USD has rate 1, dated on that day. Without a rate, or if the result would overflow,
+    ``amount_usd`` is null. ``payments`` may be a stream.
     """
     is_usd = F.col("currency") == USD
     rate = F.when(is_usd, F.lit(1).cast(RATE)).otherwise(F.col("rate"))
-    with_rates = asof_join(payments, closing_rates(quotes), "currency", day, "rate_date")
-    return with_rates.select(
+    return asof_join(payments, quotes_into(quotes), "currency", day, "quoted_at").select(
         *payments.columns,
         rate.alias("exchange_rate_used"),
-        F.when(is_usd, day).otherwise(F.col("rate_date")).alias("exchange_rate_date"),
+        F.when(is_usd, day).otherwise(business_date("quoted_at")).alias("exchange_rate_date"),
         convert_amount(F.col("amount"), rate).alias("amount_usd"),
     )

@@ -177,7 +177,7 @@ def leading_customers(fact: DataFrame, customers: DataFrame, places: int = 10) -
 
 def active_customers(fact: DataFrame) -> DataFrame:
     """Estimated paying customers per day and category, and over the 30 days up to that day."""
-    last_30_days = trailing_days("company_category", date_from_key(F.col("transaction_date_sk")), 30)
+    last_30_days = trailing_days("company_category", date_from_key("transaction_date_sk"), 30)
     return (
         fact.groupBy("transaction_date_sk", "company_category")
         .agg(F.count("*").alias("payments"), distinct_sketch(F.col("customer_id")).alias("sketch"))

@@ -68,7 +68,8 @@ def persona_access_views(
 
 def tenant_row_filter(spark: SparkSession, folder: str, principal: str = "user_000") -> DataFrame:
     """The view ``my_payments``: the payments of the companies and regions granted to a principal."""
-    visible = access.visible_payments(fact_rows(spark, folder), *_grants(spark, folder), principal)
+    fact = fact_rows(spark, folder, with_fees=True)
+    visible = access.visible_payments(fact, *_grants(spark, folder), principal)
     return access.expose(visible, "my_payments")
 
 

@@ -12,7 +12,7 @@ from tillhouse.jobs.models import score_payments, segment_customers, train_segme
 from tillhouse.plans import revenue
 from tillhouse.plans.anomalies import PEERS, deviation_baselines, far_from_baseline, flag_for_review
 from tillhouse.plans.dimensions import customer_dimension, date_dimension, listed_currencies
-from tillhouse.plans.fact import current_payments, payment_versions
+from tillhouse.plans.fact import current_payments, current_payments_without_fees, payment_versions
 from tillhouse.plans.pricing import price_in_usd
 from tillhouse.plans.segments import customer_behaviour
 from tillhouse.sources.inputs import PaymentFeeds, read_input
@@ -20,9 +20,10 @@ from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 
 
-def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+def fact_rows(spark: SparkSession, folder: str, with_fees: bool = False) -> DataFrame:
     """The rows of a full load, computed from the feeds rather than stored first."""
-    return current_payments(PaymentFeeds.read(spark, folder))
+    feeds = PaymentFeeds.read(spark, folder)
+    return current_payments(feeds) if with_fees else current_payments_without_fees(feeds)
 
 
 def usd_conversion_asof(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +65,7 @@ def calendar_revenue_trend(
 
 def fees_by_method(spark: SparkSession, folder: str) -> DataFrame:
     """Fees and the effective fee rate by source, payment method and currency."""
-    return revenue.fee_totals(fact_rows(spark, folder))
+    return revenue.fee_totals(fact_rows(spark, folder, with_fees=True))
 
 
 def leading_customers_by_company(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,10 +12,11 @@ from tillhouse.jobs.models import store_baselines
 from tillhouse.jobs.silver import silver_payments
 from tillhouse.jobs.summaries import refresh_live_revenue
 from tillhouse.model import FACT, LIVE_REVENUE, PAYMENT_COLUMNS, SOURCE_TAGS
-from tillhouse.plans.fact import current_payments
 from tillhouse.plans.silver_sources import CARD_PAYMENTS
-from tillhouse.queries.uploads import lake_with_silver
-from tillhouse.sources.inputs import MasterData, PaymentFeeds, input_path, read_input
+from tillhouse.queries.reports import fact_rows
+from tillhouse.queries.uploads import fill_silver
+from tillhouse.session import in_parallel
+from tillhouse.sources.inputs import MasterData, input_path, read_input
 from tillhouse.sources.tables import Lake
 from tillhouse.streaming.enrichment import (
     ENRICHED_EVENTS,
@@ -28,9 +29,6 @@ from tillhouse.streaming.ingest import dead_letters, delivered_records, ingest_e
 from tillhouse.streaming.merge import AfterBatch, merge_deliveries
 from tillhouse.streaming.monitors import STREAM_LAG, STREAM_QUALITY, watch_lag, watch_quality
 
-# A backlog of deliveries is merged in this many batches, however large it is.
-CATCH_UP_BATCHES = 3
-
 
 def event_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(spark, input_path(folder, "stream_records"))
@@ -43,10 +41,8 @@ def ingest_stream(lake: Lake, folder: str) -> Lake:
     return lake
 
 
-def catch_up_silver(
-    lake: Lake, batches: int = CATCH_UP_BATCHES, after_batch: AfterBatch = None
-) -> Lake:
-    """Merge everything that was delivered into Silver."""
+def catch_up_silver(lake: Lake, batches: int = 1, after_batch: AfterBatch = None) -> Lake:
+    """Merge everything that was delivered into Silver, in so many batches."""
     files_per_batch = math.ceil(len(delivered_records(lake).inputFiles()) / batches)
     merge_deliveries(lake, None, files_per_batch, after_batch).awaitTermination()
     return lake
@@ -65,33 +61,40 @@ def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return failed.select("sequence_number", "shard", "arrived_at", "payload", "failed_rules")
 
 
-def stream_silver_merge(spark: SparkSession, folder: str) -> DataFrame:
+def stream_silver_merge(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """Silver as the stream alone fills it: the latest version of each payment, however late."""
-    lake = catch_up_silver(ingest_stream(Lake.scratch(spark), folder))
+    lake = catch_up_silver(ingest_stream(Lake.scratch(spark), folder), batches)
     return silver_payments(lake).select(CARD_PAYMENTS.values)
 
 
 def batch_stream_unified_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver as uploads and events fill it together, with the path that brought each row."""
-    lake = lake_with_silver(spark, folder, *SOURCE_TAGS)
-    catch_up_silver(ingest_stream(lake, folder))
+    lake = Lake.scratch(spark)
+    in_parallel(
+        spark, lambda: fill_silver(lake, folder, *SOURCE_TAGS), lambda: ingest_stream(lake, folder)
+    )
+    catch_up_silver(lake)
     return silver_payments(lake).select(*CARD_PAYMENTS.values, "origin")
 
 
 def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """A fact that was loaded from uploads, after streamed payments and corrections reach it."""
-    lake, quotes = lake_with_silver(spark, folder), read_input(spark, folder, "currencies")
-    refresh_fact_from_silver(lake, quotes, "exec-1")
-    catch_up_silver(ingest_stream(lake, folder))
+    lake, quotes = Lake.scratch(spark), read_input(spark, folder, "currencies")
+    in_parallel(
+        spark,
+        lambda: refresh_fact_from_silver(fill_silver(lake, folder), quotes, "exec-1"),
+        lambda: ingest_stream(lake, folder),
+    )
+    catch_up_silver(lake)
     refresh_fact_from_silver(lake, quotes, "exec-2")
     return lake.table(FACT).read()
 
 
-def stream_revenue_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def stream_revenue_refresh(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """Daily revenue by category, kept current from the stream after every batch."""
     lake = ingest_stream(Lake.scratch(spark), folder)
     refresh = partial(refresh_live_revenue, lake, read_input(spark, folder, "currencies"))
-    catch_up_silver(lake, after_batch=refresh)
+    catch_up_silver(lake, batches, refresh)
     return lake.table(LIVE_REVENUE).read().drop("refreshed_by")
 
 
@@ -105,7 +108,7 @@ def stream_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 def stream_anomaly_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """The events that are far from what the warehouse knows as usual for their company."""
     lake, master = Lake.scratch(spark), MasterData.read(spark, folder)
-    store_baselines(lake, current_payments(PaymentFeeds.read(spark, folder)))
+    store_baselines(lake, fact_rows(spark, folder))
     alert_on_anomalies(lake, event_stream(spark, folder), master).awaitTermination()
     return lake.table(PAYMENT_ALERTS).read().drop("arrived_at")
 

@@ -54,11 +54,11 @@ def judged_uploads(spark: SparkSession, folder: str, *sources: str) -> DataFrame
     return judge(bronze, UPLOADS.checks, read_input(spark, folder, "lookup_codes"))
 
 
-def lake_with_silver(spark: SparkSession, folder: str, *sources: str) -> Lake:
-    """A new lake in which the uploads, or those of the named sources, have reached Silver."""
-    lake, config = Lake.scratch(spark), UPLOADS.only(*sources) if sources else UPLOADS
-    ingest_new_files(lake, landed_lines(spark, folder, *sources), "exec-1")
-    refine_uploads(lake, read_input(spark, folder, "lookup_codes"), "exec-1", config)
+def fill_silver(lake: Lake, folder: str, *sources: str) -> Lake:
+    """Take all uploads, or those of the named sources, through Bronze into Silver."""
+    config = UPLOADS.only(*sources) if sources else UPLOADS
+    ingest_new_files(lake, landed_lines(lake.spark, folder, *sources), "exec-1")
+    refine_uploads(lake, read_input(lake.spark, folder, "lookup_codes"), "exec-1", config)
     return lake
 
 
@@ -99,13 +99,13 @@ def bronze_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_payments_build(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver card and account payments: typed, valid, deduplicated and with payers masked."""
-    lake = lake_with_silver(spark, folder, *SOURCE_TAGS)
+    lake = fill_silver(Lake.scratch(spark), folder, *SOURCE_TAGS)
     return silver_payments(lake).select(CARD_PAYMENTS.values)
 
 
 def silver_details_build(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver table of each payment's latest valid method and fee."""
-    lake = lake_with_silver(spark, folder, DETAIL_FEED)
+    lake = fill_silver(Lake.scratch(spark), folder, DETAIL_FEED)
     return lake.table(DETAILS.spec).read().select(DETAILS.values)
 
 
@@ -125,7 +125,7 @@ def quality_daily_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_reprocess_after_fix(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver payments that are added or changed once amounts may have a decimal comma."""
-    lake = lake_with_silver(spark, folder)
+    lake = fill_silver(Lake.scratch(spark), folder)
     before = Staging(spark).freeze(silver_payments(lake).select(CARD_PAYMENTS.values))
     codes = read_input(spark, folder, "lookup_codes")
     rebuild_from_bronze(lake, codes, "exec-2", UPLOADS_WITH_DECIMAL_COMMAS)
@@ -134,7 +134,7 @@ def silver_reprocess_after_fix(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where every landed line of each source ended up, to show that none was dropped."""
-    lake = lake_with_silver(spark, folder)
+    lake = fill_silver(Lake.scratch(spark), folder)
     return account_for_lines(
         landed_lines(spark, folder).kinds(),
         judge(lake.table(BRONZE).read(), UPLOADS.checks, read_input(spark, folder, "lookup_codes")),

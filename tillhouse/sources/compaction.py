@@ -10,10 +10,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.layout import MEGABYTE
 from tillhouse.sources.files import Location
 
-MEGABYTE = 1024 * 1024
-
 _PLAN_SCHEMA = "file string, folder string, output string"
 _MERGED, _SWAPPED = "merged", "swapped"
 

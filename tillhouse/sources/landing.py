@@ -24,8 +24,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import business_date, date_key, day_folders
+from tillhouse.functions.dates import business_date, date_key, with_day_folders
 from tillhouse.functions.records import computed_once, csv_fields, csv_values, json_fields, named_values
+from tillhouse.operators.layout import MEGABYTE, input_bytes, task_slots, use_all_cores
 from tillhouse.session import small_frame
 from tillhouse.sources.files import Location
 from tillhouse.sources.staging import Staging
@@ -66,8 +67,8 @@ class LandedLines:
         lines = _of_files(self._lines(days), only)
         csv = lines.where(_IS_CSV)
         headers = _frozen_headers(csv.where("line_no = 1"), staging)
-        csv_body = csv.where("line_no <> 1").join(headers, UPLOAD)
-        return _parse(lines.where(f"NOT {_IS_CSV}"), csv_body, headers)
+        csv_body = use_all_cores(csv.where("line_no <> 1")).join(headers, UPLOAD)
+        return _parse(use_all_cores(lines.where(f"NOT {_IS_CSV}")), csv_body, headers)
 
     def kinds(self) -> DataFrame:
         """The upload and ``kind`` of every line, for which nothing has to be parsed."""
@@ -145,11 +146,13 @@ def restore_uploads(lines: DataFrame, folder: str) -> LandingFolder:
     Uploads are added to whatever the folder already holds.
     """
     folders = ["source", *DAY_FOLDERS, "upload"]
-    placed = lines.withColumns(day_folders(date_key("arrived_at"))).withColumnsRenamed(
+    placed = with_day_folders(lines, date_key("arrived_at")).withColumnsRenamed(
         {"source_system": "source", "file_name": "upload"}
     )
-    ordered = placed.orderBy(*folders, "line_no").select(*folders, "line_text")
-    ordered.write.mode("append").partitionBy(folders).text(folder)
+    order = [*folders, "line_no"]
+    tasks = max(task_slots(lines), input_bytes(lines) // (64 * MEGABYTE))
+    ordered = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    ordered.select(*folders, "line_text").write.mode("append").partitionBy(folders).text(folder)
     return LandingFolder(lines.sparkSession, folder, in_parts=True)
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import shared_folder
+from tillhouse.session import in_parallel, shared_folder
 from tillhouse.sources.files import Location
 
 
@@ -40,6 +42,10 @@ class Staging:
         rows.write.parquet(path, partitionBy=split_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def freeze_all(self, frames: Iterable[DataFrame]) -> list[DataFrame]:
+        """Freeze several tables side by side."""
+        return in_parallel(self._spark, *(partial(self.freeze, rows) for rows in frames))
+
     def __enter__(self) -> Staging:
         return self
 

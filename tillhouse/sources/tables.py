@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key, day_folders
-from tillhouse.session import small_frame
+from tillhouse.functions.dates import date_key, with_day_folders
+from tillhouse.operators.layout import gather_for_write
+from tillhouse.session import in_parallel, small_frame
 from tillhouse.sources.files import Location
 from tillhouse.sources.staging import new_folder
 
@@ -205,12 +206,13 @@ class Table:
         return (rows.where(condition) if condition else rows).drop(*DAY_FOLDERS)
 
     def _writer(self, rows: DataFrame, numbered: str | None = None) -> DataFrameWriter:
-        """Rebalancing gives a small day one file and spreads a large day over many tasks."""
         folders = self.spec.folders
         rows = self._typed(rows.withColumn(numbered, F.lit(0)) if numbered else rows)
         if self.spec.by_day:
-            rows = rows.withColumns(day_folders(self.spec.day_key))
-        rows = rows.coalesce(1) if self.spec.single_file else rows.hint("rebalance", *folders)
+            gathered = gather_for_write(rows.withColumn("_day", self.spec.day_key), "_day")
+            rows = with_day_folders(gathered, F.col("_day")).drop("_day")
+        else:
+            rows = rows.coalesce(1) if self.spec.single_file else rows.hint("rebalance")
         if numbered:
             rows = rows.withColumn(numbered, F.monotonically_increasing_id() + 1)
         if self.spec.sort_by:
@@ -243,9 +245,10 @@ class Table:
             self._overwrite_days(rows, days)
 
     def _overwrite_days(self, rows: DataFrame, days: list[int]) -> None:
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        _, filled = in_parallel(self.spark, lambda: writer.save(self.path), lambda: self.days_of(rows))
         # A dynamic overwrite passes over days that get no rows, which would keep their old ones.
-        for day in set(days) - set(self.days_of(rows)):
+        for day in set(days) - set(filled):
             year, month = divmod(day // 100, 100)
             folder = f"{self.path}/year={year:04}/month={month:02}/day={day % 100:02}"
             if Location(self.spark, folder).has_data():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import day_folders
+from tillhouse.functions.dates import with_day_folders
 from tillhouse.functions.money import MONEY
 from tillhouse.jobs.models import BASELINES
 from tillhouse.model import SOURCE_TAGS, TIME
@@ -66,7 +66,7 @@ def enrich_events(
     )
     spec = ENRICHED_EVENTS
     enriched = _priced_events(records, master).join(companies, "company_id", "left")
-    placed = enriched.select(spec.columns).withColumns(day_folders(spec.day_key))
+    placed = with_day_folders(enriched.select(spec.columns), spec.day_key)
     writer = placed.writeStream.format("parquet").partitionBy(*spec.folders)
     writer = writer.options(path=lake.table(spec).path, compression=spec.codec)
     return start(writer, lake, "event_enrichment", every)

@@ -37,8 +37,8 @@ def read_records(spark: SparkSession, path: str, files_per_batch: int | None = N
 
 def parse_events(records: DataFrame) -> DataFrame:
     """Add the payload's fields as text. ``corrupt_record`` is set if it isn't one JSON object."""
-    parsed = records.withColumn("fields", computed_once(json_fields(F.col("payload"))))
-    return parsed.selectExpr(
+    fields = json_fields(F.col("payload"), needed=EVENT_CHECKS.text)
+    return records.withColumn("fields", computed_once(fields)).selectExpr(
         *records.columns,
         *(f"fields['{name}'] AS {name}" for name in EVENT_CHECKS.text),
         "if(fields IS NULL, payload, NULL) AS corrupt_record",
@@ -52,7 +52,12 @@ def judge_events(records: DataFrame, lookup_codes: DataFrame) -> DataFrame:
 
 def valid_events(records: DataFrame, lookup_codes: DataFrame) -> DataFrame:
     """The judged records that break no rule. The ingest job keeps the others as dead letters."""
-    return split_quarantine(judge_events(records, lookup_codes))[0]
+    return split_quarantine(judge_events(evenly(records), lookup_codes))[0]
+
+
+def evenly(records: DataFrame) -> DataFrame:
+    """Deal records out afresh, so that a hot shard or one large file isn't parsed by one task."""
+    return records.hint("rebalance")
 
 
 def progress_folder(lake: Lake, consumer: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import hour_folders
+from tillhouse.functions.dates import with_hour_folders
 from tillhouse.functions.records import JSON_MICROSECONDS
 from tillhouse.session import small_frame
 from tillhouse.sources.files import Location
@@ -30,14 +30,11 @@ def ingest_events(
     lake: Lake, records: DataFrame, lookup_codes: DataFrame, every: str | None = DELIVERY_INTERVAL
 ) -> StreamingQuery:
     """Validate each record and write it, with its whole payload, as GZIP JSON by hour of arrival."""
-    placed = (
-        judge_events(records, lookup_codes)
-        .select(*records.columns, "failed_rules")
-        .withColumn("store", F.when(F.col("failed_rules") == "", _VALID).otherwise(_DEAD_LETTERS))
-        .withColumns(hour_folders(F.col("arrived_at")))
-    )
-    # GZIP files can't be split, so a batch is rebalanced into files that are neither tiny nor huge.
-    writer = placed.hint("rebalance", *_FOLDERS).writeStream.format("json").partitionBy(*_FOLDERS)
+    # Rebalanced by hour, a batch is parsed evenly and gives files that are neither tiny nor huge.
+    hourly = with_hour_folders(records, "arrived_at").hint("rebalance", *_HOUR_FOLDERS)
+    store = f"if(failed_rules = '', '{_VALID}', '{_DEAD_LETTERS}') AS store"
+    placed = judge_events(hourly, lookup_codes).selectExpr(*hourly.columns, "failed_rules", store)
+    writer = placed.writeStream.format("json").partitionBy(*_FOLDERS)
     writer = writer.options(path=_sink_folder(lake), compression="gzip", **JSON_MICROSECONDS)
     return start(writer, lake, INGEST, every)
 

@@ -13,7 +13,7 @@ from tillhouse.operators.quality import breaks, quality_scores
 from tillhouse.plans.monitoring import LAG_PERIOD_MINUTES, consumer_lag
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Field, Lake, TableSpec
-from tillhouse.streaming.events import judge_events, start_batchwise
+from tillhouse.streaming.events import evenly, judge_events, start_batchwise
 
 DELIVERIES = TableSpec(
     "metrics",
@@ -85,7 +85,7 @@ def watch_quality(
     """Keep the share of valid records per hour up to date. The state is three counts per hour."""
     hour = period_start(F.col("arrived_at"), 60).alias("arrival_hour")
     corrupt = F.count_if(breaks("corrupt")).alias("rows_corrupt")
-    scores = quality_scores(judge_events(records, lookup_codes), [hour], corrupt)
+    scores = quality_scores(judge_events(evenly(records), lookup_codes), [hour], corrupt)
 
     def store(changed: DataFrame, _: str) -> None:
         with Staging(lake.spark) as staging:
