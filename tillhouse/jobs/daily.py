@@ -6,7 +6,7 @@ from tillhouse.jobs.bronze import ingest_new_files
 from tillhouse.jobs.dimensions import build_dimensions, publish_star
 from tillhouse.jobs.discovery import discover_schemas
 from tillhouse.jobs.fact_load import refresh_fact_from_silver
-from tillhouse.jobs.serving import load_serving_tables
+from tillhouse.jobs.serving import refresh_serving_tables
 from tillhouse.jobs.silver import refine_uploads, silver_payments
 from tillhouse.jobs.steps import RetryPolicy, run_steps
 from tillhouse.model import BRONZE
@@ -46,6 +46,6 @@ def run_daily_batch(
         "bronze": bronze,
         "silver": lambda: refine_uploads(lake, master.lookup_codes, execution_id),
         "gold": gold,
-        "serve": lambda: load_serving_tables(lake),
+        "serve": lambda: refresh_serving_tables(lake, execution_id),
     }
     run_steps(lake, execution_id, steps, retry)

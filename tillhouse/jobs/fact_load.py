@@ -31,7 +31,6 @@ from tillhouse.plans.fact import (
     change_log,
     current_payments,
     loadable,
-    payment_versions,
     plan_changes,
     refused_changes,
     repriced_rows,

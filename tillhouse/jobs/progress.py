@@ -6,7 +6,6 @@ import hashlib
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -110,3 +109,24 @@ def apply_logged(lake: Lake, table: TableSpec, replacement: Replacement, batch_i
         entries = [(day, batch_id, now) for day in replacement.days]
         lake.table(log).append(small_frame(lake.spark, entries, log.schema))
     replacement.apply_to(lake.table(table))
+
+
+class ChangedDays:
+    """The days of some tables that were rewritten since a ``reader`` last handled their changes.
+
+    ``last_writers`` maps each such day to the batch that rewrote it last.
+    """
+
+    def __init__(self, lake: Lake, reader: str, tables: Collection[TableSpec]):
+        logs = {}
+        for table in tables:
+            lake.table(table).recover()
+            logs[f"{reader}.{table.name}"] = lake.table(changed_days_log(table)).read()
+        self._marks = Watermarks(lake, logs)
+        self._extracts = self._marks.extract(logs, "logged_at")
+        entries = union_all(extract.rows for extract in self._extracts.values())
+        latest = entries.groupBy("changed_day").agg(F.max_by("batch_id", "logged_at"))
+        self.last_writers: dict[int, str] = dict(latest.collect())
+
+    def mark_as_handled(self, batch_id: str) -> None:
+        self._marks.advance(self._extracts, Run(batch_id))

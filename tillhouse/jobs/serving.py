@@ -1,4 +1,9 @@
-"""The serving tables that dashboards query, and SQL across them and the lake."""
+"""The serving tables that dashboards query, and SQL across them and the lake.
+
+Payments and customers are spread over the same buckets by customer, so they are grouped and joined
+by customer without a shuffle. Payments also have one partition per month, so that a refresh
+rewrites only the months that changed.
+"""
 
 from __future__ import annotations
 
@@ -10,22 +15,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import key_of
-from tillhouse.model import DIM_CUSTOMER, FACT, STAR
-from tillhouse.operators.layout import MEGABYTE
+from tillhouse.functions.dates import key_of, month_key
+from tillhouse.jobs.progress import ChangedDays
+from tillhouse.model import BRONZE, DIM_CUSTOMER, FACT, REVENUE_SUMMARY, STAR
+from tillhouse.operators.layout import MEGABYTE, gather_for_write
+from tillhouse.plans.silver_sources import SILVER_TABLES
 from tillhouse.session import in_parallel
 from tillhouse.sources.compaction import data_files
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Lake, TableSpec, create_schema
 
-BUCKET_BYTES = 256 * MEGABYTE
+BUCKET_BYTES = 1024 * MEGABYTE
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 
 # A bucket counts as hot if it holds this many times its fair share.
 HOT_BUCKET_FACTOR = 2
 
 _LAYER = "serving"
-_BY_CUSTOMER = (FACT, DIM_CUSTOMER)
+_MONTH = "month_key"
 
 
 def serving_name(lake: Lake, spec: TableSpec) -> str:
@@ -33,50 +40,88 @@ def serving_name(lake: Lake, spec: TableSpec) -> str:
     return f"{lake.catalog_schema(_LAYER)}.{spec.name}"
 
 
+def served(lake: Lake, spec: TableSpec) -> DataFrame:
+    """The rows of a serving table."""
+    return lake.spark.table(serving_name(lake, spec)).drop(_MONTH)
+
+
 def load_serving_tables(
     lake: Lake, tables: Collection[TableSpec] = STAR, first_day: date = date.min
 ) -> None:
-    """Replace serving tables by the stored Gold ones, with the payments from ``first_day`` on.
-
-    Payments and customers are spread over the same buckets by customer, so they are grouped and
-    joined by customer without a shuffle. The number of buckets follows the size of the fact.
-    """
+    """Replace serving tables by the stored Gold ones, with the payments from ``first_day`` on."""
     create_schema(lake.spark, lake.catalog_schema(_LAYER), lake.folder(_LAYER))
-    buckets = bucket_count(Location(lake.spark, lake.table(FACT).path).size())
+    buckets = _buckets_needed(lake)
 
     def load(spec: TableSpec) -> None:
         gold = lake.table(spec).recover()
-        rows = gold.read_between(key_of(first_day), key_of(date.max)) if spec.by_day else gold.read()
-        _write(lake, spec, rows, buckets)
+        if spec == FACT:
+            rows = gold.read_between(key_of(first_day), key_of(date.max))
+            rows = _by_bucket(rows, buckets).withColumn(_MONTH, month_key("transaction_date_sk"))
+            writer = rows.write.partitionBy(_MONTH).bucketBy(buckets, "customer_id")
+            writer = writer.sortBy(*FACT.sort_by)
+        elif spec == DIM_CUSTOMER:
+            writer = _by_bucket(gold.read(), buckets).write.bucketBy(buckets, "customer_id")
+        else:
+            writer = gold.read().write
+        path = Location(lake.spark, lake.folder(_LAYER, spec.name)).absolute()
+        name = serving_name(lake, spec)
+        writer.saveAsTable(name, "parquet", "overwrite", path=path, compression=spec.codec)
 
     in_parallel(lake.spark, *(partial(load, spec) for spec in tables))
 
 
+def refresh_serving_tables(lake: Lake, batch_id: str, tables: Collection[TableSpec] = STAR) -> None:
+    """Reload the dimensions, and those months of the fact that changed since the last refresh.
+
+    The whole fact is loaded only the first time, and when it has outgrown its buckets.
+    """
+    changes, buckets = ChangedDays(lake, _LAYER, [FACT]), _buckets_needed(lake)
+    if _buckets_served(lake) == buckets:
+        for month in sorted({day // 100 for day in changes.last_writers}):
+            rows = lake.table(FACT).read_between(month * 100 + 1, month * 100 + 31)
+            lake.spark.sql(
+                f"INSERT OVERWRITE {serving_name(lake, FACT)} PARTITION ({_MONTH} = {month}) "
+                "SELECT * FROM {rows}",
+                rows=_by_bucket(rows, buckets),
+            )
+        tables = [spec for spec in tables if spec != FACT]
+    load_serving_tables(lake, tables)
+    changes.mark_as_handled(batch_id)
+
+
 def bucket_count(table_bytes: int) -> int:
     """A power of two that keeps the average bucket within ``BUCKET_BYTES``."""
     needed = max(table_bytes / BUCKET_BYTES, MIN_BUCKETS)
     return min(2 ** math.ceil(math.log2(needed)), MAX_BUCKETS)
 
 
-def served_payments(lake: Lake) -> DataFrame:
+def payments_by_customer(lake: Lake) -> DataFrame:
     """The serving fact, read in the way that suits a query by customer.
 
     Spark reads each bucket in one task. If one customer has made a bucket hot, the files are read
     in ordinary splits instead, and only their partial aggregates are shuffled.
     """
-    table, path = lake.spark.table(serving_name(lake, FACT)), lake.folder(_LAYER, FACT.name)
+    path = lake.folder(_LAYER, FACT.name)
     bucket = F.regexp_extract("file", r"_(\d+)\.[^/]*$", 1)
     sizes = data_files(lake.spark, path).groupBy(bucket).agg(F.sum("size").alias("size"))
-    is_hot = sizes.agg(F.max("size") > F.avg("size") * HOT_BUCKET_FACTOR).first()[0]
-    return lake.spark.read.schema(table.schema).parquet(path) if is_hot else table
+    if sizes.agg(F.max("size") > F.avg("size") * HOT_BUCKET_FACTOR).first()[0]:
+        return lake.spark.read.schema(FACT.schema).parquet(path).drop(_MONTH)
+    return served(lake, FACT)
 
 
 def expose_history(lake: Lake, first_hot_day: date, view: str = "payment_history") -> None:
     """Name one view of all payments: from ``first_hot_day`` served, before it read in place."""
-    hot = lake.spark.table(serving_name(lake, FACT))
+    hot = served(lake, FACT).where(F.col("transaction_date_sk") >= key_of(first_hot_day))
     cold = lake.table(FACT).read_between(0, key_of(first_hot_day - timedelta(days=1)))
-    is_hot = F.col("transaction_date_sk") >= key_of(first_hot_day)
-    hot.where(is_hot).unionByName(cold).createOrReplaceTempView(view)
+    hot.unionByName(cold).createOrReplaceTempView(view)
+
+
+def query_lake(lake: Lake, sql: str) -> DataFrame:
+    """Answer SQL over the lake's files in place. Tables go by ``<layer>.<name>``."""
+    for spec in (BRONZE, *(table.spec for table in SILVER_TABLES), *STAR, REVENUE_SUMMARY):
+        if lake.table(spec).has_data():
+            lake.table(spec).register()
+    return lake.spark.sql(sql)
 
 
 def slice_fact(lake: Lake, first: date, last: date, sources: Collection[str]) -> DataFrame:
@@ -85,15 +130,19 @@ def slice_fact(lake: Lake, first: date, last: date, sources: Collection[str]) ->
     return days.where(F.col("transaction_source").isin(*sources))
 
 
-def _write(lake: Lake, spec: TableSpec, rows: DataFrame, buckets: int) -> None:
-    if spec in _BY_CUSTOMER:
-        # Rebalancing gives each bucket one writer, and a hot bucket as many as it needs.
-        placed = rows.withColumn("_bucket", F.pmod(F.hash("customer_id"), F.lit(buckets)))
-        writer = placed.hint("rebalance", "_bucket").drop("_bucket").write
-        writer = writer.bucketBy(buckets, "customer_id").sortBy(*(spec.sort_by or spec.key))
-    else:
-        writer = rows.write
-    path = Location(lake.spark, lake.folder(_LAYER, spec.name)).absolute()
-    writer.saveAsTable(
-        serving_name(lake, spec), "parquet", "overwrite", path=path, compression=spec.codec
-    )
+def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Give each bucket one writer, and a hot bucket as many as it needs."""
+    placed = rows.withColumn("_bucket", F.pmod(F.hash("customer_id"), F.lit(buckets)))
+    return gather_for_write(placed, "_bucket").drop("_bucket")
+
+
+def _buckets_needed(lake: Lake) -> int:
+    return bucket_count(Location(lake.spark, lake.table(FACT).path).size())
+
+
+def _buckets_served(lake: Lake) -> int | None:
+    name = serving_name(lake, FACT)
+    if not lake.spark.catalog.tableExists(name):
+        return None
+    description = lake.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return next(int(row.data_type) for row in description if row.col_name == "Num Buckets")

@@ -7,10 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.progress import Run, Watermarks, changed_days_log
+from tillhouse.jobs.progress import ChangedDays
 from tillhouse.jobs.silver import silver_payments
 from tillhouse.model import FACT, LIVE_REVENUE, REVENUE_SUMMARY
-from tillhouse.operators.merge import union_all
 from tillhouse.plans.pricing import price_in_usd
 from tillhouse.plans.revenue import daily_revenue
 from tillhouse.plans.silver_sources import PAYMENT_TABLES
@@ -48,19 +47,10 @@ def _refresh(
 
     So a payment that moved counts only where it is now, and a repeated refresh changes nothing.
     """
-    for source in sources:
-        lake.table(source).recover()
-    logs = {
-        f"{summary.name}.{source.name}": lake.table(changed_days_log(source)).read()
-        for source in sources
-    }
-    marks = Watermarks(lake, logs)
-    extracts = marks.extract(logs, "logged_at")
-    entries = union_all(extract.rows for extract in extracts.values())
-    last_writers = entries.groupBy("changed_day").agg(F.max_by("batch_id", "logged_at")).collect()
-    if last_writers:
-        days = [day for day, _ in last_writers]
-        writers = small_frame(lake.spark, last_writers, "changed_day int, refreshed_by string")
+    changes = ChangedDays(lake, summary.name, sources)
+    if days := list(changes.last_writers):
+        schema = "changed_day int, refreshed_by string"
+        writers = small_frame(lake.spark, list(changes.last_writers.items()), schema)
         rows = summarise(days).join(writers, summary.day_key == F.col("changed_day"))
         lake.table(summary).recover().replace_days(rows, days)
-    marks.advance(extracts, Run(batch_id))
+    changes.mark_as_handled(batch_id)

@@ -82,12 +82,12 @@ def plan_newest_wins(table: Table, versions: DataFrame, version: str) -> Replace
 
 
 def compare_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys on which two tables with unique keys and the same columns disagree.
+    """The keys on which two tables with unique keys disagree, in the columns of ``before``.
 
     ``before`` and ``after`` are structs of each side's other columns, null where it has no row.
     If both have one, ``differing`` lists the columns that differ, sorted. Two nulls are equal.
     """
-    values = [name for name in after.columns if name not in key]
+    values = [name for name in before.columns if name not in key]
     sides = before.select(*key, F.struct(*values).alias("before")).join(
         after.select(*key, F.struct(*values).alias("after")), list(key), "full"
     )

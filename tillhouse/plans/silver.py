@@ -50,6 +50,10 @@ class Checks:
     def all_rules(self) -> tuple[Rule, ...]:
         return (self.precondition, *self.rules) if self.precondition else self.rules
 
+    def with_cleaning(self, **expressions: str) -> Checks:
+        """These checks with the cleaning of some columns added or corrected."""
+        return replace(self, cleaning={**self.cleaning, **expressions})
+
 
 @dataclass(frozen=True)
 class Personal:
@@ -120,11 +124,6 @@ class SilverConfig:
         """This configuration for a lake that gets rows from only some of its source systems."""
         return replace(self, tables=tuple(t for t in self.tables if t.source_system in sources))
 
-    def with_cleaning(self, **expressions: str) -> SilverConfig:
-        """This configuration with the cleaning of some columns added or corrected."""
-        cleaning = {**self.checks.cleaning, **expressions}
-        return replace(self, checks=replace(self.checks, cleaning=cleaning))
-
 
 def clean(rows: DataFrame, checks: Checks) -> DataFrame:
     """Trim the text columns, then apply the configured cleaning."""

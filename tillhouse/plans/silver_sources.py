@@ -45,6 +45,9 @@ CARD_PAYMENTS = SilverTable(
 ACCOUNT_PAYMENTS = replace(CARD_PAYMENTS, source_system=ACCOUNT_FEED)
 PAYMENT_TABLES = (CARD_PAYMENTS, ACCOUNT_PAYMENTS)
 
+# What identifies a row when both payment tables are read as one.
+SILVER_PAYMENT_KEY = ("source_system", "transaction_id")
+
 DETAILS = SilverTable(
     DETAIL_FEED,
     fields=(
@@ -101,11 +104,6 @@ UPLOADS = SilverConfig(
     tables=(*PAYMENT_TABLES, DETAILS),
 )
 
-# For senders who write the amount of a payment as 12,50.
-UPLOADS_WITH_DECIMAL_COMMAS = UPLOADS.with_cleaning(
-    amount=f"if(source_system = '{DETAIL_FEED}', amount, replace(amount, ',', '.'))"
-)
-
 # An event is always a payment, and names its own source.
 EVENT_CHECKS = replace(
     UPLOADS.checks,
@@ -113,6 +111,13 @@ EVENT_CHECKS = replace(
     rules=(_PAYMENT_IS_COMPLETE, *_VALUE_RULES, one_of("unknown_source", "source_system", SOURCE_TAGS)),
 )
 
+# For senders who write the amount of a payment as 12,50.
+_POINTED_AMOUNT = f"if(source_system = '{DETAIL_FEED}', amount, replace(amount, ',', '.'))"
+UPLOADS_WITH_DECIMAL_COMMAS = replace(
+    UPLOADS, checks=UPLOADS.checks.with_cleaning(amount=_POINTED_AMOUNT)
+)
+EVENTS_WITH_DECIMAL_COMMAS = EVENT_CHECKS.with_cleaning(amount=_POINTED_AMOUNT)
+
 CUSTOMER_PROFILES = SilverTable(
     "customer_profiles",
     fields=(
@@ -144,3 +149,5 @@ CUSTOMERS = SilverConfig(
     ),
     tables=(CUSTOMER_PROFILES,),
 )
+
+SILVER_TABLES = (*UPLOADS.tables, *CUSTOMERS.tables)

@@ -16,9 +16,13 @@ from tillhouse.plans import access
 from tillhouse.plans.bronze import bronze_rows
 from tillhouse.plans.dimensions import latest_companies, latest_customers
 from tillhouse.plans.silver import conform
-from tillhouse.plans.silver_sources import CARD_PAYMENTS, CUSTOMER_PROFILES, CUSTOMERS
-from tillhouse.queries.reports import fact_rows
-from tillhouse.queries.uploads import SILVER_PAYMENT_KEY, judged_uploads, landed_lines
+from tillhouse.plans.silver_sources import (
+    CARD_PAYMENTS,
+    CUSTOMER_PROFILES,
+    CUSTOMERS,
+    SILVER_PAYMENT_KEY,
+)
+from tillhouse.queries.common import fact_rows, judged_uploads, landed_lines
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake

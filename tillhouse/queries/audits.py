@@ -13,7 +13,7 @@ from tillhouse.operators.sketches import profile_columns
 from tillhouse.plans import audits
 from tillhouse.plans.dimensions import code_list, date_dimension
 from tillhouse.plans.fact import loadable, payment_versions
-from tillhouse.queries.reports import fact_rows
+from tillhouse.queries.common import fact_rows
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake

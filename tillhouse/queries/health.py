@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans import monitoring
 from tillhouse.plans.silver import daily_scores
 from tillhouse.plans.silver_sources import UPLOADS
-from tillhouse.queries.uploads import judged_uploads, landed_lines
+from tillhouse.queries.common import judged_uploads, landed_lines
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.staging import Staging
 

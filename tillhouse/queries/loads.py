@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,33 +27,13 @@ from tillhouse.model import (
 )
 from tillhouse.plans.audits import fact_drift
 from tillhouse.plans.fact import current_payments
+from tillhouse.queries.common import LOAD_SCHEDULE, replay_loads
 from tillhouse.sources.inputs import PaymentFeeds, read_input
 from tillhouse.sources.tables import Lake
 
-# The history that incremental loads replay: each run sees the rows that arrived before its time.
-LOAD_SCHEDULE: Mapping[str, datetime | None] = {
-    "run-1": datetime(2024, 12, 20, 2),
-    "run-2": datetime(2025, 1, 10, 2),
-    "run-3": None,
-}
-
 REGIONS = ("AMER", "EMEA", "APAC", "LATAM")
 
 
-def replay_loads(
-    feeds: PaymentFeeds,
-    options: LoadOptions = LoadOptions(),
-    after_load: Callable[[Lake, str], None] | None = None,
-) -> Lake:
-    """A new lake after all scheduled loads, each on the feeds as they stood at its time."""
-    lake = Lake.scratch(feeds.card.sparkSession)
-    for batch_id, moment in LOAD_SCHEDULE.items():
-        load_fact(lake, feeds.as_seen_at(moment), batch_id, options)
-        if after_load:
-            after_load(lake, batch_id)
-    return lake
-
-
 def fact_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after a first load: each payment's latest version, its fee and its USD value."""
     lake = Lake.scratch(spark)

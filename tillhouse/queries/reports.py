@@ -12,20 +12,15 @@ from tillhouse.jobs.models import score_payments, segment_customers, train_segme
 from tillhouse.plans import revenue
 from tillhouse.plans.anomalies import PEERS, deviation_baselines, far_from_baseline, flag_for_review
 from tillhouse.plans.dimensions import customer_dimension, date_dimension, listed_currencies
-from tillhouse.plans.fact import current_payments, current_payments_without_fees, payment_versions
+from tillhouse.plans.fact import payment_versions
 from tillhouse.plans.pricing import price_in_usd
 from tillhouse.plans.segments import customer_behaviour
+from tillhouse.queries.common import fact_rows
 from tillhouse.sources.inputs import PaymentFeeds, read_input
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 
 
-def fact_rows(spark: SparkSession, folder: str, with_fees: bool = False) -> DataFrame:
-    """The rows of a full load, computed from the feeds rather than stored first."""
-    feeds = PaymentFeeds.read(spark, folder)
-    return current_payments(feeds) if with_fees else current_payments_without_fees(feeds)
-
-
 def usd_conversion_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of both feeds, valid or not, priced at the last rate known on its day."""
     feeds = PaymentFeeds.read(spark, folder)

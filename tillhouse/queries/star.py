@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,9 @@ from tillhouse.jobs.fact_load import snapshot_fact
 from tillhouse.jobs.serving import (
     expose_history,
     load_serving_tables,
-    served_payments,
-    serving_name,
+    payments_by_customer,
+    refresh_serving_tables,
+    served,
     slice_fact,
 )
 from tillhouse.model import (
@@ -41,7 +43,7 @@ from tillhouse.plans.dimensions import (
 )
 from tillhouse.plans.fact import payment_versions
 from tillhouse.plans.revenue import customer_totals
-from tillhouse.queries.loads import LOAD_SCHEDULE
+from tillhouse.queries.common import LOAD_SCHEDULE, replay_loads
 from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import MasterData, PaymentFeeds, arrived_between, read_input
 from tillhouse.sources.staging import Staging
@@ -138,7 +140,14 @@ def serving_table_load(spark: SparkSession, folder: str) -> DataFrame:
     )
     load_serving_tables(lake, [FACT, DIM_CUSTOMER])
     load_serving_tables(lake, [FACT, DIM_CUSTOMER])
-    return customer_totals(served_payments(lake), spark.table(serving_name(lake, DIM_CUSTOMER)))
+    return customer_totals(payments_by_customer(lake), served(lake, DIM_CUSTOMER))
+
+
+def serving_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The served payments when each incremental load is followed by a reload of its months."""
+    refresh = partial(refresh_serving_tables, tables=[FACT])
+    lake = replay_loads(PaymentFeeds.read(spark, folder), after_load=refresh)
+    return served(lake, FACT).select(FACT_VALUES)
 
 
 def hot_cold_history_sql(

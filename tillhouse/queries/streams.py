@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +11,22 @@ from tillhouse.jobs.models import store_baselines
 from tillhouse.jobs.silver import silver_payments
 from tillhouse.jobs.summaries import refresh_live_revenue
 from tillhouse.model import FACT, LIVE_REVENUE, PAYMENT_COLUMNS, SOURCE_TAGS
-from tillhouse.plans.silver_sources import CARD_PAYMENTS
-from tillhouse.queries.reports import fact_rows
-from tillhouse.queries.uploads import fill_silver
+from tillhouse.operators.merge import added_or_changed
+from tillhouse.plans.silver_sources import (
+    CARD_PAYMENTS,
+    EVENTS_WITH_DECIMAL_COMMAS,
+    SILVER_PAYMENT_KEY,
+)
+from tillhouse.queries.common import (
+    catch_up_silver,
+    event_stream,
+    fact_rows,
+    fill_silver,
+    ingest_stream,
+)
 from tillhouse.session import in_parallel
-from tillhouse.sources.inputs import MasterData, input_path, read_input
+from tillhouse.sources.inputs import MasterData, read_input
+from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 from tillhouse.streaming.enrichment import (
     ENRICHED_EVENTS,
@@ -24,30 +34,12 @@ from tillhouse.streaming.enrichment import (
     alert_on_anomalies,
     enrich_events,
 )
-from tillhouse.streaming.events import parse_events, read_records
-from tillhouse.streaming.ingest import dead_letters, delivered_records, ingest_events
-from tillhouse.streaming.merge import AfterBatch, merge_deliveries
+from tillhouse.streaming.events import parse_events
+from tillhouse.streaming.ingest import dead_letters, delivered_records
+from tillhouse.streaming.merge import redrive_dead_letters
 from tillhouse.streaming.monitors import STREAM_LAG, STREAM_QUALITY, watch_lag, watch_quality
 
 
-def event_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_records(spark, input_path(folder, "stream_records"))
-
-
-def ingest_stream(lake: Lake, folder: str) -> Lake:
-    """Deliver the whole stream to the lake's Bronze folders and dead letters."""
-    codes = read_input(lake.spark, folder, "lookup_codes")
-    ingest_events(lake, event_stream(lake.spark, folder), codes, every=None).awaitTermination()
-    return lake
-
-
-def catch_up_silver(lake: Lake, batches: int = 1, after_batch: AfterBatch = None) -> Lake:
-    """Merge everything that was delivered into Silver, in so many batches."""
-    files_per_batch = math.ceil(len(delivered_records(lake).inputFiles()) / batches)
-    merge_deliveries(lake, None, files_per_batch, after_batch).awaitTermination()
-    return lake
-
-
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The valid events as delivered to hourly Bronze folders, with their fields as text."""
     delivered = parse_events(delivered_records(ingest_stream(Lake.scratch(spark), folder)))
@@ -67,6 +59,15 @@ def stream_silver_merge(spark: SparkSession, folder: str, batches: int = 3) -> D
     return silver_payments(lake).select(CARD_PAYMENTS.values)
 
 
+def dead_letter_redrive(spark: SparkSession, folder: str) -> DataFrame:
+    """The Silver payments that dead letters add or change once amounts may have a decimal comma."""
+    lake = catch_up_silver(ingest_stream(Lake.scratch(spark), folder))
+    before = Staging(spark).freeze(silver_payments(lake).select(CARD_PAYMENTS.values))
+    codes = read_input(spark, folder, "lookup_codes")
+    redrive_dead_letters(lake, codes, EVENTS_WITH_DECIMAL_COMMAS, "redrive-1")
+    return added_or_changed(before, silver_payments(lake), SILVER_PAYMENT_KEY)
+
+
 def batch_stream_unified_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver as uploads and events fill it together, with the path that brought each row."""
     lake = Lake.scratch(spark)

@@ -9,6 +9,7 @@ from tillhouse.queries.uploads_sql import (
     PAYLOAD_FIELDS,
     SILVER_DETAILS_BUILD,
     SILVER_PAYMENTS_BUILD,
+    added_or_changed,
     fact_from_silver,
     is_json_object,
     judged,
@@ -20,11 +21,18 @@ _EVENTS = f"""
     SELECT *, {PAYLOAD_FIELDS}, if(object IS NULL, payload, NULL) AS corrupt_record
     FROM (SELECT *, if({is_json_object("payload")}, payload, NULL) AS object FROM stream_records)"""
 
-JUDGED_EVENTS = judged(
-    f"SELECT * REPLACE (trim(source_system, ' ') AS source_system) FROM ({_EVENTS})",
-    is_detail="false",
-    last_rule="if(source_system IN ('card_money_in', 'account_money_in'), NULL, 'unknown_source')",
-)
+
+def _judged_events(amount: str) -> str:
+    is_known = "source_system IN ('card_money_in', 'account_money_in')"
+    return judged(
+        f"""SELECT * REPLACE (trim(source_system, ' ') AS source_system, {amount} AS amount)
+            FROM ({_EVENTS})""",
+        is_detail="false",
+        last_rule=f"if({is_known}, NULL, 'unknown_source')",
+    )
+
+
+JUDGED_EVENTS = _judged_events("amount")
 
 STREAM_BRONZE_INGEST = f"""
     SELECT sequence_number, shard, arrived_at,
@@ -40,6 +48,10 @@ STREAM_DEAD_LETTERS = f"""
 
 STREAM_SILVER_MERGE = latest_silver(valid_payments(JUDGED_EVENTS))
 
+DEAD_LETTER_REDRIVE = added_or_changed(
+    STREAM_SILVER_MERGE, latest_silver(valid_payments(_judged_events("replace(amount, ',', '.')")))
+)
+
 BATCH_STREAM_UNIFIED_SILVER = latest_silver(
     f"""SELECT *, 'batch' AS origin FROM ({SILVER_PAYMENTS_BUILD})
         UNION ALL SELECT *, 'stream' FROM ({STREAM_SILVER_MERGE})""",

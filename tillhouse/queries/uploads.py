@@ -10,57 +10,30 @@ from pyspark.sql import functions as F
 from tillhouse.jobs.bronze import ingest_new_files
 from tillhouse.jobs.daily import run_daily_batch
 from tillhouse.jobs.discovery import discover_schemas
-from tillhouse.jobs.serving import serving_name
+from tillhouse.jobs.serving import served
 from tillhouse.jobs.silver import (
     rebuild_from_bronze,
-    refine_uploads,
     silver_payments,
     store_quarantine,
     store_scores,
 )
 from tillhouse.model import BRONZE, DETAIL_FEED, FACT, SOURCE_TAGS
 from tillhouse.operators.merge import added_or_changed
-from tillhouse.plans.bronze import bronze_rows, structure_report
+from tillhouse.plans.bronze import structure_report
 from tillhouse.plans.reconciliation import account_for_lines
 from tillhouse.plans.silver import judge, with_original_record
 from tillhouse.plans.silver_sources import (
     CARD_PAYMENTS,
     DETAILS,
+    SILVER_PAYMENT_KEY,
     UPLOADS,
     UPLOADS_WITH_DECIMAL_COMMAS,
 )
+from tillhouse.queries.common import fill_silver, judged_uploads, land_files, landed_lines
 from tillhouse.sources.inputs import MasterData, arrived_between, read_input
-from tillhouse.sources.landing import LandedLines, LandingFolder, restore_uploads
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 
-SILVER_PAYMENT_KEY = ["source_system", "transaction_id"]
-
-
-def landed_lines(spark: SparkSession, folder: str, *sources: str) -> LandedLines:
-    """The uploads of all source systems, or of the named ones."""
-    lines = read_input(spark, folder, "landing_lines")
-    return LandedLines(lines.where(F.col("source_system").isin(*sources)) if sources else lines)
-
-
-def land_files(lake: Lake, lines: DataFrame) -> LandingFolder:
-    """Add uploads to the lake's landing folder, as the raw files that they were."""
-    return restore_uploads(lines, lake.folder("landing"))
-
-
-def judged_uploads(spark: SparkSession, folder: str, *sources: str) -> DataFrame:
-    """Every Bronze row, cleaned and with the rules that it breaks, without storing any layer."""
-    bronze = bronze_rows(landed_lines(spark, folder, *sources).records(Staging(spark)))
-    return judge(bronze, UPLOADS.checks, read_input(spark, folder, "lookup_codes"))
-
-
-def fill_silver(lake: Lake, folder: str, *sources: str) -> Lake:
-    """Take all uploads, or those of the named sources, through Bronze into Silver."""
-    config = UPLOADS.only(*sources) if sources else UPLOADS
-    ingest_new_files(lake, landed_lines(lake.spark, folder, *sources), "exec-1")
-    refine_uploads(lake, read_input(lake.spark, folder, "lookup_codes"), "exec-1", config)
-    return lake
-
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze as loaded from the raw files: every line as text, with its lineage."""
@@ -129,7 +102,7 @@ def silver_reprocess_after_fix(spark: SparkSession, folder: str) -> DataFrame:
     before = Staging(spark).freeze(silver_payments(lake).select(CARD_PAYMENTS.values))
     codes = read_input(spark, folder, "lookup_codes")
     rebuild_from_bronze(lake, codes, "exec-2", UPLOADS_WITH_DECIMAL_COMMAS)
-    return added_or_changed(before, silver_payments(lake).select(before.columns), SILVER_PAYMENT_KEY)
+    return added_or_changed(before, silver_payments(lake), SILVER_PAYMENT_KEY)
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,4 +121,4 @@ def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.scratch(spark)
     landing = land_files(lake, read_input(spark, folder, "landing_lines"))
     run_daily_batch(lake, landing, MasterData.read(spark, folder), "exec-1")
-    return spark.table(serving_name(lake, FACT))
+    return served(lake, FACT)

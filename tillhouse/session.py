@@ -19,7 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression triples planning time.
+    # Loads repeat the same plans, whose compiled code the default cache is too small to keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression triples the time to build one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.layout import MEGABYTE
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, literal_path
 
-_PLAN_SCHEMA = "file string, folder string, output string"
-_MERGED, _SWAPPED = "merged", "swapped"
+# Bounds the file names that one pass holds in memory. Further passes take the rest.
+FILES_PER_PASS = 50_000
+
+_PLAN_SCHEMA = "file string, folder string, output int"
+_MERGED, _EXCHANGED = "merged", "exchanged"
 
 
 @dataclass(frozen=True)
@@ -39,8 +42,13 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def compact(spark: SparkSession, path: str, sizes: FileSizes = FileSizes()) -> None:
-    """Merge each partition's small files until at most one is left. Larger files stay as they are.
+def compact(
+    spark: SparkSession,
+    path: str,
+    sizes: FileSizes = FileSizes(),
+    files_per_pass: int = FILES_PER_PASS,
+) -> None:
+    """Merge each partition's small files until at most one is left. Larger files aren't read.
 
     Merged files are written in full out of readers' sight before any file is exchanged, and a
     later call completes an exchange that was stopped. Nothing is deleted: the replaced files are
@@ -51,39 +59,40 @@ def compact(spark: SparkSession, path: str, sizes: FileSizes = FileSizes()) -> N
     for work in Location(spark, f"{path}/_compaction").children():
         _exchange_files(spark, work)
     # Tiny files are mostly footer, so merged files can come out small again.
-    while not (plan := _plan_outputs(data_files(spark, path), sizes)).isEmpty():
+    while not (plan := _plan_pass(data_files(spark, path), sizes, files_per_pass)).isEmpty():
         work = f"{path}/_compaction/{uuid.uuid4().hex}"
         plan.write.parquet(f"{work}/plan")
-        _merge_files(spark, path, work)
+        _merge_files(spark, work)
         _exchange_files(spark, work)
 
 
-def _plan_outputs(files: DataFrame, sizes: FileSizes) -> DataFrame:
-    """Deal the small files of each folder, in name order, into outputs of equal size."""
+def _plan_pass(files: DataFrame, sizes: FileSizes, max_files: int) -> DataFrame:
+    """Deal the small files of each folder, in name order, into numbered outputs of equal size."""
     folder = Window.partitionBy("folder")
     bytes_in_all = F.sum("size").over(folder)
     bytes_before = F.sum("size").over(folder.orderBy("file")) - F.col("size")
     outputs = F.greatest(F.round(bytes_in_all / sizes.target), F.lit(1))
+    slot = F.floor(bytes_before / bytes_in_all * outputs)
     return (
         files.where(F.col("size") < sizes.small)
-        .withColumns(
-            {"peers": F.count("*").over(folder), "slot": F.floor(bytes_before / bytes_in_all * outputs)}
-        )
+        .withColumns({"peers": F.count("*").over(folder), "slot": slot})
         .where("peers > 1")
-        .select("file", "folder", F.concat_ws("_", F.md5("folder"), "slot").alias("output"))
+        .orderBy("folder", "file")
+        .limit(max(max_files, 2))
+        .selectExpr("file", "folder", "dense_rank() OVER (ORDER BY folder, slot) AS output")
     )
 
 
-def _merge_files(spark: SparkSession, path: str, work: str) -> None:
-    """One job writes the merged files of all partitions."""
+def _merge_files(spark: SparkSession, work: str) -> None:
+    """One job writes all merged files of a pass, each in a task of its own."""
     plan = spark.read.schema(_PLAN_SCHEMA).parquet(f"{work}/plan")
-    outputs = plan.selectExpr("file AS _file", "output AS merged_file")
-    rows = spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True)
+    moves = plan.collect()
+    rows = spark.read.parquet(*(literal_path(unquote(m.file)) for m in moves), mergeSchema=True)
     (
         rows.withColumn("_file", F.col("_metadata.file_path"))
-        .join(outputs, "_file")
+        .join(plan.selectExpr("file AS _file", "output AS merged_file"), "_file")
         .drop("_file")
-        .repartition(plan.select("output").distinct().count(), "merged_file")
+        .repartitionById(max(move.output for move in moves), "merged_file")
         .write.parquet(f"{work}/merged", partitionBy="merged_file", compression="zstd")
     )
     Location(spark, f"{work}/state").write_text(_MERGED)
@@ -94,19 +103,15 @@ def _exchange_files(spark: SparkSession, work: str) -> None:
     state = Location(spark, f"{work}/state")
     if state.read_text() != _MERGED:
         return
-    plan = spark.read.schema(_PLAN_SCHEMA).parquet(f"{work}/plan").orderBy("output")
-    for (output, folder), moves in groupby(plan.toLocalIterator(), lambda m: (m.output, m.folder)):
+    plan = spark.read.schema(_PLAN_SCHEMA).parquet(f"{work}/plan").collect()
+    plan.sort(key=lambda move: move.output)
+    for (output, folder), moves in groupby(plan, lambda move: (move.output, move.folder)):
         kept = Location(spark, f"{work}/replaced/{output}")
         kept.make_folder()
         for move in moves:
             original = Location(spark, unquote(move.file))
             if original.exists():
-                original.move_to(_inside(kept.path, original.path))
+                original.move_into(kept.path)
         for merged in Location(spark, f"{work}/merged/merged_file={output}").children():
-            # Two outputs that one task wrote can have the same file name.
-            Location(spark, merged).move_to(_inside(unquote(folder), merged, prefix=f"{output}-"))
-    state.write_text(_SWAPPED)
-
-
-def _inside(folder: str, file: str, prefix: str = "") -> str:
-    return f"{folder}/{prefix}{file.rpartition('/')[2]}"
+            Location(spark, merged).move_into(unquote(folder))
+    state.write_text(_EXCHANGED)

@@ -5,16 +5,23 @@ They go through Hadoop's file system API, so they work wherever Spark can write.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would take some of its characters as a pattern."""
+    return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -60,10 +67,11 @@ class Location:
         finally:
             stream.close()
 
-    def move_to(self, target: str) -> None:
-        """Rename within one file system, into a folder that exists."""
-        if not self._system.rename(self._path, self._jvm.org.apache.hadoop.fs.Path(target)):
-            raise OSError(f"Could not move {self.path} to {target}")
+    def move_into(self, folder: str) -> None:
+        """Move, under the same name, into an existing folder on the same file system."""
+        target = self._hadoop_path(f"{folder}/{self._path.getName()}")
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"Could not move {self.path} into {folder}")
 
     def discard(self) -> None:
         """Delete a staging folder. Only the run that wrote the folder may call this."""

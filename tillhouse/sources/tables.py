@@ -191,7 +191,7 @@ class Table:
     def register(self) -> None:
         """Declare the table in the catalog and tell the catalog about its current files."""
         self.create()
-        if self.spec.by_day:
+        if self.spec.folders:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         else:
             self.spark.catalog.refreshTable(self.name)

@@ -8,7 +8,6 @@ No consumer uses an event-time watermark, because a correction must count howeve
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.records import computed_once, json_fields
 from tillhouse.operators.quality import split_quarantine
-from tillhouse.plans.silver import judge
+from tillhouse.plans.silver import Checks, judge
 from tillhouse.plans.silver_sources import EVENT_CHECKS
+from tillhouse.sources.files import literal_path
 from tillhouse.sources.inputs import INPUT_SCHEMAS
 from tillhouse.sources.tables import Lake
 
@@ -31,7 +31,7 @@ def read_records(spark: SparkSession, path: str, files_per_batch: int | None = N
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if it is named by a pattern.
-    folder, _, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
+    folder, _, name = literal_path(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{folder or '.'}/{{{name}}}")
 
 
@@ -45,14 +45,18 @@ def parse_events(records: DataFrame) -> DataFrame:
     )
 
 
-def judge_events(records: DataFrame, lookup_codes: DataFrame) -> DataFrame:
+def judge_events(
+    records: DataFrame, lookup_codes: DataFrame, checks: Checks = EVENT_CHECKS
+) -> DataFrame:
     """Each record with its payload's cleaned fields and its ``failed_rules``."""
-    return judge(parse_events(records), EVENT_CHECKS, lookup_codes).drop("original")
+    return judge(parse_events(records), checks, lookup_codes).drop("original")
 
 
-def valid_events(records: DataFrame, lookup_codes: DataFrame) -> DataFrame:
+def valid_events(
+    records: DataFrame, lookup_codes: DataFrame, checks: Checks = EVENT_CHECKS
+) -> DataFrame:
     """The judged records that break no rule. The ingest job keeps the others as dead letters."""
-    return split_quarantine(judge_events(evenly(records), lookup_codes))[0]
+    return split_quarantine(judge_events(evenly(records), lookup_codes, checks))[0]
 
 
 def evenly(records: DataFrame) -> DataFrame:

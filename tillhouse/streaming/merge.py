@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.silver import STREAM, merge_valid_rows
-from tillhouse.plans.silver import clean
+from tillhouse.plans.silver import Checks, clean
 from tillhouse.plans.silver_sources import CARD_PAYMENTS, EVENT_CHECKS, PAYMENT_TABLES
 from tillhouse.sources.inputs import arrived_between
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 from tillhouse.streaming.events import parse_events, start_batchwise, valid_events
-from tillhouse.streaming.ingest import follow_deliveries
+from tillhouse.streaming.ingest import dead_letters, follow_deliveries
 
 MERGE_INTERVAL = "1 hour"
 
+_PAYMENT_FIELDS = [column.name for column in CARD_PAYMENTS.fields]
+
 AfterBatch = Callable[[str], None] | None
 
 
@@ -49,14 +51,28 @@ def replay_events(
     return _merge(lake, events, f"replay_{replay_id}", every=None)
 
 
+def redrive_dead_letters(lake: Lake, lookup_codes: DataFrame, checks: Checks, batch_id: str) -> None:
+    """Judge the dead letters again, after a rule or code list was corrected.
+
+    Those that now pass are merged into Silver. The store keeps them all, as a record of what
+    failed, so a redrive can be repeated after every further correction.
+    """
+    released = valid_events(dead_letters(lake).drop("failed_rules"), lookup_codes, checks)
+    _merge_batch(lake, released, batch_id)
+
+
 def _merge(
     lake: Lake, events: DataFrame, consumer: str, every: str | None, after_batch: AfterBatch = None
 ) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: str) -> None:
-        with Staging(lake.spark) as staging:
-            merge_valid_rows(lake, staging.freeze(batch), PAYMENT_TABLES, STREAM, batch_id)
+        _merge_batch(lake, batch, batch_id)
         if after_batch:
             after_batch(batch_id)
 
-    payments = events.select([column.name for column in CARD_PAYMENTS.fields])
-    return start_batchwise(payments, merge, lake, consumer, every)
+    return start_batchwise(events.select(_PAYMENT_FIELDS), merge, lake, consumer, every)
+
+
+def _merge_batch(lake: Lake, events: DataFrame, batch_id: str) -> None:
+    with Staging(lake.spark) as staging:
+        valid = staging.freeze(events.select(_PAYMENT_FIELDS))
+        merge_valid_rows(lake, valid, PAYMENT_TABLES, STREAM, batch_id)
