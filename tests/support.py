@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -79,6 +81,12 @@ def data_files(folder: str) -> set[str]:
     return {str(file) for file in files if not any(part[0] in "_." for part in file.parts)}
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def ask_duckdb(folder: str, sql: str, **results: pa.Table) -> pa.Table:
     """Run SQL over the input tables in ``folder``, and over any ``results`` by their names."""
     with duckdb.connect() as database:

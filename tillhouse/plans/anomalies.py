@@ -125,4 +125,5 @@ def _medians(rows: DataFrame, by: list[str], value: str, staging: Staging) -> Da
 
 def _log_size(amount: Column) -> Column:
     """A logarithm of the amount in cents that also takes zero and refunds."""
-    return F.asinh(amount.cast("double") * 100)
+    cents = amount.cast("double") * 100
+    return F.signum(cents) * F.log1p(F.abs(cents))

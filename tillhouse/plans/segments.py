@@ -18,6 +18,8 @@ _FEATURES = ("ln(payments)", "ln(average_usd)", "card_share")
 _CUSTOMERS_PER_TASK = 1_000_000
 # Sums of doubles depend on their order in the last digits. Rounding keeps models repeatable.
 _DIGITS = 9
+# Grid cells are a hundredth of a standard deviation wide.
+_GRID_DIGITS = 2
 
 
 @dataclass(frozen=True)
@@ -51,21 +53,27 @@ def customer_behaviour(fact: DataFrame) -> DataFrame:
 
 
 def fit_segments(behaviour: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> SegmentModel:
-    """Cluster all customers by k-means. ``behaviour`` is read twice, so it should be staged."""
+    """Cluster all customers by k-means. ``behaviour`` is read repeatedly, so it should be staged.
+
+    Customers are first counted per cell of a fine grid, and k-means iterates over the weighted
+    cells, whose number hardly grows with the customers.
+    """
     customers, means, deviations = behaviour.agg(
         F.count("*"),
         F.array(*(F.expr(f"nvl(round(avg({x}), {_DIGITS}), 0)") for x in _FEATURES)),
         F.array(*(F.expr(f"nvl(round(stddev_pop({x}), {_DIGITS}), 0)") for x in _FEATURES)),
     ).first()
-    scaling = SegmentModel(means, deviations, centres=[[0.0] * len(_FEATURES)])
-    if not customers:
-        return scaling
+    scaled = SegmentModel(means, deviations, centres=[]).scaled_features()
+    cell = F.array(*(F.round(feature, _GRID_DIGITS) for feature in scaled))
+    cells = behaviour.groupBy(cell.alias("point")).count()
+
+    few = [row.point for row in cells.take(segments + 1)]
+    if len(few) <= segments:
+        return SegmentModel(means, deviations, sorted(few) or [[0.0] * len(_FEATURES)])
 
     # The first centres are drawn partition by partition, so the layout must follow from the data.
     points = (
-        behaviour.groupBy(F.array(*scaling.scaled_features()).alias("point"))
-        .count()
-        .repartition(math.ceil(customers / _CUSTOMERS_PER_TASK), "point")
+        cells.repartition(math.ceil(customers / _CUSTOMERS_PER_TASK), "point")
         .sortWithinPartitions("point")
         .select(array_to_vector(F.col("point")).alias("features"), "count")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tillhouse.queries.loads_sql import (
     CURRENT_PAYMENTS,
+    FACT_INCREMENTAL_LOAD,
     LATEST_COMPANIES,
     PAYMENT_VERSIONS,
     REVENUE_MEASURES,
@@ -87,6 +88,8 @@ SERVING_TABLE_LOAD = f"""
            min(transaction_date_sk) AS first_date_sk, max(transaction_date_sk) AS last_date_sk
     FROM ({CURRENT_PAYMENTS}) LEFT JOIN ({DIM_CUSTOMER_BUILD}) USING (customer_id) GROUP BY ALL"""
 
+SERVING_INCREMENTAL_REFRESH = f"SELECT * EXCLUDE (etl_batch_id) FROM ({FACT_INCREMENTAL_LOAD})"
+
 HOT_COLD_HISTORY_SQL = f"""
     SELECT company_id, count(*) FILTER (paid_in = 202412) AS december_payments,
            count(*) FILTER (paid_in = 202501) AS january_payments,

@@ -52,6 +52,7 @@ def dead_letters(lake: Lake) -> DataFrame:
 
 def follow_deliveries(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
     """The valid records as a stream: each delivered file once, and only when it is complete."""
+    Location(lake.spark, _sink_folder(lake)).make_folder()
     reader = lake.spark.readStream.schema(_STORED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
