@@ -18,6 +18,8 @@ from tillhouse.sources.tables import Lake
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "8g",
+        # Tests plan much and compute little, so the JVM's optimising compiler would not pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -106,6 +106,22 @@ def test_a_second_load_rebuilds_just_what_changed(spark, lake, bystanders):
     assert lake.table(FACT_CHANGES).read().where("etl_batch_id = 'run-2'").count() == 7
 
 
+def test_a_day_that_only_gains_payments_is_appended_to_and_a_retry_doubles_nothing(spark, lake):
+    card = [payment("old")]
+    load_fact(lake, feeds(spark, card), "run-1")
+    files = data_files(lake.table(FACT).path)
+
+    card.append(payment("new", version=3))
+    with patch.object(Watermarks, "advance", side_effect=OSError), pytest.raises(OSError):
+        load_fact(lake, feeds(spark, card), "run-2")
+    assert files < data_files(lake.table(FACT).path)
+    load_fact(lake, feeds(spark, card), "retry")
+    assert rows(lake.table(FACT).read(), "fact_money_in_sk", "transaction_id", "etl_batch_id") == [
+        (1, "old", "run-1"),
+        (2, "new", "retry"),
+    ]
+
+
 def test_an_empty_load_moves_only_the_run_time_and_a_lookback_finds_late_rows(spark, lake):
     card = [payment("on time", version=9)]
     load_fact(lake, feeds(spark, card), "run-1")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from tillhouse.operators import quality
 from tillhouse.operators.asof import asof_join
+from tillhouse.operators.bloom import KeyFilter
 from tillhouse.operators.hierarchy import ancestor_chains
 from tillhouse.operators.layout import possibly_hot
-from tillhouse.operators.merge import MAX_BROADCAST_KEYS, compare_rows, narrow_to_keys
+from tillhouse.operators.merge import compare_rows
 from tillhouse.operators.numbering import assign_surrogate_keys, rank_rows
 from tillhouse.operators.quantiles import exact_quantile
 from tillhouse.operators.versions import latest_per_key, validity_periods
@@ -135,10 +136,14 @@ def test_chains_end_at_the_top_at_a_gap_or_in_a_loop(spark, staging, pick):
     assert rows(chains) == [(node, *climb(node)) for node in parents]
 
 
-def test_keys_are_broadcast_only_while_they_are_known_to_be_few(spark):
-    table, keys = spark.range(10), spark.range(3)
-    assert narrow_to_keys(table, keys, at_most=3).count() == 3
-    assert narrow_to_keys(table, keys, at_most=MAX_BROADCAST_KEYS + 1) is table
+@pytest.mark.parametrize(("words", "most_candidates"), [(4096, 1010), (250, 1250), (1, 20_000)])
+def test_a_key_filter_of_any_size_lets_every_match_through(spark, words, most_candidates):
+    table = spark.range(20_000).selectExpr("if(id = 0, NULL, string(id)) AS key", "id")
+    key_filter = KeyFilter(table.where("id < 1000").select("key"), words)
+    candidates = {row.id for row in key_filter.candidates(table).collect()}
+    bystanders = {row.id for row in key_filter.bystanders(table).collect()}
+    assert set(range(1000)) <= candidates and len(candidates) <= most_candidates
+    assert bystanders == set(range(20_000)) - candidates
 
 
 def test_comparing_rows_treats_two_nulls_as_equal(spark):

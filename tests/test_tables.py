@@ -8,7 +8,7 @@ from unittest.mock import Mock, patch
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import data_files, rows
+from tests.support import data_files, physical_plan, rows
 from tillhouse.operators.merge import plan_newest_wins, upsert
 from tillhouse.session import shared_folder, small_frame
 from tillhouse.sources.staging import Staging
@@ -55,6 +55,25 @@ def test_a_row_that_leaves_its_day_empty_leaves_no_copy(spark, notes):
     assert rows(notes.read()) == [("a", NEW_YEAR, 2), *STORED[1:]]
 
 
+def test_a_small_batch_is_merged_without_shuffling_the_bystanders(spark, notes):
+    many = [(f"n{number}", NEW_YEAR, 1) for number in range(3000)]
+    notes.append(small_frame(spark, many, NOTES.schema))
+    versions = small_frame(spark, [("a", NEW_YEAR, 2), ("b", EVE, 0), ("d", EVE, 1)], NOTES.schema)
+    replacement = plan_newest_wins(notes, versions, "version")
+    assert "LeftAnti, BuildRight" in physical_plan(replacement.rows)
+    replacement.apply_to(notes)
+    upsert(notes, small_frame(spark, [("c", NEW_YEAR, 0)], NOTES.schema))
+    changed = [("a", NEW_YEAR, 2), ("b", NEW_YEAR, 1), ("c", NEW_YEAR, 0), ("d", EVE, 1)]
+    assert rows(notes.read()) == changed + sorted(many)
+
+
+def test_reading_some_days_lists_only_their_months(notes):
+    for january in (notes.read([20250101, 20300101]), notes.read_between(20250101, 20991231)):
+        assert rows(january) == STORED[1:]
+        assert len(january.inputFiles()) == 1
+    assert notes.read([20250102]).isEmpty() and notes.read([]).isEmpty()
+
+
 def test_a_replacement_that_stops_with_a_day_missing_is_recovered(notes):
     def lose_a_day(*_):
         shutil.rmtree(f"{notes.path}/year=2025")

@@ -1,0 +1,44 @@
+"""Jobs that share tables never work on them at the same time."""
+
+import os
+import time
+from functools import partial
+from pathlib import Path
+
+import pytest
+
+from tests.support import feeds, payment, rows
+from tillhouse.jobs.fact_load import load_fact
+from tillhouse.jobs.turns import CURATED, RAW, turn
+from tillhouse.model import FACT
+from tillhouse.session import in_parallel
+
+
+def test_a_turn_is_exclusive_even_if_it_outlasts_its_lease(lake):
+    events = []
+
+    def work():
+        with turn(lake, CURATED, lease_seconds=3):
+            events.append("enter")
+            time.sleep(7 if len(events) == 1 else 0.1)
+            events.append("leave")
+
+    in_parallel(lake.spark, work, work, work)
+    assert events == ["enter", "leave"] * 3
+
+
+def test_neither_a_failed_nor_a_dead_job_nor_another_area_holds_a_job_up(lake):
+    with pytest.raises(OSError), turn(lake, CURATED):
+        raise OSError("stopped")
+    abandoned = Path(lake.folder("claims", CURATED, "abandoned"))
+    abandoned.touch()
+    os.utime(abandoned, (0, 0))
+    with turn(lake, RAW), turn(lake, CURATED):
+        pass
+    assert list(abandoned.parent.iterdir()) == [abandoned]
+
+
+def test_loads_that_start_together_store_each_payment_once(spark, lake):
+    sources = feeds(spark, [payment("T1"), payment("T2")])
+    in_parallel(spark, *(partial(load_fact, lake, sources, name) for name in ("one", "other")))
+    assert rows(lake.table(FACT).read(), "fact_money_in_sk") == [(1,), (2,)]

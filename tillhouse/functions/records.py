@@ -17,7 +17,7 @@ JSON_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_JSON_NUMBER_MEMBER = r'("\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}])'
+_JSON_NUMBER_MEMBER = r":(\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}])"
 _VERBATIM_DEPTH = 16
 _END_MARK = secrets.token_hex(8)
 
@@ -41,10 +41,12 @@ def json_fields(line: Column, needed: Collection[str] | None = None) -> Column:
 
     def unless_doubtful(fields: Column) -> Column:
         has_no_repeats = F.size(F.array_distinct(F.map_keys(fields))) == F.size(fields)
-        is_plain = fields.isNotNull() & has_no_repeats & (F.size(F.map_filter(fields, is_nested)) == 0)
+        is_flat = F.size(F.map_filter(fields, is_nested)) == 0
+        is_plain = fields.isNotNull() & has_no_repeats & is_flat
         return F.when(is_plain, fields).otherwise(_verbatim_fields(line))
 
-    return _once(_one_object(F.regexp_replace(line, _JSON_NUMBER_MEMBER, '$1"$2"')), unless_doubtful)
+    with_quoted_numbers = F.regexp_replace(line, _JSON_NUMBER_MEMBER, ':$1"$2"')
+    return _once(_one_object(with_quoted_numbers), unless_doubtful)
 
 
 def csv_values(line: Column) -> Column:

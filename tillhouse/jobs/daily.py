@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from tillhouse.jobs.bronze import ingest_new_files
-from tillhouse.jobs.dimensions import build_dimensions, publish_star
+from tillhouse.jobs.dimensions import build_dimensions, publish_tables
 from tillhouse.jobs.discovery import discover_schemas
 from tillhouse.jobs.fact_load import refresh_fact_from_silver
 from tillhouse.jobs.serving import refresh_serving_tables
 from tillhouse.jobs.silver import refine_uploads, silver_payments
 from tillhouse.jobs.steps import RetryPolicy, run_steps
-from tillhouse.model import BRONZE
+from tillhouse.model import BRONZE, DIMENSIONS
 from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import MasterData
 from tillhouse.sources.landing import Uploads
@@ -39,7 +39,8 @@ def run_daily_batch(
             lambda: refresh_fact_from_silver(lake, master.quotes, execution_id),
             lambda: build_dimensions(lake, master, silver_payments(lake)),
         )
-        publish_star(lake)
+        # The upsert keeps the fact's key unique. Checking it daily would shuffle all of history.
+        publish_tables(lake, DIMENSIONS)
 
     steps = {
         "crawl": lambda: discover_schemas(lake, uploads),

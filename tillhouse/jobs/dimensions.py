@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import DIM_COMPANY, DIM_CURRENCY, DIM_CUSTOMER, DIM_CUSTOMER_KEYED, DIM_DATE, STAR
+from tillhouse.jobs.turns import CURATED, DIMENSION_REBUILD, in_turn
+from tillhouse.model import (
+    DIM_COMPANY,
+    DIM_CURRENCY,
+    DIM_CUSTOMER,
+    DIM_CUSTOMER_KEYED,
+    DIM_DATE,
+    STAR,
+)
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.numbering import assign_surrogate_keys, key_usage
 from tillhouse.operators.quality import require_key
@@ -31,6 +40,7 @@ def store_dimension(lake: Lake, spec: TableSpec, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
+@in_turn(DIMENSION_REBUILD)
 def build_dimensions(lake: Lake, master: MasterData, payments: DataFrame) -> None:
     """Rebuild the dimensions side by side. ``payments`` tells which currencies are in use.
 
@@ -53,15 +63,15 @@ def build_dimensions(lake: Lake, master: MasterData, payments: DataFrame) -> Non
         in_parallel(lake.spark, *(partial(build, spec) for spec in builders))
 
 
-def publish_star(lake: Lake) -> None:
-    """Register the fact and its dimensions in the catalog, each after checking its key."""
+def publish_tables(lake: Lake, tables: Collection[TableSpec]) -> None:
+    """Register tables in the catalog, each after checking that its key is unique and not null."""
 
     def publish(spec: TableSpec) -> None:
         table = lake.table(spec)
         require_key(table.read(), spec.key, table.name)
         table.register()
 
-    in_parallel(lake.spark, *(partial(publish, spec) for spec in STAR))
+    in_parallel(lake.spark, *(partial(publish, spec) for spec in tables))
 
 
 def read_star(lake: Lake) -> DataFrame:
@@ -69,6 +79,7 @@ def read_star(lake: Lake) -> DataFrame:
     return star_join(*(lake.table(spec).read() for spec in STAR))
 
 
+@in_turn(CURATED)
 def upsert_customers(lake: Lake, delivery: DataFrame, batch_id: str) -> None:
     """Apply a delivery of profiles to the customer dimension that has surrogate keys.
 
@@ -80,7 +91,7 @@ def upsert_customers(lake: Lake, delivery: DataFrame, batch_id: str) -> None:
         "customer_id", "customer_sk", "inserted_by", "update_date AS stored_version"
     )
     is_new = F.isnull("customer_sk")
-    is_newer = F.expr("update_date > stored_version OR update_date IS NOT NULL AND stored_version IS NULL")
+    is_newer = F.expr("coalesce(update_date > stored_version, update_date IS NOT NULL)")
     changes = (
         customer_dimension(delivery)
         .join(stored, "customer_id", "left")

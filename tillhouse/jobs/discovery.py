@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.bronze import unprocessed_files
+from tillhouse.jobs.turns import RAW, in_turn
 from tillhouse.model import BRONZE, RECORD_COLUMNS, UPLOAD_FIELDS
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.bronze import daily_field_statistics, discovered_fields
@@ -22,6 +23,7 @@ from tillhouse.sources.tables import Lake, create_schema, sql_string
 MAX_VIEW_COLUMNS = 1000
 
 
+@in_turn(RAW)
 def discover_schemas(lake: Lake, uploads: Uploads) -> DataFrame:
     """Examine the days that have new uploads, and return all fields known so far.
 

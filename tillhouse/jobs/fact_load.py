@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
-from tillhouse.jobs.progress import Extract, Run, Watermarks, apply_logged
+from tillhouse.jobs.progress import Extract, Run, Watermarks, log_changed_days
+from tillhouse.jobs.turns import CURATED, in_turn
 from tillhouse.jobs.warehouse import set_up_warehouse
 from tillhouse.model import (
     BEGINNING,
@@ -24,7 +26,8 @@ from tillhouse.model import (
     FACT_REJECTS,
     REPRICINGS,
 )
-from tillhouse.operators.merge import Replacement, merge_rows, narrow_to_keys, union_all
+from tillhouse.operators.bloom import KeyFilter
+from tillhouse.operators.merge import SELECTIVE_SHARE, merge_rows, union_all
 from tillhouse.operators.numbering import assign_surrogate_keys, key_usage
 from tillhouse.plans.fact import (
     IS_WRITTEN,
@@ -40,10 +43,7 @@ from tillhouse.plans.silver_sources import ACCOUNT_PAYMENTS, CARD_PAYMENTS, DETA
 from tillhouse.session import in_parallel, small_frame
 from tillhouse.sources.inputs import PaymentFeeds
 from tillhouse.sources.staging import Staging
-from tillhouse.sources.tables import Lake
-
-# A batch is selective if it has fewer rows than this share of the fact.
-SELECTIVE_SHARE = 0.125
+from tillhouse.sources.tables import Lake, Table, in_days
 
 _SURROGATE_KEY = "fact_money_in_sk"
 
@@ -68,6 +68,7 @@ def tracked_feeds(feeds: PaymentFeeds) -> dict[str, DataFrame]:
     return dict(zip(CONTROL_NAMES, (feeds.card, feeds.account, feeds.details)))
 
 
+@in_turn(CURATED)
 def load_fact(
     lake: Lake, feeds: PaymentFeeds, batch_id: str, options: LoadOptions = LoadOptions()
 ) -> None:
@@ -97,6 +98,7 @@ def load_fact(
     marks.advance(extracts, run)
 
 
+@in_turn(CURATED)
 def refresh_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> None:
     """Rebuild the payments whose Silver rows were written since the last refresh.
 
@@ -104,16 +106,19 @@ def refresh_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> No
     old it is. Each id is rebuilt from both feeds, so an older version never replaces a newer one.
     """
     run = _checked_run(batch_id)
-    silver = {
-        f"silver.{table.source_system}": lake.table(table.spec).recover().read()
-        for table in (CARD_PAYMENTS, ACCOUNT_PAYMENTS, DETAILS)
+    tables = {
+        f"silver.{silver.source_system}": lake.table(silver.spec).recover()
+        for silver in (CARD_PAYMENTS, ACCOUNT_PAYMENTS, DETAILS)
     }
-    marks, fact = in_parallel(lake.spark, lambda: Watermarks(lake, silver), lambda: _StoredFact(lake))
-    extracts = marks.extract(silver, "written_at")
+    marks, fact = in_parallel(
+        lake.spark, lambda: Watermarks(lake, tables), lambda: _StoredFact(lake)
+    )
+    extracts = marks.extract({name: table.read() for name, table in tables.items()}, "written_at")
     with Staging(lake.spark) as staging:
         batch = _Batch(extracts, fact.row_count, staging)
-        card, account, details = map(batch.narrow, silver.values())
-        if any(marks[name] > BEGINNING for name in silver):
+        searches = (partial(batch.search, table) for table in tables.values())
+        card, account, details = in_parallel(lake.spark, *searches)
+        if any(marks[name] > BEGINNING for name in tables):
             card, account = map(batch.with_own_ids, (card, account))
         changed = PaymentFeeds(card, account, batch.rows[-1], quotes)
         changes = fact.stage_changes(batch, changed, details, staging)
@@ -141,6 +146,7 @@ def preview_rejects(lake: Lake, feeds: PaymentFeeds, batch_id: str) -> None:
     lake.table(FACT_REJECTS).replace_batch(_stamped(rejects, Run(batch_id)), "preview")
 
 
+@in_turn(CURATED)
 def reprice_fact(lake: Lake, quotes: DataFrame, batch_id: str) -> None:
     """Price stored payments again after late or corrected quotes, and log what that changed.
 
@@ -161,43 +167,46 @@ class _Batch:
     """
 
     def __init__(self, extracts: Mapping[str, Extract], fact_rows: int, staging: Staging):
-        self._size = sum(extract.count for extract in extracts.values())
-        self.is_selective = self._size < fact_rows * SELECTIVE_SHARE
+        size = sum(extract.count for extract in extracts.values())
+        self._is_selective = size < fact_rows * SELECTIVE_SHARE
         self.rows = [extract.rows for extract in extracts.values()]
-        if self.is_selective:
+        if self._is_selective:
             self.rows = staging.freeze_all(self.rows)
         self._ids = union_all(rows.select("transaction_id") for rows in self.rows)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """``rows`` without those that are cheaply known to have none of the batch's ids."""
-        return narrow_to_keys(rows, self._ids, self._size) if self.is_selective else rows
+        return KeyFilter(self._ids).candidates(rows) if self._is_selective else rows
 
     def with_own_ids(self, rows: DataFrame) -> DataFrame:
         """Exactly those of ``rows`` that have one of the batch's ids."""
         return rows.join(self._ids.distinct(), "transaction_id", "left_semi")
 
+    def search(self, table: Table) -> DataFrame:
+        """The narrowed rows of a table that is stored by day.
+
+        For a selective batch only the id and day columns are scanned in full. Whole rows are read
+        from the days that turn out to hold one of its payments.
+        """
+        if not self._is_selective:
+            return table.read()
+        days = table.days_of(self.with_own_ids(self.narrow(table.read())))
+        return self.narrow(table.read(days))
+
 
 class _StoredFact:
     """The fact as a run finds it, after finishing what a stopped run left half written."""
 
     def __init__(self, lake: Lake):
         self._table = lake.table(FACT).recover()
-        self._rows = self._table.read()
-        self.row_count, self._last_key = key_usage(self._rows, _SURROGATE_KEY)
+        self.row_count, self._last_key = key_usage(self._table.read(), _SURROGATE_KEY)
 
     def stage_changes(
         self, batch: _Batch, changed: PaymentFeeds, details: DataFrame, staging: Staging
     ) -> DataFrame:
-        """The staged change to each of the batch's ids, with new surrogate keys for inserts.
-
-        For a selective batch only the fact's id and day columns are scanned in full. Whole rows
-        are read from the days that turn out to hold one of its payments.
-        """
-        stored = self._rows
-        if batch.is_selective:
-            days = self._table.days_of(batch.with_own_ids(batch.narrow(stored)))
-            stored = batch.narrow(self._table.read(days))
-        changes, is_new = plan_changes(changed, details, stored), F.col("action") == "insert"
+        """The staged change to each of the batch's ids, with new surrogate keys for inserts."""
+        changes = plan_changes(changed, details, batch.search(self._table))
+        is_new = F.col("action") == "insert"
         return assign_surrogate_keys(changes, _SURROGATE_KEY, is_new, self._last_key, staging)
 
 
@@ -210,12 +219,23 @@ def _apply(lake: Lake, changes: DataFrame, rejects: DataFrame, load_key: str, ru
 
 
 def _upsert(lake: Lake, rows: DataFrame, run: Run) -> None:
-    """Rewrite the days that ``rows`` go to and the days, ``old_date_sk``, that they leave."""
-    fact = lake.table(FACT)
-    both_days = F.explode(F.array("transaction_date_sk", "old_date_sk"))
-    days = fact.days_of(rows.select(both_days.alias("transaction_date_sk")).dropna())
-    merged = merge_rows(fact.read(days), _stamped(rows, run), FACT.key)
-    apply_logged(lake, FACT, Replacement(merged, days), run.batch_id)
+    """Rewrite the days that stored payments leave, their ``old_date_sk``, or go to.
+
+    A day that only gains new payments is appended to. A retry finds those as stored rows.
+    """
+    fact, rows = lake.table(FACT), _stamped(rows, run)
+    day = F.explode(F.array_compact(F.array("transaction_date_sk", "old_date_sk"))).alias("day")
+    touches = rows.select(day, F.isnotnull("old_date_sk").alias("was_stored"))
+    days = dict(touches.groupBy("day").agg(F.bool_or("was_stored")).collect())
+    log_changed_days(lake, FACT, days, run.batch_id)
+
+    rewritten = [day for day, was_stored in days.items() if was_stored]
+    is_merged = F.expr(in_days("transaction_date_sk", rewritten))
+    if rewritten:
+        merged = merge_rows(fact.read(rewritten), rows.where(is_merged), FACT.key)
+        fact.replace_days(merged, rewritten)
+    if len(rewritten) < len(days):
+        fact.append(rows.where(~is_merged))
     fact.register()
 
 

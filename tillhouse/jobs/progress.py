@@ -44,10 +44,11 @@ class Watermarks:
     def __init__(self, lake: Lake, names: Collection[str]):
         self._lake = lake
         self._control = lake.table(WATERMARKS).recover()
-        self._is_own = F.col("table_name").isin(*names)
-        stored = sorted(tuple(row) for row in self._control.read().where(self._is_own).collect())
-        self._marks = dict.fromkeys(names, BEGINNING) | {name: mark for name, mark, _ in stored}
-        self.load_key = hashlib.sha256(repr((sorted(names), stored)).encode()).hexdigest()[:16]
+        control = sorted(map(tuple, self._control.read().collect()))
+        own = [row for row in control if row[0] in names]
+        self._other_rows = [row for row in control if row[0] not in names]
+        self._marks = dict.fromkeys(names, BEGINNING) | {name: mark for name, mark, _ in own}
+        self.load_key = hashlib.sha256(repr((sorted(names), own)).encode()).hexdigest()[:16]
 
     def __getitem__(self, name: str) -> datetime:
         return self._marks[name]
@@ -73,24 +74,27 @@ class Watermarks:
         )
         found = versions.groupBy("source").agg(F.count("*"), F.max(version)).collect()
         totals = dict.fromkeys(sources, (0, BEGINNING)) | {row[0]: row[1:] for row in found}
-        return {
-            name: Extract(changed[name].where(F.col(version) <= time_literal(newest)), count, newest)
-            for name, (count, newest) in totals.items()
-        }
+
+        def extract(name: str) -> Extract:
+            count, newest = totals[name]
+            rows = changed[name].where(F.col(version) <= time_literal(newest))
+            return Extract(rows, count, newest)
+
+        return {name: extract(name) for name in sources}
 
     def advance(self, extracts: Mapping[str, Extract], run: Run) -> None:
         """Raise each mark to the newest version extracted, and record the run. Marks never fall.
 
         This is the last thing that a run does: until then, a retry extracts the same rows again.
         """
-        report = [
-            (run.batch_id, name, mark, extracts[name].count, max(mark, extracts[name].newest), run.time)
-            for name, mark in self._marks.items()
-        ]
-        history = small_frame(self._lake.spark, report, LOAD_HISTORY.schema)
-        others = self._control.read().where(~self._is_own)
-        self._control.overwrite(others.unionByName(history.select(WATERMARKS.columns)))
-        self._lake.table(LOAD_HISTORY).append(history)
+        control, history = list(self._other_rows), []
+        for name, before in self._marks.items():
+            after = max(before, extracts[name].newest)
+            control.append((name, after, run.time))
+            history.append((run.batch_id, name, before, extracts[name].count, after, run.time))
+        spark = self._lake.spark
+        self._control.overwrite(small_frame(spark, control, WATERMARKS.schema))
+        self._lake.table(LOAD_HISTORY).append(small_frame(spark, history, LOAD_HISTORY.schema))
 
 
 def changed_days_log(table: TableSpec) -> TableSpec:
@@ -99,16 +103,12 @@ def changed_days_log(table: TableSpec) -> TableSpec:
     return TableSpec("etl", f"{table.name}_changed_days", fields, single_file=True)
 
 
-def apply_logged(lake: Lake, table: TableSpec, replacement: Replacement, batch_id: str) -> None:
-    """Carry out a replacement, after logging its days.
-
-    The log comes first because a retry can no longer tell from which day a row has moved.
-    """
-    if replacement.days:
+def log_changed_days(lake: Lake, table: TableSpec, days: Collection[int], batch_id: str) -> None:
+    """Log days ahead of changing them: a retry could no longer tell from which a row has moved."""
+    if days:
         log, now = changed_days_log(table), utc_now()
-        entries = [(day, batch_id, now) for day in replacement.days]
+        entries = [(day, batch_id, now) for day in days]
         lake.table(log).append(small_frame(lake.spark, entries, log.schema))
-    replacement.apply_to(lake.table(table))
 
 
 class ChangedDays:

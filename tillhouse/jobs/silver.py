@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import business_date, time_literal, utc_now
-from tillhouse.jobs.progress import Run, Watermarks, apply_logged
+from tillhouse.jobs.progress import Run, Watermarks, log_changed_days
+from tillhouse.jobs.turns import CURATED, RAW, in_turn
 from tillhouse.model import BRONZE, INGESTED_FILES
 from tillhouse.operators.merge import Replacement, plan_newest_wins, union_all
 from tillhouse.operators.quality import split_quarantine
@@ -35,6 +36,8 @@ from tillhouse.sources.tables import Lake
 BATCH, STREAM = "batch", "stream"
 
 
+@in_turn(RAW)
+@in_turn(CURATED)
 def refine_uploads(
     lake: Lake, lookup_codes: DataFrame, batch_id: str, config: SilverConfig = UPLOADS
 ) -> None:
@@ -50,6 +53,7 @@ def refine_uploads(
     marks.advance(extracts, Run(batch_id))
 
 
+@in_turn(CURATED)
 def refine_table(
     lake: Lake,
     rows: DataFrame,
@@ -58,7 +62,7 @@ def refine_table(
     lookup_codes: DataFrame | None = None,
     secret: str | None = None,
 ) -> None:
-    """Take the rows of a source table that have an ``arrived_at`` since the last run into Silver."""
+    """Take a source table's rows into Silver: those with an ``arrived_at`` since the last run."""
     (table,) = config.tables
     name = table.source_system
     marks = Watermarks(lake, [name])
@@ -75,6 +79,8 @@ def refine_table(
     marks.advance(extracts, Run(batch_id))
 
 
+@in_turn(RAW)
+@in_turn(CURATED)
 def rebuild_from_bronze(
     lake: Lake, lookup_codes: DataFrame, batch_id: str, config: SilverConfig = UPLOADS
 ) -> None:
@@ -92,8 +98,7 @@ def rebuild_from_bronze(
         streamed = stored.where(F.col("origin") == STREAM)
         versions = _versions(valid, silver, BATCH).unionByName(streamed)
         days = table.days_of(stored.unionByName(versions)) if silver.by_day else None
-        replacement = Replacement(rebuilt_rows(stored, versions, silver), days)
-        apply_logged(lake, silver.spec, replacement, batch_id)
+        _apply(lake, silver, Replacement(rebuilt_rows(stored, versions, silver), days), batch_id)
 
     with Staging(lake.spark) as staging:
         judged = _staged(judged, config, staging)
@@ -120,7 +125,7 @@ def merge_valid_rows(
     def merge(silver: SilverTable) -> None:
         versions = _versions(valid, silver, origin, secret)
         replacement = plan_newest_wins(lake.table(silver.spec).recover(), versions, silver.version)
-        apply_logged(lake, silver.spec, replacement, batch_id)
+        _apply(lake, silver, replacement, batch_id)
 
     in_parallel(lake.spark, *(partial(merge, silver) for silver in tables))
 
@@ -166,6 +171,11 @@ def _refine(
         )
 
 
+def _apply(lake: Lake, silver: SilverTable, replacement: Replacement, batch_id: str) -> None:
+    log_changed_days(lake, silver.spec, replacement.days or [], batch_id)
+    replacement.apply_to(lake.table(silver.spec))
+
+
 def _staged(judged: DataFrame, config: SilverConfig, staging: Staging) -> DataFrame:
     """The rules run once for all outputs. Columns that no output needs are left behind."""
     fields = (column.name for table in config.tables for column in table.fields)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
+from tillhouse.jobs.turns import RUN_LOG, in_turn
 from tillhouse.model import EXECUTIONS, JOB_RUNS
 from tillhouse.session import small_frame
 from tillhouse.sources.tables import Lake, TableSpec
@@ -82,5 +83,6 @@ def _attempt(
             return
 
 
+@in_turn(RUN_LOG)
 def _record(lake: Lake, log: TableSpec, *entry: object) -> None:
     lake.table(log).append(small_frame(lake.spark, [entry], log.schema))

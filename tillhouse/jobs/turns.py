@@ -1,0 +1,85 @@
+"""Jobs that share tables take turns.
+
+The daily job and the hourly merge run on their own schedules, yet both rewrite Silver. Parquet has
+no transactions, so if they overlapped, one would undo the other's changes or miss half of them.
+"""
+
+from __future__ import annotations
+
+import logging
+import random
+import threading
+import time
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
+from typing import Concatenate
+
+from tillhouse.sources.files import Location
+from tillhouse.sources.tables import Lake
+
+# The parts of a lake that change independently. A job that needs two takes them in this order.
+RAW = "raw"  # Bronze and the record of its files
+CURATED = "curated"  # what is kept current from Silver on, and its marks
+DIMENSION_REBUILD = "dimension_rebuild"
+RUN_LOG = "run_log"
+
+# A claim that has not been renewed for this long was left by a job that died, and is ignored.
+LEASE_SECONDS = 600
+
+_RENEWALS_PER_LEASE = 10
+_WAIT_SECONDS = (0.5, 3)
+
+type Job[**P, R] = Callable[Concatenate[Lake, P], R]
+
+
+@contextmanager
+def turn(lake: Lake, area: str, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
+    """Wait until no other job, in any process, is working in ``area``, and keep the others out.
+
+    A job writes a claim of its own and goes ahead if it then sees no other. Of two jobs that claim
+    at once, at least one sees the other and backs off. That needs no atomic file operation, so it
+    also works on object stores.
+    """
+    claims = Location(lake.spark, lake.folder("claims", area))
+    claim = Location(lake.spark, f"{claims.path}/{uuid.uuid4().hex}")
+    while rivals := _stake(claim, claims, lease_seconds):
+        claim.discard()
+        logging.getLogger(__name__).info("Waiting for the job that holds %s", rivals[0])
+        time.sleep(random.uniform(*_WAIT_SECONDS))
+
+    def renew() -> None:
+        while not finished.wait(lease_seconds / _RENEWALS_PER_LEASE):
+            claim.write_text("")
+
+    finished, renewal = threading.Event(), threading.Thread(target=renew, daemon=True)
+    renewal.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        renewal.join()
+        claim.discard()
+
+
+def in_turn[**P, R](area: str) -> Callable[[Job[P, R]], Job[P, R]]:
+    """Make a job wait for its ``turn``. It must not call another job that waits for that area."""
+
+    def decorate(job: Job[P, R]) -> Job[P, R]:
+        @wraps(job)
+        def run(lake: Lake, *args: P.args, **kwargs: P.kwargs) -> R:
+            with turn(lake, area):
+                return job(lake, *args, **kwargs)
+
+        return run
+
+    return decorate
+
+
+def _stake(claim: Location, claims: Location, lease_seconds: float) -> list[str]:
+    """Write ``claim``, and return the other claims that are still alive."""
+    claim.write_text("")
+    written = claims.modification_times()
+    now = written.pop(claim.path)
+    return [path for path, renewed in written.items() if now - renewed < lease_seconds]

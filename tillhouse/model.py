@@ -209,7 +209,8 @@ LIVE_REVENUE = TableSpec(
     by_day="transaction_date",
 )
 
-STAR = (FACT, DIM_DATE, DIM_CUSTOMER, DIM_COMPANY, DIM_CURRENCY)
+DIMENSIONS = (DIM_DATE, DIM_CUSTOMER, DIM_COMPANY, DIM_CURRENCY)
+STAR = (FACT, *DIMENSIONS)
 
 # Bookkeeping
 

@@ -1,0 +1,37 @@
+"""Telling, where a large table is read, which of its rows a batch of keys can concern."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# 16 MB of bits. They let through 0.5% of other keys at 8 million keys, and 9% at 25 million.
+FILTER_WORDS = 2**21
+
+# A key sets four bits of its word. These parts of its hash, six bits each, say which.
+_BIT_FIELDS = (40, 46, 52, 58)
+
+
+class KeyFilter:
+    """A blocked Bloom filter of all columns of ``keys``, as a table of 64-bit words.
+
+    It has at most ``words`` rows however many keys there are, so it is always safe to broadcast.
+    More keys only make it less selective. It never hides a match, and treats all rows of a key
+    alike.
+    """
+
+    def __init__(self, keys: DataFrame, words: int = FILTER_WORDS):
+        hashed = f"xxhash64({', '.join(keys.columns)})"
+        word = f"pmod({hashed}, {words})"
+        bits = " | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in _BIT_FIELDS)
+        entries = keys.selectExpr(f"{word} AS _word", f"{bits} AS _bits")
+        self._words = F.broadcast(entries.groupBy("_word").agg(F.bit_or("_bits").alias("_bits")))
+        self._may_match = F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0")
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """Every row that has one of the keys, and a few that don't. No row is shuffled."""
+        return rows.join(self._words, self._may_match, "left_semi")
+
+    def bystanders(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not ``candidates``, and so have none of the keys."""
+        return rows.join(self._words, self._may_match, "left_anti")

@@ -9,10 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import KeyFilter
+from tillhouse.operators.layout import input_bytes
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.sources.tables import Table
 
-MAX_BROADCAST_KEYS = 2_000_000
+# A batch is selective if it is smaller than this share of the table that it changes.
+SELECTIVE_SHARE = 0.125
 
 
 class Replacement(NamedTuple):
@@ -33,24 +36,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def narrow_to_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
-    """Drop rows that can't match ``keys`` where they are read, if that can be done cheaply.
-
-    ``at_most`` is a known upper bound on the number of keys. While it is small, their 8-byte
-    hashes are broadcast, and a small batch never shuffles a large table. Otherwise all rows pass.
-    Either way the caller still has to join on the keys themselves.
-    """
-    if at_most > MAX_BROADCAST_KEYS:
-        return rows
-    hashed = F.xxhash64(*keys.columns)
-    hashes = F.broadcast(keys.select(hashed.alias("_key_hash")))
-    return rows.join(hashes, hashed == F.col("_key_hash"), "left_semi")
-
-
 def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored`` with each incoming row in the place of the row with its key, or added."""
-    kept = stored.join(incoming.select(*key), list(key), "left_anti")
-    return kept.unionByName(incoming.select(stored.columns))
+    candidates, bystanders = _split_by_keys(stored, incoming.select(*key))
+    kept = candidates.join(incoming.select(*key), list(key), "left_anti")
+    return union_all([bystanders, kept, incoming.select(stored.columns)])
 
 
 def upsert(table: Table, incoming: DataFrame) -> None:
@@ -74,11 +64,14 @@ def plan_newest_wins(table: Table, versions: DataFrame, version: str) -> Replace
     """
     key = list(table.spec.key)
     versions = versions.select(table.spec.columns)
-    days = None
+    keys, days = versions.select(key), None
     if table.spec.by_day:
-        rivals = table.read().join(versions.select(key).distinct(), key, "left_semi")
+        candidates, _ = _split_by_keys(table.read(), keys)
+        rivals = candidates.join(keys.distinct(), key, "left_semi")
         days = table.days_of(rivals.unionByName(versions))
-    return Replacement(latest_per_key(table.read(days).unionByName(versions), key, version), days)
+    candidates, bystanders = _split_by_keys(table.read(days), keys)
+    winners = latest_per_key(candidates.unionByName(versions), key, version)
+    return Replacement(winners.unionByName(bystanders), days)
 
 
 def compare_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -104,3 +97,14 @@ def added_or_changed(before: DataFrame, after: DataFrame, key: Sequence[str]) ->
     effect = F.when(F.col("before").isNull(), "added").otherwise("changed")
     differences = compare_rows(before, after, key).where("after IS NOT NULL")
     return differences.select(*key, "after.*", effect.alias("effect"))
+
+
+def _split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of ``keys``, and the rest, which a merge needn't shuffle.
+
+    That takes two scans, so it is done only for a selective batch.
+    """
+    if input_bytes(keys) >= input_bytes(rows) * SELECTIVE_SHARE:
+        return rows, rows.limit(0)
+    key_filter = KeyFilter(keys)
+    return key_filter.candidates(rows), key_filter.bystanders(rows)

@@ -23,6 +23,8 @@ _CANDIDATE_TYPES = {
     "date": DATE_TEXT,
     TIME: TIME_TEXT,
 }
+# Most values begin with a letter, and are spared the patterns above.
+_IS_WORD = "text >= 'A' AND text NOT IN ('true', 'false')"
 
 
 def spread_fields(names: Sequence[str]) -> list[Column]:
@@ -55,7 +57,7 @@ def daily_field_statistics(records: DataFrame) -> DataFrame:
         f"if({full_match('text', pattern)} AND try_cast(text AS {name}) IS NOT NULL, {1 << bit}, 0)"
         for bit, (name, pattern) in enumerate(_CANDIDATE_TYPES.items())
     )
-    fitting = F.when(F.isnotnull("text"), F.expr(" + ".join(bits)))
+    fitting = F.expr(f"CASE WHEN {_IS_WORD} THEN 0 WHEN text IS NOT NULL THEN {'+'.join(bits)} END")
     return (
         records.select(*UPLOAD, F.explode("fields").alias("field_name", "text"))
         .groupBy(*UPLOAD, "field_name")

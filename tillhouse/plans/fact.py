@@ -20,7 +20,8 @@ from tillhouse.model import (
     PAYMENT_COLUMNS,
     SOURCE_TAGS,
 )
-from tillhouse.operators.merge import narrow_to_keys, union_all
+from tillhouse.operators.bloom import KeyFilter
+from tillhouse.operators.merge import union_all
 from tillhouse.operators.quality import field_widths, first_failed_rule, passes, required_fields
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.plans.pricing import FITS_IN_USD, PRICE_COLUMNS, USD, price_in_usd
@@ -83,7 +84,7 @@ def current_payments_without_fees(feeds: PaymentFeeds) -> DataFrame:
     """
     method_fits = passes([field_widths("too_long", [FACT.field("transaction_method")])])
     suspects = feeds.details.where(~method_fits).select("transaction_id")
-    details = narrow_to_keys(feeds.details, suspects, suspects.count())
+    details = KeyFilter(suspects).candidates(feeds.details)
     return current_payments(replace(feeds, details=details)).drop("transaction_method", "in_fee")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.dimensions import (
     build_dimensions,
-    publish_star,
+    publish_tables,
     read_star,
     store_dimension,
     upsert_customers,
@@ -32,6 +32,7 @@ from tillhouse.model import (
     DIM_DATE,
     FACT,
     FACT_VALUES,
+    STAR,
 )
 from tillhouse.plans.dimensions import (
     CALENDAR_END,
@@ -119,7 +120,7 @@ def gold_star_build(spark: SparkSession, folder: str) -> DataFrame:
         lambda: snapshot_fact(lake, feeds, "run-1"),
         lambda: build_dimensions(lake, master, versions),
     )
-    publish_star(lake)
+    publish_tables(lake, STAR)
     return read_star(lake).select(
         *("transaction_id", "transaction_source", "transaction_date_sk", "amount_usd"),
         *("week_of_year", "is_weekend", "is_holiday"),

@@ -39,6 +39,13 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return [f"{self.path}/{entry.getPath().getName()}" for entry in entries]
 
+    def modification_times(self) -> dict[str, float]:
+        """When each of the folder's entries was written, in seconds on the file system's clock."""
+        return {
+            f"{self.path}/{entry.getPath().getName()}": entry.getModificationTime() / 1000
+            for entry in self._system.listStatus(self._path)
+        }
+
     def size(self) -> int:
         """The bytes stored at or below this path."""
         return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
@@ -74,7 +81,7 @@ class Location:
             raise OSError(f"Could not move {self.path} into {folder}")
 
     def discard(self) -> None:
-        """Delete a staging folder. Only the run that wrote the folder may call this."""
+        """Delete a working file or folder. Only the run that made it may call this."""
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
 

@@ -30,7 +30,7 @@ from tillhouse.operators.layout import MEGABYTE, input_bytes, task_slots, use_al
 from tillhouse.session import small_frame
 from tillhouse.sources.files import Location
 from tillhouse.sources.staging import Staging
-from tillhouse.sources.tables import DAY_FOLDERS, in_day_folders
+from tillhouse.sources.tables import DAY_FOLDERS, FOLDER_DAY, in_days
 
 UPLOAD = ["source_system", "file_name", "arrival_date"]
 
@@ -128,7 +128,7 @@ class LandingFolder:
         schema += "".join(f", {name} string" for name in folders)
         rows = self.spark.read.format(file_format).schema(schema).load(self.path)
         if days is not None:
-            rows = rows.where(in_day_folders(days))
+            rows = rows.where(in_days(FOLDER_DAY, days))
         # Spark reports file names URL-encoded, and an empty folder value as null.
         name = "upload" if self.in_parts else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
         return rows.selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import secrets
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Container
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, with_day_folders
 from tillhouse.operators.layout import gather_for_write
 from tillhouse.session import in_parallel, small_frame
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, literal_path
 from tillhouse.sources.staging import new_folder
 
 DAY_FOLDERS = ("year", "month", "day")
@@ -88,9 +88,9 @@ class TableSpec:
         return self.fields[self.columns.index(name)]
 
 
-def in_day_folders(days: Collection[int]) -> str:
-    """A partition filter for the given yyyyMMdd days."""
-    return f"{FOLDER_DAY} IN ({', '.join(map(str, days))})" if days else "false"
+def in_days(day_key: str, days: Collection[int]) -> str:
+    """SQL that is true if the yyyyMMdd expression ``day_key`` is one of ``days``."""
+    return f"{day_key} IN ({', '.join(map(str, days))})" if days else "false"
 
 
 def sql_string(text: str) -> str:
@@ -123,11 +123,16 @@ class Table:
 
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """All rows, or those in the folders of the given yyyyMMdd days."""
-        return self._read_folders(None if days is None else in_day_folders(days))
+        if days is None:
+            return self._read_folders([self.path] if self.has_data() else [])
+        months = self._month_folders({day // 100 for day in days})
+        return self._read_folders(months, in_days(FOLDER_DAY, days))
 
     def read_between(self, first_day: int, last_day: int) -> DataFrame:
         """The rows in the folders of an inclusive range of yyyyMMdd days."""
-        return self._read_folders(f"{FOLDER_DAY} >= {first_day} AND {FOLDER_DAY} <= {last_day}")
+        months = self._month_folders(range(first_day // 100, last_day // 100 + 1))
+        in_range = f"{FOLDER_DAY} >= {first_day} AND {FOLDER_DAY} <= {last_day}"
+        return self._read_folders(months, in_range)
 
     def days_of(self, rows: DataFrame) -> list[int]:
         """The days in which ``rows`` belong. The calendar bounds their number."""
@@ -196,14 +201,32 @@ class Table:
         else:
             self.spark.catalog.refreshTable(self.name)
 
-    def _read_folders(self, condition: str | None) -> DataFrame:
-        if not self.has_data():
+    def _month_folders(self, months: Container[int]) -> list[str]:
+        """The stored folders of some yyyyMM months.
+
+        Spark lists all files below a path before it prunes any. Naming the months keeps that
+        listing as small for ten years of history as for one.
+        """
+
+        def numbered(parent: str, name: str) -> dict[int, str]:
+            entries = Location(self.spark, parent).children()
+            prefix = f"{parent}/{name}="
+            return {int(path[len(prefix) :]): path for path in entries if path.startswith(prefix)}
+
+        return [
+            folder
+            for year, year_folder in numbered(self.path, "year").items()
+            for month, folder in numbered(year_folder, "month").items()
+            if year * 100 + month in months
+        ]
+
+    def _read_folders(self, paths: list[str], condition: str = "true") -> DataFrame:
+        if not paths:
             return small_frame(self.spark, [], self.spec.schema)
-        if not self.spec.by_day:
-            return self.spark.read.schema(self.spec.schema).parquet(self.path)
-        folders = ", ".join(f"{name} string" for name in DAY_FOLDERS)
-        rows = self.spark.read.schema(f"{self.spec.schema}, {folders}").parquet(self.path)
-        return (rows.where(condition) if condition else rows).drop(*DAY_FOLDERS)
+        days = [f"{name} string" for name in DAY_FOLDERS if self.spec.by_day]
+        reader = self.spark.read.schema(", ".join([self.spec.schema, *days]))
+        rows = reader.option("basePath", self.path).parquet(*map(literal_path, paths))
+        return rows.where(condition).drop(*DAY_FOLDERS) if days else rows
 
     def _writer(self, rows: DataFrame, numbered: str | None = None) -> DataFrameWriter:
         folders = self.spec.folders
@@ -246,7 +269,9 @@ class Table:
 
     def _overwrite_days(self, rows: DataFrame, days: list[int]) -> None:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        _, filled = in_parallel(self.spark, lambda: writer.save(self.path), lambda: self.days_of(rows))
+        filled, _ = in_parallel(
+            self.spark, lambda: self.days_of(rows), lambda: writer.save(self.path)
+        )
         # A dynamic overwrite passes over days that get no rows, which would keep their old ones.
         for day in set(days) - set(filled):
             year, month = divmod(day // 100, 100)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.silver import STREAM, merge_valid_rows
+from tillhouse.jobs.turns import CURATED, in_turn
 from tillhouse.plans.silver import Checks, clean
 from tillhouse.plans.silver_sources import CARD_PAYMENTS, EVENT_CHECKS, PAYMENT_TABLES
 from tillhouse.sources.inputs import arrived_between
@@ -51,7 +52,9 @@ def replay_events(
     return _merge(lake, events, f"replay_{replay_id}", every=None)
 
 
-def redrive_dead_letters(lake: Lake, lookup_codes: DataFrame, checks: Checks, batch_id: str) -> None:
+def redrive_dead_letters(
+    lake: Lake, lookup_codes: DataFrame, checks: Checks, batch_id: str
+) -> None:
     """Judge the dead letters again, after a rule or code list was corrected.
 
     Those that now pass are merged into Silver. The store keeps them all, as a record of what
@@ -72,6 +75,7 @@ def _merge(
     return start_batchwise(events.select(_PAYMENT_FIELDS), merge, lake, consumer, every)
 
 
+@in_turn(CURATED)
 def _merge_batch(lake: Lake, events: DataFrame, batch_id: str) -> None:
     with Staging(lake.spark) as staging:
         valid = staging.freeze(events.select(_PAYMENT_FIELDS))
