@@ -74,20 +74,23 @@ class _OddTables(random.Random):
     def money_in_extended_details(self):
         def detail():
             fee, method = self._money(), self._pick(_METHODS, _ODD_METHODS)
-            return self._pick(_IDS, [*_ODD_IDS, "X1", "X2"]), method, fee, *self._version_and_arrival()
+            transaction_id = self._pick(_IDS, [*_ODD_IDS, "X1", "X2"])
+            return transaction_id, method, fee, *self._version_and_arrival()
 
         return self._with_repeats([detail() for _ in range(250)])
 
     def currencies(self):
         def quote():
-            rate = self._pick(["1.100000", "1.250000", "0.006750"], [None, "0", "999999999999.999999"])
-            pair = self._pick(["EUR", "JPY"], [None, "USD", "eur"]), self._pick(["USD"], [None, "EUR"])
-            return *pair, rate and Decimal(rate), self._pick([self._moment()], [None]), self._moment()
+            rate = self._pick(["1.1", "1.25", "0.00675"], [None, "0", "999999999999.999999"])
+            currency = self._pick(["EUR", "JPY"], [None, "USD", "eur"])
+            into = self._pick(["USD"], [None, "EUR"])
+            quoted_at = self._pick([self._moment()], [None])
+            return currency, into, rate and Decimal(rate), quoted_at, self._moment()
 
         return self._with_repeats([quote() for _ in range(70)])
 
     def landing_lines(self):
-        names = ["plain", "with space", "50%25+1", "a=b#c", "_hidden", ".dot", "é😀", "[x]{y}*?", "a:b"]
+        names = "plain|with space|50%25+1|a=b#c|_hidden|.dot|é😀|[x]{y}*?|a:b".split("|")
         lines = []
         for number in range(45):
             source = self._pick([CARD_FEED, ACCOUNT_FEED, DETAIL_FEED], ["Other Source", "007"])
@@ -116,7 +119,9 @@ class _OddTables(random.Random):
             return (
                 self._pick(_CUSTOMERS[1:], _ODD_CUSTOMERS),
                 self.choice(["Ann Example", " Bo Sample ", "X", "😀😀", "", None]),
-                self.choice(["a@x.example", " A@X.example", "a@b@x.example", "no-at", "@", "", None]),
+                self.choice(
+                    ["a@x.example", " A@X.example", "a@b@x.example", "no-at", "@", "", None]
+                ),
                 self.choice(["+999 555 0100", "1234", "12345", " ", None]),
                 self.choice([date(1990, 5, 1), date(1900, 1, 1), None]),
                 self.choice(["RETAIL", "retail", "", None]),
@@ -144,7 +149,7 @@ class _OddTables(random.Random):
         regions = {"USD": "AMER", "EUR": "EMEA", "JPY": None, "NOK": "EMEA", "GOLD": None}
         return [
             *(("CATEGORY", code, None, parent) for code, parent in parents.items()),
-            *(("CURRENCY", code, region and code.title(), region) for code, region in regions.items()),
+            *(("CURRENCY", code, area and code.title(), area) for code, area in regions.items()),
             *(("HOLIDAY", day, None, None) for day in ("2024-12-25", "2025-1-1", "never")),
             ("holiday", "2025-01-02", None, None),
         ]
@@ -192,7 +197,8 @@ class _OddTables(random.Random):
 
     def _moment(self):
         """Few enough moments that many tie."""
-        return datetime(2024, 12, 1) + timedelta(days=self.randrange(0, 60, 2), hours=self.choice([0, 23]))
+        day, hour = self.randrange(0, 60, 2), self.choice([0, 23])
+        return datetime(2024, 12, 1) + timedelta(days=day, hours=hour)
 
     def _version_and_arrival(self):
         version = self._moment()
@@ -200,18 +206,19 @@ class _OddTables(random.Random):
         return self._pick([min(version, arrived_at)], [None, datetime(1900, 1, 1)]), arrived_at
 
     def _money_text(self):
-        return self._pick([f"{self.randrange(10, 20)}.{self.randrange(10_000):04}"], _ODD_AMOUNTS, 0.15)
+        usual = f"{self.randrange(10, 20)}.{self.randrange(10_000):04}"
+        return self._pick([usual], _ODD_AMOUNTS, 0.15)
 
     def _money(self):
         text = self._money_text()
         return text and Decimal(text)
 
     def _payment(self):
-        odd_days = [None, datetime(1970, 1, 1), datetime(2052, 2, 29), datetime(999, 1, 1), datetime.max]
+        far_days = [datetime(1970, 1, 1), datetime(2052, 2, 29), datetime(999, 1, 1), datetime.max]
         return (
             self._pick(_IDS, _ODD_IDS),
             self._pick(_CUSTOMERS, _ODD_CUSTOMERS),
-            self._pick([self._moment()], odd_days),
+            self._pick([self._moment()], [None, *far_days]),
             self._pick(_CURRENCIES, _ODD_CURRENCIES),
             self._money(),
             self._pick(_COMPANIES, _ODD_COMPANIES),
@@ -223,7 +230,9 @@ class _OddTables(random.Random):
         """The fields of an uploaded line or an event."""
 
         def time(days):
-            ending = self.choice(["", " 10:00:00", "T10:00:00Z", "T10:00:00.000001Z", "T23:59:59.5"])
+            ending = self.choice(
+                ["", " 10:00:00", "T10:00:00Z", "T10:00:00.000001Z", "T23:59:59.5"]
+            )
             return self._pick([f"{self.choice(days)}{ending}"], _ODD_TIME_TEXTS, 0.05)
 
         def number():
@@ -232,14 +241,18 @@ class _OddTables(random.Random):
         return {
             "transaction_id": self._pick(_IDS[:50], _ODD_IDS),
             "customer_id": self._pick(_CUSTOMERS, _ODD_CUSTOMERS, 0.05),
-            "transaction_date": time(["2025-01-05", "2025-01-06", "2025-01-20", "1970-01-01", "0999-01-01"]),
+            "transaction_date": time(
+                ["2025-01-05", "2025-01-06", "2025-01-20", "1970-01-01", "0999-01-01"]
+            ),
             "currency": self._pick(_CURRENCIES, _ODD_CURRENCIES),
             "amount": number(),
             "company_id": self._pick(_COMPANIES, _ODD_COMPANIES),
             "company_category": self._pick(_CATEGORIES, _ODD_CATEGORIES),
             "update_date": time(["2025-01-06", "2025-01-07", "1900-01-01"]),
             "payer_account": self.choice(["0000-1111-2222", "1234", "😀2345", " ", None]),
-            "memo": self.choice([None, "", 'say "hi", twice', ":12.50,", "back\\slash", "{braces}"]),
+            "memo": self.choice(
+                [None, "", 'say "hi", twice', ":12.50,", "back\\slash", "{braces}"]
+            ),
             "transaction_method": self._pick(_METHODS, _ODD_METHODS),
             "in_fee": self._pick(["0.50", "1.00", None], [number()]),
             "Extra Field": self.choice([None, "1"]),

@@ -26,7 +26,8 @@ def january(day: int, hour: int = 0) -> datetime:
 def payment(id, amount=100, currency="USD", paid=2, version=2, category="FOOD", customer="C1"):
     """A row of a payment feed. ``paid`` and ``version`` are days of January."""
     updated = january(version)
-    return id, customer, january(paid, 9), currency, Decimal(amount), "K1", category, updated, updated
+    amount = Decimal(amount)
+    return id, customer, january(paid, 9), currency, amount, "K1", category, updated, updated
 
 
 def detail(id, method="TAP", fee=1, version=2):
@@ -102,9 +103,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
     def counted(result: pa.Table) -> Counter:
         return Counter(
-            tuple(f"{value + 0.0:.9g}" if isinstance(value, float) else value for value in row.values())
+            tuple(f"{x + 0.0:.9g}" if isinstance(x, float) else x for x in row.values())
             for row in result.select(expected.column_names).to_pylist()
         )
 
     found, wanted = counted(actual), counted(expected)
-    assert found == wanted, f"surplus: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"
+    surplus, missing = list(found - wanted), list(wanted - found)
+    assert not (surplus or missing), f"surplus: {surplus[:3]}, missing: {missing[:3]}"

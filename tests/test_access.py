@@ -13,7 +13,11 @@ from tillhouse.session import small_frame
 @pytest.mark.parametrize(
     ("query", "in_the_clear", "key"),
     [
-        (access.silver_customers_onboarding, access_sql.SILVER_CUSTOMERS_IN_THE_CLEAR, ["customer_id"]),
+        (
+            access.silver_customers_onboarding,
+            access_sql.SILVER_CUSTOMERS_IN_THE_CLEAR,
+            ["customer_id"],
+        ),
         (
             access.scientist_tokenized_view,
             access_sql.SCIENTIST_VIEW_IN_THE_CLEAR,
@@ -41,7 +45,8 @@ def test_personas_see_what_the_policy_gives_them(spark):
         return persona_view(people, "silver", persona, STANDARD_POLICY, secret).first().full_name
 
     assert (name_seen_by("platform"), name_seen_by("analyst")) == ("Ann", "A**")
-    assert name_seen_by("scientist") == name_seen_by("scientist") != name_seen_by("scientist", "other")
+    token = name_seen_by("scientist")
+    assert token == name_seen_by("scientist") != name_seen_by("scientist", "other")
     for refused in ("bi", "Platform", "stranger"):
         with pytest.raises(PermissionError):
             name_seen_by(refused)

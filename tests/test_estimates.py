@@ -51,7 +51,8 @@ def assert_close_rank(estimate, values, fraction, tolerance):
 
 def test_active_customers_are_within_five_percent(spark, folder, fact):
     def group(row):
-        return datetime.strptime(f"{row['transaction_date_sk']:08}", "%Y%m%d"), row["company_category"]
+        day = datetime.strptime(f"{row['transaction_date_sk']:08}", "%Y%m%d")
+        return day, row["company_category"]
 
     payers = defaultdict(list)
     for row in fact:
@@ -164,7 +165,8 @@ def test_segments_are_tight_clusters_of_behaviour(spark, sample_folder):
     assert_same_rows(result, ask_duckdb(sample_folder, behaviour))
 
     logs = [np.log(result[name]) for name in ("payments", "average_usd")]
-    features, clusters = np.column_stack([*logs, result["card_share"]]), np.array(result["cluster_id"])
+    clusters = np.array(result["cluster_id"])
+    features = np.column_stack([*logs, result["card_share"]])
     features = (features - features.mean(axis=0)) / features.std(axis=0)
     assert set(clusters) == set(range(5))
     means = np.array([features[clusters == cluster].mean(axis=0) for cluster in range(5)])
@@ -175,7 +177,9 @@ def test_segments_are_tight_clusters_of_behaviour(spark, sample_folder):
 
 def test_segments_do_not_depend_on_partitioning(spark):
     customers = spark.range(300).selectExpr(
-        "id % 7 + 1 AS payments", "double(id * id % 101 + 1) AS average_usd", "id % 3 / 2 AS card_share"
+        "id % 7 + 1 AS payments",
+        "double(id * id % 101 + 1) AS average_usd",
+        "id % 3 / 2 AS card_share",
     )
     assert fit_segments(customers.coalesce(1)) == fit_segments(customers.repartition(5))
 

@@ -145,7 +145,7 @@ def test_a_load_that_stopped_is_simply_run_again(spark, lake, stop_at):
     refresh_revenue_summary(lake, "run-1")
     keys = stored(lake, "fact_money_in_sk")
 
-    card += [payment("moved", paid=2, version=3), payment("new", version=3), payment(None, version=3)]
+    card += [payment(id, paid=2, version=3) for id in ("moved", "new", None)]
     with patch.object(*stop_at, side_effect=OSError("stopped")), pytest.raises(OSError):
         load_fact(lake, feeds(spark, card), "run-2")
     assert marks(lake)[0] == january(2)

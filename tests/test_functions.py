@@ -104,7 +104,8 @@ def test_totals_are_exact_beyond_the_range_of_one_amount(spark):
 
 def test_date_keys_convert_both_ways_and_name_padded_folders(spark):
     days = [date(2024, 2, 29), date(999, 1, 5), date(9999, 12, 31)]
-    keyed = small_frame(spark, [(day,) for day in days], "d date").withColumn("k", dates.date_key("d"))
+    dated = small_frame(spark, [(day,) for day in days], "d date")
+    keyed = dated.withColumn("k", dates.date_key("d"))
     folders = dates.with_day_folders(keyed, F.col("k"))
     assert folders.select(dates.date_from_key("k"), "year", "month", "day").collect() == [
         (days[0], "2024", "02", "29"),

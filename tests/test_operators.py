@@ -36,7 +36,8 @@ def test_asof_join_finds_the_last_point_up_to_the_end_of_the_day(spark, pick, ma
     wanted = [(key, day) for key in ("a", "b", "c", None) for day in days]
 
     def last_point(key, day):
-        known = [p[1:] for p in series if key and day and p[0] == key and p[1] and p[1].date() <= day]
+        own = [(time, value) for owner, time, value in series if key and owner == key]
+        known = [(time, value) for time, value in own if day and time and time.date() <= day]
         return max(known, default=(None, None))
 
     joined = asof_join(
@@ -171,7 +172,8 @@ def test_rules_name_every_failure_in_order(spark):
         (1, "${x}"): "format",
     }
     table = small_frame(spark, list(verdicts), "n int, text string")
-    assert {row[:2]: row[2] for row in rows(table.select("*", quality.failed_rules(rules)))} == verdicts
+    judged = rows(table.select("*", quality.failed_rules(rules)))
+    assert {row[:2]: row[2] for row in judged} == verdicts
     assert rows(quality.rule_results(table.limit(0), rules[:1])) == [("present", 0, 0, None)]
 
 

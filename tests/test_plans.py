@@ -25,13 +25,15 @@ def test_marks_reach_the_scan(spark, lake, odd_folder):
 
 def test_versions_are_thinned_out_before_their_only_shuffle(spark, odd_folder):
     plan = physical_plan(current_payments(PaymentFeeds.read(spark, odd_folder)))
-    shuffled = re.findall(r"Exchange hashpartitioning\((\w+).*\n.*(WindowGroupLimit).*Partial", plan)
+    thinned_shuffle = r"Exchange hashpartitioning\((\w+).*\n.*(WindowGroupLimit).*Partial"
+    shuffled = re.findall(thinned_shuffle, plan)
     assert shuffled == [("transaction_id", "WindowGroupLimit")] * 2
     assert plan.count("Exchange hashpartitioning") == 2
 
 
 def test_rates_are_broadcast_only_within_their_bound(spark):
-    sources = feeds(spark, [payment("T1")], quotes=[quote("EUR", 1, day=1), quote("EUR", 2, day=10)])
+    quotes = [quote("EUR", 1, day=1), quote("EUR", 2, day=10)]
+    sources = feeds(spark, [payment("T1")], quotes=quotes)
 
     def plan(max_rows):
         day, rates = F.to_date("transaction_date"), quotes_into(sources.quotes)
@@ -45,7 +47,7 @@ def test_a_slice_opens_only_the_files_of_its_days(spark, lake, tmp_path):
     for outside in tmp_path.rglob("day=0[13]/*.parquet"):
         outside.write_text("spoilt on purpose, so that reading it would fail")
     second = january(2).date()
-    assert [row.transaction_id for row in slice_fact(lake, second, second, ["CARD"]).collect()] == ["T2"]
+    assert rows(slice_fact(lake, second, second, ["CARD"]), "transaction_id") == [("T2",)]
     assert slice_fact(lake, date(2024, 1, 1), date(2024, 12, 31), ["CARD"]).isEmpty()
 
 

@@ -11,7 +11,16 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import data_files, feeds, january, master_data, payment, payment_text, rows, table
+from tests.support import (
+    data_files,
+    feeds,
+    january,
+    master_data,
+    payment,
+    payment_text,
+    rows,
+    table,
+)
 from tillhouse.jobs.models import store_baselines
 from tillhouse.jobs.silver import silver_payments
 from tillhouse.jobs.summaries import refresh_live_revenue

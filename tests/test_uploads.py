@@ -122,9 +122,10 @@ def test_a_new_field_becomes_a_typed_column_of_its_source(spark, lake, landing):
 
 def test_a_retried_silver_run_quarantines_each_line_once_and_stores_no_payer(spark, lake, landing):
     codes = master_data(spark).lookup_codes
-    upload(landing, "a.json", payment_text("T1"), payment_text("T1", " -5 ", version=3, currency="x"))
+    invalid = payment_text("T1", " -5 ", version=3, currency="x")
+    upload(landing, "a.json", payment_text("T1"), invalid)
     ingest_new_files(lake, landing, "run-1")
-    with patch.object(Watermarks, "advance", side_effect=OSError("stopped")), pytest.raises(OSError):
+    with patch.object(Watermarks, "advance", side_effect=OSError), pytest.raises(OSError):
         refine_uploads(lake, codes, "run-1")
     refine_uploads(lake, codes, "retry")
 
@@ -157,12 +158,14 @@ def test_a_second_daily_run_loads_late_files_but_never_an_older_version(spark, l
 
     older = payment_text("T1", "1", version=8), payment_text("late", version=1)
     upload(landing, "b.json", *older, day=2, source=ACCOUNT_FEED)
-    details = "transaction_id,transaction_method,update_date", "T2,WIRE,2025-01-01", "T9,,2025-01-01"
+    header = "transaction_id,transaction_method,update_date"
+    details = header, "T2,WIRE,2025-01-01", "T9,,2025-01-01"
     upload(landing, "c.csv", *details, day=2, source=DETAIL_FEED)
     run_daily_batch(lake, landing, master_data(spark), "exec-2")
 
     rebuilt = served(lake, FACT).where("etl_batch_id = 'exec-2'")
-    assert rows(rebuilt, "transaction_id", "transaction_source", "amount", "transaction_method") == [
+    columns = "transaction_id", "transaction_source", "amount", "transaction_method"
+    assert rows(rebuilt, *columns) == [
         ("T1", "CARD", 100, None),
         ("T2", "CARD", 100, "WIRE"),
         ("late", "ACCOUNT", 100, None),

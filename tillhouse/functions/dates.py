@@ -74,6 +74,11 @@ def period_start(moment: Column, minutes: int) -> Column:
     return midnight + F.make_dt_interval(mins=elapsed - elapsed % minutes)
 
 
+def second_of_day(moment: str) -> Column:
+    """The whole seconds from midnight to a timestamp."""
+    return F.expr(f"hour({moment}) * 3600 + minute({moment}) * 60 + second({moment})")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The time from ``start`` to ``end`` in seconds, exact to the microsecond."""
     return (end - start).cast("decimal(20,6)")

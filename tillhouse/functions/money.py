@@ -29,6 +29,11 @@ def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0).cast(MONEY_TOTAL))
 
 
+def difference(later: Column, earlier: Column) -> Column:
+    """One total less another. At full width Spark would give up a decimal place for the carry."""
+    return (later.cast("decimal(37,4)") - earlier.cast("decimal(37,4)")).cast(MONEY_TOTAL)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part`` over ``whole`` as a double, null if ``whole`` is zero.
 

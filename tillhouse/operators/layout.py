@@ -28,7 +28,7 @@ def gather_for_write(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to be scanned in parallel, ahead of costly work per row."""
+    """Deal out a table that is too small for a parallel scan, ahead of costly work per row."""
     size, slots = input_bytes(rows), task_slots(rows)
     return rows.repartition(slots) if MEGABYTE / 2 < size < 16 * MEGABYTE * min(slots, 16) else rows
 

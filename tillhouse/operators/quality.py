@@ -51,7 +51,7 @@ def in_range(name: str, column: str, low: float, high: float) -> Rule:
 
 def matches(name: str, pattern: str, *columns: str) -> Rule:
     """The whole value matches a regular expression. Null passes."""
-    return all_of(name, (f"{column} IS NULL OR {full_match(column, pattern)}" for column in columns))
+    return all_of(name, (f"{text} IS NULL OR {full_match(text, pattern)}" for text in columns))
 
 
 def one_of(name: str, column: str, allowed: Collection[str]) -> Rule:
@@ -62,7 +62,7 @@ def one_of(name: str, column: str, allowed: Collection[str]) -> Rule:
 def max_length(name: str, widths: Mapping[str, int]) -> Rule:
     """Each column has at most its number of characters. Null passes."""
     return all_of(
-        name, (f"{column} IS NULL OR length({column}) <= {width}" for column, width in widths.items())
+        name, (f"{text} IS NULL OR length({text}) <= {width}" for text, width in widths.items())
     )
 
 
@@ -108,7 +108,7 @@ def split_quarantine(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def rule_results(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: how many rows were checked, how many broke it, and the share that passed."""
+    """One row per rule: the rows checked, those that broke it, and the share that passed."""
     results = [
         F.struct(
             F.lit(rule.name).alias("rule_name"),

@@ -40,7 +40,7 @@ def trailing_days(by: str, day: Column, days: int) -> WindowSpec:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column, from one scan: rows, nulls, longest text and estimated distinct values."""
+    """Per column, from one scan: rows, nulls, longest text and estimated distinct values."""
     profiles = []
     for field in rows.schema:
         value = rows[field.name]

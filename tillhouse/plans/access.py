@@ -45,7 +45,12 @@ class AccessPolicy:
 STANDARD_POLICY = AccessPolicy(
     tags={
         "bronze": {"payer_account": "number", "memo": "free_text"},
-        "silver": {"full_name": "name", "email": "email", "phone": "number", "birth_date": "birth_date"},
+        "silver": {
+            "full_name": "name",
+            "email": "email",
+            "phone": "number",
+            "birth_date": "birth_date",
+        },
     },
     personas={
         "platform": {"bronze": CLEAR, "silver": CLEAR, "gold": CLEAR},
@@ -148,7 +153,9 @@ def entitlements(grants: DataFrame, companies: DataFrame) -> DataFrame:
     return grants.select("principal_name", "company_id").dropna().unionByName(by_region).distinct()
 
 
-def visible_payments(fact: DataFrame, grants: DataFrame, companies: DataFrame, principal: str) -> DataFrame:
+def visible_payments(
+    fact: DataFrame, grants: DataFrame, companies: DataFrame, principal: str
+) -> DataFrame:
     """The fact rows that one principal may see; none if they have no grant."""
     allowed = entitlements(grants.where(F.col("principal_name") == principal), companies)
     return fact.join(allowed, "company_id", "left_semi").select(fact.columns)

@@ -77,7 +77,8 @@ def fit_size_model(training: DataFrame, staging: Staging) -> DataFrame:
     feed = "transaction_source"
 
     def centres(by: list[str], min_rows: int) -> DataFrame:
-        medians = _medians(training, by, "amount_usd", staging).where(F.col("value_count") >= min_rows)
+        has_history = F.col("value_count") >= min_rows
+        medians = _medians(training, by, "amount_usd", staging).where(has_history)
         return medians.select(*by, _log_size(F.col("quantile")).alias("centre"))
 
     known = staging.freeze(
@@ -97,7 +98,7 @@ def fit_size_model(training: DataFrame, staging: Staging) -> DataFrame:
 
 
 def score_sizes(payments: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``: how many spreads a payment lies from its usual size under ``model``."""
+    """Add ``anomaly_score``: how many spreads a payment lies from its usual size in ``model``."""
     usual = F.struct("centre", "spread")
     of_peers = model.where("company_id IS NOT NULL").select(*PEERS, usual.alias("of_peers"))
     of_feed = model.where("company_id IS NULL").select("transaction_source", usual.alias("of_feed"))
@@ -112,7 +113,9 @@ def score_sizes(payments: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def flag_for_review(scored: DataFrame, staging: Staging, share: Fraction = REVIEW_SHARE) -> DataFrame:
+def flag_for_review(
+    scored: DataFrame, staging: Staging, share: Fraction = REVIEW_SHARE
+) -> DataFrame:
     """Add ``is_anomaly`` for the given share of highest scores, rounded up; ties by least id."""
     order = [F.desc("anomaly_score"), F.asc("transaction_id")]
     ranked, count = rank_rows(scored, order, "place", staging)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import business_date, date_from_key, seconds_between, time_literal
 from tillhouse.functions.money import total
-from tillhouse.model import BEGINNING, FACT_VALUES, PAYMENT_COLUMNS, TIME
+from tillhouse.model import BEGINNING, FACT, FACT_VALUES, PAYMENT_COLUMNS, TIME
 from tillhouse.operators.merge import compare_rows, union_all
 from tillhouse.operators.quality import (
     Rule,
@@ -25,6 +25,7 @@ from tillhouse.sources.staging import Staging
 
 STALE_RATE_DAYS = 7
 DAILY_LOAD_HOUR = 2
+LOOKBACK_CHOICES_HOURS = (1, 6, 24, 72, 168, 720)
 
 # The rules that the raw card and account feeds are measured against.
 FEED_RULES = (
@@ -133,23 +134,47 @@ def missed_by_watermark(
     """
     after_midnight = F.make_dt_interval(hours=F.lit(load_hour))
     run_day = F.date_add(business_date(F.col("arrived_at") - after_midnight), 1)
-    rows = by_table(
-        {name: feed.select("transaction_id", "update_date", "arrived_at") for name, feed in feeds.items()}
-    ).withColumn("run_at", run_day.cast(TIME) + after_midnight)
+    columns = ["transaction_id", "update_date", "arrived_at"]
+    rows = by_table({name: feed.select(columns) for name, feed in feeds.items()})
+    rows = rows.withColumn("run_at", run_day.cast(TIME) + after_midnight)
 
     run = ["table_name", "run_at"]
-    earlier_runs = (
-        Window.partitionBy("table_name").orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy("table_name").orderBy("run_at")
+    earlier_runs = in_order.rowsBetween(Window.unboundedPreceding, -1)
     mark = F.greatest(F.max("newest").over(earlier_runs), time_literal(BEGINNING))
-    marks = rows.groupBy(run).agg(F.max("update_date").alias("newest")).select(*run, mark.alias("mark"))
-    judged = rows.join(staging.freeze(marks), run).select(*rows.columns, "mark")
+    runs = rows.groupBy(run).agg(F.max("update_date").alias("newest"))
+    marks = staging.freeze(runs.select(*run, mark.alias("mark")))
+    judged = rows.join(marks, run).select(*rows.columns, "mark")
     return judged.where("update_date IS NULL OR update_date <= mark")
 
 
+def lookback_yield(missed: DataFrame, hours: Sequence[int] = LOOKBACK_CHOICES_HOURS) -> DataFrame:
+    """Per table and length of lookback, how many of the ``missed`` rows it would have caught.
+
+    No lookback catches a row without a usable ``update_date``. Those are counted as ``undated``.
+    """
+    is_dated = F.col("update_date") > time_literal(BEGINNING)
+
+    def choice(length: int) -> Column:
+        reach = F.col("mark") - F.make_dt_interval(hours=F.lit(length))
+        caught = F.count_if(is_dated & (F.col("update_date") > reach))
+        return F.struct(F.lit(length).alias("lookback_hours"), caught.alias("rows_caught"))
+
+    return (
+        missed.groupBy("table_name")
+        .agg(
+            F.array(*map(choice, hours)).alias("choices"),
+            F.count("*").alias("rows_missed"),
+            (F.count("*") - F.count_if(is_dated)).alias("undated"),
+        )
+        .select("table_name", F.inline("choices"), "rows_missed", "undated")
+        .withColumn("caught_share", F.col("rows_caught") / F.col("rows_missed"))
+    )
+
+
 def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The payments on which a stored fact disagrees with a rebuild from its sources."""
-    differences = compare_rows(stored.select(FACT_VALUES), rebuilt.select(FACT_VALUES), ["transaction_id"])
+    differences = compare_rows(stored.select(FACT_VALUES), rebuilt.select(FACT_VALUES), FACT.key)
     return differences.selectExpr(
         "transaction_id",
         """CASE WHEN before IS NULL THEN 'missing'

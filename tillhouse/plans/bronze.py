@@ -97,7 +97,8 @@ def structure_report(records: DataFrame) -> DataFrame:
     """Per file: the expected fields it lacks, the others it has, and how many lines are corrupt."""
     is_data = F.col("kind") == "data"
     # Lines are first counted per list of names. A file rarely has more than a few such lists.
-    per_layout = records.groupBy("file_name", "source_system", F.map_keys("fields").alias("names")).agg(
+    names = F.map_keys("fields").alias("names")
+    per_layout = records.groupBy("file_name", "source_system", names).agg(
         F.count_if(is_data).alias("row_count"),
         F.count_if(is_data & F.isnull("fields")).alias("corrupt_count"),
     )

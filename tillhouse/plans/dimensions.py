@@ -142,9 +142,10 @@ def star_join(
     one that can be large, come first, so that rows are shuffled before they are widened.
     """
     customers = customers.drop("update_date").withColumnRenamed("region", "customer_region")
+    dates = dates.withColumnRenamed("date_sk", "transaction_date_sk")
     return (
         fact.join(customers, "customer_id", "left")
         .join(companies.withColumnRenamed("region", "company_region"), "company_id", "left")
         .join(currencies, "currency", "left")
-        .join(dates.withColumnRenamed("date_sk", "transaction_date_sk"), "transaction_date_sk", "left")
+        .join(dates, "transaction_date_sk", "left")
     )

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import business_date, period_start, seconds_between
-from tillhouse.operators.merge import union_all
+from tillhouse.functions.dates import business_date, period_start, second_of_day, seconds_between
 from tillhouse.operators.quality import MIN_QUALITY_SCORE
 from tillhouse.operators.quantiles import exact_quantile
 from tillhouse.operators.sketches import quantile_sketch, sketched_quantile, trailing_days
+from tillhouse.operators.versions import latest_per_key
 from tillhouse.sources.staging import Staging
 
 MAX_LAG_MS = 5 * 60 * 1000
 LAG_PERIOD_MINUTES = 5
 QUERY_SLA_MS = 30_000
+# What one shard of the stream accepts.
+SHARD_BYTES_PER_SECOND = 1024 * 1024
 
 _HAS_FAILED = "outcome IN ('FAILED', 'TIMEOUT')"
 
@@ -35,8 +36,10 @@ def file_volume(files: DataFrame, history_days: int = 7, tolerance: float = 0.5)
         .withColumn("days", all_days)
         .select("source_system", F.explode("days").alias("arrival_date"))
     )
-    before = Window.partitionBy("source_system").orderBy("arrival_date").rowsBetween(-history_days, -1)
-    earlier_files = F.when(F.count("*").over(before) == history_days, F.sum("file_count").over(before))
+    by_day = Window.partitionBy("source_system").orderBy("arrival_date")
+    before = by_day.rowsBetween(-history_days, -1)
+    has_history = F.count("*").over(before) == history_days
+    earlier_files = F.when(has_history, F.sum("file_count").over(before))
     # Compared as totals, since the average is not exact.
     deviates = F.abs(F.col("file_count") * history_days - earlier_files) > earlier_files * tolerance
     return (
@@ -64,6 +67,37 @@ def consumer_lag(deliveries: DataFrame, max_lag_ms: int = MAX_LAG_MS) -> DataFra
     )
 
 
+def shard_load(records: DataFrame, capacity: int = SHARD_BYTES_PER_SECOND) -> DataFrame:
+    """Each shard's traffic per day, its busiest second against ``capacity``, and its busiest key.
+
+    Splitting a shard relieves it only if no single key has most of its traffic.
+    """
+    day = ["shard", "arrival_date"]
+    sizes = records.select(
+        "sequence_number",
+        "shard",
+        "shard_key",
+        business_date("arrived_at").alias("arrival_date"),
+        second_of_day("arrived_at").alias("second"),
+        F.octet_length("payload").alias("bytes"),
+    ).distinct()
+    seconds = sizes.groupBy(*day, "second").agg(
+        F.count("*").alias("records"), F.sum("bytes").alias("bytes")
+    )
+    traffic = seconds.groupBy(day).agg(
+        F.sum("records").alias("records"),
+        F.sum("bytes").alias("payload_bytes"),
+        F.max("bytes").alias("peak_second_bytes"),
+    )
+    keys = sizes.groupBy(*day, "shard_key").agg(F.sum("bytes").alias("key_bytes"))
+    return traffic.join(latest_per_key(keys, day, "key_bytes"), day).select(
+        *traffic.columns,
+        (F.col("peak_second_bytes") / capacity).alias("peak_utilisation"),
+        F.col("shard_key").alias("busiest_key"),
+        F.try_divide("key_bytes", "payload_bytes").alias("busiest_key_share"),
+    )
+
+
 def daily_latency(query_log: DataFrame, staging: Staging, sla_ms: int = QUERY_SLA_MS) -> DataFrame:
     """The exact 95th percentile of query duration per day and class, against the service level."""
     queries, kind = staging.freeze(_timed_queries(query_log)), ["query_date", "query_class"]
@@ -91,16 +125,18 @@ def rolling_latency(query_log: DataFrame, days: int = 7, sla_ms: int = QUERY_SLA
         _timed_queries(query_log)
         .groupBy("query_date", "query_class")
         .agg(F.count("*").alias("queries"), quantile_sketch(F.col("duration_ms")).alias("sketch"))
-        .withColumns({"queries": F.sum("queries").over(window), "p95_ms": sketched_quantile(merged, 0.95)})
+        .withColumn("queries", F.sum("queries").over(window))
+        .withColumn("p95_ms", sketched_quantile(merged, 0.95))
         .withColumn("alarm", F.col("p95_ms") > sla_ms)
         .drop("sketch")
     )
 
 
 def execution_outcomes(job_runs: DataFrame) -> DataFrame:
-    """Each execution as its last attempt left it, so a failure that a retry mended is no failure."""
+    """Each execution as its last attempt left it: a failure that a retry mended doesn't count."""
     last = F.struct("started_at", "attempt_id", "job_name", "outcome", "ended_at", "error_text")
-    attempts = job_runs.select("execution_id", "job_name", "attempt_no", last.alias("last")).distinct()
+    logged = job_runs.select("execution_id", "job_name", "attempt_no", last.alias("last"))
+    attempts = logged.distinct()
     per_job = attempts.groupBy("execution_id", "job_name").agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("attempt_no") > 1).alias("retries"),
@@ -152,34 +188,6 @@ def job_health(job_runs: DataFrame, min_score: float = MIN_QUALITY_SCORE) -> Dat
     )
 
 
-def health_overview(
-    jobs: DataFrame, quality: DataFrame, lag: DataFrame, volume: DataFrame, latency: DataFrame
-) -> DataFrame:
-    """The five signals side by side, per day. A signal is null on days that it says nothing about."""
-    return _daily_signals(
-        {
-            "job_failures": jobs.select("run_date", "failures"),
-            "quality_alarms": quality.select("arrival_date", "alarm"),
-            "lag_alarms": lag.select(business_date("window_start"), "alarm"),
-            "volume_alarms": volume.select("arrival_date", "is_anomaly"),
-            "latency_alarms": latency.select("query_date", "alarm"),
-        }
-    )
-
-
-def _daily_signals(signals: Mapping[str, DataFrame]) -> DataFrame:
-    """Each signal is a table of days and counts, or of days and flags to be counted."""
-    readings = union_all(
-        rows.toDF("report_date", "reading").selectExpr(
-            "report_date", "bigint(reading) AS reading", f"'{name}' AS signal"
-        )
-        for name, rows in signals.items()
-    )
-    totals = (F.expr(f"sum(reading) FILTER (WHERE signal = '{name}') AS {name}") for name in signals)
-    firing = F.expr(" + ".join(f"if({name} > 0, 1, 0)" for name in signals))
-    return readings.groupBy("report_date").agg(*totals).withColumn("signals_firing", firing)
-
-
 def _timed_queries(query_log: DataFrame) -> DataFrame:
     """One row per query that has a duration, however often it was logged."""
     day = business_date("started_at").alias("query_date")

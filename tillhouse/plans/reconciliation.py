@@ -15,14 +15,19 @@ _BALANCED = """landed_lines = skipped_lines + bronze_rows
 
 
 def account_for_lines(
-    lines: DataFrame, judged_bronze: DataFrame, quarantine: DataFrame, silver: Mapping[str, DataFrame]
+    lines: DataFrame,
+    judged_bronze: DataFrame,
+    quarantine: DataFrame,
+    silver: Mapping[str, DataFrame],
 ) -> DataFrame:
     """Per source in ``silver``: where its lines went, and whether the numbers add up.
 
     No number is derived from another, so a row that any layer lost or doubled shows as imbalance.
     """
     valid, _ = split_quarantine(judged_bronze)
-    in_silver = union_all(rows.select(F.lit(name).alias("source_system")) for name, rows in silver.items())
+    in_silver = union_all(
+        rows.select(F.lit(name).alias("source_system")) for name, rows in silver.items()
+    )
     counted = {
         "landed_lines": (lines, "1"),
         "skipped_lines": (lines.where("kind <> 'data'"), "1"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_from_key, key_of
-from tillhouse.functions.money import MONEY, or_zero, ratio, total
+from tillhouse.functions.money import MONEY, difference, or_zero, ratio, total
 from tillhouse.model import SOURCE_TAGS
 from tillhouse.operators.sketches import (
     distinct_sketch,
@@ -45,10 +45,32 @@ def daily_revenue(fact: DataFrame, day: str = "transaction_date_sk") -> DataFram
     return fact.groupBy(day, "company_category").agg(*revenue_measures())
 
 
+def restatements(reported: DataFrame, current: DataFrame) -> DataFrame:
+    """The days and categories whose payments or revenue differ between two states of the fact."""
+
+    def figures(fact: DataFrame, state: str) -> DataFrame:
+        names = {"payments": f"{state}_payments", "revenue_usd": f"{state}_usd"}
+        return daily_revenue(fact).withColumnsRenamed(names)
+
+    return (
+        figures(reported, "reported")
+        .unionByName(figures(current, "current"), allowMissingColumns=True)
+        .groupBy("transaction_date_sk", "company_category")
+        .agg(
+            F.coalesce(F.sum("reported_payments"), F.lit(0)).alias("reported_payments"),
+            F.coalesce(F.sum("current_payments"), F.lit(0)).alias("current_payments"),
+            or_zero(F.sum("reported_usd")).alias("reported_usd"),
+            or_zero(F.sum("current_usd")).alias("current_usd"),
+        )
+        .where("reported_payments <> current_payments OR reported_usd <> current_usd")
+        .withColumn("change_usd", difference(F.col("current_usd"), F.col("reported_usd")))
+    )
+
+
 def revenue_rollup(
     fact: DataFrame, dates: DataFrame, customers: DataFrame, currencies: DataFrame
 ) -> DataFrame:
-    """Revenue by quarter, month, segment and currency region, with subtotals down to ``depth`` 0."""
+    """Revenue by quarter, month, segment and currency region, with subtotals to ``depth`` 0."""
     labels = ["quarter_label", "month_label", "segment", "currency_region"]
     periods = dates.select(
         F.col("date_sk").alias("transaction_date_sk"),
@@ -166,23 +188,25 @@ def leading_customers(fact: DataFrame, customers: DataFrame, places: int = 10) -
     leaders = spending.withColumn("place", F.row_number().over(by_revenue))
     company_totals = spending.groupBy("company_id").agg(F.sum("revenue_usd").alias("company_usd"))
     share = F.when(F.col("company_usd") > 0, ratio(F.col("revenue_usd"), F.col("company_usd")))
+    measures = ("payments", "revenue_usd", "revenue_share")
     return (
         leaders.where(F.col("place") <= places)
         .join(company_totals, "company_id")
         .join(customers.select("customer_id", "segment"), "customer_id", "left")
         .withColumn("revenue_share", share)
-        .select("company_id", "place", "customer_id", "segment", "payments", "revenue_usd", "revenue_share")
+        .select("company_id", "place", "customer_id", "segment", *measures)
     )
 
 
 def active_customers(fact: DataFrame) -> DataFrame:
     """Estimated paying customers per day and category, and over the 30 days up to that day."""
     last_30_days = trailing_days("company_category", date_from_key("transaction_date_sk"), 30)
+    merged = F.hll_union_agg("sketch").over(last_30_days)
     return (
         fact.groupBy("transaction_date_sk", "company_category")
         .agg(F.count("*").alias("payments"), distinct_sketch(F.col("customer_id")).alias("sketch"))
         .withColumn("customers_day", F.hll_sketch_estimate("sketch"))
-        .withColumn("customers_30d", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(last_30_days)))
+        .withColumn("customers_30d", F.hll_sketch_estimate(merged))
         .drop("sketch")
     )
 
@@ -206,5 +230,10 @@ def payment_sizes(fact: DataFrame) -> DataFrame:
         return (in_units / _MONEY_UNITS_PER_DOLLAR).cast(MONEY).alias(f"p{percent}_usd")
 
     return sizes.select(
-        "company_id", "transaction_source", "payments", "min_usd", *map(percentile, (50, 95, 99)), "max_usd"
+        "company_id",
+        "transaction_source",
+        "payments",
+        "min_usd",
+        *map(percentile, (50, 95, 99)),
+        "max_usd",
     )

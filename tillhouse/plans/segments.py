@@ -87,7 +87,7 @@ def assign_segments(behaviour: DataFrame, model: SegmentModel) -> DataFrame:
     features = model.scaled_features()
     candidates = [
         F.struct(
-            sum((feature - at) * (feature - at) for feature, at in zip(features, centre)).alias("distance"),
+            sum((x - at) * (x - at) for x, at in zip(features, centre)).alias("distance"),
             F.lit(number).alias("number"),
         )
         for number, centre in enumerate(model.centres)

@@ -36,7 +36,7 @@ class Checks:
     """How raw rows are cleaned, and the rules that they must then pass.
 
     Every column in ``text`` is trimmed, and null if empty. ``cleaning`` then replaces columns by
-    SQL expressions. For each column in ``code_lists``, rules can use ``<column>_is_listed``: whether
+    SQL expressions. For each column in ``code_lists``, rules can use ``<column>_is_listed``: if
     the value is a code of that list. A row that breaks ``precondition`` breaks no other rule.
     """
 
@@ -113,7 +113,8 @@ class SilverConfig:
         keys = dict.fromkeys(table.key for table in self.tables)
         names = ("source_system", "source_file_name", *keys, "failed_rules", "original_record")
         lineage = (Field("arrival_date", "date"), Field("batch_id"), Field("load_key"))
-        return TableSpec("quarantine", self.name, (*map(Field, names), *lineage), by_batch="load_key")
+        fields = (*map(Field, names), *lineage)
+        return TableSpec("quarantine", self.name, fields, by_batch="load_key")
 
     @property
     def scores(self) -> TableSpec:
@@ -159,7 +160,7 @@ def daily_scores(judged: DataFrame, checks: Checks) -> DataFrame:
 
 
 def typed(valid: DataFrame, table: SilverTable) -> DataFrame:
-    """Cast the table's fields to their types. The rules must have excluded values that don't fit."""
+    """Cast the table's fields to their types. The rules must have excluded what doesn't fit."""
     return valid.withColumns(
         {f.name: F.expr(f"CAST({f.name} AS {f.type})") for f in table.fields if f.type != "string"}
     )

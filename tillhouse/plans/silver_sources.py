@@ -69,7 +69,8 @@ _VALUE_RULES = (
     all_of(
         "bad_time",
         (
-            f"{time} IS NULL OR {full_match(time, TIME_TEXT)} AND try_cast({time} AS {TIME}) IS NOT NULL"
+            f"{time} IS NULL OR {full_match(time, TIME_TEXT)}"
+            f" AND try_cast({time} AS {TIME}) IS NOT NULL"
             for time in _TIME_COLUMNS
         ),
     ),
@@ -108,7 +109,11 @@ UPLOADS = SilverConfig(
 EVENT_CHECKS = replace(
     UPLOADS.checks,
     text=("source_system", *RECORD_COLUMNS),
-    rules=(_PAYMENT_IS_COMPLETE, *_VALUE_RULES, one_of("unknown_source", "source_system", SOURCE_TAGS)),
+    rules=(
+        _PAYMENT_IS_COMPLETE,
+        *_VALUE_RULES,
+        one_of("unknown_source", "source_system", SOURCE_TAGS),
+    ),
 )
 
 # For senders who write the amount of a payment as 12,50.

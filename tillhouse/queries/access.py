@@ -37,7 +37,8 @@ def silver_customers_onboarding(spark: SparkSession, folder: str) -> DataFrame:
 
 def analyst_masked_view(spark: SparkSession, folder: str) -> DataFrame:
     """The view ``analyst_customers``: current profiles with their personal columns masked."""
-    masked = access.persona_view(_customers(spark, folder), "silver", "analyst", access.STANDARD_POLICY)
+    customers = _customers(spark, folder)
+    masked = access.persona_view(customers, "silver", "analyst", access.STANDARD_POLICY)
     view = masked.withColumnRenamed("birth_date", "birth_year").drop("update_date")
     return access.expose(view, "analyst_customers")
 
@@ -71,7 +72,7 @@ def persona_access_views(
 
 
 def tenant_row_filter(spark: SparkSession, folder: str, principal: str = "user_000") -> DataFrame:
-    """The view ``my_payments``: the payments of the companies and regions granted to a principal."""
+    """The view ``my_payments``: those of the companies and regions granted to a principal."""
     fact = fact_rows(spark, folder, with_fees=True)
     visible = access.visible_payments(fact, *_grants(spark, folder), principal)
     return access.expose(visible, "my_payments")

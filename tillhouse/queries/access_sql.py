@@ -19,7 +19,8 @@ SILVER_CUSTOMERS_IN_THE_CLEAR = """
                update_date
         FROM customer_profiles
     )
-    SELECT * REPLACE (coalesce(segment, 'UNKNOWN') AS segment, coalesce(region, 'UNKNOWN') AS region)
+    SELECT * REPLACE (coalesce(segment, 'UNKNOWN') AS segment,
+                      coalesce(region, 'UNKNOWN') AS region)
     FROM (FROM cleaned WHERE customer_id IS NOT NULL AND update_date IS NOT NULL
           QUALIFY row_number() OVER (
               PARTITION BY customer_id ORDER BY update_date DESC,
@@ -33,7 +34,8 @@ SCIENTIST_VIEW_IN_THE_CLEAR = f"""
 
 ANALYST_MASKED_VIEW = f"""
     SELECT customer_id,
-           rpad(if(length(full_name) > 1, full_name[1], ''), length(full_name)::INT, '*') AS full_name,
+           rpad(if(length(full_name) > 1, full_name[1], ''), length(full_name)::INT, '*')
+               AS full_name,
            lpad(regexp_extract(email, '@[^@]*$'), length(email)::INT, '*') AS email,
            lpad(if(length(phone) > 4, right(phone, 4), ''), length(phone)::INT, '*') AS phone,
            year(birth_date)::INT AS birth_year, segment, region
@@ -43,7 +45,8 @@ PERSONA_ACCESS_VIEWS = f"""
     WITH layers(layer, total_rows, personal_values) AS (
         SELECT 'bronze', count(*), count(payer_account) + count(memo) FROM ({BRONZE_INGEST})
         UNION ALL
-        SELECT 'silver', count(*), count(full_name) + count(email) + count(phone) + count(birth_date)
+        SELECT 'silver', count(*),
+               count(full_name) + count(email) + count(phone) + count(birth_date)
         FROM ({LATEST_CUSTOMERS})
         UNION ALL
         SELECT 'gold', count(*), 0 FROM ({CURRENT_PAYMENTS})

@@ -58,6 +58,11 @@ def watermark_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return audits.missed_by_watermark(_feeds(spark, folder, _ALL_FEEDS), Staging(spark))
 
 
+def lookback_sizing(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the skipped rows each length of lookback would catch, to help choose one."""
+    return audits.lookback_yield(watermark_missed_rows(spark, folder))
+
+
 def cross_feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Ids that occur in both payment feeds, which the fact collapses into one payment."""
     return audits.shared_ids(*map(loadable, _feeds(spark, folder, _PAYMENT_FEEDS).values()))

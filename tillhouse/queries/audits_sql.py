@@ -66,6 +66,17 @@ WATERMARK_MISSED_ROWS = f"""
           FROM ({_ALL_FEEDS}))
     QUALIFY update_date IS NULL OR update_date <= mark"""
 
+LOOKBACK_SIZING = f"""
+    SELECT table_name, lookback_hours,
+           count(*) FILTER (update_date > greatest(mark - to_hours(lookback_hours), {BEGINNING}))
+               AS rows_caught,
+           count(*) AS rows_missed,
+           count(*) FILTER (update_date IS NULL OR update_date <= {BEGINNING}) AS undated,
+           rows_caught / rows_missed AS caught_share
+    FROM (SELECT *, unnest([1, 6, 24, 72, 168, 720]) AS lookback_hours
+          FROM ({WATERMARK_MISSED_ROWS}))
+    GROUP BY table_name, lookback_hours"""
+
 CROSS_FEED_CONFLICTS = f"""
     WITH latest AS (
         SELECT *, to_json([customer_id, company_id, currency, amount::VARCHAR,

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs.bronze import ingest_new_files
 from tillhouse.jobs.fact_load import LoadOptions, load_fact
-from tillhouse.jobs.silver import refine_uploads
+from tillhouse.jobs.silver import refine_uploads, silver_payments
 from tillhouse.plans.bronze import bronze_rows
 from tillhouse.plans.fact import current_payments, current_payments_without_fees
 from tillhouse.plans.silver import judge
-from tillhouse.plans.silver_sources import UPLOADS
+from tillhouse.plans.silver_sources import CARD_PAYMENTS, UPLOADS
 from tillhouse.sources.inputs import PaymentFeeds, input_path, read_input
 from tillhouse.sources.landing import LandedLines, LandingFolder, restore_uploads
 from tillhouse.sources.staging import Staging
@@ -42,10 +42,11 @@ def replay_loads(
     feeds: PaymentFeeds,
     options: LoadOptions = LoadOptions(),
     after_load: Callable[[Lake, str], None] | None = None,
+    schedule: Mapping[str, datetime | None] = LOAD_SCHEDULE,
 ) -> Lake:
     """A new lake after all scheduled loads, each on the feeds as they stood at its time."""
     lake = Lake.scratch(feeds.card.sparkSession)
-    for batch_id, moment in LOAD_SCHEDULE.items():
+    for batch_id, moment in schedule.items():
         load_fact(lake, feeds.as_seen_at(moment), batch_id, options)
         if after_load:
             after_load(lake, batch_id)
@@ -77,7 +78,13 @@ def fill_silver(lake: Lake, folder: str, *sources: str) -> Lake:
     return lake
 
 
+def frozen_payments(lake: Lake) -> DataFrame:
+    """The values of the Silver payments as they are now, to compare a later state with."""
+    return Staging(lake.spark).freeze(silver_payments(lake).select(CARD_PAYMENTS.values))
+
+
 def event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The application's events as a stream."""
     return read_records(spark, input_path(folder, "stream_records"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import monitoring
+from tillhouse.plans import alarms, monitoring
 from tillhouse.plans.silver import daily_scores
 from tillhouse.plans.silver_sources import UPLOADS
 from tillhouse.queries.common import judged_uploads, landed_lines
@@ -17,6 +17,11 @@ def file_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.file_volume(landed_lines(spark, folder).files())
 
 
+def shard_capacity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shard's daily traffic and peak against its write limit, with its busiest key."""
+    return monitoring.shard_load(read_input(spark, folder, "stream_records"))
+
+
 def query_latency_p95(
     spark: SparkSession, folder: str, sla_ms: int = monitoring.QUERY_SLA_MS
 ) -> DataFrame:
@@ -41,7 +46,16 @@ def job_health_composite_alarm(spark: SparkSession, folder: str) -> DataFrame:
 
 def operations_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Job failures and quality, lag, volume and latency alarms side by side, per day."""
-    return monitoring.health_overview(
+    return alarms.health_overview(_readings(spark, folder))
+
+
+def alarm_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """When each alarm of the five signals was raised and cleared: what people are notified of."""
+    return alarms.episodes(_readings(spark, folder))
+
+
+def _readings(spark: SparkSession, folder: str) -> DataFrame:
+    return alarms.signal_readings(
         jobs=job_health_composite_alarm(spark, folder),
         quality=daily_scores(judged_uploads(spark, folder), UPLOADS.checks),
         lag=monitoring.consumer_lag(read_input(spark, folder, "stream_records")),

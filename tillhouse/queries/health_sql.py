@@ -7,7 +7,8 @@ from tillhouse.queries.uploads_sql import QUALITY_DAILY_SCORE
 
 FILE_VOLUME_ANOMALIES = """
     WITH files AS (
-        SELECT DISTINCT source_system, file_name, arrived_at::DATE AS arrival_date FROM landing_lines
+        SELECT DISTINCT source_system, file_name, arrived_at::DATE AS arrival_date
+        FROM landing_lines
     ), calendar AS (
         SELECT source_system, unnest((
             SELECT generate_series(min(arrival_date), max(arrival_date), INTERVAL 1 DAY) FROM files
@@ -25,6 +26,20 @@ FILE_VOLUME_ANOMALIES = """
            coalesce(2 * abs(7 * file_count - week_total) > week_total, false) AS is_anomaly
     FROM counted"""
 
+SHARD_CAPACITY_CHECK = """
+    WITH sized AS (
+        SELECT shard, shard_key, arrived_at::DATE AS arrival_date, strlen(payload) AS bytes,
+               sum(bytes) OVER (PARTITION BY shard, date_trunc('second', arrived_at)) AS in_second,
+               sum(bytes) OVER (PARTITION BY shard, arrival_date, shard_key) AS of_key
+        FROM (SELECT DISTINCT * FROM stream_records)
+    )
+    SELECT shard, arrival_date, count(*) AS records, sum(bytes)::BIGINT AS payload_bytes,
+           max(in_second)::BIGINT AS peak_second_bytes,
+           peak_second_bytes / 1048576 AS peak_utilisation,
+           first(shard_key ORDER BY of_key DESC, shard_key) AS busiest_key,
+           max(of_key) / nullif(payload_bytes, 0) AS busiest_key_share
+    FROM sized GROUP BY shard, arrival_date"""
+
 TIMED_QUERIES = """
     SELECT DISTINCT query_id, started_at::DATE AS query_date, query_class, duration_ms
     FROM query_log WHERE duration_ms IS NOT NULL"""
@@ -69,5 +84,25 @@ OPERATIONS_DASHBOARD = f"""
     FROM {_per_day(JOB_HEALTH_COMPOSITE_ALARM, "run_date", "failures", "job_failures")}
     NATURAL FULL JOIN {_per_day(QUALITY_DAILY_SCORE, "arrival_date", "alarm", "quality_alarms")}
     NATURAL FULL JOIN {_per_day(STREAM_LAG_ALARM, "window_start", "alarm", "lag_alarms")}
-    NATURAL FULL JOIN {_per_day(FILE_VOLUME_ANOMALIES, "arrival_date", "is_anomaly", "volume_alarms")}
+    NATURAL FULL JOIN
+        {_per_day(FILE_VOLUME_ANOMALIES, "arrival_date", "is_anomaly", "volume_alarms")}
     NATURAL FULL JOIN {_per_day(QUERY_LATENCY_P95, "query_date", "alarm", "latency_alarms")}"""
+
+ALARM_EPISODES = f"""
+    WITH readings(signal, subject, period_start, problems) AS MATERIALIZED (
+        SELECT 'job_failures', job_name, run_date::TIMESTAMP, failures
+        FROM ({JOB_HEALTH_COMPOSITE_ALARM})
+        UNION ALL SELECT 'quality_alarms', source_system, arrival_date, alarm::INT
+        FROM ({QUALITY_DAILY_SCORE})
+        UNION ALL SELECT 'lag_alarms', shard, window_start, alarm::INT FROM ({STREAM_LAG_ALARM})
+        UNION ALL SELECT 'volume_alarms', source_system, arrival_date, is_anomaly::INT
+        FROM ({FILE_VOLUME_ANOMALIES})
+        UNION ALL SELECT 'latency_alarms', query_class, query_date, alarm::INT
+        FROM ({QUERY_LATENCY_P95})
+    )
+    SELECT signal, subject, min(period_start) AS raised_at, cleared_at,
+           count(*) AS bad_periods, sum(problems)::BIGINT AS problems
+    FROM (SELECT *, min(period_start) FILTER (problems = 0) OVER (
+                        PARTITION BY signal, subject ORDER BY period_start DESC) AS cleared_at
+          FROM readings)
+    WHERE problems > 0 GROUP BY signal, subject, cleared_at"""

@@ -46,6 +46,14 @@ def fact_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return replay_loads(PaymentFeeds.read(spark, folder)).table(FACT).read()
 
 
+def fact_daily_delta_load(
+    spark: SparkSession, folder: str, last_night: datetime = datetime(2025, 1, 31, 2)
+) -> DataFrame:
+    """The fact after an ordinary night's load: one day of changes into all of history."""
+    schedule = {"run-1": last_night, "run-2": None}
+    return replay_loads(PaymentFeeds.read(spark, folder), schedule=schedule).table(FACT).read()
+
+
 def fact_incremental_changed_details(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after the lightest loads, which attach only details changed in the same run."""
     options = LoadOptions(changed_details_only=True)

@@ -1,4 +1,4 @@
-"""The fact loads in DuckDB's SQL. Surrogate keys and load times can't be stated, and are left out."""
+"""The fact loads in DuckDB's SQL, without surrogate keys and load times, which it can't state."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ PAYMENT_VERSIONS = """
     UNION ALL SELECT 'ACCOUNT', * FROM account_money_in"""
 
 PAYMENT_TIES = """
-    transaction_source, customer_id, transaction_date, currency, amount, company_id, company_category"""
+    transaction_source, customer_id, transaction_date, currency, amount, company_id,
+    company_category"""
 
 _LATEST_PAYMENT = f"""
     QUALIFY row_number() OVER (
@@ -89,9 +90,11 @@ FACT_LOAD_REJECTS = f"""
     GROUP BY transaction_id HAVING bool_and(record_source = 'DETAIL')"""
 
 
-def _one_run(run: int, lookback_hours: int, changed_details_only: bool) -> str:
+def _one_run(
+    run: int, cutoffs: tuple[str, ...], lookback_hours: int, changed_details_only: bool
+) -> str:
     """The tables ``changes_<run>`` and ``fact_<run>``, given the fact of the run before."""
-    before, now = ("-infinity", *_RUN_CUTOFFS)[run - 1], _RUN_CUTOFFS[run - 1]
+    before, now = ("-infinity", *cutoffs)[run - 1], cutoffs[run - 1]
 
     def visible(table: str) -> str:
         return f"FROM {table} WHERE arrived_at < '{now}' AND update_date > {BEGINNING}"
@@ -127,7 +130,8 @@ def _one_run(run: int, lookback_hours: int, changed_details_only: bool) -> str:
         SELECT {FACT_VALUE_LIST}, transaction_date, 'run-{run}' AS etl_batch_id
         FROM rebuilt_{run} WHERE reason IS NULL
         UNION ALL BY NAME
-        FROM fact_{run - 1} ANTI JOIN (FROM rebuilt_{run} WHERE reason IS NULL) USING (transaction_id)
+        FROM fact_{run - 1}
+        ANTI JOIN (FROM rebuilt_{run} WHERE reason IS NULL) USING (transaction_id)
     ), changes_{run} AS (
         SELECT 'run-{run}' AS etl_batch_id, transaction_id,
                CASE WHEN was_sent IS NULL THEN 'orphan'
@@ -143,25 +147,31 @@ def _one_run(run: int, lookback_hours: int, changed_details_only: bool) -> str:
     )"""
 
 
-def _three_runs(lookback_hours: int = 0, changed_details_only: bool = False) -> str:
+def _runs(
+    cutoffs: tuple[str, ...] = _RUN_CUTOFFS,
+    lookback_hours: int = 0,
+    changed_details_only: bool = False,
+) -> str:
     """A WITH clause that ends in the final ``fact`` and the ``changes`` of all runs."""
-    runs = ", ".join(_one_run(run, lookback_hours, changed_details_only) for run in (1, 2, 3))
+    runs = range(1, len(cutoffs) + 1)
     return f"""
     WITH fact_0 AS (
         SELECT {FACT_VALUE_LIST}, transaction_date, '' AS etl_batch_id
         FROM ({_JUDGED_PAYMENTS}) WHERE false
-    ), {runs},
-    fact AS (SELECT {FACT_VALUE_LIST}, etl_batch_id FROM fact_3),
-    changes AS (FROM changes_1 UNION ALL FROM changes_2 UNION ALL FROM changes_3)"""
+    ), {", ".join(_one_run(run, cutoffs, lookback_hours, changed_details_only) for run in runs)},
+    fact AS (SELECT {FACT_VALUE_LIST}, etl_batch_id FROM fact_{runs[-1]}),
+    changes AS ({" UNION ALL ".join(f"FROM changes_{run}" for run in runs)})"""
 
 
-FACT_INCREMENTAL_LOAD = f"{_three_runs()} FROM fact"
+FACT_INCREMENTAL_LOAD = f"{_runs()} FROM fact"
 
-FACT_INCREMENTAL_CHANGED_DETAILS = f"{_three_runs(changed_details_only=True)} FROM fact"
+FACT_DAILY_DELTA_LOAD = f"{_runs(('2025-01-31 02:00:00', 'infinity'))} FROM fact"
 
-FACT_LOOKBACK_LOAD = f"{_three_runs(lookback_hours=72)} FROM fact"
+FACT_INCREMENTAL_CHANGED_DETAILS = f"{_runs(changed_details_only=True)} FROM fact"
 
-FACT_MERGE_ACTIONS = f"{_three_runs()} FROM changes"
+FACT_LOOKBACK_LOAD = f"{_runs(lookback_hours=72)} FROM fact"
+
+FACT_MERGE_ACTIONS = f"{_runs()} FROM changes"
 
 FACT_LOAD_WATERMARKS = f"""
     WITH runs(etl_batch_id, last_run_ts, seen_before, seen_now) AS (VALUES
@@ -187,7 +197,7 @@ FACT_LOAD_WATERMARKS = f"""
         ON feed = table_name AND arrived_at < seen_now::TIMESTAMP AND update_date > mark_before
     GROUP BY etl_batch_id, table_name, mark_before, last_run_ts"""
 
-FACT_REPRICE_BACKFILL = f"""{_three_runs()}
+FACT_REPRICE_BACKFILL = f"""{_runs()}
     SELECT transaction_id, currency, transaction_date_sk, old_rate, old_rate_date, old_amount_usd,
            exchange_rate_used AS new_rate, exchange_rate_date AS new_rate_date,
            amount_usd AS new_amount_usd
@@ -203,19 +213,21 @@ _DIFFERING_COLUMNS = ", ".join(
     for name in sorted(FACT_VALUE_LIST.replace(",", " ").split())
 )
 
-FACT_SOURCE_RECONCILIATION = f"""{_three_runs()}
+FACT_SOURCE_RECONCILIATION = f"""{_runs()}
     SELECT transaction_id,
            CASE WHEN kept.currency IS NULL THEN 'missing'
                 WHEN rebuilt.currency IS NULL THEN 'extra' ELSE 'different' END AS status,
-           if(status = 'different', concat_ws(',', {_DIFFERING_COLUMNS}), NULL) AS differing_columns,
+           if(status = 'different', concat_ws(',', {_DIFFERING_COLUMNS}), NULL)
+               AS differing_columns,
            kept.amount_usd AS stored_amount_usd, rebuilt.amount_usd AS rebuilt_amount_usd
     FROM fact kept FULL JOIN ({CURRENT_PAYMENTS}) rebuilt USING (transaction_id)
     WHERE concat_ws(',', {_DIFFERING_COLUMNS}) <> ''"""
 
 REVENUE_MEASURES = """
-    count(*) AS payments, count(*) - count(amount_usd) AS unpriced, sum(amount_usd) AS revenue_usd"""
+    count(*) AS payments, count(*) - count(amount_usd) AS unpriced,
+    sum(amount_usd) AS revenue_usd"""
 
-REVENUE_SUMMARY_REFRESH = f"""{_three_runs()},
+REVENUE_SUMMARY_REFRESH = f"""{_runs()},
     touched AS (
         SELECT transaction_date_sk, max(etl_batch_id) AS refreshed_by
         FROM (SELECT etl_batch_id, unnest([old_date_sk, new_date_sk]) AS transaction_date_sk

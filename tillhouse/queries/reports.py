@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import business_date, key_of
-from tillhouse.jobs.models import score_payments, segment_customers, train_segments, train_size_model
+from tillhouse.jobs.models import (
+    score_payments,
+    segment_customers,
+    train_segments,
+    train_size_model,
+)
 from tillhouse.plans import revenue
 from tillhouse.plans.anomalies import PEERS, deviation_baselines, far_from_baseline, flag_for_review
 from tillhouse.plans.dimensions import customer_dimension, date_dimension, listed_currencies
-from tillhouse.plans.fact import payment_versions
+from tillhouse.plans.fact import current_payments_without_fees, payment_versions
 from tillhouse.plans.pricing import price_in_usd
 from tillhouse.plans.segments import customer_behaviour
 from tillhouse.queries.common import fact_rows
@@ -36,6 +41,16 @@ def daily_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.daily_revenue(fact_rows(spark, folder))
 
 
+def revenue_restatements(
+    spark: SparkSession, folder: str, closed_at: datetime = datetime(2025, 1, 1, 2)
+) -> DataFrame:
+    """Where late payments, corrections and quotes have changed the revenue of closed days."""
+    feeds = PaymentFeeds.read(spark, folder)
+    is_closed = F.col("transaction_date_sk") < key_of(closed_at)
+    reported = current_payments_without_fees(feeds.as_seen_at(closed_at)).where(is_closed)
+    return revenue.restatements(reported, current_payments_without_fees(feeds).where(is_closed))
+
+
 def star_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by quarter, month, customer segment and currency region, with all subtotals."""
     codes = read_input(spark, folder, "lookup_codes")
@@ -51,7 +66,10 @@ def category_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_revenue_trend(
-    spark: SparkSession, folder: str, first: date = date(2024, 12, 1), last: date = date(2025, 1, 31)
+    spark: SparkSession,
+    folder: str,
+    first: date = date(2024, 12, 1),
+    last: date = date(2025, 1, 31),
 ) -> DataFrame:
     """Revenue per source on a gapless calendar, with a seven-day total and month to date."""
     codes = read_input(spark, folder, "lookup_codes")
@@ -109,4 +127,5 @@ def customer_segment_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def _staged_prices(fact: DataFrame, staging: Staging) -> DataFrame:
     priced = fact.where("amount_usd IS NOT NULL")
-    return staging.freeze(priced.select("transaction_id", *PEERS, "transaction_date_sk", "amount_usd"))
+    columns = ("transaction_id", *PEERS, "transaction_date_sk", "amount_usd")
+    return staging.freeze(priced.select(*columns))

@@ -20,6 +20,24 @@ DAILY_REVENUE_BY_CATEGORY = f"""
     SELECT transaction_date_sk, company_category, {REVENUE_MEASURES}
     FROM ({CURRENT_PAYMENTS}) GROUP BY ALL"""
 
+_FEEDS_AT_CLOSE = ", ".join(
+    f"{feed} AS (FROM main.{feed} WHERE arrived_at < '2025-01-01 02:00:00')"
+    for feed in ("card_money_in", "account_money_in", "money_in_extended_details", "currencies")
+)
+
+REVENUE_RESTATEMENTS = f"""
+    SELECT transaction_date_sk, company_category,
+           count(*) FILTER (at_close) AS reported_payments,
+           count(*) FILTER (NOT at_close) AS current_payments,
+           coalesce(sum(amount_usd) FILTER (at_close), 0) AS reported_usd,
+           coalesce(sum(amount_usd) FILTER (NOT at_close), 0) AS current_usd,
+           current_usd - reported_usd AS change_usd
+    FROM ((WITH {_FEEDS_AT_CLOSE} SELECT *, true AS at_close FROM ({CURRENT_PAYMENTS}))
+          UNION ALL SELECT *, false FROM ({CURRENT_PAYMENTS}))
+    WHERE transaction_date_sk < 20250101
+    GROUP BY transaction_date_sk, company_category
+    HAVING reported_payments <> current_payments OR change_usd <> 0"""
+
 STAR_REVENUE_ROLLUP = f"""
     WITH labelled AS (
         SELECT coalesce(year || '-Q' || quarter, 'UNKNOWN') AS quarter_label,

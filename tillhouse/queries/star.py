@@ -107,7 +107,8 @@ def dim_company_build(spark: SparkSession, folder: str) -> DataFrame:
 def dim_currency_build(spark: SparkSession, folder: str) -> DataFrame:
     """Every currency code that is paid in, quoted or listed, with its name and region."""
     feeds, codes = PaymentFeeds.read(spark, folder), read_input(spark, folder, "lookup_codes")
-    currencies = currency_dimension(payment_versions(feeds.card, feeds.account), feeds.quotes, codes)
+    versions = payment_versions(feeds.card, feeds.account)
+    currencies = currency_dimension(versions, feeds.quotes, codes)
     return store_dimension(Lake.scratch(spark), DIM_CURRENCY, currencies)
 
 

@@ -22,11 +22,11 @@ from tillhouse.queries.common import (
     event_stream,
     fact_rows,
     fill_silver,
+    frozen_payments,
     ingest_stream,
 )
 from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import MasterData, read_input
-from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 from tillhouse.streaming.enrichment import (
     ENRICHED_EVENTS,
@@ -62,7 +62,7 @@ def stream_silver_merge(spark: SparkSession, folder: str, batches: int = 3) -> D
 def dead_letter_redrive(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver payments that dead letters add or change once amounts may have a decimal comma."""
     lake = catch_up_silver(ingest_stream(Lake.scratch(spark), folder))
-    before = Staging(spark).freeze(silver_payments(lake).select(CARD_PAYMENTS.values))
+    before = frozen_payments(lake)
     codes = read_input(spark, folder, "lookup_codes")
     redrive_dead_letters(lake, codes, EVENTS_WITH_DECIMAL_COMMAS, "redrive-1")
     return added_or_changed(before, silver_payments(lake), SILVER_PAYMENT_KEY)

@@ -29,7 +29,13 @@ from tillhouse.plans.silver_sources import (
     UPLOADS,
     UPLOADS_WITH_DECIMAL_COMMAS,
 )
-from tillhouse.queries.common import fill_silver, judged_uploads, land_files, landed_lines
+from tillhouse.queries.common import (
+    fill_silver,
+    frozen_payments,
+    judged_uploads,
+    land_files,
+    landed_lines,
+)
 from tillhouse.sources.inputs import MasterData, arrived_between, read_input
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
@@ -83,7 +89,7 @@ def silver_details_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The Bronze rows that fail validation, with the rules they break and their original content."""
+    """The Bronze rows that fail validation, with the rules they break and their original text."""
     lake, judged = Lake.scratch(spark), with_original_record(judged_uploads(spark, folder))
     store_quarantine(lake, judged, UPLOADS, "all", "exec-1")
     return lake.table(UPLOADS.quarantine).read().drop("arrival_date", "batch_id", "load_key")
@@ -99,7 +105,7 @@ def quality_daily_score(spark: SparkSession, folder: str) -> DataFrame:
 def silver_reprocess_after_fix(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver payments that are added or changed once amounts may have a decimal comma."""
     lake = fill_silver(Lake.scratch(spark), folder)
-    before = Staging(spark).freeze(silver_payments(lake).select(CARD_PAYMENTS.values))
+    before = frozen_payments(lake)
     codes = read_input(spark, folder, "lookup_codes")
     rebuild_from_bronze(lake, codes, "exec-2", UPLOADS_WITH_DECIMAL_COMMAS)
     return added_or_changed(before, silver_payments(lake), SILVER_PAYMENT_KEY)

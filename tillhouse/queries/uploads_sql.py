@@ -22,10 +22,11 @@ def is_json_object(text: str) -> str:
 
 
 def json_text(text: str, name: str) -> str:
-    """One field of a valid object. DuckDB would respell a fraction, so that is cut from the text."""
+    """One field of a valid object. DuckDB would respell a fraction, so that is cut out as text."""
     path = f"""'$."' || {name} || '"'"""
     written = rf"""regexp_extract({text}, '"' || {name} || '"\s*:\s*([-+.\deE]+)', 1)"""
-    return f"if(json_type({text}, {path}) = 'DOUBLE', {written}, json_extract_string({text}, {path}))"
+    parsed = f"json_extract_string({text}, {path})"
+    return f"if(json_type({text}, {path}) = 'DOUBLE', {written}, {parsed})"
 
 
 def judged(raw: str, is_detail: str, last_rule: str = "NULL") -> str:
@@ -125,7 +126,8 @@ _RECORDS = f"""
           FROM marked)"""
 
 _LAST_OF_EACH_FIELD = ", ".join(
-    f"list_reverse(texts)[list_position(list_reverse(names), '{name}')] AS {name}" for name in _FIELDS
+    f"list_reverse(texts)[list_position(list_reverse(names), '{name}')] AS {name}"
+    for name in _FIELDS
 )
 
 PAYLOAD_FIELDS = ", ".join(

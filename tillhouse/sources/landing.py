@@ -25,7 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import business_date, date_key, with_day_folders
-from tillhouse.functions.records import computed_once, csv_fields, csv_values, json_fields, named_values
+from tillhouse.functions.records import (
+    computed_once,
+    csv_fields,
+    csv_values,
+    json_fields,
+    named_values,
+)
 from tillhouse.operators.layout import MEGABYTE, input_bytes, task_slots, use_all_cores
 from tillhouse.session import small_frame
 from tillhouse.sources.files import Location
@@ -38,6 +44,7 @@ Days = Collection[int] | None
 Files = DataFrame | None
 
 _IS_CSV = "endswith(file_name, '.csv')"
+_READING_ORDER = "length(_metadata.file_name), _metadata.file_name, _metadata.file_block_start"
 _FORMAT_SCHEMAS = {
     "text": "line string",
     "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
@@ -136,7 +143,7 @@ class LandingFolder:
             "coalesce(source, '') AS source_system",
             f"coalesce({name}, '') AS file_name",
             "make_date(int(year), int(month), int(day)) AS arrival_date",
-            "(length(_metadata.file_name), _metadata.file_name, _metadata.file_block_start) AS split",
+            f"({_READING_ORDER}) AS split",
         )
 
 
@@ -176,8 +183,8 @@ def _parse(json_lines: DataFrame, csv_body: DataFrame, headers: DataFrame) -> Da
     line, names = F.col("line"), F.col("names")
 
     def records(lines: DataFrame, fields: Column) -> DataFrame:
-        fields = F.when(_body_kind() == "data", fields)
-        return lines.select(*UPLOAD, _body_kind().alias("kind"), line, computed_once(fields).alias("fields"))
+        parsed = computed_once(F.when(_body_kind() == "data", fields))
+        return lines.select(*UPLOAD, _body_kind().alias("kind"), line, parsed.alias("fields"))
 
     no_values = F.array_repeat(F.lit(None).cast("string"), F.size(names))
     header_records = headers.select(

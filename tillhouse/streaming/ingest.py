@@ -23,13 +23,13 @@ INGEST = "event_ingest"
 _VALID, _DEAD_LETTERS = "valid", "dead_letters"
 _HOUR_FOLDERS = (*DAY_FOLDERS, "hour")
 _FOLDERS = ("store", *_HOUR_FOLDERS)
-_STORED_SCHEMA = ", ".join([RECORD_SCHEMA, *(f"{name} string" for name in ("failed_rules", *_FOLDERS))])
+_STORED_SCHEMA = RECORD_SCHEMA + "".join(f", {name} string" for name in ("failed_rules", *_FOLDERS))
 
 
 def ingest_events(
     lake: Lake, records: DataFrame, lookup_codes: DataFrame, every: str | None = DELIVERY_INTERVAL
 ) -> StreamingQuery:
-    """Validate each record and write it, with its whole payload, as GZIP JSON by hour of arrival."""
+    """Validate each record and write it, payload and all, as GZIP JSON by hour of arrival."""
     # Rebalanced by hour, a batch is parsed evenly and gives files that are neither tiny nor huge.
     hourly = with_hour_folders(records, "arrived_at").hint("rebalance", *_HOUR_FOLDERS)
     store = f"if(failed_rules = '', '{_VALID}', '{_DEAD_LETTERS}') AS store"
