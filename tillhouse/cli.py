@@ -1,28 +1,41 @@
-"""The command line: one command per job, for a scheduler to call."""
+"""The command line: one command per job, for a scheduler or an operator to call."""
 
 from __future__ import annotations
 
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.config import Deployment
+from tillhouse.jobs.bronze import reprocess_days
 from tillhouse.jobs.daily import run_daily_batch
-from tillhouse.jobs.fact_load import LoadOptions, load_fact, refresh_fact_from_silver
+from tillhouse.jobs.fact_load import LoadOptions, load_fact, refresh_fact_from_silver, reprice_fact
+from tillhouse.jobs.metrics import check_rules
 from tillhouse.jobs.serving import query_lake
+from tillhouse.jobs.silver import rebuild_from_bronze, refine_table
 from tillhouse.jobs.summaries import refresh_revenue_summary
+from tillhouse.jobs.tenants import deliver_to_tenants
+from tillhouse.jobs.turns import CURATED, turn
 from tillhouse.jobs.warehouse import set_up_warehouse
+from tillhouse.model import FACT
 from tillhouse.queries import access, audits, health, loads, reports, star, streams, uploads
 from tillhouse.session import build_session
 from tillhouse.sources.compaction import compact
-from tillhouse.sources.inputs import MasterData, PaymentFeeds, read_input
+from tillhouse.sources.inputs import MasterData, PaymentFeeds, input_path, read_input
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.tables import Lake
 from tillhouse.streaming.events import read_records
 from tillhouse.streaming.ingest import DELIVERY_INTERVAL, ingest_events
-from tillhouse.streaming.merge import MERGE_INTERVAL, merge_deliveries
+from tillhouse.streaming.merge import (
+    MERGE_INTERVAL,
+    merge_deliveries,
+    redrive_dead_letters,
+    replay_events,
+)
+from tillhouse.streaming.monitors import watch_lag, watch_quality
 
 # The public functions of the query modules.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -37,15 +50,25 @@ _OPTIONS = {
     "--inputs": {"required": True, "help": "the folder that holds the input tables"},
     "--landing": {"required": True, "help": "the folder with source=/year=/month=/day= uploads"},
     "--stream": {"required": True, "help": "the folder in which Parquet files of events appear"},
+    "--config": {"required": True, "help": "a TOML file of sources, rules and tenants"},
+    "--rules": {"required": True, "help": "the name of a rule set in the configuration"},
     "--batch-id": {"required": True, "help": "stamped on what this run writes"},
+    "--first": {"required": True, "type": date.fromisoformat, "help": "the first arrival day"},
+    "--last": {"required": True, "type": date.fromisoformat, "help": "the last arrival day"},
+    "--since": {"required": True, "type": datetime.fromisoformat, "help": "an arrival time in UTC"},
     "--lookback-hours": {"type": float, "default": 0, "help": "read this far behind each mark"},
     "--continuous": {"action": "store_true", "help": "keep running instead of catching up once"},
     "--output": {"help": "a new folder for the result as Parquet; otherwise a preview is shown"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of those that `list` shows"},
+    "source": {"help": "the name of an input table"},
     "statement": {"help": "the SQL text"},
     "table": {"help": "the folder of a Parquet table"},
 }
 
+type Handler = Callable[[SparkSession, Namespace], None]
+
+_COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -58,19 +81,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description="A payments lakehouse on PySpark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the queries.")
-    for name, run, *options in (
-        ("query", _query, "name", "--inputs", "--output"),
-        ("setup", _setup, "--lake"),
-        ("load-fact", _load_fact, "--lake", "--inputs", "--batch-id", "--lookback-hours"),
-        ("daily", _daily, "--lake", "--inputs", "--landing", "--batch-id"),
-        ("ingest-events", _ingest_events, "--lake", "--inputs", "--stream", "--continuous"),
-        ("merge-events", _merge_events, "--lake", "--continuous"),
-        ("refresh-gold", _refresh_gold, "--lake", "--inputs", "--batch-id"),
-        ("compact", _compact, "table"),
-        ("sql", _sql, "statement", "--lake", "--output"),
-    ):
+    for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
@@ -78,16 +91,26 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run one query on a folder of input tables."""
-    _deliver(QUERIES[args.name](spark, args.inputs), args.output)
+def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
+    def register(run: Handler) -> Handler:
+        _COMMANDS[name] = run, options
+        return run
+
+    return register
+
 
+# Scheduled jobs
 
+
+@_command("setup", "--lake")
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """Create the Gold and control tables and the starting marks."""
-    set_up_warehouse(Lake(spark, args.lake))
+    lake = Lake(spark, args.lake)
+    with turn(lake, CURATED):
+        set_up_warehouse(lake)
 
 
+@_command("load-fact", "--lake", "--inputs", "--batch-id", "--lookback-hours")
 def _load_fact(spark: SparkSession, args: Namespace) -> None:
     """Load what changed in the payment feeds into the fact, and refresh its summary."""
     lake, options = Lake(spark, args.lake), LoadOptions(timedelta(hours=args.lookback_hours))
@@ -95,42 +118,143 @@ def _load_fact(spark: SparkSession, args: Namespace) -> None:
     refresh_revenue_summary(lake, args.batch_id)
 
 
+@_command("daily", "--lake", "--inputs", "--landing", "--batch-id")
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Take new uploads through Bronze, Silver and Gold into the serving tables."""
-    uploads, master = LandingFolder(spark, args.landing), MasterData.read(spark, args.inputs)
-    run_daily_batch(Lake(spark, args.lake), uploads, master, args.batch_id)
+    landing, master = LandingFolder(spark, args.landing), MasterData.read(spark, args.inputs)
+    run_daily_batch(Lake(spark, args.lake), landing, master, args.batch_id)
+
+
+@_command("refine-table", "source", "--lake", "--inputs", "--config", "--batch-id")
+def _refine_table(spark: SparkSession, args: Namespace) -> None:
+    """Take the new rows of a configured source table into Silver."""
+    config = Deployment.read(spark, args.config).silver_config(args.source)
+    rows = spark.read.parquet(input_path(args.inputs, args.source))
+    refine_table(Lake(spark, args.lake), rows, config, args.batch_id, _codes(spark, args))
+
+
+@_command("refresh-gold", "--lake", "--inputs", "--batch-id")
+def _refresh_gold(spark: SparkSession, args: Namespace) -> None:
+    """Carry what changed in Silver into the fact, and refresh its summary."""
+    lake = Lake(spark, args.lake)
+    refresh_fact_from_silver(lake, read_input(spark, args.inputs, "currencies"), args.batch_id)
+    refresh_revenue_summary(lake, args.batch_id)
+
+
+@_command("check-rules", "source", "--rules", "--lake", "--inputs", "--config", "--batch-id")
+def _check_rules(spark: SparkSession, args: Namespace) -> None:
+    """Measure an input table against a configured rule set, and store the results as metrics."""
+    rules = Deployment.read(spark, args.config).rule_set(args.rules)
+    tables = {args.source: spark.read.parquet(input_path(args.inputs, args.source))}
+    results = check_rules(Lake(spark, args.lake), tables, rules, args.batch_id)
+    results.show(len(rules), truncate=False)
 
 
+@_command("deliver-tenants", "--lake", "--inputs", "--config")
+def _deliver_tenants(spark: SparkSession, args: Namespace) -> None:
+    """Give each configured tenant its share of the fact."""
+    lake, tenancy = Lake(spark, args.lake), Deployment.read(spark, args.config).tenancy()
+    companies = read_input(spark, args.inputs, "company_profiles")
+    with turn(lake, CURATED):
+        deliver_to_tenants(lake.table(FACT).recover().read(), companies, tenancy)
+
+
+# The event stream
+
+
+@_command("ingest-events", "--lake", "--inputs", "--stream", "--continuous")
 def _ingest_events(spark: SparkSession, args: Namespace) -> None:
     """Deliver events to Bronze, and bad ones to the dead letters."""
-    records, codes = read_records(spark, args.stream), read_input(spark, args.inputs, "lookup_codes")
-    every = DELIVERY_INTERVAL if args.continuous else None
-    ingest_events(Lake(spark, args.lake), records, codes, every).awaitTermination()
+    records, every = read_records(spark, args.stream), _interval(args, DELIVERY_INTERVAL)
+    ingest_events(Lake(spark, args.lake), records, _codes(spark, args), every).awaitTermination()
 
 
+@_command("merge-events", "--lake", "--continuous")
 def _merge_events(spark: SparkSession, args: Namespace) -> None:
     """Merge newly delivered events into Silver."""
-    every = MERGE_INTERVAL if args.continuous else None
-    merge_deliveries(Lake(spark, args.lake), every).awaitTermination()
+    merge_deliveries(Lake(spark, args.lake), _interval(args, MERGE_INTERVAL)).awaitTermination()
 
 
-def _refresh_gold(spark: SparkSession, args: Namespace) -> None:
-    """Carry what changed in Silver into the fact, and refresh its summary."""
+@_command("watch-lag", "--lake", "--stream", "--continuous")
+def _watch_lag(spark: SparkSession, args: Namespace) -> None:
+    """Keep the lag per shard and its alarm up to date."""
+    records, every = read_records(spark, args.stream), _interval(args, DELIVERY_INTERVAL)
+    watch_lag(Lake(spark, args.lake), records, every).awaitTermination()
+
+
+@_command("watch-quality", "--lake", "--inputs", "--stream", "--continuous")
+def _watch_quality(spark: SparkSession, args: Namespace) -> None:
+    """Keep the hourly share of valid events and its alarm up to date."""
+    records, every = read_records(spark, args.stream), _interval(args, DELIVERY_INTERVAL)
+    watch_quality(Lake(spark, args.lake), records, _codes(spark, args), every).awaitTermination()
+
+
+# Repairs and upkeep
+
+
+@_command("reprocess-days", "--first", "--last", "--lake", "--landing", "--batch-id")
+def _reprocess_days(spark: SparkSession, args: Namespace) -> None:
+    """Replace a range of Bronze days from their original files."""
+    landing = LandingFolder(spark, args.landing)
+    reprocess_days(Lake(spark, args.lake), landing, args.first, args.last, args.batch_id)
+
+
+@_command("rebuild-silver", "--lake", "--inputs", "--batch-id")
+def _rebuild_silver(spark: SparkSession, args: Namespace) -> None:
+    """Judge all of Bronze again, after a rule or code list was corrected."""
+    rebuild_from_bronze(Lake(spark, args.lake), _codes(spark, args), args.batch_id)
+
+
+@_command("redrive-events", "--lake", "--inputs", "--batch-id")
+def _redrive_events(spark: SparkSession, args: Namespace) -> None:
+    """Judge the dead letters again, and merge those that now pass into Silver."""
+    redrive_dead_letters(Lake(spark, args.lake), _codes(spark, args), args.batch_id)
+
+
+@_command("replay-events", "--since", "--lake", "--inputs", "--stream", "--batch-id")
+def _replay_events(spark: SparkSession, args: Namespace) -> None:
+    """Repair a gap in Silver from the retained stream."""
+    lake, records = Lake(spark, args.lake), read_records(spark, args.stream)
+    replay_events(lake, records, _codes(spark, args), args.since, args.batch_id).awaitTermination()
+
+
+@_command("reprice", "--lake", "--inputs", "--batch-id")
+def _reprice(spark: SparkSession, args: Namespace) -> None:
+    """Apply late and corrected quotes to the stored fact, and refresh its summary."""
     lake = Lake(spark, args.lake)
-    refresh_fact_from_silver(lake, read_input(spark, args.inputs, "currencies"), args.batch_id)
+    reprice_fact(lake, read_input(spark, args.inputs, "currencies"), args.batch_id)
     refresh_revenue_summary(lake, args.batch_id)
 
 
+@_command("compact", "table")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of a table."""
+    """Merge the small files of a table that no other job is using."""
     compact(spark, args.table)
 
 
+# Questions
+
+
+@_command("query", "name", "--inputs", "--output")
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run one query on a folder of input tables."""
+    _deliver(QUERIES[args.name](spark, args.inputs), args.output)
+
+
+@_command("sql", "statement", "--lake", "--output")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer SQL over the lake's tables, such as gold.fact_money_in."""
     _deliver(query_lake(Lake(spark, args.lake), args.statement), args.output)
 
 
+def _codes(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_input(spark, args.inputs, "lookup_codes")
+
+
+def _interval(args: Namespace, if_continuous: str) -> str | None:
+    return if_continuous if args.continuous else None
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -25,7 +26,7 @@ class Tenant:
     name: str
     schema: str
     location: str
-    regions: tuple[str, ...] = ()
+    regions: Sequence[str] = ()
 
     def fact(self, spark: SparkSession) -> Table:
         return Table(spark, TENANT_FACT, f"{self.location}/{TENANT_FACT.name}", self.schema)

@@ -76,6 +76,13 @@ def field_widths(name: str, fields: Iterable[Field]) -> Rule:
     return max_length(name, {field.name: field.width for field in fields if field.width})
 
 
+def field_types(name: str, fields: Iterable[Field]) -> Rule:
+    """Each value can be cast to the type of its declared field. Null passes."""
+    return all_of(
+        name, (f"{f.name} IS NULL OR try_cast({f.name} AS {f.type}) IS NOT NULL" for f in fields)
+    )
+
+
 def full_match(column: str, pattern: str) -> str:
     """SQL that is true if the whole of ``column`` matches ``pattern``."""
     anchored = rf"\A(?:{pattern})\z"

@@ -64,7 +64,7 @@ def dead_letter_redrive(spark: SparkSession, folder: str) -> DataFrame:
     lake = catch_up_silver(ingest_stream(Lake.scratch(spark), folder))
     before = frozen_payments(lake)
     codes = read_input(spark, folder, "lookup_codes")
-    redrive_dead_letters(lake, codes, EVENTS_WITH_DECIMAL_COMMAS, "redrive-1")
+    redrive_dead_letters(lake, codes, "redrive-1", EVENTS_WITH_DECIMAL_COMMAS)
     return added_or_changed(before, silver_payments(lake), SILVER_PAYMENT_KEY)
 
 

@@ -53,7 +53,7 @@ def replay_events(
 
 
 def redrive_dead_letters(
-    lake: Lake, lookup_codes: DataFrame, checks: Checks, batch_id: str
+    lake: Lake, lookup_codes: DataFrame, batch_id: str, checks: Checks = EVENT_CHECKS
 ) -> None:
     """Judge the dead letters again, after a rule or code list was corrected.
 
