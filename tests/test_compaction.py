@@ -1,5 +1,6 @@
 """Compaction changes files, never rows."""
 
+from itertools import count
 from unittest.mock import patch
 
 import pytest
@@ -35,12 +36,12 @@ def test_small_files_are_merged_and_large_ones_left_alone(spark, path, files_per
 
 @pytest.mark.parametrize("moves_made", [2, 5])
 def test_a_compaction_that_stops_midway_is_completed_by_the_next(spark, path, moves_made):
-    content, move, moves = rows(spark.read.parquet(path)), Location.move_into, []
+    content, move, moves = rows(spark.read.parquet(path)), Location.move_into, count()
 
     def move_a_few(file, folder):
-        if len(moves) == moves_made:
+        if next(moves) >= moves_made:
             raise OSError("stopped")
-        moves.append(move(file, folder))
+        move(file, folder)
 
     with patch.object(Location, "move_into", move_a_few), pytest.raises(OSError):
         compact(spark, path, SIZES)

@@ -103,6 +103,8 @@ def test_a_second_load_rebuilds_just_what_changed(spark, lake, bystanders):
         ("orphan", "orphan_detail", "run-2"),
         ("spoilt", "missing_value", "run-2"),
     ]
+    spoilt = lake.table(FACT_REJECTS).read().where("transaction_id = 'spoilt'").first()
+    assert '"transaction_date":"2025-01-02T09:00:00.000000"' in spoilt.original_record
     assert lake.table(FACT_CHANGES).read().where("etl_batch_id = 'run-2'").count() == 7
 
 

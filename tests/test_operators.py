@@ -81,10 +81,12 @@ def test_hot_keys_are_found_without_counting_every_key(spark):
 
 
 @pytest.mark.parametrize("fraction", [Decimal(text) for text in ("0", "0.5", "0.95", "1")])
-def test_quantiles_are_exact(spark, staging, pick, fraction):
+@pytest.mark.parametrize("max_sorted", [1, 10_000])
+def test_quantiles_are_exact(spark, staging, pick, fraction, max_sorted):
     groups = {
         "spread": [Decimal(pick(range(-(10**9), 10**9))) / 10**4 for _ in range(3000)],
         "narrow": [10**13 + Decimal(pick(range(500))) / 10**4 for _ in range(400)],
+        "lopsided": [10**13 + Decimal(n) / 10**4 for n in (*range(99), 10**12)],
         "far apart": [Decimal(-1), Decimal("99999999999999.9999")],
         "same": [Decimal(0)] * 50,
         None: [Decimal(7)],
@@ -97,7 +99,7 @@ def test_quantiles_are_exact(spark, staging, pick, fraction):
 
     content = [(name, value) for name, values in groups.items() for value in [*values, None]]
     table = small_frame(spark, content, "name string, amount decimal(18,4)")
-    found = exact_quantile(table, ["name"], "amount", fraction, staging).collect()
+    found = exact_quantile(table, ["name"], "amount", fraction, staging, max_sorted).collect()
     assert {row[0]: row[1:] for row in found} == {n: quantile(v) for n, v in groups.items()}
 
 

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import feeds, january, payment, physical_plan, quote
+from tests.support import feeds, january, payment, physical_plan, quote, rows
 from tillhouse.jobs.fact_load import snapshot_fact
 from tillhouse.jobs.progress import Watermarks
 from tillhouse.jobs.serving import slice_fact

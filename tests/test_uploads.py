@@ -105,12 +105,14 @@ def test_a_new_field_becomes_a_typed_column_of_its_source(spark, lake, landing):
     discover_schemas(lake, landing)
     ingest_new_files(lake, landing, "run-1")
     upload(landing, "b.json", '{"amount":1.5,"gift":true,"Gift":null}', day=2)
-    assert rows(discover_schemas(lake, landing), "field_name", "status", "inferred_type") == [
-        ("Gift", "added", "string"),
-        ("amount", "original", "decimal(38,18)"),
-        ("code", "original", "string"),
-        ("gift", "added", "boolean"),
-        ("paid", "original", "date"),
+    discover_schemas(lake, landing)
+    after_retry = discover_schemas(lake, landing)
+    assert rows(after_retry, "field_name", "file_count", "status", "inferred_type") == [
+        ("Gift", 1, "added", "string"),
+        ("amount", 2, "original", "decimal(38,18)"),
+        ("code", 1, "original", "string"),
+        ("gift", 1, "added", "boolean"),
+        ("paid", 1, "original", "date"),
     ]
     ingest_new_files(lake, landing, "run-2")
     lake.table(BRONZE).register()
@@ -151,6 +153,17 @@ def test_a_corrected_rule_releases_rows_and_a_second_rebuild_changes_nothing(spa
     assert rows(silver_payments(lake)) == rebuilt
 
 
+def test_the_run_after_a_rebuild_does_not_quarantine_reprocessed_lines_again(spark, lake, landing):
+    codes = master_data(spark).lookup_codes
+    upload(landing, "a.json", payment_text("T1", "ten"))
+    ingest_new_files(lake, landing, "run-1")
+    refine_uploads(lake, codes, "run-1")
+    reprocess_days(lake, landing, date(2025, 1, 1), date(2025, 1, 1), "repair")
+    rebuild_from_bronze(lake, codes, "repair")
+    refine_uploads(lake, codes, "run-2")
+    assert rows(lake.table(UPLOADS.quarantine).read(), "batch_id") == [("repair",)]
+
+
 def test_a_second_daily_run_loads_late_files_but_never_an_older_version(spark, lake, landing):
     bystanders = (payment_text(f"B{n}", paid=20) for n in range(60))
     upload(landing, "a.json", payment_text("T1", version=9), payment_text("T2"), *bystanders)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.jobs.bronze import unprocessed_files
 from tillhouse.jobs.turns import RAW, in_turn
 from tillhouse.model import BRONZE, RECORD_COLUMNS, UPLOAD_FIELDS
-from tillhouse.operators.merge import upsert
-from tillhouse.plans.bronze import daily_field_statistics, discovered_fields
+from tillhouse.plans.bronze import discovered_fields, field_statistics
 from tillhouse.sources.landing import Uploads
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake, create_schema, sql_string
@@ -25,18 +24,19 @@ MAX_VIEW_COLUMNS = 1000
 
 @in_turn(RAW)
 def discover_schemas(lake: Lake, uploads: Uploads) -> DataFrame:
-    """Examine the days that have new uploads, and return all fields known so far.
+    """Examine the uploads that Bronze doesn't have yet, and return all fields known so far.
 
     Each source gets a view ``raw.<source>`` of its Bronze rows with one typed column per field.
     A field that appears later becomes a column of that view on the next run.
     """
-    statistics = lake.table(UPLOAD_FIELDS).recover()
+    statistics = lake.table(UPLOAD_FIELDS)
     with Staging(lake.spark) as staging:
         if not statistics.has_data():
-            statistics.append(daily_field_statistics(uploads.records(staging)))
-        elif days := lake.table(BRONZE).days_of(unprocessed_files(lake, uploads)):
-            found = daily_field_statistics(uploads.records(staging, days))
-            upsert(statistics, staging.freeze(found))
+            statistics.append(field_statistics(uploads.records(staging)))
+        else:
+            files = staging.freeze(unprocessed_files(lake, uploads))
+            if days := lake.table(BRONZE).days_of(files):
+                statistics.append(field_statistics(uploads.records(staging, days, only=files)))
     fields = discovered_fields(statistics.read())
     _register_views(lake, fields)
     return fields

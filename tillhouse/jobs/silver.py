@@ -35,6 +35,8 @@ from tillhouse.sources.tables import Lake
 # The two paths by which a row reaches Silver. If both bring the same row, the first counts.
 BATCH, STREAM = "batch", "stream"
 
+_INGESTED = "ingestion_timestamp"
+
 
 @in_turn(RAW)
 @in_turn(CURATED)
@@ -42,15 +44,11 @@ def refine_uploads(
     lake: Lake, lookup_codes: DataFrame, batch_id: str, config: SilverConfig = UPLOADS
 ) -> None:
     """Take the Bronze rows that were ingested since the last run into Silver."""
-    name, bronze = f"bronze.{config.name}", lake.table(BRONZE).recover()
-    marks = Watermarks(lake, [name])
-    extracts = marks.extract({name: lake.table(INGESTED_FILES).read()}, "ingestion_timestamp")
-    files, ingested = extracts[name], F.col("ingestion_timestamp")
-    if files.count:
-        is_new = (ingested > time_literal(marks[name])) & (ingested <= time_literal(files.newest))
-        rows = bronze.read(bronze.days_of(files.rows)).where(is_new)
-        _refine(lake, judge(rows, config.checks, lookup_codes), config, marks.load_key, batch_id)
-    marks.advance(extracts, Run(batch_id))
+    backlog = _BronzeBacklog(lake, config)
+    if not backlog.is_empty:
+        judged = judge(backlog.new_rows(), config.checks, lookup_codes)
+        _refine(lake, judged, config, backlog.load_key, batch_id)
+    backlog.mark_as_handled(batch_id)
 
 
 @in_turn(CURATED)
@@ -89,7 +87,8 @@ def rebuild_from_bronze(
     Released rows leave the quarantine, and rows that now fail leave Silver. Rows that came by
     stream stay, unless an upload beats them.
     """
-    judged = judge(lake.table(BRONZE).recover().read(), config.checks, lookup_codes)
+    backlog = _BronzeBacklog(lake, config)
+    judged = judge(backlog.all_rows(), config.checks, lookup_codes)
     lineage = {"batch_id": F.lit(batch_id), "load_key": F.lit("rebuilt")}
 
     def rebuild(silver: SilverTable) -> None:
@@ -110,6 +109,8 @@ def rebuild_from_bronze(
             lambda: lake.table(config.quarantine).recover().overwrite(failed.withColumns(lineage)),
             lambda: lake.table(config.scores).recover().overwrite(scores.withColumns(lineage)),
         )
+    if not backlog.is_empty:
+        backlog.mark_as_handled(batch_id)
 
 
 def merge_valid_rows(
@@ -152,6 +153,34 @@ def silver_payments(lake: Lake, days: Sequence[int] | None = None) -> DataFrame:
     return union_all(lake.table(table.spec).read(days) for table in PAYMENT_TABLES)
 
 
+class _BronzeBacklog:
+    """The Bronze rows that one Silver job has yet to handle.
+
+    The mark follows the record of ingested files, so the rows of an ingest that stopped before it
+    recorded them are left alone.
+    """
+
+    def __init__(self, lake: Lake, config: SilverConfig):
+        name = f"bronze.{config.name}"
+        self._bronze = lake.table(BRONZE).recover()
+        self._marks = Watermarks(lake, [name])
+        self._extracts = self._marks.extract({name: lake.table(INGESTED_FILES).read()}, _INGESTED)
+        self._since, self._files = self._marks[name], self._extracts[name]
+        self.is_empty, self.load_key = not self._files.count, self._marks.load_key
+
+    def all_rows(self, days: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the backlog and those handled before it."""
+        until = max(self._since, self._files.newest)
+        return self._bronze.read(days).where(F.col(_INGESTED) <= time_literal(until))
+
+    def new_rows(self) -> DataFrame:
+        rows = self.all_rows(self._bronze.days_of(self._files.rows))
+        return rows.where(F.col(_INGESTED) > time_literal(self._since))
+
+    def mark_as_handled(self, batch_id: str) -> None:
+        self._marks.advance(self._extracts, Run(batch_id))
+
+
 def _refine(
     lake: Lake,
     judged: DataFrame,

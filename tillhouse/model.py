@@ -305,13 +305,12 @@ UPLOAD_FIELDS = TableSpec(
     "upload_fields",
     (
         Field("source_system"),
+        Field("file_name"),
         Field("arrival_date", "date"),
         Field("field_name"),
-        Field("file_count", "bigint"),
         Field("value_count", "bigint"),
         Field("fitting_types", "int"),
     ),
-    key=("source_system", "arrival_date"),
 )
 
 JOB_RUNS = TableSpec(

@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.staging import Staging
 
+MAX_SORTED_VALUES = 5_000_000
+
 # Bins of a logarithmic histogram, each about 3% wide. They rise with the value, also below zero.
 _BIN = "int(signum(double(value)) * log1p(abs(double(value)) * 100) * 32)"
+# Equal parts of the range of values from ``low`` to ``high``.
+_PART = "int(try_divide(double(value - low), double(high - low)) * 4096)"
 
 
 def exact_quantile(
-    rows: DataFrame, by: Sequence[str], value: str, fraction: Decimal, staging: Staging
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    fraction: Decimal,
+    staging: Staging,
+    max_sorted: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
     """Per group, ``value_count`` (its non-null values) and their exact ``quantile``.
 
@@ -23,36 +32,38 @@ def exact_quantile(
     interpolated between its neighbours in decimal arithmetic. Null is a group like any other.
 
     Spark's ``percentile`` gathers all distinct values of a group in memory, and returns a double.
-    Here ``rows`` is read twice. A histogram of at most a few thousand bins per group shows which
-    bins hold the wanted ranks, and then only the distinct values in those bins are sorted.
+    Here a histogram of at most a few thousand bins per group shows which ranges hold the wanted
+    ranks, and a second scan sorts only the values in those. While a range has more than
+    ``max_sorted`` values, a further scan first narrows it.
     """
-    group = ", ".join(by)
     position = f"{fraction:f} * (value_count - 1)"
     values = (
         rows.selectExpr(*by, f"{value} AS value")
         .where("value IS NOT NULL")
         .selectExpr("*", f"{_BIN} AS bin")
     )
-    wanted_bins = staging.freeze(
-        values.groupBy(*by, "bin")
-        .count()
-        .selectExpr(
-            "*",
-            f"sum(count) OVER (PARTITION BY {group}) AS value_count",
-            f"sum(count) OVER (PARTITION BY {group} ORDER BY bin) - count AS below",
-        )
-        .where(f"below <= ceil({position}) AND below + count > floor({position})")
-    )
-    same_bin = " AND ".join(f"found.{name} <=> wanted.{name}" for name in (*by, "bin"))
+    group = ", ".join(by)
+    extent = F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
+
+    def wanted(histogram: DataFrame) -> DataFrame:
+        """The one or two ranges per group that hold the ranks, and the values ``below`` each."""
+        below = f"below + sum(count) OVER (PARTITION BY {group}, below ORDER BY low) - count"
+        holds_rank = f"below <= ceil({position}) AND below + count > floor({position})"
+        return staging.freeze(histogram.withColumn("below", F.expr(below)).where(holds_rank))
+
+    bins = values.groupBy(*by, "bin").agg(*extent)
+    group_size = f"sum(count) OVER (PARTITION BY {group}) AS value_count"
+    ranges = wanted(bins.selectExpr("*", group_size, "0L AS below"))
+    while not ranges.where(f"count > {max_sorted} AND low < high").isEmpty():
+        parts = _values_in(ranges, values, by).withColumn("part", F.expr(_PART))
+        ranges = wanted(parts.groupBy(*by, "bin", "value_count", "below", "part").agg(*extent))
+
+    reached = f"below + sum(count) OVER (PARTITION BY {group}, below ORDER BY value) AS reached"
     neighbours = (
-        values.alias("found")
-        .join(wanted_bins.alias("wanted"), F.expr(same_bin))
-        .select("wanted.*", "value")
+        _values_in(ranges, values, by)
         .groupBy(*by, "value_count", "below", "value")
         .count()
-        .selectExpr(
-            "*", f"below + sum(count) OVER (PARTITION BY {group}, below ORDER BY value) AS reached"
-        )
+        .selectExpr("*", reached)
         .groupBy(*by, "value_count")
         .agg(
             F.expr(f"min(value) FILTER (WHERE reached > floor({position})) AS low"),
@@ -61,3 +72,9 @@ def exact_quantile(
     )
     quantile = f"low + (high - low) * ({position} % 1) AS quantile"
     return neighbours.selectExpr(*by, "value_count", quantile)
+
+
+def _values_in(ranges: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
+    same_bin = " AND ".join(f"found.{name} <=> wanted.{name}" for name in (*by, "bin"))
+    is_inside = F.expr(f"{same_bin} AND low <= value AND value <= high")
+    return values.alias("found").join(ranges.alias("wanted"), is_inside).select("wanted.*", "value")

@@ -47,39 +47,40 @@ def bronze_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def daily_field_statistics(records: DataFrame) -> DataFrame:
-    """Per source, arrival day and field name: its files, its values and the types that fit them.
+def field_statistics(records: DataFrame) -> DataFrame:
+    """Per upload and field name: its number of values and the types that fit them all.
 
-    ``fitting_types`` has one bit for each candidate type, so days can be combined later without
-    reading their files again.
+    ``fitting_types`` has one bit for each candidate type, so uploads can be combined later without
+    being read again.
     """
-    bits = (
+    bits = " + ".join(
         f"if({full_match('text', pattern)} AND try_cast(text AS {name}) IS NOT NULL, {1 << bit}, 0)"
         for bit, (name, pattern) in enumerate(_CANDIDATE_TYPES.items())
     )
-    fitting = F.expr(f"CASE WHEN {_IS_WORD} THEN 0 WHEN text IS NOT NULL THEN {'+'.join(bits)} END")
+    fitting = F.expr(f"CASE WHEN {_IS_WORD} THEN 0 WHEN text IS NOT NULL THEN {bits} END")
     return (
         records.select(*UPLOAD, F.explode("fields").alias("field_name", "text"))
         .groupBy(*UPLOAD, "field_name")
         .agg(F.count("text").alias("value_count"), F.bit_and(fitting).alias("fitting_types"))
-        .groupBy("source_system", "arrival_date", "field_name")
+    )
+
+
+def discovered_fields(statistics: DataFrame) -> DataFrame:
+    """Each source's fields: when they were seen, whether they came later, and a type for them.
+
+    An upload that was examined twice counts once.
+    """
+    fields = (
+        statistics.distinct()
+        .groupBy("source_system", "field_name")
         .agg(
             F.count("*").alias("file_count"),
+            F.min("arrival_date").alias("first_seen"),
+            F.max("arrival_date").alias("last_seen"),
             F.sum("value_count").alias("value_count"),
             F.bit_and("fitting_types").alias("fitting_types"),
         )
     )
-
-
-def discovered_fields(statistics: DataFrame) -> DataFrame:
-    """Each source's fields: when they were seen, whether they came later, and a type for them."""
-    fields = statistics.groupBy("source_system", "field_name").agg(
-        F.sum("file_count").alias("file_count"),
-        F.min("arrival_date").alias("first_seen"),
-        F.max("arrival_date").alias("last_seen"),
-        F.sum("value_count").alias("value_count"),
-        F.bit_and("fitting_types").alias("fitting_types"),
-    )
     starts = statistics.groupBy("source_system").agg(F.min("arrival_date").alias("source_start"))
     fitting = [
         F.when(F.bit_get("fitting_types", F.lit(bit)) == 1, name)

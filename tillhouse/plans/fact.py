@@ -19,6 +19,7 @@ from tillhouse.model import (
     FACT_VALUES,
     PAYMENT_COLUMNS,
     SOURCE_TAGS,
+    TIME,
 )
 from tillhouse.operators.bloom import KeyFilter
 from tillhouse.operators.merge import union_all
@@ -54,10 +55,9 @@ def payment_versions(card: DataFrame, account: DataFrame) -> DataFrame:
 
 
 def latest_payments(versions: DataFrame) -> DataFrame:
-    """The latest version of each id across both feeds, dated by its day. ACCOUNT wins a tie."""
+    """The latest version of each id across both feeds. ACCOUNT wins a tie."""
     identified = versions.where("transaction_id IS NOT NULL")
-    latest = latest_per_key(identified, ["transaction_id"], "update_date")
-    return latest.withColumn("transaction_date", business_date("transaction_date"))
+    return latest_per_key(identified, ["transaction_id"], "update_date")
 
 
 def latest_details(details: DataFrame) -> DataFrame:
@@ -107,7 +107,8 @@ def plan_changes(changed: PaymentFeeds, details: DataFrame, stored: DataFrame) -
     extracted = latest_payments(versions).selectExpr(
         "transaction_id", f"if(transaction_source IS NULL, NULL, {payment}) AS extracted"
     )
-    stored = stored.withColumn("transaction_date", date_from_key("transaction_date_sk")).selectExpr(
+    midnight = date_from_key("transaction_date_sk").cast(TIME)
+    stored = stored.withColumn("transaction_date", midnight).selectExpr(
         "transaction_id",
         "fact_money_in_sk",
         f"{payment} AS stored",
@@ -189,8 +190,9 @@ def repriced_rows(fact: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _priced(payments: DataFrame, quotes: DataFrame) -> DataFrame:
-    dated = payments.withColumn("transaction_date_sk", date_key("transaction_date"))
-    return price_in_usd(dated, quotes, F.col("transaction_date"))
+    dated = payments.withColumn("paid_on", business_date("transaction_date"))
+    priced = price_in_usd(dated, quotes, F.col("paid_on"))
+    return priced.withColumn("transaction_date_sk", date_key("paid_on")).drop("paid_on")
 
 
 def _rejects(rows: DataFrame, source: Column, record: Column) -> DataFrame:

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_PARALLEL_ACTIONS = 16
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -63,6 +65,6 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Waits for all of them, then raises the first failure, if any.
     """
-    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

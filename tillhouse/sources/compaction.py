@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from urllib.parse import unquote
 
@@ -11,14 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.layout import MEGABYTE
-from tillhouse.sources.files import Location, literal_path
+from tillhouse.session import in_parallel, small_frame
+from tillhouse.sources.files import Intent, Location, literal_path
 
 # Bounds the file names that one pass holds in memory. Further passes take the rest.
 FILES_PER_PASS = 50_000
 
-_PLAN_SCHEMA = "file string, folder string, output int"
-_MERGED, _EXCHANGED = "merged", "exchanged"
-
 
 @dataclass(frozen=True)
 class FileSizes:
@@ -59,59 +58,59 @@ def compact(
     for work in Location(spark, f"{path}/_compaction").children():
         _exchange_files(spark, work)
     # Tiny files are mostly footer, so merged files can come out small again.
-    while not (plan := _plan_pass(data_files(spark, path), sizes, files_per_pass)).isEmpty():
+    while groups := _plan_pass(data_files(spark, path), sizes, files_per_pass):
         work = f"{path}/_compaction/{uuid.uuid4().hex}"
-        plan.write.parquet(f"{work}/plan")
-        _merge_files(spark, work)
+        _merge_files(spark, groups, work)
         _exchange_files(spark, work)
 
 
-def _plan_pass(files: DataFrame, sizes: FileSizes, max_files: int) -> DataFrame:
-    """Deal the small files of each folder, in name order, into numbered outputs of equal size."""
+def _plan_pass(files: DataFrame, sizes: FileSizes, max_files: int) -> list[list[str]]:
+    """Deal the small files of each folder, in name order, into groups of equal size."""
     folder = Window.partitionBy("folder")
     bytes_in_all = F.sum("size").over(folder)
     bytes_before = F.sum("size").over(folder.orderBy("file")) - F.col("size")
     outputs = F.greatest(F.round(bytes_in_all / sizes.target), F.lit(1))
     slot = F.floor(bytes_before / bytes_in_all * outputs)
-    return (
+    chosen = (
         files.where(F.col("size") < sizes.small)
         .withColumns({"peers": F.count("*").over(folder), "slot": slot})
         .where("peers > 1")
         .orderBy("folder", "file")
-        .limit(max(max_files, 2))
-        .selectExpr("file", "folder", "dense_rank() OVER (ORDER BY folder, slot) AS output")
+        .take(max(max_files, 2))
     )
+    groups = groupby(chosen, lambda row: (row.folder, row.slot))
+    return [[row.file for row in group] for _, group in groups]
 
 
-def _merge_files(spark: SparkSession, work: str) -> None:
+def _merge_files(spark: SparkSession, groups: list[list[str]], work: str) -> None:
     """One job writes all merged files of a pass, each in a task of its own."""
-    plan = spark.read.schema(_PLAN_SCHEMA).parquet(f"{work}/plan")
-    moves = plan.collect()
-    rows = spark.read.parquet(*(literal_path(unquote(m.file)) for m in moves), mergeSchema=True)
+    members = [(file, number) for number, group in enumerate(groups) for file in group]
+    paths = (literal_path(unquote(file)) for file, _ in members)
     (
-        rows.withColumn("_file", F.col("_metadata.file_path"))
-        .join(plan.selectExpr("file AS _file", "output AS merged_file"), "_file")
+        spark.read.parquet(*paths, mergeSchema=True)
+        .withColumn("_file", F.col("_metadata.file_path"))
+        .join(small_frame(spark, members, "_file string, merged_file int"), "_file")
         .drop("_file")
-        .repartitionById(max(move.output for move in moves), "merged_file")
+        .repartitionById(len(groups), "merged_file")
         .write.parquet(f"{work}/merged", partitionBy="merged_file", compression="zstd")
     )
-    Location(spark, f"{work}/state").write_text(_MERGED)
+    Intent(spark, work).record({"groups": groups})
 
 
 def _exchange_files(spark: SparkSession, work: str) -> None:
     """Put each merged file in the place of its originals, skipping moves that are already made."""
-    state = Location(spark, f"{work}/state")
-    if state.read_text() != _MERGED:
-        return
-    plan = spark.read.schema(_PLAN_SCHEMA).parquet(f"{work}/plan").collect()
-    plan.sort(key=lambda move: move.output)
-    for (output, folder), moves in groupby(plan, lambda move: (move.output, move.folder)):
-        kept = Location(spark, f"{work}/replaced/{output}")
+
+    def exchange(number: int, files: list[str]) -> None:
+        kept = Location(spark, f"{work}/replaced/{number}")
         kept.make_folder()
-        for move in moves:
-            original = Location(spark, unquote(move.file))
+        for file in files:
+            original = Location(spark, unquote(file))
             if original.exists():
                 original.move_into(kept.path)
-        for merged in Location(spark, f"{work}/merged/merged_file={output}").children():
-            Location(spark, merged).move_into(unquote(folder))
-    state.write_text(_EXCHANGED)
+        for merged in Location(spark, f"{work}/merged/merged_file={number}").children():
+            Location(spark, merged).move_into(unquote(files[0]).rpartition("/")[0])
+
+    intent = Intent(spark, work)
+    if plan := intent.unfinished():
+        in_parallel(spark, *(partial(exchange, *group) for group in enumerate(plan["groups"])))
+        intent.finish()

@@ -5,6 +5,7 @@ They go through Hadoop's file system API, so they work wherever Spark can write.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import SparkSession
@@ -88,3 +89,24 @@ class Location:
     def discard_on_exit(self) -> None:
         """Like ``discard``, but when the application ends."""
         self._system.deleteOnExit(self._path)
+
+
+class Intent:
+    """A note in a working folder: its data is complete, and this is what is to be done with it.
+
+    A run that finds an unfinished note carries it out again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._file = Location(spark, f"{folder}/_intent.json")
+
+    def record(self, plan: dict) -> None:
+        self._file.write_text(json.dumps(plan) + "\n")
+
+    def unfinished(self) -> dict | None:
+        """The recorded plan, unless it is finished or was cut off while it was written."""
+        text = self._file.read_text()
+        return json.loads(text) if text.endswith("\n") else None
+
+    def finish(self) -> None:
+        self._file.write_text("")

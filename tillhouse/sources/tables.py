@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import json
 import secrets
 import uuid
 from collections.abc import Collection, Container
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, with_day_folders
 from tillhouse.operators.layout import gather_for_write
 from tillhouse.session import in_parallel, small_frame
-from tillhouse.sources.files import Location, literal_path
+from tillhouse.sources.files import Intent, Location, literal_path
 from tillhouse.sources.staging import new_folder
 
 DAY_FOLDERS = ("year", "month", "day")
@@ -113,6 +113,10 @@ class Table:
         self.catalog_schema = catalog_schema
         self._pending = f"{path}.pending"
 
+    @cached_property
+    def _intent(self) -> Intent:
+        return Intent(self.spark, self._pending)
+
     @property
     def name(self) -> str:
         """The name under which ``register`` makes the table known to SQL."""
@@ -172,10 +176,9 @@ class Table:
 
     def recover(self) -> Table:
         """Finish a replacement that was stopped. Jobs call this before they rely on a table."""
-        plan = self._unfinished_plan()
-        if plan:
+        if plan := self._intent.unfinished():
             self._copy_in(plan["days"])
-            self._plan_file().write_text("")
+            self._intent.finish()
         return self
 
     def create(self) -> None:
@@ -254,10 +257,10 @@ class Table:
             return
         self._refuse_if_unfinished()
         self._typed(rows).write.mode("overwrite").parquet(self._pending)
-        self._plan_file().write_text(json.dumps({"days": days}) + "\n")
+        self._intent.record({"days": days})
         self._copy_in(days)
-        # Cleared first, so that a half-deleted folder is never taken for a replacement.
-        self._plan_file().write_text("")
+        # Finished first, so that a half-deleted folder is never taken for a replacement.
+        self._intent.finish()
         Location(self.spark, self._pending).discard()
 
     def _copy_in(self, days: list[int] | None) -> None:
@@ -279,15 +282,8 @@ class Table:
             if Location(self.spark, folder).has_data():
                 rows.limit(0).write.parquet(folder, mode="overwrite", compression=self.spec.codec)
 
-    def _plan_file(self) -> Location:
-        return Location(self.spark, f"{self._pending}/_plan.json")
-
-    def _unfinished_plan(self) -> dict | None:
-        text = self._plan_file().read_text()
-        return json.loads(text) if text.endswith("\n") else None
-
     def _refuse_if_unfinished(self) -> None:
-        if self._unfinished_plan():
+        if self._intent.unfinished():
             raise RuntimeError(f"{self.path} is half replaced: recover it before changing it")
 
 

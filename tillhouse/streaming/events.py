@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.records import computed_once, json_fields
-from tillhouse.operators.quality import split_quarantine
+from tillhouse.operators.quality import passes
 from tillhouse.plans.silver import Checks, judge
 from tillhouse.plans.silver_sources import EVENT_CHECKS
 from tillhouse.sources.files import literal_path
@@ -56,7 +56,8 @@ def valid_events(
     records: DataFrame, lookup_codes: DataFrame, checks: Checks = EVENT_CHECKS
 ) -> DataFrame:
     """The judged records that break no rule. The ingest job keeps the others as dead letters."""
-    return split_quarantine(judge_events(evenly(records), lookup_codes, checks))[0]
+    judged = judge_events(evenly(records), lookup_codes, checks)
+    return judged.where(passes(checks.all_rules)).drop("failed_rules")
 
 
 def evenly(records: DataFrame) -> DataFrame:
