@@ -13,13 +13,15 @@ from tillhouse.session import build_session
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 
+# Tests plan much and compute little, so the JVM's optimising compiler would not pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "8g",
-        # Tests plan much and compute little, so the JVM's optimising compiler would not pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

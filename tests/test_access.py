@@ -2,8 +2,18 @@
 
 import pytest
 
-from tests.support import ask_duckdb, assert_same_rows, feeds, january, payment, rows, table
-from tillhouse.jobs.tenants import Tenancy, Tenant, deliver_to_tenants
+from tests.support import (
+    ask_duckdb,
+    assert_same_rows,
+    data_files,
+    feeds,
+    january,
+    payment,
+    rows,
+    table,
+)
+from tillhouse.jobs.fact_load import load_fact
+from tillhouse.jobs.tenants import Tenancy, Tenant, deliver_to_tenants, refresh_tenants
 from tillhouse.plans.access import STANDARD_POLICY, persona_view
 from tillhouse.plans.fact import current_payments
 from tillhouse.queries import access, access_sql
@@ -52,10 +62,15 @@ def test_personas_see_what_the_policy_gives_them(spark):
             name_seen_by(refused)
 
 
-def test_a_tenant_loses_the_payments_of_a_company_that_leaves_its_region(spark, lake):
+@pytest.fixture
+def tenant(lake):
     def tenant(name, *regions):
         return Tenant(name, lake.catalog_schema(name), lake.folder(name), regions)
 
+    return tenant
+
+
+def test_a_tenant_loses_the_payments_of_a_company_that_leaves_its_region(spark, lake, tenant):
     tenancy = Tenancy((tenant("west", "AMER", "LATAM"),), fallback=tenant("rest"))
     fact = current_payments(feeds(spark, [payment("T1")]))
     for region, owner in (("LATAM", "west"), ("latam", "rest")):
@@ -65,3 +80,24 @@ def test_a_tenant_loses_the_payments_of_a_company_that_leaves_its_region(spark,
     assert spark.table(f"{lake.catalog_schema('west')}.fact_money_in").isEmpty()
     with pytest.raises(ValueError, match="region"):
         Tenancy((tenant("a", "AMER"), tenant("b", "AMER")), tenant("rest"))
+
+
+def test_a_refresh_follows_changed_days_companies_and_tenants(spark, lake, tenant):
+    west = tenant("west", "AMER")
+
+    def refresh(region, fallback="rest"):
+        tenancy = Tenancy((west,), tenant(fallback))
+        profiles = ("K1", "One", None, region, None), ("K2", "Two", None, "AMER", None)
+        refresh_tenants(lake, table(spark, "company_profiles", *profiles), tenancy, "refresh")
+        return rows(tenancy.read(spark), "tenant", "transaction_id")
+
+    card = [payment("T1", paid=1)]
+    load_fact(lake, feeds(spark, card), "run-1")
+    assert refresh("AMER") == [("west", "T1")]
+    files = data_files(west.location)
+
+    load_fact(lake, feeds(spark, [*card, payment("T2", version=3)]), "run-2")
+    assert refresh("AMER") == [("west", "T1"), ("west", "T2")]
+    assert files < data_files(west.location)
+    assert refresh("EMEA") == [("rest", "T1"), ("rest", "T2")]
+    assert refresh("EMEA", fallback="new") == [("new", "T1"), ("new", "T2")]

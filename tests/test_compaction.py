@@ -5,7 +5,10 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import data_files, rows
+from tests.support import data_files, feeds, payment, rows
+from tillhouse.jobs.fact_load import load_fact
+from tillhouse.jobs.upkeep import compact_lake
+from tillhouse.model import FACT, LOAD_HISTORY
 from tillhouse.sources.compaction import FileSizes, compact
 from tillhouse.sources.files import Location
 
@@ -34,16 +37,34 @@ def test_small_files_are_merged_and_large_ones_left_alone(spark, path, files_per
     assert data_files(path) == after
 
 
-@pytest.mark.parametrize("moves_made", [2, 5])
-def test_a_compaction_that_stops_midway_is_completed_by_the_next(spark, path, moves_made):
-    content, move, moves = rows(spark.read.parquet(path)), Location.move_into, count()
+def stopping_after(moves_made):
+    """While this is in force, moving a file fails once so many have been moved."""
+    move, moves = Location.move_into, count()
 
     def move_a_few(file, folder):
         if next(moves) >= moves_made:
             raise OSError("stopped")
         move(file, folder)
 
-    with patch.object(Location, "move_into", move_a_few), pytest.raises(OSError):
+    return patch.object(Location, "move_into", move_a_few)
+
+
+@pytest.mark.parametrize("moves_made", [2, 5])
+def test_a_compaction_that_stops_midway_is_completed_by_the_next(spark, path, moves_made):
+    content = rows(spark.read.parquet(path))
+    with stopping_after(moves_made), pytest.raises(OSError):
         compact(spark, path, SIZES)
     compact(spark, path, SIZES)
     assert (rows(spark.read.parquet(path)), len(data_files(path))) == (content, 3)
+
+
+def test_a_load_completes_a_stopped_compaction_before_it_looks_for_its_payments(spark, lake):
+    card = [payment("T1", version=1), payment("T2", version=2), payment("T1", 7, version=3)]
+    load_fact(lake, feeds(spark, card[:1]), "run-1")
+    load_fact(lake, feeds(spark, card[:2]), "run-2")
+    with stopping_after(2), pytest.raises(OSError):
+        compact_lake(lake)
+    load_fact(lake, feeds(spark, card), "run-3")
+    compact_lake(lake)
+    assert rows(lake.table(FACT).read(), "fact_money_in_sk", "amount") == [(1, 7), (2, 100)]
+    assert len(data_files(lake.table(LOAD_HISTORY).path)) == 1

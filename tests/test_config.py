@@ -82,7 +82,7 @@ def test_configured_rules_become_metrics(spark, lake, run):
 def test_configured_tenants_get_their_payments(spark, lake, config, run):
     snapshot_fact(lake, feeds(spark, [payment("T1")]), "run-1")
     companies = table(spark, "company_profiles", ("K1", "One", None, "LATAM", january(1)))
-    run("deliver-tenants", company_profiles=companies)
+    run("deliver-tenants", "--batch-id", "run-1", company_profiles=companies)
     delivered = Deployment.read(spark, config).tenancy().read(spark)
     assert rows(delivered, "tenant", "transaction_id") == [("americas", "T1")]
 

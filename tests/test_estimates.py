@@ -156,6 +156,16 @@ def test_the_model_scores_unknown_companies_and_histories_without_spread(spark,
     assert math.isfinite(scores["K4"])
 
 
+def test_refunds_rank_below_extreme_payments_but_above_ordinary_ones(spark, staging):
+    def payments(*amounts):
+        schema = "company_id string, transaction_source string, amount_usd decimal(18,4)"
+        return small_frame(spark, [("K1", "CARD", Decimal(usd)) for usd in amounts], schema)
+
+    model = fit_size_model(payments(*range(5, 16)), staging)
+    ranked = rows(score_sizes(payments(300, -9000, 0, 12), model), "anomaly_score", "amount_usd")
+    assert [usd for _, usd in ranked] == [12, 0, -9000, 300]
+
+
 def test_segments_are_tight_clusters_of_behaviour(spark, sample_folder):
     result = reports.customer_segment_clusters(spark, sample_folder).toArrow()
     behaviour = f"""SELECT customer_id, count(*) AS payments,

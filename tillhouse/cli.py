@@ -17,13 +17,12 @@ from tillhouse.jobs.metrics import check_rules
 from tillhouse.jobs.serving import query_lake
 from tillhouse.jobs.silver import rebuild_from_bronze, refine_table
 from tillhouse.jobs.summaries import refresh_revenue_summary
-from tillhouse.jobs.tenants import deliver_to_tenants
+from tillhouse.jobs.tenants import refresh_tenants
 from tillhouse.jobs.turns import CURATED, turn
+from tillhouse.jobs.upkeep import compact_lake
 from tillhouse.jobs.warehouse import set_up_warehouse
-from tillhouse.model import FACT
 from tillhouse.queries import access, audits, health, loads, reports, star, streams, uploads
 from tillhouse.session import build_session
-from tillhouse.sources.compaction import compact
 from tillhouse.sources.inputs import MasterData, PaymentFeeds, input_path, read_input
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.tables import Lake
@@ -62,7 +61,6 @@ _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of those that `list` shows"},
     "source": {"help": "the name of an input table"},
     "statement": {"help": "the SQL text"},
-    "table": {"help": "the folder of a Parquet table"},
 }
 
 type Handler = Callable[[SparkSession, Namespace], None]
@@ -150,13 +148,12 @@ def _check_rules(spark: SparkSession, args: Namespace) -> None:
     results.show(len(rules), truncate=False)
 
 
-@_command("deliver-tenants", "--lake", "--inputs", "--config")
+@_command("deliver-tenants", "--lake", "--inputs", "--config", "--batch-id")
 def _deliver_tenants(spark: SparkSession, args: Namespace) -> None:
-    """Give each configured tenant its share of the fact."""
-    lake, tenancy = Lake(spark, args.lake), Deployment.read(spark, args.config).tenancy()
+    """Give each configured tenant what changed in its share of the fact."""
+    tenancy = Deployment.read(spark, args.config).tenancy()
     companies = read_input(spark, args.inputs, "company_profiles")
-    with turn(lake, CURATED):
-        deliver_to_tenants(lake.table(FACT).recover().read(), companies, tenancy)
+    refresh_tenants(Lake(spark, args.lake), companies, tenancy, args.batch_id)
 
 
 # The event stream
@@ -226,10 +223,10 @@ def _reprice(spark: SparkSession, args: Namespace) -> None:
     refresh_revenue_summary(lake, args.batch_id)
 
 
-@_command("compact", "table")
+@_command("compact", "--lake")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of a table that no other job is using."""
-    compact(spark, args.table)
+    """Merge the small files that frequent runs have left."""
+    compact_lake(Lake(spark, args.lake))
 
 
 # Questions

@@ -19,7 +19,7 @@ from tillhouse.sources.tables import Lake
 
 def unprocessed_files(lake: Lake, uploads: Uploads) -> DataFrame:
     """The uploads that the record of ingested files doesn't name yet."""
-    return uploads.files().join(lake.table(INGESTED_FILES).read(), UPLOAD, "left_anti")
+    return uploads.files().join(lake.table(INGESTED_FILES).recover().read(), UPLOAD, "left_anti")
 
 
 @in_turn(RAW)

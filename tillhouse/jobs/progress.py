@@ -121,7 +121,7 @@ class ChangedDays:
         logs = {}
         for table in tables:
             lake.table(table).recover()
-            logs[f"{reader}.{table.name}"] = lake.table(changed_days_log(table)).read()
+            logs[f"{reader}.{table.name}"] = lake.table(changed_days_log(table)).recover().read()
         self._marks = Watermarks(lake, logs)
         self._extracts = self._marks.extract(logs, "logged_at")
         entries = union_all(extract.rows for extract in self._extracts.values())

@@ -164,7 +164,8 @@ class _BronzeBacklog:
         name = f"bronze.{config.name}"
         self._bronze = lake.table(BRONZE).recover()
         self._marks = Watermarks(lake, [name])
-        self._extracts = self._marks.extract({name: lake.table(INGESTED_FILES).read()}, _INGESTED)
+        ingested_files = lake.table(INGESTED_FILES).recover().read()
+        self._extracts = self._marks.extract({name: ingested_files}, _INGESTED)
         self._since, self._files = self._marks[name], self._extracts[name]
         self.is_empty, self.load_key = not self._files.count, self._marks.load_key
 

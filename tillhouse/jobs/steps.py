@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
@@ -44,9 +45,7 @@ def run_steps(
 
     If a step uses up its attempts, its error is raised. Calling again resumes at that step.
     """
-    logged = lake.table(JOB_RUNS).read().where(F.col("execution_id") == execution_id)
-    earlier = logged.select("job_name", "outcome").collect()
-    started_at = utc_now()
+    earlier, started_at = _earlier_attempts(lake, execution_id), utc_now()
     for name, step in steps.items():
         outcomes = [outcome for job_name, outcome in earlier if job_name == name]
         if SUCCEEDED in outcomes:
@@ -83,6 +82,12 @@ def _attempt(
             return
 
 
+@in_turn(RUN_LOG)
+def _earlier_attempts(lake: Lake, execution_id: str) -> list[Row]:
+    logged = lake.table(JOB_RUNS).recover().read().where(F.col("execution_id") == execution_id)
+    return logged.select("job_name", "outcome").collect()
+
+
 @in_turn(RUN_LOG)
 def _record(lake: Lake, log: TableSpec, *entry: object) -> None:
     lake.table(log).append(small_frame(lake.spark, [entry], log.schema))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -9,15 +10,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.progress import ChangedDays
+from tillhouse.jobs.turns import CURATED, in_turn
 from tillhouse.model import FACT, FACT_VALUE_FIELDS
-from tillhouse.operators.merge import union_all
+from tillhouse.operators.merge import Replacement, compare_rows, union_all
 from tillhouse.plans.dimensions import latest_companies
 from tillhouse.session import in_parallel, small_frame
 from tillhouse.sources.staging import Staging
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Field, Lake, Table, TableSpec
 
 TENANT_FACT = replace(FACT, fields=FACT_VALUE_FIELDS)
 
+# Which tenant had each company at the last refresh, and a checksum of the tenancy then.
+DELIVERED_OWNERS = TableSpec(
+    "etl", "tenant_companies", (Field("company_id"), Field("tenant"), Field("tenancy"))
+)
+
 
 @dataclass(frozen=True)
 class Tenant:
@@ -64,18 +72,51 @@ class Tenancy:
 
 def deliver_to_tenants(fact: DataFrame, company_profiles: DataFrame, tenancy: Tenancy) -> None:
     """Replace each tenant's table by its payments. The fact is read once for all of them."""
-    spark = fact.sparkSession
+    _deliver(fact, _owners(company_profiles, tenancy), tenancy, days=None)
+
+
+@in_turn(CURATED)
+def refresh_tenants(
+    lake: Lake, company_profiles: DataFrame, tenancy: Tenancy, batch_id: str
+) -> None:
+    """Bring the tenants' tables up to date with the stored fact, rewriting as few days as can be.
+
+    Those are the days that changed since the last refresh, and the days with payments to a company
+    that has since gone to another tenant. After a change to ``tenancy``, all is delivered again.
+    """
+    version = hashlib.sha256(repr(tenancy).encode()).hexdigest()
+    fact, delivered = lake.table(FACT), lake.table(DELIVERED_OWNERS).recover()
+    changes = ChangedDays(lake, "tenants", [FACT])
+    with Staging(lake.spark) as staging:
+        owners = staging.freeze(_owners(company_profiles, tenancy))
+        before, days = delivered.read(), None
+        moved = staging.freeze(compare_rows(owners, before, ["company_id"]).select("company_id"))
+        if before.select("tenancy").distinct().take(2) == [(version,)]:
+            moved_days = fact.days_of(fact.read().join(moved, "company_id", "left_semi"))
+            days = sorted({*changes.last_writers, *moved_days})
+        # If the delivery stops, these companies still count as moved, even if they move back.
+        delivered.append(moved.withColumns({"tenant": F.lit(None), "tenancy": F.lit(version)}))
+        _deliver(fact.read(days), owners, tenancy, days)
+        delivered.overwrite(owners.withColumn("tenancy", F.lit(version)))
+    changes.mark_as_handled(batch_id)
+
+
+def _owners(company_profiles: DataFrame, tenancy: Tenancy) -> DataFrame:
+    """The ``tenant`` of each company whose region one of them claims."""
     claims = [(region, tenant.name) for tenant in tenancy.everyone for region in tenant.regions]
-    owners = latest_companies(company_profiles).join(
-        small_frame(spark, claims, "region string, tenant string"), "region"
-    )
-    routed = fact.join(owners.select("company_id", "tenant"), "company_id", "left")
+    regions = small_frame(company_profiles.sparkSession, claims, "region string, tenant string")
+    return latest_companies(company_profiles).join(regions, "region").select("company_id", "tenant")
+
+
+def _deliver(fact: DataFrame, owners: DataFrame, tenancy: Tenancy, days: list[int] | None) -> None:
+    spark = fact.sparkSession
+    routed = fact.join(owners, "company_id", "left").fillna({"tenant": tenancy.fallback.name})
 
     def deliver(tenant: Tenant) -> None:
         table = tenant.fact(spark).recover()
-        table.overwrite(shares.where(F.col("tenant") == tenant.name))
+        Replacement(shares.where(F.col("tenant") == tenant.name), days).apply_to(table)
         table.register()
 
     with Staging(spark) as staging:
-        shares = staging.freeze(routed.fillna({"tenant": tenancy.fallback.name}), split_by="tenant")
+        shares = staging.freeze(routed.select(*TENANT_FACT.columns, "tenant"), split_by="tenant")
         in_parallel(spark, *(partial(deliver, tenant) for tenant in tenancy.everyone))

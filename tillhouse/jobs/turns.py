@@ -16,6 +16,8 @@ from contextlib import contextmanager
 from functools import wraps
 from typing import Concatenate
 
+from py4j.protocol import Py4JError
+
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Lake
 
@@ -31,6 +33,8 @@ LEASE_SECONDS = 600
 _RENEWALS_PER_LEASE = 10
 _WAIT_SECONDS = (0.5, 3)
 
+_log = logging.getLogger(__name__)
+
 type Job[**P, R] = Callable[Concatenate[Lake, P], R]
 
 
@@ -46,12 +50,15 @@ def turn(lake: Lake, area: str, lease_seconds: float = LEASE_SECONDS) -> Iterato
     claim = Location(lake.spark, f"{claims.path}/{uuid.uuid4().hex}")
     while rivals := _stake(claim, claims, lease_seconds):
         claim.discard()
-        logging.getLogger(__name__).info("Waiting for the job that holds %s", rivals[0])
+        _log.info("Waiting for the job that holds %s", rivals[0])
         time.sleep(random.uniform(*_WAIT_SECONDS))
 
     def renew() -> None:
         while not finished.wait(lease_seconds / _RENEWALS_PER_LEASE):
-            claim.write_text("")
+            try:
+                claim.write_text("")
+            except Py4JError:
+                _log.warning("Could not renew %s; trying again later", claim.path)
 
     finished, renewal = threading.Event(), threading.Thread(target=renew, daemon=True)
     renewal.start()

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 MEGABYTE = 1024 * 1024
 
+# Spark leaves a small table to a few tasks, and shuffles even a tiny one.
+_SMALL_BYTES, _TINY_BYTES = 64 * MEGABYTE, MEGABYTE // 4
+_MAX_TASKS_IF_SMALL = 32
 _KEY_BUCKETS = 4096
 
 
@@ -19,23 +22,24 @@ def input_bytes(rows: DataFrame) -> int:
 def gather_for_write(rows: DataFrame, folder: str) -> DataFrame:
     """Bring the rows of each ``folder`` together: a small one in one task, a large one in many.
 
-    Rebalancing does that, but would leave all folders of a tiny table to one task, which then
+    Rebalancing does that, but would leave all folders of a small table to one task, which then
     opens their files one after the other.
     """
-    if input_bytes(rows) < 8 * MEGABYTE:
-        return rows.repartition(task_slots(rows), folder)
+    if input_bytes(rows) < _SMALL_BYTES:
+        return rows.repartition(min(task_slots(rows), _MAX_TASKS_IF_SMALL), folder)
     return rows.hint("rebalance", folder)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a table that is too small for a parallel scan, ahead of costly work per row."""
-    size, slots = input_bytes(rows), task_slots(rows)
-    return rows.repartition(slots) if MEGABYTE / 2 < size < 16 * MEGABYTE * min(slots, 16) else rows
+    if _TINY_BYTES < input_bytes(rows) < _SMALL_BYTES:
+        return rows.repartition(min(task_slots(rows), _MAX_TASKS_IF_SMALL))
+    return rows
 
 
 def in_one_task_if_tiny(rows: DataFrame) -> DataFrame:
     """Keep a lookup of a few kilobytes in one task, where grouping it needs no shuffle."""
-    return rows.coalesce(1) if input_bytes(rows) < MEGABYTE / 4 else rows
+    return rows.coalesce(1) if input_bytes(rows) < _TINY_BYTES else rows
 
 
 def possibly_hot(rows: DataFrame, key: str, max_rows: int) -> Column | None:

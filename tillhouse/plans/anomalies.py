@@ -25,8 +25,9 @@ MEDIAN, DEVIATION = "decimal(19,5)", "decimal(21,6)"
 
 # The least spread that the model assumes, as a logarithm, so that scores stay finite.
 _MIN_SPREAD = 0.05
-# A payment far below the usual size puts less money at risk than one as far above it.
-_LOW_SIDE_WEIGHT = 0.5
+# A small payment or a refund puts little money at risk. However odd, it ranks below a payment of
+# ten times the usual size, so that a wave of refunds can't crowd those out of the review.
+_LOW_SIDE_CEILING = math.log(10)
 
 
 def deviation_baselines(payments: DataFrame, staging: Staging) -> DataFrame:
@@ -104,8 +105,9 @@ def score_sizes(payments: DataFrame, model: DataFrame) -> DataFrame:
     of_feed = model.where("company_id IS NULL").select("transaction_source", usual.alias("of_feed"))
     untrained = F.struct(F.lit(0.0).alias("centre"), F.lit(1.0).alias("spread"))
     best_known = F.coalesce("of_peers", "of_feed", untrained)
-    distance = (_log_size(F.col("amount_usd")) - best_known["centre"]) / best_known["spread"]
-    score = F.greatest(distance, -distance * _LOW_SIDE_WEIGHT)
+    above = _log_size(F.col("amount_usd")) - best_known["centre"]
+    below = F.tanh(-above / _LOW_SIDE_CEILING) * _LOW_SIDE_CEILING
+    score = F.greatest(above, below) / best_known["spread"]
     return (
         payments.join(of_peers, PEERS, "left")
         .join(of_feed, "transaction_source", "left")

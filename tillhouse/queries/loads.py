@@ -15,7 +15,7 @@ from tillhouse.jobs.fact_load import (
 )
 from tillhouse.jobs.progress import Run, Watermarks
 from tillhouse.jobs.summaries import refresh_revenue_summary
-from tillhouse.jobs.tenants import Tenancy, Tenant, deliver_to_tenants
+from tillhouse.jobs.tenants import Tenancy, Tenant, deliver_to_tenants, refresh_tenants
 from tillhouse.model import (
     CONTROL_NAMES,
     FACT,
@@ -33,6 +33,9 @@ from tillhouse.sources.tables import Lake
 
 REGIONS = ("AMER", "EMEA", "APAC", "LATAM")
 
+# A load of all history but its last day, and then the load of that day.
+HISTORY_AND_ONE_NIGHT = {"run-1": datetime(2025, 1, 31, 2), "run-2": None}
+
 
 def fact_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after a first load: each payment's latest version, its fee and its USD value."""
@@ -46,12 +49,10 @@ def fact_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return replay_loads(PaymentFeeds.read(spark, folder)).table(FACT).read()
 
 
-def fact_daily_delta_load(
-    spark: SparkSession, folder: str, last_night: datetime = datetime(2025, 1, 31, 2)
-) -> DataFrame:
+def fact_daily_delta_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after an ordinary night's load: one day of changes into all of history."""
-    schedule = {"run-1": last_night, "run-2": None}
-    return replay_loads(PaymentFeeds.read(spark, folder), schedule=schedule).table(FACT).read()
+    feeds = PaymentFeeds.read(spark, folder)
+    return replay_loads(feeds, schedule=HISTORY_AND_ONE_NIGHT).table(FACT).read()
 
 
 def fact_incremental_changed_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,13 +114,27 @@ def revenue_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def tenant_configured_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The payments as stored for one tenant per region, and a shared one for all the rest."""
-    lake = Lake.scratch(spark)
+    tenancy = _regional_tenants(Lake.scratch(spark))
+    fact = current_payments(PaymentFeeds.read(spark, folder))
+    deliver_to_tenants(fact, read_input(spark, folder, "company_profiles"), tenancy)
+    return tenancy.read(spark)
+
 
+def tenant_incremental_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenants' payments when a night's load is followed by a delivery of its days only."""
+    companies = read_input(spark, folder, "company_profiles")
+
+    def deliver(lake: Lake, batch_id: str) -> None:
+        refresh_tenants(lake, companies, _regional_tenants(lake), batch_id)
+
+    feeds = PaymentFeeds.read(spark, folder)
+    lake = replay_loads(feeds, after_load=deliver, schedule=HISTORY_AND_ONE_NIGHT)
+    return _regional_tenants(lake).read(spark)
+
+
+def _regional_tenants(lake: Lake) -> Tenancy:
     def tenant(name: str, *regions: str) -> Tenant:
         home = f"tenant_{name.lower()}"
         return Tenant(name, lake.catalog_schema(home), lake.folder(home), regions)
 
-    tenancy = Tenancy(tuple(tenant(region, region) for region in REGIONS), tenant("SHARED"))
-    fact = current_payments(PaymentFeeds.read(spark, folder))
-    deliver_to_tenants(fact, read_input(spark, folder, "company_profiles"), tenancy)
-    return tenancy.read(spark)
+    return Tenancy(tuple(tenant(region, region) for region in REGIONS), tenant("SHARED"))

@@ -243,6 +243,14 @@ LATEST_COMPANIES = """
         PARTITION BY company_id
         ORDER BY update_date DESC NULLS LAST, company_name, category, region) = 1"""
 
-TENANT_CONFIGURED_LOADS = f"""
-    SELECT if(region IN ('AMER', 'EMEA', 'APAC', 'LATAM'), region, 'SHARED') AS tenant, fact.*
-    FROM ({CURRENT_PAYMENTS}) fact LEFT JOIN ({LATEST_COMPANIES}) USING (company_id)"""
+
+def _by_tenant(fact: str) -> str:
+    return f"""
+    SELECT if(region IN ('AMER', 'EMEA', 'APAC', 'LATAM'), region, 'SHARED') AS tenant, paid.*
+    FROM (SELECT {FACT_VALUE_LIST} FROM ({fact})) paid
+    LEFT JOIN ({LATEST_COMPANIES}) USING (company_id)"""
+
+
+TENANT_CONFIGURED_LOADS = _by_tenant(CURRENT_PAYMENTS)
+
+TENANT_INCREMENTAL_DELIVERY = _by_tenant(FACT_DAILY_DELTA_LOAD)

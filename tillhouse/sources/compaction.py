@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -46,6 +47,8 @@ def compact(
     path: str,
     sizes: FileSizes = FileSizes(),
     files_per_pass: int = FILES_PER_PASS,
+    codec: str = "zstd",
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Merge each partition's small files until at most one is left. Larger files aren't read.
 
@@ -55,13 +58,33 @@ def compact(
     """
     if Location(spark, f"{path}/_spark_metadata").exists():
         raise ValueError(f"{path} belongs to a streaming file sink, whose log names every file")
-    for work in Location(spark, f"{path}/_compaction").children():
-        _exchange_files(spark, work)
+    finish_compaction(spark, path)
     # Tiny files are mostly footer, so merged files can come out small again.
     while groups := _plan_pass(data_files(spark, path), sizes, files_per_pass):
         work = f"{path}/_compaction/{uuid.uuid4().hex}"
-        _merge_files(spark, groups, work)
-        _exchange_files(spark, work)
+        merged = _merged_rows(spark, groups).sortWithinPartitions("merged_file", *sort_by)
+        merged.write.parquet(f"{work}/merged", partitionBy="merged_file", compression=codec)
+        Intent(spark, f"{path}/_compaction").record({"work": work, "groups": groups})
+        finish_compaction(spark, path)
+
+
+def finish_compaction(spark: SparkSession, path: str) -> None:
+    """Put merged files in the place of their originals, skipping moves that are already made."""
+
+    def exchange(number: int, files: list[str]) -> None:
+        kept = Location(spark, f"{plan['work']}/replaced/{number}")
+        kept.make_folder()
+        for file in files:
+            original = Location(spark, unquote(file))
+            if original.exists():
+                original.move_into(kept.path)
+        for merged in Location(spark, f"{plan['work']}/merged/merged_file={number}").children():
+            Location(spark, merged).move_into(unquote(files[0]).rpartition("/")[0])
+
+    intent = Intent(spark, f"{path}/_compaction")
+    if plan := intent.unfinished():
+        in_parallel(spark, *(partial(exchange, *group) for group in enumerate(plan["groups"])))
+        intent.finish()
 
 
 def _plan_pass(files: DataFrame, sizes: FileSizes, max_files: int) -> list[list[str]]:
@@ -82,35 +105,14 @@ def _plan_pass(files: DataFrame, sizes: FileSizes, max_files: int) -> list[list[
     return [[row.file for row in group] for _, group in groups]
 
 
-def _merge_files(spark: SparkSession, groups: list[list[str]], work: str) -> None:
-    """One job writes all merged files of a pass, each in a task of its own."""
+def _merged_rows(spark: SparkSession, groups: list[list[str]]) -> DataFrame:
+    """The rows of all groups, each in a task of its own and numbered by ``merged_file``."""
     members = [(file, number) for number, group in enumerate(groups) for file in group]
     paths = (literal_path(unquote(file)) for file, _ in members)
-    (
+    return (
         spark.read.parquet(*paths, mergeSchema=True)
         .withColumn("_file", F.col("_metadata.file_path"))
         .join(small_frame(spark, members, "_file string, merged_file int"), "_file")
         .drop("_file")
         .repartitionById(len(groups), "merged_file")
-        .write.parquet(f"{work}/merged", partitionBy="merged_file", compression="zstd")
     )
-    Intent(spark, work).record({"groups": groups})
-
-
-def _exchange_files(spark: SparkSession, work: str) -> None:
-    """Put each merged file in the place of its originals, skipping moves that are already made."""
-
-    def exchange(number: int, files: list[str]) -> None:
-        kept = Location(spark, f"{work}/replaced/{number}")
-        kept.make_folder()
-        for file in files:
-            original = Location(spark, unquote(file))
-            if original.exists():
-                original.move_into(kept.path)
-        for merged in Location(spark, f"{work}/merged/merged_file={number}").children():
-            Location(spark, merged).move_into(unquote(files[0]).rpartition("/")[0])
-
-    intent = Intent(spark, work)
-    if plan := intent.unfinished():
-        in_parallel(spark, *(partial(exchange, *group) for group in enumerate(plan["groups"])))
-        intent.finish()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, with_day_folders
 from tillhouse.operators.layout import gather_for_write
 from tillhouse.session import in_parallel, small_frame
+from tillhouse.sources.compaction import compact, finish_compaction
 from tillhouse.sources.files import Intent, Location, literal_path
 from tillhouse.sources.staging import new_folder
 
@@ -174,8 +175,14 @@ class Table:
         folder = f"{self.path}/{column}={batch}"
         rows.hint("rebalance").write.parquet(folder, "overwrite", compression=self.spec.codec)
 
+    def compact(self) -> None:
+        """Merge the small files that appends have left, keeping the table's codec and order."""
+        if self.recover().has_data():
+            compact(self.spark, self.path, codec=self.spec.codec, sort_by=self.spec.sort_by)
+
     def recover(self) -> Table:
-        """Finish a replacement that was stopped. Jobs call this before they rely on a table."""
+        """Finish a stopped replacement or compaction. Jobs do this before they rely on a table."""
+        finish_compaction(self.spark, self.path)
         if plan := self._intent.unfinished():
             self._copy_in(plan["days"])
             self._intent.finish()
@@ -256,7 +263,8 @@ class Table:
             self.append(rows)
             return
         self._refuse_if_unfinished()
-        self._typed(rows).write.mode("overwrite").parquet(self._pending)
+        rows = self._typed(rows.coalesce(1) if self.spec.single_file else rows)
+        rows.write.parquet(self._pending, mode="overwrite")
         self._intent.record({"days": days})
         self._copy_in(days)
         # Finished first, so that a half-deleted folder is never taken for a replacement.

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import with_hour_folders
 from tillhouse.functions.records import JSON_MICROSECONDS
+from tillhouse.operators.layout import task_slots
 from tillhouse.session import small_frame
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import DAY_FOLDERS, Lake
@@ -30,8 +31,7 @@ def ingest_events(
     lake: Lake, records: DataFrame, lookup_codes: DataFrame, every: str | None = DELIVERY_INTERVAL
 ) -> StreamingQuery:
     """Validate each record and write it, payload and all, as GZIP JSON by hour of arrival."""
-    # Rebalanced by hour, a batch is parsed evenly and gives files that are neither tiny nor huge.
-    hourly = with_hour_folders(records, "arrived_at").hint("rebalance", *_HOUR_FOLDERS)
+    hourly = with_hour_folders(_in_time_slices(records), "arrived_at")
     store = f"if(failed_rules = '', '{_VALID}', '{_DEAD_LETTERS}') AS store"
     placed = judge_events(hourly, lookup_codes).selectExpr(*hourly.columns, "failed_rules", store)
     writer = placed.writeStream.format("json").partitionBy(*_FOLDERS)
@@ -59,6 +59,16 @@ def follow_deliveries(lake: Lake, files_per_batch: int | None = None) -> DataFra
     return reader.json(_sink_folder(lake)).where(F.col("store") == _VALID).drop("failed_rules")
 
 
+def _in_time_slices(records: DataFrame) -> DataFrame:
+    """Cut a batch into one slice of equal size per core, in order of arrival.
+
+    All cores then share the parsing, whether the batch spans a minute or a week, and each writes to
+    few hours. Only the last key can split the copies of one record.
+    """
+    order = "arrived_at", "sequence_number", F.spark_partition_id()
+    return records.repartitionByRange(task_slots(records), *order)
+
+
 def _stored(lake: Lake, store: str) -> DataFrame:
     if not Location(lake.spark, _sink_folder(lake)).has_data():
         return small_frame(lake.spark, [], _STORED_SCHEMA)
