@@ -1,5 +1,6 @@
 """The incremental load, on cases that are worked out by hand."""
 
+import random
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -18,10 +19,12 @@ from tillhouse.model import (
     FACT,
     FACT_CHANGES,
     FACT_REJECTS,
+    FACT_VALUES,
     REPRICINGS,
     REVENUE_SUMMARY,
     WATERMARKS,
 )
+from tillhouse.plans.fact import current_payments
 from tillhouse.sources.tables import Table
 
 QUOTES = [
@@ -160,6 +163,24 @@ def test_a_load_that_stopped_is_simply_run_again(spark, lake, stop_at):
     assert not list(Path(lake.root).rglob("*.pending"))
 
 
+def test_loads_of_rows_that_arrive_in_order_add_up_to_one_full_load(spark, lake):
+    pick = random.Random(1).choice
+    ids, days = [f"T{number}" for number in range(300)], range(1, 31)
+
+    def payments():
+        currencies = ["USD", "EUR", "CHF"]
+        return [
+            payment(pick(ids), pick(days), pick(currencies), pick(days[:8]), version=pick(days))
+            for _ in range(250)
+        ]
+
+    details = [detail(pick(ids), fee=pick(days), version=pick(days)) for _ in range(200)]
+    sources = feeds(spark, payments(), payments(), details, QUOTES)
+    for cutoff in (january(12), january(30), None):
+        load_fact(lake, sources.as_seen_at(cutoff), "run")
+    assert rows(lake.table(FACT).read(), *FACT_VALUES) == rows(current_payments(sources))
+
+
 def test_repricing_changes_prices_once_and_nothing_else(spark, lake):
     card = [payment("euros", 10, "EUR"), payment("huge", 9 * 10**13, "EUR"), payment("dollars")]
     load_fact(lake, feeds(spark, card, quotes=[quote("EUR", "1", day=1)]), "run-1")

@@ -4,8 +4,9 @@ from unittest.mock import Mock, call, patch
 
 import pytest
 
-from tests.support import rows
-from tillhouse.jobs.steps import run_steps
+from tests.support import rows, table
+from tillhouse.jobs.inspection import lake_alarms, query_lake
+from tillhouse.jobs.steps import RetryPolicy, run_steps
 from tillhouse.model import EXECUTIONS, JOB_RUNS
 from tillhouse.plans.monitoring import execution_outcomes
 
@@ -27,3 +28,13 @@ def test_a_step_gets_three_attempts_and_a_later_call_resumes_at_it(lake):
         ("FAILED", "shaky", "down"),
         ("SUCCEEDED", None, None),
     ]
+
+
+def test_a_failed_step_shows_as_an_alarm_and_in_sql(spark, lake):
+    steps = {"bronze": Mock(), "silver": Mock(side_effect=OSError("down"))}
+    with pytest.raises(OSError):
+        run_steps(lake, "exec-1", steps, RetryPolicy(attempts=1))
+    alarms = lake_alarms(lake, table(spark, "query_log"))
+    assert rows(alarms, "signal", "subject", "cleared_at") == [("job_failures", "silver", None)]
+    question = f"SELECT failed_job, error_text FROM {lake.table(EXECUTIONS).name}"
+    assert rows(query_lake(lake, question)) == [("silver", "down")]

@@ -13,8 +13,8 @@ from tillhouse.config import Deployment
 from tillhouse.jobs.bronze import reprocess_days
 from tillhouse.jobs.daily import run_daily_batch
 from tillhouse.jobs.fact_load import LoadOptions, load_fact, refresh_fact_from_silver, reprice_fact
+from tillhouse.jobs.inspection import lake_alarms, query_lake
 from tillhouse.jobs.metrics import check_rules
-from tillhouse.jobs.serving import query_lake
 from tillhouse.jobs.silver import rebuild_from_bronze, refine_table
 from tillhouse.jobs.summaries import refresh_revenue_summary
 from tillhouse.jobs.tenants import refresh_tenants
@@ -244,6 +244,13 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(query_lake(Lake(spark, args.lake), args.statement), args.output)
 
 
+@_command("alarms", "--lake", "--inputs", "--output")
+def _alarms(spark: SparkSession, args: Namespace) -> None:
+    """Show the lake's alarms: those that are still on, and then the most recent."""
+    episodes = lake_alarms(Lake(spark, args.lake), read_input(spark, args.inputs, "query_log"))
+    _deliver(episodes.orderBy(episodes.cleared_at.desc_nulls_first(), "raised_at"), args.output)
+
+
 def _codes(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_input(spark, args.inputs, "lookup_codes")
 

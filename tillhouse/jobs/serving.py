@@ -1,4 +1,4 @@
-"""The serving tables that dashboards query, and SQL across them and the lake.
+"""The serving tables that dashboards query, and one view across them and the lake.
 
 Payments and customers are spread over the same buckets by customer, so they are grouped and joined
 by customer without a shuffle. Payments also have one partition per month, so that a refresh
@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import key_of, month_key
 from tillhouse.jobs.progress import ChangedDays
 from tillhouse.jobs.turns import CURATED, in_turn
-from tillhouse.model import BRONZE, DIM_CUSTOMER, FACT, REVENUE_SUMMARY, STAR
+from tillhouse.model import DIM_CUSTOMER, FACT, STAR
 from tillhouse.operators.layout import MEGABYTE, gather_for_write
-from tillhouse.plans.silver_sources import SILVER_TABLES
 from tillhouse.session import in_parallel
 from tillhouse.sources.compaction import data_files
 from tillhouse.sources.files import Location
@@ -118,14 +117,6 @@ def expose_history(lake: Lake, first_hot_day: date, view: str = "payment_history
     hot.unionByName(cold).createOrReplaceTempView(view)
 
 
-def query_lake(lake: Lake, sql: str) -> DataFrame:
-    """Answer SQL over the lake's files in place. Tables go by ``<layer>.<name>``."""
-    for spec in (BRONZE, *(table.spec for table in SILVER_TABLES), *STAR, REVENUE_SUMMARY):
-        if lake.table(spec).has_data():
-            lake.table(spec).register()
-    return lake.spark.sql(sql)
-
-
 def slice_fact(lake: Lake, first: date, last: date, sources: Collection[str]) -> DataFrame:
     """The stored payments of some sources on an inclusive range of days. No other day is read."""
     days = lake.table(FACT).read_between(key_of(first), key_of(last))

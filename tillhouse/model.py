@@ -375,3 +375,44 @@ RULE_RESULTS = TableSpec(
     ),
     key=("table_name", "rule_name", "batch_id"),
 )
+
+DELIVERIES = TableSpec(
+    "metrics",
+    "stream_deliveries",
+    (
+        Field("sequence_number", "bigint"),
+        Field("shard"),
+        Field("arrived_at", TIME),
+        Field("read_at", TIME),
+    ),
+    by_day="arrived_at",
+)
+
+STREAM_LAG = TableSpec(
+    "metrics",
+    "stream_lag",
+    (
+        Field("shard"),
+        Field("window_start", TIME),
+        Field("records", "bigint"),
+        Field("unread", "bigint"),
+        Field("max_lag_ms", "bigint"),
+        Field("alarm", "boolean"),
+    ),
+    key=("shard", "window_start"),
+    by_day="window_start",
+)
+
+STREAM_QUALITY = TableSpec(
+    "metrics",
+    "stream_quality",
+    (
+        Field("arrival_hour", TIME),
+        Field("rows_checked", "bigint"),
+        Field("rows_failed", "bigint"),
+        Field("rows_corrupt", "bigint"),
+        Field("score", "double"),
+        Field("alarm", "boolean"),
+    ),
+    key=("arrival_hour",),
+)

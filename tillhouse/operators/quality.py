@@ -140,6 +140,11 @@ def quality_scores(
         F.count_if(F.col("failed_rules") != "").alias("rows_failed"),
         *measures,
     )
+    return scored(counts, min_score)
+
+
+def scored(counts: DataFrame, min_score: float = MIN_QUALITY_SCORE) -> DataFrame:
+    """Add the ``score`` and ``alarm`` that follow from ``rows_checked`` and ``rows_failed``."""
     return counts.withColumns({"score": _pass_share(), "alarm": _pass_share() < min_score})
 
 

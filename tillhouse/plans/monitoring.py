@@ -20,7 +20,7 @@ QUERY_SLA_MS = 30_000
 # What one shard of the stream accepts.
 SHARD_BYTES_PER_SECOND = 1024 * 1024
 
-_HAS_FAILED = "outcome IN ('FAILED', 'TIMEOUT')"
+HAS_FAILED = "outcome IN ('FAILED', 'TIMEOUT')"
 
 
 def file_volume(files: DataFrame, history_days: int = 7, tolerance: float = 0.5) -> DataFrame:
@@ -153,15 +153,15 @@ def execution_outcomes(job_runs: DataFrame) -> DataFrame:
     return executions.withColumn("outcome", F.col("last.outcome")).selectExpr(
         "execution_id",
         f"""CASE WHEN outcome = 'SUCCEEDED' THEN 'succeeded'
-                 WHEN {_HAS_FAILED} THEN 'failed'
+                 WHEN {HAS_FAILED} THEN 'failed'
                  ELSE 'unfinished' END AS status""",
         "jobs",
         "attempts",
         "retries",
         "started_at",
         "last.ended_at",
-        f"if({_HAS_FAILED}, last.job_name, NULL) AS failed_job",
-        f"if({_HAS_FAILED}, last.error_text, NULL) AS error_text",
+        f"if({HAS_FAILED}, last.job_name, NULL) AS failed_job",
+        f"if({HAS_FAILED}, last.error_text, NULL) AS error_text",
     )
 
 
@@ -179,7 +179,7 @@ def job_health(job_runs: DataFrame, min_score: float = MIN_QUALITY_SCORE) -> Dat
         attempts.groupBy("job_name", business_date("started_at").alias("run_date"))
         .agg(
             F.count("*").alias("attempts"),
-            F.count_if(F.expr(_HAS_FAILED)).alias("failures"),
+            F.count_if(F.expr(HAS_FAILED)).alias("failures"),
             F.try_divide(reported("rows_passed"), reported("rows_checked")).alias("quality_score"),
         )
         .withColumn("failure_alarm", F.col("failures") > 0)

@@ -101,7 +101,8 @@ def transaction_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The payments more than ten median deviations from the median of their company and source."""
     staging = Staging(spark)
     priced = _staged_prices(fact_rows(spark, folder), staging).drop("transaction_date_sk")
-    flagged = far_from_baseline(priced, deviation_baselines(priced, staging))
+    # Staged, the baselines have a known size, and payments aren't shuffled to meet a few of them.
+    flagged = far_from_baseline(priced, staging.freeze(deviation_baselines(priced, staging)))
     baseline = (F.col(name).cast("double") for name in ("median_usd", "mad_usd"))
     return flagged.select(*priced.columns, *baseline, "score")
 

@@ -7,55 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import period_start, time_literal
-from tillhouse.model import TIME
+from tillhouse.model import DELIVERIES, STREAM_LAG, STREAM_QUALITY
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.quality import breaks, quality_scores
 from tillhouse.plans.monitoring import LAG_PERIOD_MINUTES, consumer_lag
 from tillhouse.sources.staging import Staging
-from tillhouse.sources.tables import Field, Lake, TableSpec
+from tillhouse.sources.tables import Lake
 from tillhouse.streaming.events import evenly, judge_events, start_batchwise
 
-DELIVERIES = TableSpec(
-    "metrics",
-    "stream_deliveries",
-    (
-        Field("sequence_number", "bigint"),
-        Field("shard"),
-        Field("arrived_at", TIME),
-        Field("read_at", TIME),
-    ),
-    by_day="arrived_at",
-)
-
-STREAM_LAG = TableSpec(
-    "metrics",
-    "stream_lag",
-    (
-        Field("shard"),
-        Field("window_start", TIME),
-        Field("records", "bigint"),
-        Field("unread", "bigint"),
-        Field("max_lag_ms", "bigint"),
-        Field("alarm", "boolean"),
-    ),
-    key=("shard", "window_start"),
-    by_day="window_start",
-)
-
-STREAM_QUALITY = TableSpec(
-    "metrics",
-    "stream_quality",
-    (
-        Field("arrival_hour", TIME),
-        Field("rows_checked", "bigint"),
-        Field("rows_failed", "bigint"),
-        Field("rows_corrupt", "bigint"),
-        Field("score", "double"),
-        Field("alarm", "boolean"),
-    ),
-    key=("arrival_hour",),
-)
-
 
 def watch_lag(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the lag per shard and five minutes up to date.
