@@ -34,7 +34,6 @@ from tillhouse.streaming.enrichment import (
     alert_on_anomalies,
     enrich_events,
 )
-from tillhouse.streaming.events import parse_events
 from tillhouse.streaming.ingest import dead_letters, delivered_records
 from tillhouse.streaming.merge import redrive_dead_letters
 from tillhouse.streaming.monitors import STREAM_LAG, STREAM_QUALITY, watch_lag, watch_quality
@@ -42,7 +41,7 @@ from tillhouse.streaming.monitors import STREAM_LAG, STREAM_QUALITY, watch_lag,
 
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The valid events as delivered to hourly Bronze folders, with their fields as text."""
-    delivered = parse_events(delivered_records(ingest_stream(Lake.scratch(spark), folder)))
+    delivered = delivered_records(ingest_stream(Lake.scratch(spark), folder))
     envelope = ("sequence_number", "shard", "arrived_at", "partition_path")
     return delivered.select(*envelope, "source_system", *PAYMENT_COLUMNS)
 

@@ -83,13 +83,15 @@ def alert_on_anomalies(
         *(F.when(F.col("source_system") == feed, tag) for feed, tag in SOURCE_TAGS.items())
     )
     payments = _priced_events(records, master).withColumn("transaction_source", source)
-    alerts = far_from_baseline(payments, lake.table(BASELINES).read())
+    baselines = lake.table(BASELINES).read()
 
     def store(batch: DataFrame, _: str) -> None:
+        alerts = far_from_baseline(batch, baselines).select(PAYMENT_ALERTS.columns)
         with Staging(lake.spark) as staging:
-            upsert(lake.table(PAYMENT_ALERTS), staging.freeze(batch.distinct()))
+            upsert(lake.table(PAYMENT_ALERTS), staging.freeze(alerts.distinct()))
 
-    return start_batchwise(alerts.select(PAYMENT_ALERTS.columns), store, lake, "alerts", every)
+    needed = [name for name in PAYMENT_ALERTS.columns if name in payments.columns]
+    return start_batchwise(payments.select(needed), store, lake, "alerts", every)
 
 
 def _priced_events(records: DataFrame, master: MasterData) -> DataFrame:

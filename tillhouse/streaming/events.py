@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.records import computed_once, json_fields
-from tillhouse.operators.quality import passes
 from tillhouse.plans.silver import Checks, judge
 from tillhouse.plans.silver_sources import EVENT_CHECKS
 from tillhouse.sources.files import literal_path
@@ -48,8 +47,8 @@ def parse_events(records: DataFrame) -> DataFrame:
 def judge_events(
     records: DataFrame, lookup_codes: DataFrame, checks: Checks = EVENT_CHECKS
 ) -> DataFrame:
-    """Each record with its payload's cleaned fields and its ``failed_rules``."""
-    return judge(parse_events(records), checks, lookup_codes).drop("original")
+    """Each record with its payload's cleaned fields, its ``original`` and its ``failed_rules``."""
+    return judge(parse_events(records), checks, lookup_codes)
 
 
 def valid_events(
@@ -57,7 +56,10 @@ def valid_events(
 ) -> DataFrame:
     """The judged records that break no rule. The ingest job keeps the others as dead letters."""
     judged = judge_events(evenly(records), lookup_codes, checks)
-    return judged.where(passes(checks.all_rules)).drop("failed_rules")
+    # Spark would compile a plain filter, the rules and whatever follows into one method, too long
+    # for the JVM to optimise. A generator that yields one row or none ends the method here.
+    once_if_valid = F.expr("explode(filter(array(failed_rules), names -> names = ''))")
+    return judged.withColumn("failed_rules", once_if_valid).drop("original", "failed_rules")
 
 
 def evenly(records: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Delivering the event stream to hourly Bronze folders, and its bad records to dead letters.
 
-Both stores are folders of one file sink, ``store=valid`` and ``store=dead_letters``. Each record
-is then parsed once, and a batch appears in both stores together and exactly once.
+Both stores are folders of one file sink, ``store=valid`` and ``store=dead_letters``, so a batch
+appears in both together and exactly once. Each record is stored with its payload as it was sent,
+and with the payment's fields as uncleaned text, so that no reader has to parse it again.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import with_hour_folders
 from tillhouse.functions.records import JSON_MICROSECONDS
 from tillhouse.operators.layout import task_slots
+from tillhouse.plans.silver_sources import EVENT_CHECKS
 from tillhouse.session import small_frame
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import DAY_FOLDERS, Lake
@@ -24,19 +26,21 @@ INGEST = "event_ingest"
 _VALID, _DEAD_LETTERS = "valid", "dead_letters"
 _HOUR_FOLDERS = (*DAY_FOLDERS, "hour")
 _FOLDERS = ("store", *_HOUR_FOLDERS)
-_STORED_SCHEMA = RECORD_SCHEMA + "".join(f", {name} string" for name in ("failed_rules", *_FOLDERS))
+_STORED_SCHEMA = RECORD_SCHEMA + "".join(
+    f", {name} string" for name in (*EVENT_CHECKS.text, "failed_rules", *_FOLDERS)
+)
 
 
 def ingest_events(
     lake: Lake, records: DataFrame, lookup_codes: DataFrame, every: str | None = DELIVERY_INTERVAL
 ) -> StreamingQuery:
     """Validate each record and write it, payload and all, as GZIP JSON by hour of arrival."""
-    hourly = with_hour_folders(_in_time_slices(records), "arrived_at")
     store = f"if(failed_rules = '', '{_VALID}', '{_DEAD_LETTERS}') AS store"
-    placed = judge_events(hourly, lookup_codes).selectExpr(*hourly.columns, "failed_rules", store)
-    writer = placed.writeStream.format("json").partitionBy(*_FOLDERS)
+    judged = judge_events(_in_time_slices(records), lookup_codes)
+    as_sent = judged.selectExpr("original.*", "failed_rules", store).drop("corrupt_record")
+    writer = with_hour_folders(as_sent, "arrived_at").writeStream.partitionBy(*_FOLDERS)
     writer = writer.options(path=_sink_folder(lake), compression="gzip", **JSON_MICROSECONDS)
-    return start(writer, lake, INGEST, every)
+    return start(writer.format("json"), lake, INGEST, every)
 
 
 def delivered_records(lake: Lake) -> DataFrame:
@@ -47,7 +51,7 @@ def delivered_records(lake: Lake) -> DataFrame:
 
 def dead_letters(lake: Lake) -> DataFrame:
     """The records that failed validation, unchanged, with their ``failed_rules``."""
-    return _stored(lake, _DEAD_LETTERS)
+    return _stored(lake, _DEAD_LETTERS).drop(*EVENT_CHECKS.text)
 
 
 def follow_deliveries(lake: Lake, files_per_batch: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.plans.silver_sources import CARD_PAYMENTS, EVENT_CHECKS, PAYMENT_
 from tillhouse.sources.inputs import arrived_between
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
-from tillhouse.streaming.events import parse_events, start_batchwise, valid_events
+from tillhouse.streaming.events import start_batchwise, valid_events
 from tillhouse.streaming.ingest import dead_letters, follow_deliveries
 
 MERGE_INTERVAL = "1 hour"
@@ -36,7 +36,7 @@ def merge_deliveries(
     ``after_batch`` is called with each batch id once that batch is merged, and before its progress
     is stored: the place to refresh what is derived from Silver.
     """
-    events = clean(parse_events(follow_deliveries(lake, files_per_batch)), EVENT_CHECKS)
+    events = clean(follow_deliveries(lake, files_per_batch), EVENT_CHECKS)
     return _merge(lake, events, "silver_merge", every, after_batch)
 
 
