@@ -1,5 +1,7 @@
 """Tokens, personas and tenants. The people and secrets here are made up."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tests.support import (
@@ -18,6 +20,7 @@ from tillhouse.plans.access import STANDARD_POLICY, persona_view
 from tillhouse.plans.fact import current_payments
 from tillhouse.queries import access, access_sql
 from tillhouse.session import small_frame
+from tillhouse.sources.tables import Table
 
 
 @pytest.mark.parametrize(
@@ -99,5 +102,9 @@ def test_a_refresh_follows_changed_days_companies_and_tenants(spark, lake, tenan
     load_fact(lake, feeds(spark, [*card, payment("T2", version=3)]), "run-2")
     assert refresh("AMER") == [("west", "T1"), ("west", "T2")]
     assert files < data_files(west.location)
+
+    with patch.object(Table, "overwrite", side_effect=OSError), pytest.raises(OSError):
+        refresh("EMEA")
+    assert refresh("AMER") == [("west", "T1"), ("west", "T2")]
     assert refresh("EMEA") == [("rest", "T1"), ("rest", "T2")]
     assert refresh("EMEA", fallback="new") == [("new", "T1"), ("new", "T2")]

@@ -65,6 +65,13 @@ def test_a_batch_whose_progress_was_lost_is_not_delivered_twice(lake):
     assert all(file.endswith(".json.gz") for file in files)
 
 
+def test_a_batch_within_one_hour_is_shared_by_all_cores(spark, lake):
+    deliver(lake, *(record(number, payment_text(f"T{number}")) for number in range(500)))
+    files = data_files(lake.folder("bronze", "events"))
+    assert len(files) == spark.sparkContext.defaultParallelism
+    assert delivered_records(lake).select("transaction_id").distinct().count() == 500
+
+
 def test_a_merge_that_starts_before_any_delivery_picks_up_later_ones(lake):
     merge = merge_deliveries(lake, every="1 second")
     try:
