@@ -123,6 +123,12 @@ def test_time_arithmetic_ignores_the_clock_change_in_the_session_zone(spark):
     ]
 
 
+@pytest.mark.parametrize("text", ["2025-01-29T22:00", "2025-01-30T00:00+02:00"])
+def test_a_time_means_utc_unless_it_names_its_zone(spark, text):
+    literal = dates.time_literal(datetime.fromisoformat(text))
+    assert evaluate(spark, literal, [""]) == [datetime(2025, 1, 29, 22)]
+
+
 @pytest.mark.parametrize(
     ("kind", "masked"),
     [

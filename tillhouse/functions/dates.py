@@ -28,6 +28,8 @@ def keys_between(first: date, last: date) -> list[int]:
 
 def time_literal(moment: datetime) -> Column:
     """A zone-free timestamp literal; ``F.lit`` would apply the local time zone."""
+    if moment.tzinfo:
+        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
