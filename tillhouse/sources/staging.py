@@ -31,15 +31,18 @@ class Staging:
         self._spark = spark
         self._folder = new_folder(spark, "staging")
 
-    def freeze(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    def freeze(
+        self, rows: DataFrame, split_by: str | None = None, codec: str | None = None
+    ) -> DataFrame:
         """Write ``rows`` out and read them back.
 
         Every later step then sees the same rows, even if their source changes or executors are
         lost. Spark also learns their real size, and broadcasts them only if that is small. With
-        ``split_by``, a step that filters on that column reads only its own share.
+        ``split_by``, a step that filters on that column reads only its own share. A ``codec``
+        replaces the session's compression.
         """
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=split_by)
+        rows.write.parquet(path, partitionBy=split_by, compression=codec)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def freeze_all(self, frames: Iterable[DataFrame]) -> list[DataFrame]:
