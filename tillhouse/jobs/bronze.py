@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import keys_between, time_literal
 from tillhouse.jobs.progress import Run
-from tillhouse.jobs.turns import RAW, in_turn
 from tillhouse.model import BRONZE, INGESTED_FILES
 from tillhouse.plans.bronze import bronze_rows
 from tillhouse.sources.landing import UPLOAD, Uploads
@@ -22,7 +21,6 @@ def unprocessed_files(lake: Lake, uploads: Uploads) -> DataFrame:
     return uploads.files().join(lake.table(INGESTED_FILES).recover().read(), UPLOAD, "left_anti")
 
 
-@in_turn(RAW)
 def ingest_new_files(lake: Lake, uploads: Uploads, batch_id: str) -> None:
     """Append the uploads that no earlier run has stored, whichever day they arrived on.
 
@@ -47,7 +45,6 @@ def ingest_new_files(lake: Lake, uploads: Uploads, batch_id: str) -> None:
         lake.table(INGESTED_FILES).append(_with_lineage(files, run))
 
 
-@in_turn(RAW)
 def reprocess_days(lake: Lake, uploads: Uploads, first: date, last: date, batch_id: str) -> None:
     """Replace the Bronze rows of an inclusive range of arrival days from all files of those days.
 

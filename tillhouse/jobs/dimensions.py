@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.turns import CURATED, DIMENSION_REBUILD, in_turn
 from tillhouse.model import (
     DIM_COMPANY,
     DIM_CURRENCY,
@@ -40,7 +39,6 @@ def store_dimension(lake: Lake, spec: TableSpec, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
-@in_turn(DIMENSION_REBUILD)
 def build_dimensions(lake: Lake, master: MasterData, payments: DataFrame) -> None:
     """Rebuild the dimensions side by side. ``payments`` tells which currencies are in use.
 
@@ -79,7 +77,6 @@ def read_star(lake: Lake) -> DataFrame:
     return star_join(*(lake.table(spec).read() for spec in STAR))
 
 
-@in_turn(CURATED)
 def upsert_customers(lake: Lake, delivery: DataFrame, batch_id: str) -> None:
     """Apply a delivery of profiles to the customer dimension that has surrogate keys.
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.bronze import unprocessed_files
-from tillhouse.jobs.turns import RAW, in_turn
 from tillhouse.model import BRONZE, RECORD_COLUMNS, UPLOAD_FIELDS
 from tillhouse.plans.bronze import discovered_fields, field_statistics
 from tillhouse.sources.landing import Uploads
@@ -22,7 +21,6 @@ from tillhouse.sources.tables import Lake, create_schema, sql_string
 MAX_VIEW_COLUMNS = 1000
 
 
-@in_turn(RAW)
 def discover_schemas(lake: Lake, uploads: Uploads) -> DataFrame:
     """Examine the uploads that Bronze doesn't have yet, and return all fields known so far.
 

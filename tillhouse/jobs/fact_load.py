@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.jobs.progress import Extract, Run, Watermarks, log_changed_days
-from tillhouse.jobs.turns import CURATED, in_turn
 from tillhouse.jobs.warehouse import set_up_warehouse
 from tillhouse.model import (
     BEGINNING,
@@ -68,7 +67,6 @@ def tracked_feeds(feeds: PaymentFeeds) -> dict[str, DataFrame]:
     return dict(zip(CONTROL_NAMES, (feeds.card, feeds.account, feeds.details)))
 
 
-@in_turn(CURATED)
 def load_fact(
     lake: Lake, feeds: PaymentFeeds, batch_id: str, options: LoadOptions = LoadOptions()
 ) -> None:
@@ -98,7 +96,6 @@ def load_fact(
     marks.advance(extracts, run)
 
 
-@in_turn(CURATED)
 def refresh_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> None:
     """Rebuild the payments whose Silver rows were written since the last refresh.
 
@@ -146,7 +143,6 @@ def preview_rejects(lake: Lake, feeds: PaymentFeeds, batch_id: str) -> None:
     lake.table(FACT_REJECTS).replace_batch(_stamped(rejects, Run(batch_id)), "preview")
 
 
-@in_turn(CURATED)
 def reprice_fact(lake: Lake, quotes: DataFrame, batch_id: str) -> None:
     """Price stored payments again after late or corrected quotes, and log what that changed.
 

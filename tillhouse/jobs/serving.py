@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_of, month_key
 from tillhouse.jobs.progress import ChangedDays
-from tillhouse.jobs.turns import CURATED, in_turn
 from tillhouse.model import DIM_CUSTOMER, FACT, STAR
 from tillhouse.operators.layout import MEGABYTE, gather_for_write
 from tillhouse.session import in_parallel
@@ -70,7 +69,6 @@ def load_serving_tables(
     in_parallel(lake.spark, *(partial(load, spec) for spec in tables))
 
 
-@in_turn(CURATED)
 def refresh_serving_tables(lake: Lake, batch_id: str, tables: Collection[TableSpec] = STAR) -> None:
     """Reload the dimensions, and those months of the fact that changed since the last refresh.
 

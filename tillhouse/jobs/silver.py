@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import business_date, time_literal, utc_now
 from tillhouse.jobs.progress import Run, Watermarks, log_changed_days
-from tillhouse.jobs.turns import CURATED, RAW, in_turn
 from tillhouse.model import BRONZE, INGESTED_FILES
 from tillhouse.operators.merge import Replacement, plan_newest_wins, union_all
 from tillhouse.operators.quality import split_quarantine
@@ -38,8 +37,6 @@ BATCH, STREAM = "batch", "stream"
 _INGESTED = "ingestion_timestamp"
 
 
-@in_turn(RAW)
-@in_turn(CURATED)
 def refine_uploads(
     lake: Lake, lookup_codes: DataFrame, batch_id: str, config: SilverConfig = UPLOADS
 ) -> None:
@@ -51,7 +48,6 @@ def refine_uploads(
     backlog.mark_as_handled(batch_id)
 
 
-@in_turn(CURATED)
 def refine_table(
     lake: Lake,
     rows: DataFrame,
@@ -77,8 +73,6 @@ def refine_table(
     marks.advance(extracts, Run(batch_id))
 
 
-@in_turn(RAW)
-@in_turn(CURATED)
 def rebuild_from_bronze(
     lake: Lake, lookup_codes: DataFrame, batch_id: str, config: SilverConfig = UPLOADS
 ) -> None:

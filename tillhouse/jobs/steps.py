@@ -12,7 +12,6 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
-from tillhouse.jobs.turns import RUN_LOG, in_turn
 from tillhouse.model import EXECUTIONS, JOB_RUNS
 from tillhouse.session import small_frame
 from tillhouse.sources.tables import Lake, TableSpec
@@ -82,12 +81,10 @@ def _attempt(
             return
 
 
-@in_turn(RUN_LOG)
 def _earlier_attempts(lake: Lake, execution_id: str) -> list[Row]:
     logged = lake.table(JOB_RUNS).recover().read().where(F.col("execution_id") == execution_id)
     return logged.select("job_name", "outcome").collect()
 
 
-@in_turn(RUN_LOG)
 def _record(lake: Lake, log: TableSpec, *entry: object) -> None:
     lake.table(log).append(small_frame(lake.spark, [entry], log.schema))

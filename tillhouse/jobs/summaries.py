@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs.progress import ChangedDays
 from tillhouse.jobs.silver import silver_payments
-from tillhouse.jobs.turns import CURATED, in_turn
 from tillhouse.model import FACT, LIVE_REVENUE, REVENUE_SUMMARY
 from tillhouse.plans.pricing import price_in_usd
 from tillhouse.plans.revenue import daily_revenue
@@ -37,7 +36,6 @@ def refresh_live_revenue(lake: Lake, quotes: DataFrame, batch_id: str) -> None:
     _refresh(lake, LIVE_REVENUE, [table.spec for table in PAYMENT_TABLES], summarise, batch_id)
 
 
-@in_turn(CURATED)
 def _refresh(
     lake: Lake,
     summary: TableSpec,

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.progress import ChangedDays
-from tillhouse.jobs.turns import CURATED, in_turn
 from tillhouse.model import FACT, FACT_VALUE_FIELDS
 from tillhouse.operators.merge import Replacement, compare_rows, union_all
 from tillhouse.plans.dimensions import latest_companies
@@ -75,7 +74,6 @@ def deliver_to_tenants(fact: DataFrame, company_profiles: DataFrame, tenancy: Te
     _deliver(fact, _owners(company_profiles, tenancy), tenancy, days=None)
 
 
-@in_turn(CURATED)
 def refresh_tenants(
     lake: Lake, company_profiles: DataFrame, tenancy: Tenancy, batch_id: str
 ) -> None:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from tillhouse.jobs.progress import changed_days_log
-from tillhouse.jobs.turns import CURATED, RAW, RUN_LOG, turn
 from tillhouse.model import (
     BRONZE,
+    DELIVERIES,
     EXECUTIONS,
     FACT,
     INGESTED_FILES,
@@ -16,19 +16,17 @@ from tillhouse.model import (
 from tillhouse.plans.silver_sources import SILVER_TABLES
 from tillhouse.sources.tables import Lake
 
-_CHANGE_LOGS = [changed_days_log(spec) for spec in (FACT, *(t.spec for t in SILVER_TABLES))]
+_MERGED_TABLES = (FACT, *(table.spec for table in SILVER_TABLES))
 
-# The tables that gain files with every run, by the turn that their writers take.
-_APPENDED_TABLES = {
-    RAW: (BRONZE, INGESTED_FILES, UPLOAD_FIELDS),
-    CURATED: (FACT, LOAD_HISTORY, *_CHANGE_LOGS),
-    RUN_LOG: (JOB_RUNS, EXECUTIONS),
-}
+# The tables that gain files with every run.
+_APPENDED_TABLES = (
+    *(BRONZE, INGESTED_FILES, UPLOAD_FIELDS),
+    *(*_MERGED_TABLES, *map(changed_days_log, _MERGED_TABLES)),
+    *(LOAD_HISTORY, JOB_RUNS, EXECUTIONS, DELIVERIES),
+)
 
 
 def compact_lake(lake: Lake) -> None:
-    """Merge the small files of the tables that jobs append to. Jobs can run between tables."""
-    for area, tables in _APPENDED_TABLES.items():
-        for spec in tables:
-            with turn(lake, area):
-                lake.table(spec).compact()
+    """Merge the small files of the tables that jobs append to, while none of those jobs runs."""
+    for spec in _APPENDED_TABLES:
+        lake.table(spec).compact()

@@ -305,7 +305,8 @@ def create_schema(spark: SparkSession, name: str, folder: str) -> None:
 class Lake:
     """One deployment: tables live at ``root/layer/name`` and are known as ``layer.name``.
 
-    ``prefix`` goes before the layer in the catalog, so that several lakes can share one.
+    ``prefix`` goes before the layer in the catalog, so that several lakes can share one. Nothing
+    here locks a table: the scheduler must let only one job at a time write to it.
     """
 
     spark: SparkSession

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.silver import STREAM, merge_valid_rows
-from tillhouse.jobs.turns import CURATED, in_turn
 from tillhouse.plans.silver import Checks, clean
 from tillhouse.plans.silver_sources import CARD_PAYMENTS, EVENT_CHECKS, PAYMENT_TABLES
 from tillhouse.sources.inputs import arrived_between
@@ -75,7 +74,6 @@ def _merge(
     return start_batchwise(events.select(_PAYMENT_FIELDS), merge, lake, consumer, every)
 
 
-@in_turn(CURATED)
 def _merge_batch(lake: Lake, events: DataFrame, batch_id: str) -> None:
     with Staging(lake.spark) as staging:
         valid = staging.freeze(events.select(_PAYMENT_FIELDS))
