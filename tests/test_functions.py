@@ -55,6 +55,13 @@ def test_json_numbers_keep_their_spelling_and_the_last_repeat_wins(spark):
     assert evaluate(spark, json_fields(F.col("value")), cases) == list(cases.values())
 
 
+def test_values_stay_as_written_however_deep_one_is_nested(spark):
+    deep = '[{"a": ' * 50 + '1.50, "b": "]},:"' + "}]" * 50
+    line = f'{{"app": {deep} , "amount":12345678.90,"fee":14.60}}'
+    expected = {"app": deep, "amount": "12345678.90", "fee": "14.60"}
+    assert evaluate(spark, json_fields(F.col("value")), [line]) == [expected]
+
+
 def test_anything_but_one_json_object_is_corrupt(spark):
     # Made-up broken lines.
     lines = ["", "null", "[]", '[{"a":1}]', '"a"', '{"a":1', '{"a":1}x', "{}{}", "{},{}", "{}]"]

@@ -18,7 +18,9 @@ JSON_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER_MEMBER = r":(\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}])"
-_VERBATIM_DEPTH = 16
+# Everything up to and including the next bracket, comma or colon that is not in a string.
+_JSON_PIECE = rf'(?:{_JSON_STRING}|[^"{{}}\[\],:]++)*+[{{}}\[\],:]'
+_SCAN_FIELDS = ("depth", "read", "start", "texts")
 _END_MARK = secrets.token_hex(8)
 
 # One RFC 4180 field: quoted, with doubled quotes inside, or bare.
@@ -29,7 +31,7 @@ def json_fields(line: Column, needed: Collection[str] | None = None) -> Column:
     """The top-level fields of a line, or null unless the line is exactly one JSON object.
 
     Strings are unescaped, nulls are null and every other value is the text as written. Nested
-    values may be respelled in fields that are not ``needed``, and beyond 16 levels of nesting.
+    values may be respelled only in fields that are not ``needed``.
 
     Most lines just need their numbers put in quotes. That can break a line but never mend one, so
     lines that it breaks, and those with nested values or repeated names, are read the slow way.
@@ -119,24 +121,36 @@ def _verbatim_fields(line: Column) -> Column:
     """Takes names and strings from the parser, and all other values from the text itself."""
 
     def as_written(parsed: Column, written: Column) -> Column:
-        return F.when(parsed.isNotNull() & (written != ""), written).otherwise(parsed)
+        return F.when(parsed.isNotNull() & ~written.startswith('"'), written).otherwise(parsed)
 
     def fields(record: Column) -> Column:
-        written = F.regexp_extract_all(line, F.lit(_json_member_pattern()), 1)
-        values = F.zip_with(F.map_values(record), written, as_written)
+        values = F.zip_with(F.map_values(record), _member_texts(line), as_written)
         return F.when(record.isNotNull(), named_values(F.map_keys(record), values))
 
     return _once(_one_object(line), fields)
 
 
-def _json_member_pattern() -> str:
-    """Matches each top-level member of a valid object and captures its value, unless a string."""
-    flat = rf'{_JSON_STRING}|[^"{{}}\[\]]++'
-    nested = rf"[{{\[](?:{flat})*+[}}\]]"
-    for _ in range(_VERBATIM_DEPTH - 1):
-        nested = rf"[{{\[](?:{flat}|{nested})*+[}}\]]"
-    value = rf"(?:{_JSON_STRING}|({nested}|[-+.\w]++))"
-    return rf"\G\s*+[{{,]\s*+{_JSON_STRING}\s*+:\s*+{value}"
+def _member_texts(line: Column) -> Column:
+    """The text of each top-level value of a valid object, found by counting brackets."""
+
+    def scanned(depth: Column, read: Column, start: Column, texts: Column) -> Column:
+        return F.struct(*map(Column.alias, (depth, read, start, texts), _SCAN_FIELDS))
+
+    def step(state: Column, piece: Column) -> Column:
+        depth, read, start, texts = (state[name] for name in _SCAN_FIELDS)
+        mark, read = F.substring(piece, -1, 1), read + F.length(piece)
+        text = F.btrim(F.substring(line, start, read - start), F.lit(" \t\r\n"))
+        ends_value = (depth == 1) & (start > 0) & mark.isin(",", "}")
+        return scanned(
+            depth + mark.isin("{", "[").cast("int") - mark.isin("}", "]").cast("int"),
+            read,
+            F.when((depth == 1) & (mark == ":"), read + 1).otherwise(start),
+            F.when(ends_value, F.concat(texts, F.array(text))).otherwise(texts),
+        )
+
+    pieces = F.regexp_extract_all(line, F.lit(_JSON_PIECE), 0)
+    nothing_yet = scanned(*[F.lit(0)] * 3, F.array().cast("array<string>"))
+    return F.aggregate(pieces, nothing_yet, step)["texts"]
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
