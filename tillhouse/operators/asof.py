@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.layout import in_one_task_if_tiny
 
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_FILLED_DAYS = 31
+
+_LAST_DAY = 2**31 - 1
 
 
 def asof_join(
@@ -22,28 +25,30 @@ def asof_join(
 
     Of series rows with the same time, the greatest counts. ``rows`` may be a stream.
 
-    The series is filled in to one row per calendar day, which turns the search into an equi-join:
-    the large side is neither sorted nor compared with ranges. The filled series is broadcast if
-    its keys times its span in days stay within ``max_broadcast_rows``, and shuffled otherwise.
+    Each value holds for a range of days. Short ranges, which are nearly all, are filled in day by
+    day, which turns the search into an equi-join. The few long ones are compared as ranges, so a
+    date in year 1 or 9999 costs one row. Both tables are broadcast if together they stay within
+    ``max_broadcast_rows``, and shuffled otherwise.
     """
     values = ", ".join([series_time, *series.drop(by, series_time).columns])
     known = in_one_task_if_tiny(series).where(f"{by} IS NOT NULL AND {series_time} IS NOT NULL")
-    points = known.selectExpr(
-        by, f"unix_date(date({series_time})) AS _from", f"struct({values}) AS _point"
+    first_day = f"bigint(unix_date(date({series_time}))) AS _from"
+    points = known.selectExpr(f"{by} AS _by", first_day, f"struct({values}) AS _point")
+    until = f"nvl(lead(_from) OVER (PARTITION BY _by ORDER BY _from) - 1, {_LAST_DAY}) AS _until"
+    ranges = points.groupBy("_by", "_from").agg(F.max("_point").alias("_point"))
+    ranges = ranges.selectExpr("*", until)
+    is_short = f"_until - _from < {MAX_FILLED_DAYS}"
+    (size,) = ranges.selectExpr(f"nvl(sum(if({is_short}, _until - _from + 1, 1)), 0)").first()
+    strategy = "broadcast" if size <= max_broadcast_rows else "merge"
+
+    filled = ranges.where(is_short).selectExpr(
+        f"_by AS {by}", "explode(sequence(_from, _until)) AS _day", "_point AS _filled"
     )
-    last_day, filled_rows = points.selectExpr(
-        "nvl(max(_from), 0)", f"nvl(count(DISTINCT {by}) * (max(_from) - min(_from) + 1), 0)"
-    ).first()
-
-    until = f"nvl(lead(_from) OVER (PARTITION BY {by} ORDER BY _from) - 1, {last_day}) AS _until"
-    filled = (
-        points.groupBy(by, "_from")
-        .agg(F.max("_point").alias("_point"))
-        .selectExpr("*", until)
-        .selectExpr(by, "explode(sequence(_from, _until)) AS _day", "_point.*")
+    in_range = F.expr(f"{by} = _by AND _filled IS NULL AND _from <= _day AND _day <= _until")
+    return (
+        rows.withColumn("_day", F.unix_date(day).cast("bigint"))
+        .join(filled.hint(strategy), [by, "_day"], "left")
+        .join(ranges.where(f"NOT {is_short}").hint(strategy), in_range, "left")
+        .withColumn("_found", F.coalesce("_filled", "_point"))
+        .select(*rows.columns, "_found.*")
     )
-    strategy = "broadcast" if filled_rows <= max_broadcast_rows else "merge"
-    # Nothing changes after the series ends, so later days look up its last day.
-    lookup_day = F.when(F.unix_date(day) > last_day, last_day).otherwise(F.unix_date(day))
-    joined = rows.withColumn("_day", lookup_day).join(filled.hint(strategy), [by, "_day"], "left")
-    return joined.drop("_day")
