@@ -166,6 +166,25 @@ def test_refunds_rank_below_extreme_payments_but_above_ordinary_ones(spark, stag
     assert [usd for _, usd in ranked] == [12, 0, -9000, 300]
 
 
+def test_an_outsized_payment_in_a_wide_feed_outranks_everything_in_a_tight_one(spark, staging):
+    def payments(*content):
+        schema = "company_id string, transaction_source string, amount_usd decimal(18,4)"
+        return small_frame(spark, [(*group, Decimal(usd)) for *group, usd in content], schema)
+
+    history = [("K1", "CARD", 100)] * 11 + [("K1", "ACCOUNT", 5**power) for power in range(11)]
+    new = [("K1", "CARD", 200), ("K2", "CARD", 10**9), ("K1", "ACCOUNT", 30 * 5**5)]
+    scored = score_sizes(payments(*new), fit_size_model(payments(*history), staging))
+    assert [row[1:] for row in rows(scored, "anomaly_score", *scored.columns[:3])] == new
+
+
+def test_close_but_distinct_customers_fill_all_five_segments(spark):
+    customers = spark.range(90).selectExpr(
+        "id % 3 + 1 AS payments", "100 * (id % 3 + 1) + id / 1e4 AS average_usd", "1D AS card_share"
+    )
+    found = rows(assign_segments(customers, fit_segments(customers)), "cluster_id")
+    assert len(set(found)) == 5
+
+
 def test_segments_are_tight_clusters_of_behaviour(spark, sample_folder):
     result = reports.customer_segment_clusters(spark, sample_folder).toArrow()
     behaviour = f"""SELECT customer_id, count(*) AS payments,

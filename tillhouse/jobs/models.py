@@ -28,7 +28,7 @@ BASELINES = TableSpec(
 SIZE_MODEL = TableSpec(
     "models",
     "payment_sizes",
-    (*map(Field, PEERS), Field("centre", "double"), Field("spread", "double")),
+    (*map(Field, PEERS), *(Field(name, "double") for name in ("median_usd", "centre", "spread"))),
 )
 
 SEGMENT_MODEL = TableSpec(

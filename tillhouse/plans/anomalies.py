@@ -25,9 +25,11 @@ MEDIAN, DEVIATION = "decimal(19,5)", "decimal(21,6)"
 
 # The least spread that the model assumes, as a logarithm, so that scores stay finite.
 _MIN_SPREAD = 0.05
-# A small payment or a refund puts little money at risk. However odd, it ranks below a payment of
-# ten times the usual size, so that a wave of refunds can't crowd those out of the review.
-_LOW_SIDE_CEILING = math.log(10)
+# A payment of over this many times its peers' median outranks all others, whatever the spread of
+# its feed. So neither a wave of refunds nor small moves in a tight feed can crowd it out.
+_OUTSIZED = 10
+# All other payments score below that. This many spreads take them half of the way.
+_HALFWAY_SPREADS = 4
 
 
 def deviation_baselines(payments: DataFrame, staging: Staging) -> DataFrame:
@@ -80,7 +82,8 @@ def fit_size_model(training: DataFrame, staging: Staging) -> DataFrame:
     def centres(by: list[str], min_rows: int) -> DataFrame:
         has_history = F.col("value_count") >= min_rows
         medians = _medians(training, by, "amount_usd", staging).where(has_history)
-        return medians.select(*by, _log_size(F.col("quantile")).alias("centre"))
+        median = F.col("quantile").cast("double").alias("median_usd")
+        return medians.select(*by, median, _log_size(F.col("quantile")).alias("centre"))
 
     known = staging.freeze(
         centres(PEERS, MIN_PEERS).unionByName(centres([feed], 1), allowMissingColumns=True)
@@ -99,15 +102,22 @@ def fit_size_model(training: DataFrame, staging: Staging) -> DataFrame:
 
 
 def score_sizes(payments: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``: how many spreads a payment lies from its usual size in ``model``."""
+    """Add ``anomaly_score``, which can be compared across companies and feeds.
+
+    An outsized payment scores the logarithm of its ratio to its peers' median. Any other scores
+    less, by how many spreads it lies from its usual size in ``model``.
+    """
     usual = F.struct("centre", "spread")
-    of_peers = model.where("company_id IS NOT NULL").select(*PEERS, usual.alias("of_peers"))
+    of_peers = model.where("company_id IS NOT NULL")
+    of_peers = of_peers.select(*PEERS, "median_usd", usual.alias("of_peers"))
     of_feed = model.where("company_id IS NULL").select("transaction_source", usual.alias("of_feed"))
     untrained = F.struct(F.lit(0.0).alias("centre"), F.lit(1.0).alias("spread"))
     best_known = F.coalesce("of_peers", "of_feed", untrained)
-    above = _log_size(F.col("amount_usd")) - best_known["centre"]
-    below = F.tanh(-above / _LOW_SIDE_CEILING) * _LOW_SIDE_CEILING
-    score = F.greatest(above, below) / best_known["spread"]
+    spreads = F.abs(_log_size(F.col("amount_usd")) - best_known["centre"]) / best_known["spread"]
+    times = F.expr("if(median_usd > 0, amount_usd / median_usd, NULL)")
+    score = F.when(times > _OUTSIZED, F.log(times)).otherwise(
+        math.log(_OUTSIZED) * spreads / (spreads + _HALFWAY_SPREADS)
+    )
     return (
         payments.join(of_peers, PEERS, "left")
         .join(of_feed, "transaction_source", "left")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,11 +15,10 @@ from tillhouse.functions.money import ratio, total
 SEGMENTS = 5
 
 _FEATURES = ("ln(payments)", "ln(average_usd)", "card_share")
-_CUSTOMERS_PER_TASK = 1_000_000
+_CUSTOMERS_PER_TASK, _MIN_TASKS = 250_000, 8
+_MAX_ITERATIONS = 40
 # Sums of doubles depend on their order in the last digits. Rounding keeps models repeatable.
 _DIGITS = 9
-# Grid cells are a hundredth of a standard deviation wide.
-_GRID_DIGITS = 2
 
 
 @dataclass(frozen=True)
@@ -55,8 +54,8 @@ def customer_behaviour(fact: DataFrame) -> DataFrame:
 def fit_segments(behaviour: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> SegmentModel:
     """Cluster all customers by k-means. ``behaviour`` is read repeatedly, so it should be staged.
 
-    Customers are first counted per cell of a fine grid, and k-means iterates over the weighted
-    cells, whose number hardly grows with the customers.
+    Customers who behave exactly alike are one weighted point. If there are enough different points,
+    every segment gets some.
     """
     customers, means, deviations = behaviour.agg(
         F.count("*"),
@@ -64,26 +63,30 @@ def fit_segments(behaviour: DataFrame, segments: int = SEGMENTS, seed: int = 1)
         F.array(*(F.expr(f"nvl(round(stddev_pop({x}), {_DIGITS}), 0)") for x in _FEATURES)),
     ).first()
     scaled = SegmentModel(means, deviations, centres=[]).scaled_features()
-    cell = F.array(*(F.round(feature, _GRID_DIGITS) for feature in scaled))
-    cells = behaviour.groupBy(cell.alias("point")).count()
+    points = behaviour.groupBy(F.array(*scaled).alias("point")).count()
 
-    few = [row.point for row in cells.take(segments + 1)]
+    few = [row.point for row in points.take(segments + 1)]
     if len(few) <= segments:
         return SegmentModel(means, deviations, sorted(few) or [[0.0] * len(_FEATURES)])
 
     # The first centres are drawn partition by partition, so the layout must follow from the data.
     points = (
-        cells.repartition(math.ceil(customers / _CUSTOMERS_PER_TASK), "point")
+        points.repartition(max(math.ceil(customers / _CUSTOMERS_PER_TASK), _MIN_TASKS), "point")
         .sortWithinPartitions("point")
         .select(array_to_vector(F.col("point")).alias("features"), "count")
     )
-    fitted = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, weightCol="count").fit(points)
+    settings = {"maxIter": _MAX_ITERATIONS, "tol": 10.0**-_DIGITS, "weightCol": "count"}
+    fitted = KMeans(k=segments, seed=seed, **settings).fit(points)
     centres = sorted(centre.round(_DIGITS).tolist() for centre in fitted.clusterCenters())
-    return SegmentModel(means, deviations, centres)
+    return _without_empty_segments(behaviour, SegmentModel(means, deviations, centres), segments)
 
 
 def assign_segments(behaviour: DataFrame, model: SegmentModel) -> DataFrame:
     """Add ``cluster_id``, the nearest centre. It works for customers that the model never saw."""
+    return behaviour.withColumn("cluster_id", _nearest(model)["number"])
+
+
+def _nearest(model: SegmentModel) -> Column:
     features = model.scaled_features()
     candidates = [
         F.struct(
@@ -92,4 +95,16 @@ def assign_segments(behaviour: DataFrame, model: SegmentModel) -> DataFrame:
         )
         for number, centre in enumerate(model.centres)
     ]
-    return behaviour.withColumn("cluster_id", F.array_min(F.array(*candidates))["number"])
+    return F.array_min(F.array(*candidates))
+
+
+def _without_empty_segments(behaviour: DataFrame, model: SegmentModel, wanted: int) -> SegmentModel:
+    """While a segment is missing, start one at the customer who is farthest from any centre."""
+    while True:
+        placed = behaviour.select(_nearest(model).alias("own"), F.array(*model.scaled_features()))
+        farthest = F.max(F.struct("own.distance", "point"))
+        found = dict(placed.toDF("own", "point").groupBy("own.number").agg(farthest).collect())
+        if len(found) == wanted:
+            return model
+        centres = [*(model.centres[number] for number in found), max(found.values()).point]
+        model = replace(model, centres=sorted(centres))
