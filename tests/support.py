@@ -54,6 +54,13 @@ def payment_text(id, amount="100", paid=2, version=2, **fields) -> str:
     return json.dumps(record | fields)
 
 
+def upload(landing, name, *lines, day=1, source=CARD_FEED) -> None:
+    """Land a file with these lines, on a day of January."""
+    folder = Path(landing.path, f"source={source}/year=2025/month=01/day={day:02}")
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("".join(f"{line}\n" for line in lines))
+
+
 def table(spark, name: str, *content: tuple) -> DataFrame:
     """Rows with the schema of an input table."""
     return small_frame(spark, content, INPUT_SCHEMAS[name])

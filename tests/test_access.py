@@ -1,8 +1,10 @@
 """Tokens, personas and tenants. The people and secrets here are made up."""
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import ParseException
 
 from tests.support import (
     ask_duckdb,
@@ -15,7 +17,9 @@ from tests.support import (
     table,
 )
 from tillhouse.jobs.fact_load import load_fact
+from tillhouse.jobs.governed import GovernedLake
 from tillhouse.jobs.tenants import Tenancy, Tenant, deliver_to_tenants, refresh_tenants
+from tillhouse.model import FACT
 from tillhouse.plans.access import STANDARD_POLICY, persona_view
 from tillhouse.plans.fact import current_payments
 from tillhouse.queries import access, access_sql
@@ -52,7 +56,7 @@ def test_each_token_stands_for_exactly_one_value(spark, odd_folder, query, in_th
 
 
 def test_personas_see_what_the_policy_gives_them(spark):
-    people = small_frame(spark, [("C1", "Ann")], "customer_id string, full_name string")
+    people = table(spark, "customer_profiles", ("C1", "Ann", *[None] * 7))
 
     def name_seen_by(persona, secret="one secret"):
         return persona_view(people, "silver", persona, STANDARD_POLICY, secret).first().full_name
@@ -65,6 +69,44 @@ def test_personas_see_what_the_policy_gives_them(spark):
             name_seen_by(refused)
 
 
+def test_tags_ignore_case_and_one_that_matches_no_column_is_refused(spark):
+    people = small_frame(spark, [("ann@example.org",)], "Email string")
+    policy = replace(STANDARD_POLICY, tags={"silver": {"EMAIL": "email"}})
+    assert rows(persona_view(people, "silver", "analyst", policy)) == [("***@example.org",)]
+    with pytest.raises(ValueError, match="email"):
+        persona_view(people.toDF("e_mail"), "silver", "analyst", policy)
+
+
+def test_governed_sql_sees_masked_and_granted_rows_and_nothing_else(spark, lake):
+    load_fact(lake, feeds(spark, [payment("T1", customer="C-123456")]), "run-1")
+    governed = GovernedLake(lake, table(spark, "access_grants", ("ann", "K1", None)))
+    everything = "SELECT * FROM GOLD_fact_money_in WHERE '{' <> '}' -- a comment"
+    masked = governed.query(everything, "analyst", "ann")
+    assert masked.columns == FACT.columns and masked.first().customer_id == "****3456"
+    probe = "FROM gold_fact_money_in SELECT 1 WHERE customer_id = 'C-123456'"
+    found = {
+        viewer: governed.query(probe, *viewer).count()
+        for viewer in [("analyst", "ann"), ("bi", "ann"), ("bi", "bob"), ("platform", "bob")]
+    }
+    assert list(found.values()) == [0, 1, 0, 1]
+
+    fact = lake.table(FACT)
+    for persona, sql in [
+        ("stranger", "SELECT 1"),
+        ("scientist", everything),
+        ("bi", "SELECT * FROM gold_daily_revenue"),
+        ("analyst", f"SELECT * FROM {fact.name}"),
+        ("analyst", f"SELECT (SELECT max(customer_id) FROM parquet.`{fact.path}`)"),
+        ("analyst", f"WITH f AS (TABLE IDENTIFIER('{fact.name}')) SELECT 1 WHERE EXISTS (TABLE f)"),
+    ]:
+        with pytest.raises(PermissionError):
+            governed.query(sql, persona, "ann")
+    with pytest.raises(ParseException):
+        governed.query(f"DROP TABLE {fact.name}", "platform", "ann")
+    with pytest.raises(ValueError, match="gold.facts"):
+        replace(governed, policy=replace(governed.policy, tags={"gold.facts": {}}))
+
+
 @pytest.fixture
 def tenant(lake):
     def tenant(name, *regions):

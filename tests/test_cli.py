@@ -1,8 +1,60 @@
-"""The command line."""
+"""The command line. The uploads, events and people here are made up."""
 
-from tests.support import ask_duckdb, assert_same_rows
+import json
+from pathlib import Path
+
+import pytest
+
+from tests.support import (
+    ask_duckdb,
+    assert_same_rows,
+    january,
+    master_data,
+    payment,
+    payment_text,
+    rows,
+    table,
+    upload,
+)
 from tillhouse.cli import main
+from tillhouse.jobs.dimensions import read_star
+from tillhouse.jobs.serving import served
+from tillhouse.jobs.silver import silver_payments
+from tillhouse.model import DIM_DATE, FACT, REVENUE_SUMMARY
+from tillhouse.plans.silver_sources import UPLOADS
 from tillhouse.queries.loads_sql import FACT_FULL_LOAD
+from tillhouse.sources.inputs import INPUT_SCHEMAS, input_path
+from tillhouse.sources.landing import LandingFolder
+from tillhouse.streaming.enrichment import ENRICHED_EVENTS, PAYMENT_ALERTS
+
+EXAMPLE = Path(__file__).parents[1] / "examples" / "deployment.toml"
+
+
+@pytest.fixture
+def inputs(spark, tmp_path):
+    """Adds rows to an input table and returns its path. All start empty, but for two currencies."""
+
+    def add(name, *content):
+        table(spark, name, *content).write.parquet(input_path(tmp_path, name), mode="append")
+        return input_path(tmp_path, name)
+
+    for name in INPUT_SCHEMAS:
+        Path(input_path(tmp_path, name)).mkdir()
+    add("lookup_codes", *rows(master_data(spark).lookup_codes))
+    return add
+
+
+@pytest.fixture
+def run(spark, lake, inputs, tmp_path):
+    def run(*command):
+        where = "--lake", lake.root, "--prefix", lake.prefix, "--inputs", tmp_path
+        main([*map(str, command + where)], spark)
+
+    return run
+
+
+def events(*payloads):
+    return [(number, "s1", "K1", january(26), None, text) for number, text in enumerate(payloads)]
 
 
 def test_queries_are_listed_with_their_purpose_and_can_be_run(spark, odd_folder, capsys):
@@ -17,3 +69,63 @@ def test_a_loaded_fact_answers_sql(spark, odd_folder, tmp_path):
     main(["load-fact", "--lake", lake, "--inputs", odd_folder, "--batch-id", "run-1"], spark)
     main(["sql", "SELECT * FROM gold.fact_money_in", "--lake", lake, "--output", answer], spark)
     assert_same_rows(spark.read.parquet(answer).toArrow(), ask_duckdb(odd_folder, FACT_FULL_LOAD))
+
+
+def test_a_configured_lake_is_run_daily_and_rebuilt_under_a_new_rule(
+    spark, lake, inputs, run, tmp_path
+):
+    landing = LandingFolder(spark, str(tmp_path / "landing"))
+    next_year = payment_text("T1", "12,50", transaction_date="2026-03-01")
+    upload(landing, "a.json", next_year, payment_text("T2", "900"))
+    claim = {"chargeback_id": "B1", "amount": 5, "cardholder": "Ann", "raised_at": "2025-01-01"}
+    upload(landing, "b.json", json.dumps(claim), "{", source="chargebacks")
+    run("daily", "--landing", landing.path, "--config", EXAMPLE, "--batch-id", "day-1")
+
+    assert rows(read_star(lake), "amount", "day_name") == [(12.5, "Sunday"), (900, "Thursday")]
+    assert rows(lake.table(REVENUE_SUMMARY).read(), "revenue_usd") == [(12.5,), (900,)]
+    silver, failed = (lake.folder(layer, "chargebacks") for layer in ("silver", "quarantine"))
+    assert rows(spark.read.parquet(silver), "amount", "cardholder_masked") == [(5, "A**")]
+    assert rows(spark.read.parquet(failed), "failed_rules") == [("corrupt",)]
+    assert lake.table(UPLOADS.quarantine).read().isEmpty()
+
+    run("ingest-events", "--stream", inputs("stream_records", *events(payment_text("T3", "700"))))
+    stricter, keys = tmp_path / "stricter.toml", rows(served(lake, FACT).where("amount < 500"))
+    stricter.write_text(EXAMPLE.read_text().replace("too_old =", 'large = "amount < 500D"\nold ='))
+    run("rebuild-lake", "--config", stricter, "--batch-id", "rebuild-1")
+    assert rows(served(lake, FACT)) == rows(lake.table(FACT).read()) == keys
+    assert rows(lake.table(REVENUE_SUMMARY).read(), "revenue_usd") == [(12.5,)]
+    for spec, id in {UPLOADS.quarantine: "T2", UPLOADS.withdrawn_events: "T3"}.items():
+        assert rows(lake.table(spec).read(), "transaction_id", "failed_rules") == [(id, "large")]
+
+
+def test_a_redrive_releases_just_the_dead_letters_that_the_correction_mends(lake, inputs, run):
+    stream = inputs("stream_records", *events(payment_text("T1", "1,5"), payment_text("T2", "x")))
+    run("ingest-events", "--stream", stream)
+    run("redrive-events", "--batch-id", "uncorrected")
+    assert silver_payments(lake).isEmpty()
+    for command in ("redrive-events", "rebuild-silver"):
+        run(command, "--config", EXAMPLE, "--batch-id", command)
+        assert rows(silver_payments(lake), "transaction_id", "amount") == [("T1", 1.5)]
+
+
+def test_a_night_is_served_and_feeds_the_consumers_and_governed_sql(lake, inputs, run, capsys):
+    inputs("card_money_in", *(payment(f"T{n}", 100 + n) for n in range(10)))
+    inputs("company_profiles", ("K1", "Kiosk", None, "EMEA", None))
+    inputs("access_grants", ("ann", None, "EMEA"))
+    run("extend-calendar", "--first", "2024-12-31", "--last", "2025-01-01", "--batch-id", "early")
+    run("nightly", "--batch-id", "night-1")
+    assert served(lake, FACT).count() == 10
+    calendar = served(lake, DIM_DATE).groupBy("added_by").count()
+    assert rows(calendar) == [("early", 2), ("night-1", 364)]
+
+    stream = inputs("stream_records", *events(payment_text("T1"), payment_text("T2", "9000")))
+    main(["learn-baselines", "--lake", lake.root], lake.spark)
+    run("enrich-events", "--stream", stream)
+    run("alert-events", "--stream", stream)
+    assert rows(lake.table(ENRICHED_EVENTS).read(), "company_name") == [("Kiosk",)] * 2
+    assert rows(lake.table(PAYMENT_ALERTS).read(), "transaction_id") == [("T2",)]
+
+    sql = """SELECT company_name, count(*) AS n
+             FROM gold_fact_money_in JOIN gold_dim_company USING (company_id) GROUP BY ALL"""
+    run("sql-as", sql, "--persona", "analyst", "--principal", "ann", "--config", EXAMPLE)
+    assert "|K****|10|" in capsys.readouterr().out.replace(" ", "")

@@ -8,7 +8,7 @@ import pytest
 from tests.support import feeds, january, master_data, payment, rows, table
 from tillhouse.cli import main
 from tillhouse.config import Deployment
-from tillhouse.jobs.fact_load import snapshot_fact
+from tillhouse.jobs.fact_load import load_fact
 from tillhouse.model import RULE_RESULTS
 from tillhouse.session import small_frame
 from tillhouse.sources.inputs import input_path
@@ -67,6 +67,21 @@ def test_a_source_that_no_code_knows_reaches_silver(spark, lake, config, run):
     ]
 
 
+def test_a_second_delivery_at_the_same_time_is_taken_and_the_first_not_again(
+    spark, lake, config, run
+):
+    first = refunds(spark, 2, ("R1", "2025-01-01", "EUR", "5"), ("R2", None, "EUR", "5"))
+    second = refunds(spark, 2, ("R3", "2025-01-01", "EUR", "5"), ("R4", None, "EUR", "5"))
+    command, codes = ("refine-table", "refunds", "--batch-id"), master_data(spark).lookup_codes
+    run(*command, "run-1", refunds=first, lookup_codes=codes)
+    run(*command, "run-2", refunds=second)
+    run(*command, "run-3")
+    job = Deployment.read(spark, config).silver_config("refunds")
+    assert rows(lake.table(job.tables[0].spec).read(), "refund_id") == [("R1",), ("R3",)]
+    failed = lake.table(job.quarantine).read()
+    assert rows(failed, "refund_id", "batch_id") == [("R2", "run-1"), ("R4", "run-2")]
+
+
 def test_configured_rules_become_metrics(spark, lake, run):
     card = table(spark, "card_money_in", payment("T1", -1), payment(None, -1), payment("T2"))
     command = "check-rules", "card_money_in", "--rules", "payments", "--batch-id", "run-1"
@@ -80,7 +95,7 @@ def test_configured_rules_become_metrics(spark, lake, run):
 
 
 def test_configured_tenants_get_their_payments(spark, lake, config, run):
-    snapshot_fact(lake, feeds(spark, [payment("T1")]), "run-1")
+    load_fact(lake, feeds(spark, [payment("T1")]), "run-1")
     companies = table(spark, "company_profiles", ("K1", "One", None, "LATAM", january(1)))
     run("deliver-tenants", "--batch-id", "run-1", company_profiles=companies)
     delivered = Deployment.read(spark, config).tenancy().read(spark)

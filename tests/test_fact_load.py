@@ -1,15 +1,17 @@
 """The incremental load, on cases that are worked out by hand."""
 
 import random
+from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import data_files, detail, feeds, january, payment, quote, rows
-from tillhouse.jobs.fact_load import LoadOptions, load_fact, reprice_fact, snapshot_fact
+from tillhouse.jobs.fact_load import LoadOptions, load_fact, reprice_fact
 from tillhouse.jobs.progress import Watermarks
 from tillhouse.jobs.summaries import refresh_revenue_summary
 from tillhouse.jobs.warehouse import set_up_warehouse
@@ -25,6 +27,7 @@ from tillhouse.model import (
     WATERMARKS,
 )
 from tillhouse.plans.fact import current_payments
+from tillhouse.sources import tables
 from tillhouse.sources.tables import Table
 
 QUOTES = [
@@ -70,7 +73,6 @@ def test_a_first_load_prices_the_latest_versions_at_the_last_known_rate(spark, l
     assert spark.table(lake.table(FACT).name).count() == 6
 
 
-# With many bystanders the second batch is selective, and searches the fact instead of joining it.
 @pytest.mark.parametrize("bystanders", [1, 200])
 def test_a_second_load_rebuilds_just_what_changed(spark, lake, bystanders):
     card = [payment(name, version=6) for name in ("changed", "detailed", "overtaken", "spoilt")]
@@ -143,7 +145,7 @@ def test_an_empty_load_moves_only_the_run_time_and_a_lookback_finds_late_rows(sp
     assert marks(lake)[0] == january(9)
 
 
-@pytest.mark.parametrize("stop_at", [(Table, "_overwrite_days"), (Watermarks, "advance")])
+@pytest.mark.parametrize("stop_at", [(Table, "_overwrite_units"), (Watermarks, "advance")])
 def test_a_load_that_stopped_is_simply_run_again(spark, lake, stop_at):
     card = [payment("moved", paid=1), payment("kept", paid=2)]
     load_fact(lake, feeds(spark, card), "run-1")
@@ -196,13 +198,60 @@ def test_repricing_changes_prices_once_and_nothing_else(spark, lake):
     assert (stored(lake, "fact_money_in_sk", "update_date"), marks(lake)) == (identities, control)
 
 
-def test_a_snapshot_has_unique_keys_and_never_lands_on_a_stored_fact(spark, lake):
-    sources = feeds(spark, [payment(f"T{n}", paid=n % 9 + 1) for n in range(50)])
-    snapshot_fact(lake, sources, "run-1")
-    keys = {key for (key,) in stored(lake, "fact_money_in_sk").values()}
-    assert len(keys) == 50 and min(keys) > 0
-    with pytest.raises(ValueError, match="already"):
-        snapshot_fact(lake, sources, "run-2")
+def test_the_fact_and_its_mark_agree_when_a_source_changes_during_the_run(spark, lake, tmp_path):
+    def store(row):
+        pq.write_table(feeds(spark, [row]).card.toArrow(), tmp_path / "card", compression="none")
+
+    def extract_and_change(*arguments, extract=Watermarks.extract):
+        extracts = extract(*arguments)
+        store(payment("T1", 2, version=9))
+        return extracts
+
+    store(payment("T1", 1, version=3))
+    live = replace(feeds(spark), card=spark.read.parquet(str(tmp_path / "card")))
+    with patch.object(Watermarks, "extract", extract_and_change):
+        load_fact(lake, live, "run-1")
+    assert (stored(lake, "amount"), marks(lake)[0]) == ({"T1": (1,)}, january(3))
+    load_fact(lake, live, "run-2")
+    assert (stored(lake, "amount"), marks(lake)[0]) == ({"T1": (2,)}, january(9))
+
+
+def test_an_empty_load_opens_no_file_of_the_fact(spark, lake):
+    sources = feeds(spark, [payment("T1")])
+    load_fact(lake, sources, "run-1")
+    for file in Path(lake.table(FACT).path).rglob("*.parquet"):
+        file.write_text("spoilt on purpose, so that reading it would fail")
+    load_fact(lake, sources, "run-2")
+
+
+def test_a_correction_rewrites_and_registers_only_its_block_of_a_day(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "BLOCK_KEYS", 100)
+    fact, card = lake.table(FACT), [payment(f"T{n}", paid=n % 2 + 1) for n in range(1000)]
+    load_fact(lake, feeds(spark, card), "run-1")
+    before = data_files(fact.path)
+    assert len(before) <= 12
+
+    card += [payment("T7", 5, version=3), payment("new", paid=3, version=3)]
+    with patch.object(spark, "sql", wraps=spark.sql) as statements:
+        load_fact(lake, feeds(spark, card), "run-2")
+    written = (pq.read_metadata(f"{fact.path}/{file}") for file in data_files(fact.path) - before)
+    assert sum(file.num_rows for file in written) <= 101
+    assert "REPAIR" not in str(statements.call_args_list)
+    assert spark.table(fact.name).selectExpr("count(*)", "sum(amount)").first() == (1001, 100_005)
+
+
+def test_a_retry_logs_each_payment_once_with_what_the_first_attempt_found(spark, lake):
+    logged, card = LoadOptions(log_changes=True), [payment("changed")]
+    load_fact(lake, feeds(spark, card), "run-1")
+    card += [payment("changed", 120, version=3), payment("new", version=3)]
+    with patch.object(Watermarks, "advance", side_effect=OSError), pytest.raises(OSError):
+        load_fact(lake, feeds(spark, card), "run-2", logged)
+    load_fact(lake, feeds(spark, [*card, payment("changed", 130, version=4)]), "run-2", logged)
+    log = lake.table(FACT_CHANGES).read()
+    assert rows(log, "transaction_id", "action", "old_amount_usd", "new_amount_usd") == [
+        ("changed", "update", 100, 130),
+        ("new", "insert", None, 100),
+    ]
 
 
 def test_setup_adds_only_what_is_missing(spark, lake):

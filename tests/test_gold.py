@@ -1,16 +1,18 @@
 """Dimensions that are kept current, and the serving tables."""
 
+import re
 from datetime import datetime
 
 from tests.support import data_files, feeds, january, payment, physical_plan, rows, table
 from tillhouse.jobs.dimensions import store_dimension, upsert_customers
-from tillhouse.jobs.fact_load import load_fact, snapshot_fact
+from tillhouse.jobs.fact_load import load_fact
 from tillhouse.jobs.serving import (
     bucket_count,
     load_serving_tables,
-    payments_by_customer,
+    query_by_customer,
     refresh_serving_tables,
     served,
+    serving_name,
 )
 from tillhouse.model import DIM_CUSTOMER, DIM_CUSTOMER_KEYED, FACT
 from tillhouse.plans.dimensions import customer_dimension
@@ -61,11 +63,12 @@ def test_a_serving_refresh_rewrites_only_the_months_that_changed(spark, lake):
 def totals_of(lake, customers):
     """The query by customer on serving tables that hold one payment for each of ``customers``."""
     card = [payment(f"T{hash(str(n))}", customer=name) for n, name in enumerate(customers)]
-    snapshot_fact(lake, feeds(lake.spark, card), "run-1")
+    load_fact(lake, feeds(lake.spark, card), "run-1")
     known = profiles(lake.spark, *((name, "RETAIL", None) for name in set(customers)))
     store_dimension(lake, DIM_CUSTOMER, customer_dimension(known))
     load_serving_tables(lake, [FACT, DIM_CUSTOMER])
-    totals = customer_totals(payments_by_customer(lake), served(lake, DIM_CUSTOMER).hint("merge"))
+    known = served(lake, DIM_CUSTOMER).hint("merge")
+    totals = query_by_customer(lake, lambda payments: customer_totals(payments, known))
     assert sum(row.payments for row in totals.collect()) == len(customers)
     return physical_plan(totals)
 
@@ -74,9 +77,13 @@ def test_the_query_by_customer_needs_no_shuffle(lake):
     assert "Exchange" not in totals_of(lake, [f"C{n % 500}" for n in range(2000)])
 
 
-def test_a_hot_customer_is_not_left_to_one_task(lake):
+def test_only_a_hot_customer_is_shuffled_and_the_others_keep_their_buckets(lake):
     plan = totals_of(lake, [f"C{n % 500}" for n in range(2000)] + ["guest"] * 4000)
-    assert "Exchange hashpartitioning(customer_id" in plan
+    final_plan = plan.partition("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning(customer_id") == 1
+    assert re.search(r"fact_money_in\[.*Bucketed: true", final_plan)
+    hot = lake.spark.table(serving_name(lake, FACT)).where("hot = 1")
+    assert rows(hot.groupBy("customer_id").count()) == [("guest", 4000)]
 
 
 def test_buckets_double_as_the_fact_grows():

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from tillhouse.operators import quality
 from tillhouse.operators.asof import asof_join
-from tillhouse.operators.bloom import KeyFilter
 from tillhouse.operators.hierarchy import ancestor_chains
 from tillhouse.operators.layout import possibly_hot
 from tillhouse.operators.merge import compare_rows
@@ -105,11 +104,11 @@ def test_quantiles_are_exact(spark, staging, pick, fraction, max_sorted):
 
 def test_new_rows_get_the_next_keys_and_others_keep_theirs(spark, staging):
     table = spark.range(1, 101, numPartitions=7).selectExpr("id", "if(id % 4 = 0, id, NULL) AS old")
-    keyed = assign_surrogate_keys(
+    keyed, last_used = assign_surrogate_keys(
         table.withColumn("key", F.col("old")), "key", F.isnull("old"), 100, staging
     )
     assert rows(keyed.where("old IS NULL"), "key") == [(key,) for key in range(101, 176)]
-    assert keyed.where("old <> key").isEmpty()
+    assert keyed.where("old <> key").isEmpty() and last_used == 175
 
 
 def test_rows_are_ranked_across_partitions(spark, staging):
@@ -139,16 +138,6 @@ def test_chains_end_at_the_top_at_a_gap_or_in_a_loop(spark, staging, pick):
     assert rows(chains) == [(node, *climb(node)) for node in parents]
 
 
-@pytest.mark.parametrize(("words", "most_candidates"), [(4096, 1010), (250, 1250), (1, 20_000)])
-def test_a_key_filter_of_any_size_lets_every_match_through(spark, words, most_candidates):
-    table = spark.range(20_000).selectExpr("if(id = 0, NULL, string(id)) AS key", "id")
-    key_filter = KeyFilter(table.where("id < 1000").select("key"), words)
-    candidates = {row.id for row in key_filter.candidates(table).collect()}
-    bystanders = {row.id for row in key_filter.bystanders(table).collect()}
-    assert set(range(1000)) <= candidates and len(candidates) <= most_candidates
-    assert bystanders == set(range(20_000)) - candidates
-
-
 def test_comparing_rows_treats_two_nulls_as_equal(spark):
     schema = "id int, b string, a string"
     before = small_frame(spark, [(1, None, "x"), (2, None, "x"), (3, None, None)], schema)

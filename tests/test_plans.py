@@ -1,18 +1,20 @@
 """The shapes of physical plans that decide how the jobs scale."""
 
 import re
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import feeds, january, payment, physical_plan, quote, rows
-from tillhouse.jobs.fact_load import snapshot_fact
+from tillhouse.jobs.fact_load import load_fact
 from tillhouse.jobs.progress import Watermarks
 from tillhouse.jobs.serving import slice_fact
 from tillhouse.operators.asof import asof_join
+from tillhouse.plans.dimensions import star_join
 from tillhouse.plans.fact import current_payments
-from tillhouse.plans.pricing import quotes_into
+from tillhouse.plans.pricing import price_in_usd, quotes_into
 from tillhouse.queries import access, audits, health, reports, uploads
 from tillhouse.sources.inputs import PaymentFeeds, read_input
 
@@ -42,8 +44,34 @@ def test_rates_are_broadcast_only_within_their_bound(spark):
     assert "BroadcastHashJoin" in plan(10) and "Broadcast" not in plan(9)
 
 
+def test_quotes_dated_in_years_1_and_9999_leave_the_payments_unshuffled(spark):
+    outliers = [("EUR", "USD", Decimal(n), datetime(n, 1, 1), january(1)) for n in (1, 9999)]
+    card = [payment("T1", currency="EUR", paid=1), payment("T2", currency="EUR", paid=20)]
+    sources = feeds(spark, card, quotes=[quote("EUR", 2, day=10), *outliers])
+    priced = price_in_usd(sources.card, sources.quotes, F.to_date("transaction_date"))
+    assert not re.search("Exchange hashpartitioning|SortMergeJoin", physical_plan(priced))
+    assert rows(priced, "transaction_id", "amount_usd") == [("T1", 100), ("T2", 200)]
+
+
+def test_the_star_join_splits_the_guest_customer(spark):
+    # At these thresholds a few megabytes are treated like a large table.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    others = ("transaction_date_sk", "company_id", "currency")
+    fact = session.range(60_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS customer_id", *(f"id AS {name}" for name in others)
+    )
+    keys = ("date_sk", "customer_id", "company_id", "currency")
+    star = star_join(fact, *(session.range(100).toDF(name) for name in keys))
+    assert len(star.collect()) == 60_000
+    assert "SortMergeJoin(skew=true) [customer_id" in physical_plan(star)
+
+
 def test_a_slice_opens_only_the_files_of_its_days(spark, lake, tmp_path):
-    snapshot_fact(lake, feeds(spark, [payment(f"T{day}", paid=day) for day in (1, 2, 3)]), "run-1")
+    load_fact(lake, feeds(spark, [payment(f"T{day}", paid=day) for day in (1, 2, 3)]), "run-1")
     for outside in tmp_path.rglob("day=0[13]/*.parquet"):
         outside.write_text("spoilt on purpose, so that reading it would fail")
     second = january(2).date()

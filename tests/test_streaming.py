@@ -20,12 +20,15 @@ from tests.support import (
     payment_text,
     rows,
     table,
+    upload,
 )
+from tillhouse.jobs.bronze import ingest_new_files
 from tillhouse.jobs.models import store_baselines
-from tillhouse.jobs.silver import silver_payments
+from tillhouse.jobs.silver import rebuild_from_bronze, refine_uploads, silver_payments
 from tillhouse.jobs.summaries import refresh_live_revenue
 from tillhouse.model import LIVE_REVENUE
 from tillhouse.plans.fact import current_payments
+from tillhouse.sources.landing import LandingFolder
 from tillhouse.streaming.enrichment import PAYMENT_ALERTS, alert_on_anomalies
 from tillhouse.streaming.events import progress_folder, read_records
 from tillhouse.streaming.ingest import INGEST, dead_letters, delivered_records, ingest_events
@@ -42,7 +45,7 @@ def publish(lake, *records):
     """Add one file to the stream, and return the stream with one batch per file."""
     topic = lake.folder("topic")
     table(lake.spark, "stream_records", *records).coalesce(1).write.parquet(topic, mode="append")
-    return read_records(lake.spark, topic, files_per_batch=1)
+    return read_records(lake.spark, topic, bytes_per_batch=1)
 
 
 def deliver(lake, *records):
@@ -106,6 +109,21 @@ def test_a_replay_takes_the_stream_from_its_starting_time(spark, lake):
     assert rows(silver_payments(lake), "transaction_id") == [("T7",), ("T8",)]
 
 
+def test_a_rebuild_brings_back_streamed_and_replayed_versions_that_had_lost(spark, lake, tmp_path):
+    codes, landing = master_data(spark).lookup_codes, LandingFolder(spark, str(tmp_path / "in"))
+    deliver(lake, record(1, payment_text("T1", "1")))
+    missed = publish(lake, record(2, payment_text("T2", "2")))
+    merge_deliveries(lake, None).awaitTermination()
+    replay_events(lake, missed, codes, january(1), "gap").awaitTermination()
+    upload(landing, "a.json", payment_text("T1", "3", version=3, currency="EUR"))
+    ingest_new_files(lake, landing, "run-1")
+    refine_uploads(lake, codes, "run-1")
+    assert rows(silver_payments(lake), "amount", "origin") == [(2, "stream"), (3, "batch")]
+
+    rebuild_from_bronze(lake, codes.where("code = 'USD'"), "run-2")
+    assert rows(silver_payments(lake), "amount", "origin") == [(1, "stream"), (2, "stream")]
+
+
 def test_monitors_and_alerts_cope_with_late_and_repeated_records(spark, lake):
     master, extreme = master_data(spark), record(1, payment_text("T1", "9000"))
     usual = [payment(f"T{n}", 100 + n) for n in range(10)]

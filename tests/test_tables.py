@@ -49,24 +49,33 @@ def test_an_upsert_touches_only_the_days_of_its_rows(spark, notes):
     assert before & data_files(notes.path) == {file for file in before if "year=2024" in file}
 
 
-def test_a_row_that_leaves_its_day_empty_leaves_no_copy(spark, notes):
+def test_a_row_that_leaves_its_day_empty_leaves_no_copy(spark, notes, staging):
     versions = small_frame(spark, [("a", NEW_YEAR, 2), ("b", EVE, 0)], NOTES.schema)
-    plan_newest_wins(notes, versions, "version").apply_to(notes)
+    plan_newest_wins(notes, versions, "version", staging).apply()
     assert rows(notes.read()) == [("a", NEW_YEAR, 2), *STORED[1:]]
 
 
-def test_a_small_batch_is_merged_without_shuffling_the_bystanders(spark, notes):
+def test_a_small_batch_is_merged_without_shuffling_the_bystanders(spark, notes, staging):
     many = [(f"n{number}", NEW_YEAR, 1) for number in range(3000)]
     notes.append(small_frame(spark, many, NOTES.schema))
     versions = small_frame(spark, [("a", NEW_YEAR, 2), ("b", EVE, 0), ("d", EVE, 1)], NOTES.schema)
-    replacement = plan_newest_wins(notes, versions, "version")
-    assert "LeftAnti, BuildRight" in physical_plan(replacement.rows)
-    replacement.apply_to(notes)
+    with patch.object(notes, "replace_units", wraps=notes.replace_units) as replacement:
+        plan_newest_wins(notes, versions, "version", staging).apply()
+    assert "LeftAnti, BuildRight" in physical_plan(replacement.call_args.args[0])
     upsert(notes, small_frame(spark, [("c", NEW_YEAR, 0)], NOTES.schema))
     changed = [("a", NEW_YEAR, 2), ("b", NEW_YEAR, 1), ("c", NEW_YEAR, 0), ("d", EVE, 1)]
     assert rows(notes.read()) == changed + sorted(many)
 
 
+def test_a_day_that_only_gains_keys_or_gets_older_versions_keeps_its_files(spark, notes, staging):
+    before = data_files(notes.path)
+    versions = small_frame(spark, [("d", NEW_YEAR, 1), ("a", EVE, 0), STORED[1]], NOTES.schema)
+    merge = plan_newest_wins(notes, versions, "version", staging)
+    merge.apply()
+    assert merge.days == [20250101] and before < data_files(notes.path)
+    assert rows(notes.read()) == [*STORED, ("d", NEW_YEAR, 1)]
+
+
 def test_reading_some_days_lists_only_their_months(notes):
     for january in (notes.read([20250101, 20300101]), notes.read_between(20250101, 20991231)):
         assert rows(january) == STORED[1:]
@@ -79,8 +88,8 @@ def test_a_replacement_that_stops_with_a_day_missing_is_recovered(notes):
         shutil.rmtree(f"{notes.path}/year=2025")
         raise OSError("stopped")
 
-    with patch.object(Table, "_overwrite_days", lose_a_day), pytest.raises(OSError):
-        notes.replace_days(notes.read([20250101]).where("id = 'b'"), [20250101])
+    with patch.object(Table, "_overwrite_units", lose_a_day), pytest.raises(OSError):
+        notes.replace_units(notes.read([20250101]).where("id = 'b'"), [20250101])
     with pytest.raises(RuntimeError, match="recover"):
         notes.append(notes.read())
     assert rows(notes.recover().read()) == STORED[:2]

@@ -1,22 +1,32 @@
 """Real upload files on their way through Bronze and Silver. All their content is made up."""
 
 import json
+from dataclasses import replace
 from datetime import date
-from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
-from tests.support import data_files, master_data, payment_text, rows
-from tillhouse.jobs.bronze import ingest_new_files, reprocess_days
+from tests.support import (
+    data_files,
+    january,
+    master_data,
+    payment_text,
+    physical_plan,
+    rows,
+    table,
+    upload,
+)
+from tillhouse.jobs.bronze import NewUploads, ingest_new_files, reprocess_days
 from tillhouse.jobs.daily import run_daily_batch
 from tillhouse.jobs.discovery import discover_schemas, source_view
 from tillhouse.jobs.progress import Watermarks
 from tillhouse.jobs.serving import served
 from tillhouse.jobs.silver import rebuild_from_bronze, refine_uploads, silver_payments
 from tillhouse.model import ACCOUNT_FEED, BRONZE, CARD_FEED, DETAIL_FEED, FACT, INGESTED_FILES
-from tillhouse.plans.silver_sources import UPLOADS, UPLOADS_WITH_DECIMAL_COMMAS
-from tillhouse.sources.landing import LandingFolder
+from tillhouse.plans.silver_sources import CARD_PAYMENTS, UPLOADS, UPLOADS_WITH_DECIMAL_COMMAS
+from tillhouse.sources.landing import LandedLines, LandingFolder
+from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Table
 
 
@@ -25,12 +35,6 @@ def landing(spark, tmp_path):
     return LandingFolder(spark, str(tmp_path / "landing"))
 
 
-def upload(landing, name, *lines, day=1, source=CARD_FEED):
-    folder = Path(landing.path, f"source={source}/year=2025/month=01/day={day:02}")
-    folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_text("".join(f"{line}\n" for line in lines))
-
-
 def test_bronze_keeps_every_line_and_field_under_each_files_own_header(lake, landing):
     upload(landing, "a+b 1%.csv", "amount,tip", "1.50,2", "amount,tip", "  ", "1,2,3")
     upload(landing, "b.csv", "tip,amount", '"x,""y""",')
@@ -70,10 +74,10 @@ def test_no_file_is_stored_twice_even_if_a_run_stops_before_recording_it(lake, l
     ingest_new_files(lake, landing, "run-2")
     assert files < data_files(lake.table(BRONZE).path)
 
-    def append_unless_record(table, new_rows, append=Table.append):
-        if table.spec == INGESTED_FILES:
+    def append_unless_record(target, new_rows, append=Table.append):
+        if target.spec == INGESTED_FILES:
             raise OSError("stopped")
-        append(table, new_rows)
+        append(target, new_rows)
 
     upload(landing, "stopped.json", "{}")
     with patch.object(Table, "append", append_unless_record), pytest.raises(OSError):
@@ -184,3 +188,75 @@ def test_a_second_daily_run_loads_late_files_but_never_an_older_version(spark, l
         ("late", "ACCOUNT", 100, None),
     ]
     assert served(lake, FACT).count() == 63
+
+
+def test_both_readers_drop_a_byte_order_mark(spark, landing, staging):
+    files = {"a.csv": ["\ufefftransaction_id", "T1"], "b.json": ['\ufeff{"transaction_id":"T2"}']}
+    numbered = []
+    for name, lines in files.items():
+        upload(landing, name, *lines)
+        numbered += [(name, at, CARD_FEED, january(1), line) for at, line in enumerate(lines, 1)]
+    for reader in (landing, LandedLines(table(spark, "landing_lines", *numbered))):
+        data = reader.records(staging).where("kind = 'data'")
+        assert rows(data, "fields.transaction_id") == [("T1",), ("T2",)]
+
+
+def test_every_field_is_registered_however_many_there_are(spark, lake, landing):
+    record = {f"a{number}": number for number in range(1000)} | {"transaction_id": "T1", "z": 2}
+    upload(landing, "wide.json", json.dumps(record))
+    discover_schemas(lake, landing)
+    ingest_new_files(lake, landing, "run-1")
+    view = spark.table(source_view(lake, CARD_FEED))
+    assert set(record) < set(view.columns) and rows(view, "transaction_id", "z") == [("T1", 2)]
+
+
+def test_valid_rows_of_an_unknown_source_are_set_aside_whole(spark, lake, landing):
+    upload(landing, "a.json", payment_text("T1"), source="wallet")
+    ingest_new_files(lake, landing, "run-1")
+    refine_uploads(lake, master_data(spark).lookup_codes, "run-1")
+    (kept,) = lake.table(UPLOADS.unrouted).read().collect()
+    assert (kept.source_system, json.loads(kept.original_record)["amount"]) == ("wallet", "100")
+    assert lake.table(UPLOADS.quarantine).read().isEmpty() and silver_payments(lake).isEmpty()
+
+
+def test_new_fields_become_silver_columns_that_later_rewrites_keep(spark, lake, landing):
+    def run(name, job, *lines):
+        upload(landing, name, *lines)
+        discover_schemas(lake, landing)
+        ingest_new_files(lake, landing, name)
+        refine_uploads(lake, master_data(spark).lookup_codes, name, job)
+
+    run("a.json", UPLOADS, payment_text("old"), payment_text("corrected"))
+    odd_names = {"order": " 7 ", "origin": "web", "Memo ": "personal", "1 st": ""}
+    ties = [payment_text("tied", order=order) for order in ("b", None, "a")]
+    run("b.json", replace(UPLOADS, adds_new_fields=True), payment_text("new", **odd_names), *ties)
+    run("c.json", UPLOADS, payment_text("corrected", version=3, order="9", ignored="x"))
+
+    card = lake.table(CARD_PAYMENTS.spec)
+    assert [name[:7] for name in card.added_columns[1:]] == ["order", "origin_"]
+    assert rows(spark.table(card.name), "transaction_id", "order", "origin") == [
+        ("corrected", "9", "batch"),
+        ("new", "7", "batch"),
+        ("old", None, "batch"),
+        ("tied", "a", "batch"),
+    ]
+
+
+def test_a_run_lists_the_landing_folder_once_and_opens_only_days_with_new_files(lake, landing):
+    upload(landing, "a.json", "{}", day=1)
+    ingest_new_files(lake, landing, "run-1")
+    upload(landing, "b.csv", "amount", "1", day=2)
+    scans = []
+
+    def noted(folder, file_format, days, scan=LandingFolder._scan):
+        found = scan(folder, file_format, days)
+        scans.append((file_format, len(found.inputFiles())))
+        return found
+
+    with patch.object(LandingFolder, "_scan", noted), Staging(lake.spark) as staging:
+        new = NewUploads(lake, landing, staging)
+        discover_schemas(lake, new)
+        ingest_new_files(lake, new, "run-2")
+        assert scans == [("binaryFile", 2), ("text", 1)]
+        # The CSV lines are staged by now, so the one scan left is that of the JSON files.
+        assert physical_plan(landing.records(staging)).count("FileScan text") == 1

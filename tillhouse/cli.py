@@ -5,26 +5,34 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.config import Deployment
 from tillhouse.jobs.bronze import reprocess_days
-from tillhouse.jobs.daily import run_daily_batch
+from tillhouse.jobs.daily import rebuild_lake, run_daily_batch, run_warehouse_night
+from tillhouse.jobs.dimensions import extend_calendar
 from tillhouse.jobs.fact_load import LoadOptions, load_fact, refresh_fact_from_silver, reprice_fact
+from tillhouse.jobs.governed import GovernedLake
 from tillhouse.jobs.inspection import lake_alarms, query_lake
 from tillhouse.jobs.metrics import check_rules
+from tillhouse.jobs.models import store_baselines
 from tillhouse.jobs.silver import rebuild_from_bronze, refine_table
 from tillhouse.jobs.summaries import refresh_revenue_summary
 from tillhouse.jobs.tenants import refresh_tenants
 from tillhouse.jobs.upkeep import compact_lake
 from tillhouse.jobs.warehouse import set_up_warehouse
+from tillhouse.model import FACT
+from tillhouse.plans.dimensions import date_dimension
+from tillhouse.plans.silver import Checks
 from tillhouse.queries import access, audits, health, loads, reports, star, streams, uploads
 from tillhouse.session import build_session
 from tillhouse.sources.inputs import MasterData, PaymentFeeds, input_path, read_input
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.tables import Lake
+from tillhouse.streaming.enrichment import alert_on_anomalies, enrich_events
 from tillhouse.streaming.events import read_records
 from tillhouse.streaming.ingest import DELIVERY_INTERVAL, ingest_events
 from tillhouse.streaming.merge import (
@@ -48,11 +56,14 @@ _OPTIONS = {
     "--inputs": {"required": True, "help": "the folder that holds the input tables"},
     "--landing": {"required": True, "help": "the folder with source=/year=/month=/day= uploads"},
     "--stream": {"required": True, "help": "the folder in which Parquet files of events appear"},
-    "--config": {"required": True, "help": "a TOML file of sources, rules and tenants"},
+    "--config": {"help": "a TOML file of sources, rules, access policy and tenants"},
+    "--prefix": {"default": "", "help": "goes before the lake's schemas in a shared catalog"},
+    "--persona": {"required": True, "help": "decides the layers and how personal columns look"},
+    "--principal": {"required": True, "help": "whose grants decide which payments are seen"},
     "--rules": {"required": True, "help": "the name of a rule set in the configuration"},
     "--batch-id": {"required": True, "help": "stamped on what this run writes"},
-    "--first": {"required": True, "type": date.fromisoformat, "help": "the first arrival day"},
-    "--last": {"required": True, "type": date.fromisoformat, "help": "the last arrival day"},
+    "--first": {"required": True, "type": date.fromisoformat, "help": "the first day"},
+    "--last": {"required": True, "type": date.fromisoformat, "help": "the last day"},
     "--since": {"required": True, "type": datetime.fromisoformat, "help": "an arrival time in UTC"},
     "--lookback-hours": {"type": float, "default": 0, "help": "read this far behind each mark"},
     "--continuous": {"action": "store_true", "help": "keep running instead of catching up once"},
@@ -83,7 +94,7 @@ def _parser() -> ArgumentParser:
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options:
+        for option in (*options, "--prefix") if "--lake" in options else options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
 
@@ -102,36 +113,53 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
 @_command("setup", "--lake")
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """Create the Gold and control tables and the starting marks."""
-    set_up_warehouse(Lake(spark, args.lake))
+    set_up_warehouse(_lake(spark, args))
 
 
 @_command("load-fact", "--lake", "--inputs", "--batch-id", "--lookback-hours")
 def _load_fact(spark: SparkSession, args: Namespace) -> None:
     """Load what changed in the payment feeds into the fact, and refresh its summary."""
-    lake, options = Lake(spark, args.lake), LoadOptions(timedelta(hours=args.lookback_hours))
+    lake, options = _lake(spark, args), LoadOptions(timedelta(hours=args.lookback_hours))
     load_fact(lake, PaymentFeeds.read(spark, args.inputs), args.batch_id, options)
     refresh_revenue_summary(lake, args.batch_id)
 
 
-@_command("daily", "--lake", "--inputs", "--landing", "--batch-id")
+@_command("nightly", "--lake", "--inputs", "--batch-id", "--lookback-hours")
+def _nightly(spark: SparkSession, args: Namespace) -> None:
+    """Load the fact from the feeds, and refresh its dimensions, serving tables and summary."""
+    feeds, master = PaymentFeeds.read(spark, args.inputs), MasterData.read(spark, args.inputs)
+    options = LoadOptions(timedelta(hours=args.lookback_hours))
+    run_warehouse_night(_lake(spark, args), feeds, master, args.batch_id, options=options)
+
+
+@_command("daily", "--lake", "--inputs", "--landing", "--config", "--batch-id")
 def _daily(spark: SparkSession, args: Namespace) -> None:
-    """Take new uploads through Bronze, Silver and Gold into the serving tables."""
+    """Take new uploads through Bronze, Silver and Gold into the serving tables and the summary."""
     landing, master = LandingFolder(spark, args.landing), MasterData.read(spark, args.inputs)
-    run_daily_batch(Lake(spark, args.lake), landing, master, args.batch_id)
+    jobs = _deployment(spark, args).upload_jobs()
+    run_daily_batch(_lake(spark, args), landing, master, args.batch_id, silver_jobs=jobs)
+
+
+@_command("extend-calendar", "--first", "--last", "--lake", "--inputs", "--batch-id")
+def _extend_calendar(spark: SparkSession, args: Namespace) -> None:
+    """Add days to the calendar, beyond the years that have payments."""
+    codes = _codes(spark, args)
+    days = date_dimension(codes, args.first, args.last)
+    extend_calendar(_lake(spark, args), days, codes, args.batch_id)
 
 
 @_command("refine-table", "source", "--lake", "--inputs", "--config", "--batch-id")
 def _refine_table(spark: SparkSession, args: Namespace) -> None:
     """Take the new rows of a configured source table into Silver."""
-    config = Deployment.read(spark, args.config).silver_config(args.source)
+    config = _deployment(spark, args).silver_config(args.source)
     rows = spark.read.parquet(input_path(args.inputs, args.source))
-    refine_table(Lake(spark, args.lake), rows, config, args.batch_id, _codes(spark, args))
+    refine_table(_lake(spark, args), rows, config, args.batch_id, _codes(spark, args))
 
 
 @_command("refresh-gold", "--lake", "--inputs", "--batch-id")
 def _refresh_gold(spark: SparkSession, args: Namespace) -> None:
     """Carry what changed in Silver into the fact, and refresh its summary."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     refresh_fact_from_silver(lake, read_input(spark, args.inputs, "currencies"), args.batch_id)
     refresh_revenue_summary(lake, args.batch_id)
 
@@ -139,48 +167,73 @@ def _refresh_gold(spark: SparkSession, args: Namespace) -> None:
 @_command("check-rules", "source", "--rules", "--lake", "--inputs", "--config", "--batch-id")
 def _check_rules(spark: SparkSession, args: Namespace) -> None:
     """Measure an input table against a configured rule set, and store the results as metrics."""
-    rules = Deployment.read(spark, args.config).rule_set(args.rules)
+    rules = _deployment(spark, args).rule_set(args.rules)
     tables = {args.source: spark.read.parquet(input_path(args.inputs, args.source))}
-    results = check_rules(Lake(spark, args.lake), tables, rules, args.batch_id)
+    results = check_rules(_lake(spark, args), tables, rules, args.batch_id)
     results.show(len(rules), truncate=False)
 
 
 @_command("deliver-tenants", "--lake", "--inputs", "--config", "--batch-id")
 def _deliver_tenants(spark: SparkSession, args: Namespace) -> None:
     """Give each configured tenant what changed in its share of the fact."""
-    tenancy = Deployment.read(spark, args.config).tenancy()
+    tenancy = _deployment(spark, args).tenancy()
     companies = read_input(spark, args.inputs, "company_profiles")
-    refresh_tenants(Lake(spark, args.lake), companies, tenancy, args.batch_id)
+    refresh_tenants(_lake(spark, args), companies, tenancy, args.batch_id)
 
 
 # The event stream
 
 
-@_command("ingest-events", "--lake", "--inputs", "--stream", "--continuous")
+@_command("ingest-events", "--lake", "--inputs", "--stream", "--config", "--continuous")
 def _ingest_events(spark: SparkSession, args: Namespace) -> None:
     """Deliver events to Bronze, and bad ones to the dead letters."""
     records, every = read_records(spark, args.stream), _interval(args, DELIVERY_INTERVAL)
-    ingest_events(Lake(spark, args.lake), records, _codes(spark, args), every).awaitTermination()
+    codes, checks = _codes(spark, args), _event_checks(spark, args)
+    ingest_events(_lake(spark, args), records, codes, every, checks).awaitTermination()
 
 
-@_command("merge-events", "--lake", "--continuous")
+@_command("merge-events", "--lake", "--config", "--continuous")
 def _merge_events(spark: SparkSession, args: Namespace) -> None:
     """Merge newly delivered events into Silver."""
-    merge_deliveries(Lake(spark, args.lake), _interval(args, MERGE_INTERVAL)).awaitTermination()
+    every, checks = _interval(args, MERGE_INTERVAL), _event_checks(spark, args)
+    merge_deliveries(_lake(spark, args), every, checks=checks).awaitTermination()
+
+
+@_command("enrich-events", "--lake", "--inputs", "--stream", "--continuous")
+def _enrich_events(spark: SparkSession, args: Namespace) -> None:
+    """Store each valid event with its USD value and its company, as the lake knows that."""
+    records, every = read_records(spark, args.stream), _interval(args, DELIVERY_INTERVAL)
+    master = replace(MasterData.read(spark, args.inputs), companies=None)
+    enrich_events(_lake(spark, args), records, master, every).awaitTermination()
+
+
+@_command("learn-baselines", "--lake")
+def _learn_baselines(spark: SparkSession, args: Namespace) -> None:
+    """Store the usual size of each company's payments, as the fact has them now."""
+    lake = _lake(spark, args)
+    store_baselines(lake, lake.table(FACT).read())
+
+
+@_command("alert-events", "--lake", "--inputs", "--stream", "--continuous")
+def _alert_events(spark: SparkSession, args: Namespace) -> None:
+    """Store an alert for each event that is far from its stored baseline."""
+    records, every = read_records(spark, args.stream), _interval(args, DELIVERY_INTERVAL)
+    master = MasterData.read(spark, args.inputs)
+    alert_on_anomalies(_lake(spark, args), records, master, every).awaitTermination()
 
 
 @_command("watch-lag", "--lake", "--stream", "--continuous")
 def _watch_lag(spark: SparkSession, args: Namespace) -> None:
     """Keep the lag per shard and its alarm up to date."""
     records, every = read_records(spark, args.stream), _interval(args, DELIVERY_INTERVAL)
-    watch_lag(Lake(spark, args.lake), records, every).awaitTermination()
+    watch_lag(_lake(spark, args), records, every).awaitTermination()
 
 
 @_command("watch-quality", "--lake", "--inputs", "--stream", "--continuous")
 def _watch_quality(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly share of valid events and its alarm up to date."""
     records, every = read_records(spark, args.stream), _interval(args, DELIVERY_INTERVAL)
-    watch_quality(Lake(spark, args.lake), records, _codes(spark, args), every).awaitTermination()
+    watch_quality(_lake(spark, args), records, _codes(spark, args), every).awaitTermination()
 
 
 # Repairs and upkeep
@@ -190,32 +243,42 @@ def _watch_quality(spark: SparkSession, args: Namespace) -> None:
 def _reprocess_days(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of Bronze days from their original files."""
     landing = LandingFolder(spark, args.landing)
-    reprocess_days(Lake(spark, args.lake), landing, args.first, args.last, args.batch_id)
+    reprocess_days(_lake(spark, args), landing, args.first, args.last, args.batch_id)
 
 
-@_command("rebuild-silver", "--lake", "--inputs", "--batch-id")
+@_command("rebuild-silver", "--lake", "--inputs", "--config", "--batch-id")
 def _rebuild_silver(spark: SparkSession, args: Namespace) -> None:
     """Judge all of Bronze again, after a rule or code list was corrected."""
-    rebuild_from_bronze(Lake(spark, args.lake), _codes(spark, args), args.batch_id)
+    for job in _deployment(spark, args).upload_jobs():
+        rebuild_from_bronze(_lake(spark, args), _codes(spark, args), args.batch_id, job)
 
 
-@_command("redrive-events", "--lake", "--inputs", "--batch-id")
+@_command("rebuild-lake", "--lake", "--inputs", "--config", "--batch-id")
+def _rebuild_lake(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild Silver, and also withdraw from Gold and the dashboards what no longer passes."""
+    master, jobs = MasterData.read(spark, args.inputs), _deployment(spark, args).upload_jobs()
+    rebuild_lake(_lake(spark, args), master, args.batch_id, silver_jobs=jobs)
+
+
+@_command("redrive-events", "--lake", "--inputs", "--config", "--batch-id")
 def _redrive_events(spark: SparkSession, args: Namespace) -> None:
     """Judge the dead letters again, and merge those that now pass into Silver."""
-    redrive_dead_letters(Lake(spark, args.lake), _codes(spark, args), args.batch_id)
+    codes, checks = _codes(spark, args), _event_checks(spark, args)
+    redrive_dead_letters(_lake(spark, args), codes, args.batch_id, checks)
 
 
-@_command("replay-events", "--since", "--lake", "--inputs", "--stream", "--batch-id")
+@_command("replay-events", "--since", "--lake", "--inputs", "--stream", "--config", "--batch-id")
 def _replay_events(spark: SparkSession, args: Namespace) -> None:
     """Repair a gap in Silver from the retained stream."""
-    lake, records = Lake(spark, args.lake), read_records(spark, args.stream)
-    replay_events(lake, records, _codes(spark, args), args.since, args.batch_id).awaitTermination()
+    lake, records = _lake(spark, args), read_records(spark, args.stream)
+    codes, checks = _codes(spark, args), _event_checks(spark, args)
+    replay_events(lake, records, codes, args.since, args.batch_id, checks).awaitTermination()
 
 
 @_command("reprice", "--lake", "--inputs", "--batch-id")
 def _reprice(spark: SparkSession, args: Namespace) -> None:
     """Apply late and corrected quotes to the stored fact, and refresh its summary."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     reprice_fact(lake, read_input(spark, args.inputs, "currencies"), args.batch_id)
     refresh_revenue_summary(lake, args.batch_id)
 
@@ -223,7 +286,7 @@ def _reprice(spark: SparkSession, args: Namespace) -> None:
 @_command("compact", "--lake")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that frequent runs have left."""
-    compact_lake(Lake(spark, args.lake))
+    compact_lake(_lake(spark, args))
 
 
 # Questions
@@ -238,16 +301,38 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 @_command("sql", "statement", "--lake", "--output")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer SQL over the lake's tables, such as gold.fact_money_in."""
-    _deliver(query_lake(Lake(spark, args.lake), args.statement), args.output)
+    _deliver(query_lake(_lake(spark, args), args.statement), args.output)
+
+
+@_command(
+    "sql-as", "statement", "--persona", "--principal", "--lake", "--inputs", "--config", "--output"
+)
+def _sql_as(spark: SparkSession, args: Namespace) -> None:
+    """Answer SQL under the access policy, over tables such as gold_fact_money_in."""
+    grants = read_input(spark, args.inputs, "access_grants")
+    lake = GovernedLake(_lake(spark, args), grants, _deployment(spark, args).access_policy())
+    _deliver(lake.query(args.statement, args.persona, args.principal), args.output)
 
 
 @_command("alarms", "--lake", "--inputs", "--output")
 def _alarms(spark: SparkSession, args: Namespace) -> None:
     """Show the lake's alarms: those that are still on, and then the most recent."""
-    episodes = lake_alarms(Lake(spark, args.lake), read_input(spark, args.inputs, "query_log"))
+    episodes = lake_alarms(_lake(spark, args), read_input(spark, args.inputs, "query_log"))
     _deliver(episodes.orderBy(episodes.cleared_at.desc_nulls_first(), "raised_at"), args.output)
 
 
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake(spark, args.lake, args.prefix)
+
+
+def _deployment(spark: SparkSession, args: Namespace) -> Deployment:
+    return Deployment.read(spark, args.config) if args.config else Deployment()
+
+
+def _event_checks(spark: SparkSession, args: Namespace) -> Checks:
+    return _deployment(spark, args).payment_job().events
+
+
 def _codes(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_input(spark, args.inputs, "lookup_codes")
 

@@ -1,4 +1,4 @@
-"""A deployment's sources, rules and tenants, read from a TOML file.
+"""A deployment's sources, rules, access policy and tenants, read from a TOML file.
 
 ``examples/deployment.toml`` shows every setting. A misspelt one is an error, since ignoring it
 could leave a personal column unprotected.
@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tillhouse.functions.privacy import MASKS
 from tillhouse.jobs.tenants import Tenancy, Tenant
-from tillhouse.operators.quality import Rule, field_types, field_widths, required_fields
+from tillhouse.operators.quality import Rule, field_types, field_widths, one_of, required_fields
+from tillhouse.plans.access import LAKE_POLICY, AccessPolicy
 from tillhouse.plans.silver import TOKEN, Checks, Personal, SilverConfig, SilverTable
+from tillhouse.plans.silver_sources import IS_READABLE, corrected_payments
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Field
 
@@ -28,7 +30,10 @@ class Deployment:
     """The sections of a configuration file, and what the jobs make of them."""
 
     sources: Section = field(default_factory=dict)
+    uploads: Section = field(default_factory=dict)
+    payments: Section = field(default_factory=dict)
     rules: Section = field(default_factory=dict)
+    access: Section = field(default_factory=dict)
     tenants: Section = field(default_factory=dict)
 
     @classmethod
@@ -43,6 +48,30 @@ class Deployment:
         """How the common Silver job treats a source table."""
         return _Source(source, **self.sources[source]).silver_config()
 
+    def payment_job(self) -> SilverConfig:
+        """The built-in Silver job with its corrections. It takes the uploads that no other does."""
+        job = _Payments(**self.payments).silver_config()
+        if claimed := set(self.uploads) & {job.name, *(t.source_system for t in job.tables)}:
+            raise ValueError(f"These names belong to the built-in sources: {sorted(claimed)}")
+        return replace(job, takes=f"NOT {_is_from(*self.uploads)}") if self.uploads else job
+
+    def upload_jobs(self) -> tuple[SilverConfig, ...]:
+        """The Silver jobs of the daily run: that of the payments, and one for each other source."""
+
+        def upload_job(name: str) -> SilverConfig:
+            job = _Source(name, **self.uploads[name]).silver_config()
+            text = tuple(self.uploads[name]["fields"])
+            checks = replace(job.checks, text=text, precondition=IS_READABLE)
+            return replace(job, checks=checks, takes=_is_from(name))
+
+        return (self.payment_job(), *map(upload_job, self.uploads))
+
+    def access_policy(self) -> AccessPolicy:
+        """The standard policy, with the personas given here instead and the tags as well."""
+        tags, more = dict(LAKE_POLICY.tags), self.access.get("tags", {})
+        tags |= {table: {**tags.get(table, {}), **columns} for table, columns in more.items()}
+        return replace(LAKE_POLICY, **{**self.access, "tags": tags})
+
     def rule_set(self, name: str) -> tuple[Rule, ...]:
         """A named set of rules to measure tables against."""
         return _rules(self.rules[name])
@@ -56,6 +85,17 @@ class Deployment:
         return Tenancy(tuple(tenant for tenant in tenants if tenant.regions), fallbacks[0])
 
 
+@dataclass(frozen=True)
+class _Payments:
+    clean: Section = field(default_factory=dict)
+    rules: Section = field(default_factory=dict)
+    add_new_fields: bool = False
+
+    def silver_config(self) -> SilverConfig:
+        job = corrected_payments(self.clean, _rules(self.rules))
+        return replace(job, adds_new_fields=self.add_new_fields)
+
+
 @dataclass(frozen=True)
 class _SourceField(Field):
     clean: str | None = None
@@ -106,3 +146,7 @@ class _Source:
 
 def _rules(conditions: Section) -> tuple[Rule, ...]:
     return tuple(Rule(name, condition) for name, condition in conditions.items())
+
+
+def _is_from(*sources: str) -> str:
+    return one_of("source", "source_system", sources).condition

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tillhouse.functions.dates import keys_between, time_literal
 from tillhouse.jobs.progress import Run
 from tillhouse.model import BRONZE, INGESTED_FILES
 from tillhouse.plans.bronze import bronze_rows
-from tillhouse.sources.landing import UPLOAD, Uploads
+from tillhouse.sources.landing import UPLOAD, Days, Files, Uploads
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 
@@ -21,6 +22,34 @@ def unprocessed_files(lake: Lake, uploads: Uploads) -> DataFrame:
     return uploads.files().join(lake.table(INGESTED_FILES).recover().read(), UPLOAD, "left_anti")
 
 
+class NewUploads:
+    """The uploads that Bronze lacks, for the steps of one run that each take all of them.
+
+    They are listed and parsed once, when they are first asked for.
+    """
+
+    def __init__(self, lake: Lake, uploads: Uploads, staging: Staging):
+        self._lake, self._uploads, self._staging = lake, uploads, staging
+
+    def files(self, days: Days = None) -> DataFrame:
+        return _of_days(self._files, days)
+
+    def records(self, staging: Staging, days: Days = None, only: Files = None) -> DataFrame:
+        records = _of_days(self._records, days)
+        return records if only is None else records.join(only, UPLOAD, "left_semi")
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        return self._staging.freeze(unprocessed_files(self._lake, self._uploads))
+
+    @cached_property
+    def _records(self) -> DataFrame:
+        days = self._lake.table(BRONZE).days_of(self._files)
+        records = self._uploads.records(self._staging, days, only=self._files)
+        corrupt_line = F.when(F.isnull("fields"), F.col("line"))
+        return self._staging.freeze(records.withColumn("line", corrupt_line))
+
+
 def ingest_new_files(lake: Lake, uploads: Uploads, batch_id: str) -> None:
     """Append the uploads that no earlier run has stored, whichever day they arrived on.
 
@@ -41,7 +70,8 @@ def ingest_new_files(lake: Lake, uploads: Uploads, batch_id: str) -> None:
             bronze.append(rows)
         else:
             recorded = stored.join(names, names.columns, "left_anti")
-            bronze.replace_days(recorded.unionByName(rows), days)
+            bronze.replace_units(recorded.unionByName(rows), days)
+        bronze.register(days)
         lake.table(INGESTED_FILES).append(_with_lineage(files, run))
 
 
@@ -54,10 +84,14 @@ def reprocess_days(lake: Lake, uploads: Uploads, first: date, last: date, batch_
     with Staging(lake.spark) as staging:
         files = staging.freeze(uploads.files(days))
         rows = bronze_rows(uploads.records(staging, days, only=files))
-        lake.table(BRONZE).recover().replace_days(_with_lineage(rows, run), days)
+        lake.table(BRONZE).recover().replace_units(_with_lineage(rows, run), days)
         lake.table(INGESTED_FILES).append(_with_lineage(files, run))
 
 
+def _of_days(rows: DataFrame, days: Days) -> DataFrame:
+    return rows if days is None else rows.where(BRONZE.day_key.isin(*days))
+
+
 def _with_lineage(rows: DataFrame, run: Run) -> DataFrame:
     return rows.withColumns(
         {"ingestion_timestamp": time_literal(run.time), "batch_id": F.lit(run.batch_id)}

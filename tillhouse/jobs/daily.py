@@ -1,19 +1,40 @@
-"""The daily job: landed uploads through Bronze, Silver and Gold into the serving tables."""
+"""The scheduled runs that take a lake from its sources all the way to the dashboards.
+
+Each step finds its work in what the one before has stored. So it can be retried alone, and it also
+catches up on what a failed execution left undone.
+"""
 
 from __future__ import annotations
 
-from tillhouse.jobs.bronze import ingest_new_files
-from tillhouse.jobs.dimensions import build_dimensions, publish_tables
+from collections.abc import Sequence
+from dataclasses import replace
+
+from tillhouse.jobs.bronze import NewUploads, ingest_new_files
+from tillhouse.jobs.dimensions import (
+    follow_fact,
+    publish_tables,
+    rebuild_profile_dimensions,
+    refresh_customers,
+)
 from tillhouse.jobs.discovery import discover_schemas
-from tillhouse.jobs.fact_load import refresh_fact_from_silver
+from tillhouse.jobs.fact_load import (
+    LoadOptions,
+    load_fact,
+    rebuild_fact_from_silver,
+    refresh_fact_from_silver,
+)
 from tillhouse.jobs.serving import refresh_serving_tables
-from tillhouse.jobs.silver import refine_uploads, silver_payments
+from tillhouse.jobs.silver import rebuild_from_bronze, refine_uploads
 from tillhouse.jobs.steps import RetryPolicy, run_steps
-from tillhouse.model import BRONZE, DIMENSIONS
+from tillhouse.jobs.summaries import refresh_revenue_summary
+from tillhouse.model import DIMENSIONS, FACT, KEYED_DIMENSIONS
+from tillhouse.plans.silver import SilverConfig
+from tillhouse.plans.silver_sources import UPLOADS
 from tillhouse.session import in_parallel
-from tillhouse.sources.inputs import MasterData
+from tillhouse.sources.inputs import MasterData, PaymentFeeds
 from tillhouse.sources.landing import Uploads
-from tillhouse.sources.tables import Lake
+from tillhouse.sources.staging import Staging
+from tillhouse.sources.tables import Lake, TableSpec
 
 
 def run_daily_batch(
@@ -22,31 +43,87 @@ def run_daily_batch(
     master: MasterData,
     execution_id: str,
     retry: RetryPolicy = RetryPolicy(),
+    silver_jobs: Sequence[SilverConfig] = (UPLOADS,),
 ) -> None:
-    """Take the uploads that are new to the lake all the way to the serving tables.
+    """Take the uploads that are new to the lake through Bronze, Silver and Gold, and serve them."""
 
-    Steps hand nothing over in memory. Each finds its work in what the one before has stored, so it
-    can be retried alone, and also catches up on what a failed execution left undone.
-    """
-
-    def bronze() -> None:
-        ingest_new_files(lake, uploads, execution_id)
-        lake.table(BRONZE).register()
+    def silver() -> None:
+        for config in silver_jobs:
+            refine_uploads(lake, master.lookup_codes, execution_id, config)
 
     def gold() -> None:
         in_parallel(
             lake.spark,
             lambda: refresh_fact_from_silver(lake, master.quotes, execution_id),
-            lambda: build_dimensions(lake, master, silver_payments(lake)),
+            lambda: rebuild_profile_dimensions(lake, master),
+        )
+        follow_fact(lake, master, execution_id)
+
+    with Staging(lake.spark) as staging:
+        new = NewUploads(lake, uploads, staging)
+        steps = {
+            "crawl": lambda: discover_schemas(lake, new),
+            "bronze": lambda: ingest_new_files(lake, new, execution_id),
+            "silver": silver,
+            "gold": gold,
+            "serve": lambda: _serve(lake, DIMENSIONS, execution_id),
+        }
+        run_steps(lake, execution_id, steps, retry)
+
+
+def run_warehouse_night(
+    lake: Lake,
+    feeds: PaymentFeeds,
+    master: MasterData,
+    batch_id: str,
+    retry: RetryPolicy = RetryPolicy(),
+    options: LoadOptions = LoadOptions(),
+) -> None:
+    """Load the fact from the source tables, bring its dimensions up to date, and serve them."""
+
+    def dimensions() -> None:
+        if master.customers is not None:
+            refresh_customers(lake, master.customers, batch_id)
+        in_parallel(
+            lake.spark,
+            lambda: follow_fact(lake, master, batch_id),
+            lambda: rebuild_profile_dimensions(lake, replace(master, customers=None)),
         )
-        # The upsert keeps the fact's key unique. Checking it daily would shuffle all of history.
-        publish_tables(lake, DIMENSIONS)
 
     steps = {
-        "crawl": lambda: discover_schemas(lake, uploads),
-        "bronze": bronze,
-        "silver": lambda: refine_uploads(lake, master.lookup_codes, execution_id),
-        "gold": gold,
-        "serve": lambda: refresh_serving_tables(lake, execution_id),
+        "gold": lambda: load_fact(lake, feeds, batch_id, options),
+        "dimensions": dimensions,
+        "serve": lambda: _serve(lake, KEYED_DIMENSIONS, batch_id),
     }
-    run_steps(lake, execution_id, steps, retry)
+    run_steps(lake, batch_id, steps, retry)
+
+
+def rebuild_lake(
+    lake: Lake,
+    master: MasterData,
+    batch_id: str,
+    retry: RetryPolicy = RetryPolicy(),
+    silver_jobs: Sequence[SilverConfig] = (UPLOADS,),
+) -> None:
+    """Derive Silver, Gold and what is served from Bronze again, under today's rules."""
+
+    def silver() -> None:
+        for config in silver_jobs:
+            rebuild_from_bronze(lake, master.lookup_codes, batch_id, config)
+
+    def gold() -> None:
+        rebuild_fact_from_silver(lake, master.quotes, batch_id)
+        follow_fact(lake, master, batch_id)
+
+    steps = {"silver": silver, "gold": gold, "serve": lambda: _serve(lake, DIMENSIONS, batch_id)}
+    run_steps(lake, batch_id, steps, retry)
+
+
+def _serve(lake: Lake, dimensions: Sequence[TableSpec], batch_id: str) -> None:
+    # The upsert keeps the fact's key unique. Checking it too would shuffle all of history.
+    in_parallel(
+        lake.spark,
+        lambda: publish_tables(lake, dimensions),
+        lambda: refresh_revenue_summary(lake, batch_id),
+    )
+    refresh_serving_tables(lake, batch_id, [FACT, *dimensions])

@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.progress import ChangedDays, Run, Watermarks
 from tillhouse.model import (
     DIM_COMPANY,
     DIM_CURRENCY,
     DIM_CUSTOMER,
     DIM_CUSTOMER_KEYED,
     DIM_DATE,
+    FACT,
     STAR,
 )
-from tillhouse.operators.merge import upsert
-from tillhouse.operators.numbering import assign_surrogate_keys, key_usage
+from tillhouse.operators.merge import OLD_UNIT, Merge
+from tillhouse.operators.numbering import assign_surrogate_keys, greatest_key
 from tillhouse.operators.quality import require_key
 from tillhouse.plans.dimensions import (
+    CALENDAR_END,
+    CALENDAR_START,
     company_dimension,
     currency_dimension,
     customer_dimension,
     date_dimension,
+    days_of_years,
+    describe_days,
     star_join,
 )
 from tillhouse.session import in_parallel
@@ -39,26 +46,65 @@ def store_dimension(lake: Lake, spec: TableSpec, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
-def build_dimensions(lake: Lake, master: MasterData, payments: DataFrame) -> None:
-    """Rebuild the dimensions side by side. ``payments`` tells which currencies are in use.
+def extend_calendar(lake: Lake, days: DataFrame, lookup_codes: DataFrame, batch_id: str) -> None:
+    """Add each ``full_date`` that the calendar lacks, and mark today's holidays. No day is lost."""
+    stored = lake.table(DIM_DATE).recover().read().select("full_date", "added_by")
+    new = days.select("full_date", F.lit(batch_id)).join(stored, "full_date", "left_anti")
+    store_dimension(lake, DIM_DATE, describe_days(stored.union(new), lookup_codes))
 
-    A dimension whose profiles are not given stays as it is.
-    """
-    codes = master.lookup_codes
-    with Staging(lake.spark) as staging:
-        builders = {
-            DIM_DATE: partial(date_dimension, codes),
-            DIM_CURRENCY: partial(currency_dimension, payments, master.quotes, codes),
-        }
+
+def rebuild_profile_dimensions(lake: Lake, master: MasterData) -> None:
+    """Rebuild the customers and the companies. One whose profiles aren't given stays as it is."""
+
+    def customers() -> None:
         if master.customers is not None:
-            builders[DIM_CUSTOMER] = partial(customer_dimension, master.customers)
+            store_dimension(lake, DIM_CUSTOMER, customer_dimension(master.customers))
+
+    def companies() -> None:
         if master.companies is not None:
-            builders[DIM_COMPANY] = partial(company_dimension, master.companies, codes, staging)
+            with Staging(lake.spark) as staging:
+                rows = company_dimension(master.companies, master.lookup_codes, staging)
+                store_dimension(lake, DIM_COMPANY, rows)
+
+    in_parallel(lake.spark, customers, companies)
 
-        def build(spec: TableSpec) -> None:
-            store_dimension(lake, spec, builders[spec]())
 
-        in_parallel(lake.spark, *(partial(build, spec) for spec in builders))
+def build_dimensions(
+    lake: Lake,
+    master: MasterData,
+    payments: DataFrame,
+    batch_id: str,
+    calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END),
+) -> None:
+    """Build all dimensions side by side. ``payments`` tells which currencies are in use."""
+    codes = master.lookup_codes
+    currencies = currency_dimension(payments, master.quotes, codes)
+    in_parallel(
+        lake.spark,
+        lambda: extend_calendar(lake, date_dimension(codes, *calendar), codes, batch_id),
+        lambda: store_dimension(lake, DIM_CURRENCY, currencies),
+        lambda: rebuild_profile_dimensions(lake, master),
+    )
+
+
+def follow_fact(lake: Lake, master: MasterData, batch_id: str) -> None:
+    """Give the calendar every year, and the currencies every code, that the fact has gained.
+
+    Only the days that changed since the last call are read.
+    """
+    changes, codes = ChangedDays(lake, "dimensions", [FACT]), master.lookup_codes
+    paid = lake.table(FACT).read(changes.last_writers)
+    paid = paid.selectExpr("currency", "int(floor(transaction_date_sk / 10000)) AS year")
+    with Staging(lake.spark) as staging:
+        paid = staging.freeze(paid.distinct())
+        used = lake.table(DIM_CURRENCY).recover().read().where("is_used").select("currency")
+        currencies = currency_dimension(used.union(paid.select("currency")), master.quotes, codes)
+        in_parallel(
+            lake.spark,
+            lambda: extend_calendar(lake, days_of_years(paid), codes, batch_id),
+            lambda: store_dimension(lake, DIM_CURRENCY, currencies),
+        )
+    changes.mark_as_handled(batch_id)
 
 
 def publish_tables(lake: Lake, tables: Collection[TableSpec]) -> None:
@@ -95,7 +141,19 @@ def upsert_customers(lake: Lake, delivery: DataFrame, batch_id: str) -> None:
         .where(is_new | is_newer)
         .withColumn("written_by", F.lit(batch_id))
         .withColumn("inserted_by", F.coalesce("inserted_by", "written_by"))
+        .withColumn(OLD_UNIT, table.spec.unit_key)
     )
     with Staging(lake.spark) as staging:
-        _, last_key = key_usage(stored, "customer_sk")
-        upsert(table, assign_surrogate_keys(changes, "customer_sk", is_new, last_key, staging))
+        last_key = greatest_key(stored, "customer_sk")
+        changes, _ = assign_surrogate_keys(changes, "customer_sk", is_new, last_key, staging)
+        Merge(table, changes).apply()
+
+
+def refresh_customers(lake: Lake, profiles: DataFrame, batch_id: str) -> None:
+    """Upsert the profiles from the mark on. Those right at it come again, and change nothing."""
+    name = DIM_CUSTOMER_KEYED.name
+    marks, moment = Watermarks(lake, [name]), timedelta(microseconds=1)
+    with Staging(lake.spark) as staging:
+        extracts = marks.extract({name: profiles}, "arrived_at", moment, staging)
+        upsert_customers(lake, extracts[name].rows, batch_id)
+    marks.advance(extracts, Run(batch_id))

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.bronze import unprocessed_files
-from tillhouse.model import BRONZE, RECORD_COLUMNS, UPLOAD_FIELDS
-from tillhouse.plans.bronze import discovered_fields, field_statistics
+from tillhouse.model import BRONZE, UPLOAD_FIELDS
+from tillhouse.plans.bronze import column_name, discovered_fields, field_statistics, field_text
 from tillhouse.sources.landing import Uploads
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake, create_schema, sql_string
 
-# A sender that puts data into its field names could otherwise give a view millions of columns.
-# Further fields are still reported, and can be read from the view's ``other_fields``.
-MAX_VIEW_COLUMNS = 1000
-
 
 def discover_schemas(lake: Lake, uploads: Uploads) -> DataFrame:
     """Examine the uploads that Bronze doesn't have yet, and return all fields known so far.
@@ -42,20 +36,15 @@ def discover_schemas(lake: Lake, uploads: Uploads) -> DataFrame:
 
 def source_view(lake: Lake, source_system: str) -> str:
     """The catalog name of a source's view."""
-    return f"{lake.catalog_schema('raw')}.`{_catalog_name(source_system)}`"
+    return f"{lake.catalog_schema('raw')}.`{column_name(source_system)}`"
 
 
 def _register_views(lake: Lake, fields: DataFrame) -> None:
     bronze = lake.table(BRONZE)
-    bronze.register()
+    bronze.register(units=())
     create_schema(lake.spark, lake.catalog_schema("raw"), lake.folder("raw"))
-    oldest_first = Window.partitionBy("source_system").orderBy("first_seen", "field_name")
-    schemas = (
-        fields.withColumn("place", F.row_number().over(oldest_first))
-        .where(F.col("place") <= MAX_VIEW_COLUMNS)
-        .groupBy("source_system")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "field_name", "inferred_type"))))
-    )
+    described = F.collect_list(F.struct("first_seen", "field_name", "inferred_type"))
+    schemas = fields.groupBy("source_system").agg(F.sort_array(described))
     for source, columns in schemas.toLocalIterator():
         lake.spark.sql(
             f"CREATE OR REPLACE VIEW {source_view(lake, source)} AS "
@@ -66,15 +55,7 @@ def _register_views(lake: Lake, fields: DataFrame) -> None:
 
 def _typed_columns(fields: Sequence[Row]) -> str:
     def column(name: str, type_name: str) -> str:
-        text = name if name in RECORD_COLUMNS else f"other_fields[{sql_string(name)}]"
-        return f"try_cast({text} AS {type_name}) AS `{_catalog_name(name)}`"
+        alias = column_name(name, taken=["other_fields"])
+        return f"try_cast({field_text(name)} AS {type_name}) AS `{alias}`"
 
     return ", ".join(column(field.field_name, field.inferred_type) for field in fields)
-
-
-def _catalog_name(name: str) -> str:
-    """The catalog ignores case and refuses many characters, so such names get a checksum."""
-    plain = re.sub(r"[^a-z0-9_]", "_", name.lower())
-    if plain == name and name not in ("", "other_fields"):
-        return name
-    return f"{plain}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"

@@ -6,8 +6,9 @@ copy beside it, and its marks move only once everything else is stored.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
 
@@ -15,23 +16,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
-from tillhouse.jobs.progress import Extract, Run, Watermarks, log_changed_days
+from tillhouse.jobs.progress import Run, Watermarks, log_changed_days
 from tillhouse.jobs.warehouse import set_up_warehouse
 from tillhouse.model import (
     BEGINNING,
     CONTROL_NAMES,
+    DETAIL_COLUMNS,
     FACT,
     FACT_CHANGES,
+    FACT_KEY_RANGES,
     FACT_REJECTS,
+    FACT_VALUES,
+    PAYMENT_COLUMNS,
     REPRICINGS,
 )
-from tillhouse.operators.bloom import KeyFilter
-from tillhouse.operators.merge import SELECTIVE_SHARE, merge_rows, union_all
-from tillhouse.operators.numbering import assign_surrogate_keys, key_usage
+from tillhouse.operators.layout import gather_for_write
+from tillhouse.operators.merge import OLD_UNIT, Merge, compare_rows, look_up, union_all
+from tillhouse.operators.numbering import assign_surrogate_keys, greatest_key
 from tillhouse.plans.fact import (
     IS_WRITTEN,
     change_log,
-    current_payments,
     loadable,
     plan_changes,
     refused_changes,
@@ -42,9 +46,9 @@ from tillhouse.plans.silver_sources import ACCOUNT_PAYMENTS, CARD_PAYMENTS, DETA
 from tillhouse.session import in_parallel, small_frame
 from tillhouse.sources.inputs import PaymentFeeds
 from tillhouse.sources.staging import Staging
-from tillhouse.sources.tables import Lake, Table, in_days
+from tillhouse.sources.tables import Lake, Table, TableSpec
 
-_SURROGATE_KEY = "fact_money_in_sk"
+_ID, _SURROGATE_KEY = "transaction_id", "fact_money_in_sk"
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,8 @@ class LoadOptions:
 
 def tracked_feeds(feeds: PaymentFeeds) -> dict[str, DataFrame]:
     """The three feeds that have a mark, under their names in the control table."""
-    return dict(zip(CONTROL_NAMES, (feeds.card, feeds.account, feeds.details)))
+    payments = (feed.select(*PAYMENT_COLUMNS) for feed in (feeds.card, feeds.account))
+    return dict(zip(CONTROL_NAMES, (*payments, feeds.details.select(*DETAIL_COLUMNS))))
 
 
 def load_fact(
@@ -74,25 +79,29 @@ def load_fact(
 
     Every id with a changed payment or detail is rebuilt, priced anew and upserted. What the fact
     can't take goes to the rejects table and leaves the stored row as it is. Nothing is deleted.
+
+    The changes are frozen first, so the fact and the marks agree even if a feed changes meanwhile.
+    A run that finds no change opens no file of the fact.
     """
     run = _checked_run(batch_id)
-    if not lake.table(FACT).has_data():
+    if not lake.table(FACT).recover().has_data():
         set_up_warehouse(lake)
-    marks, fact = in_parallel(
-        lake.spark, lambda: Watermarks(lake, CONTROL_NAMES), lambda: _StoredFact(lake)
-    )
-    extracts = marks.extract(tracked_feeds(feeds), "update_date", options.lookback)
+    marks = Watermarks(lake, CONTROL_NAMES)
     with Staging(lake.spark) as staging:
-        batch = _Batch(extracts, fact.row_count, staging)
-        changed = PaymentFeeds(*batch.rows, feeds.quotes)
-        details = changed.details
-        if not options.changed_details_only:
-            details = batch.narrow(loadable(feeds.details))
-        changes = fact.stage_changes(batch, changed, details, staging)
-        rejects = refused_changes(changes).unionByName(unidentified_rows(*batch.rows))
-        _apply(lake, changes, rejects, marks.load_key, run)
-        if options.log_changes:
-            lake.table(FACT_CHANGES).append(_stamped(change_log(changes), run))
+        extracts = marks.extract(tracked_feeds(feeds), "update_date", options.lookback, staging)
+        if any(extract.count for extract in extracts.values()):
+            rows = [extract.rows for extract in extracts.values()]
+            changed, ids = PaymentFeeds(*rows, feeds.quotes), _ids_of(rows)
+            details = changed.details
+            # From the beginning, the extract has all the details that there are.
+            if marks[CONTROL_NAMES[-1]] > BEGINNING and not options.changed_details_only:
+                ids = staging.freeze(ids)
+                details = loadable(feeds.details).join(ids, _ID, "left_semi")
+            changes = _stage_changes(lake, changed, details, ids, marks.load_key, staging)
+            if options.log_changes:
+                _store_log(lake, FACT_CHANGES, change_log(changes), marks.load_key, run, staging)
+            rejects = refused_changes(changes).unionByName(unidentified_rows(*rows))
+            _apply(lake, changes, rejects, marks.load_key, run)
     marks.advance(extracts, run)
 
 
@@ -102,36 +111,44 @@ def refresh_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> No
     The marks follow the time of writing, not ``update_date``, so a late row is picked up however
     old it is. Each id is rebuilt from both feeds, so an older version never replaces a newer one.
     """
-    run = _checked_run(batch_id)
-    tables = {
-        f"silver.{silver.source_system}": lake.table(silver.spec).recover()
-        for silver in (CARD_PAYMENTS, ACCOUNT_PAYMENTS, DETAILS)
-    }
-    marks, fact = in_parallel(
-        lake.spark, lambda: Watermarks(lake, tables), lambda: _StoredFact(lake)
-    )
+    run, tables = _checked_run(batch_id), _silver_tables(lake)
+    lake.table(FACT).recover()
+    marks = Watermarks(lake, tables)
     extracts = marks.extract({name: table.read() for name, table in tables.items()}, "written_at")
-    with Staging(lake.spark) as staging:
-        batch = _Batch(extracts, fact.row_count, staging)
-        searches = (partial(batch.search, table) for table in tables.values())
-        card, account, details = in_parallel(lake.spark, *searches)
-        if any(marks[name] > BEGINNING for name in tables):
-            card, account = map(batch.with_own_ids, (card, account))
-        changed = PaymentFeeds(card, account, batch.rows[-1], quotes)
-        changes = fact.stage_changes(batch, changed, details, staging)
-        _apply(lake, changes, refused_changes(changes), marks.load_key, run)
+    if any(extract.count for extract in extracts.values()):
+        with Staging(lake.spark) as staging:
+            card, account, details = written = [extract.rows for extract in extracts.values()]
+            ids = _ids_of(written)
+            if any(marks[name] > BEGINNING for name in tables):
+                ids = staging.freeze(ids)
+                searches = (partial(look_up, table, ids) for table in tables.values())
+                card, account, details = in_parallel(lake.spark, *searches)
+            changed = PaymentFeeds(card, account, written[-1], quotes)
+            changes = _stage_changes(lake, changed, details, ids, marks.load_key, staging)
+            _apply(lake, changes, refused_changes(changes), marks.load_key, run)
     marks.advance(extracts, run)
 
 
-def snapshot_fact(lake: Lake, feeds: PaymentFeeds, batch_id: str) -> None:
-    """Write the current payments as the fact of a new lake, in one pass, for analysis.
+def rebuild_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> None:
+    """Make the fact what all of Silver gives, after Silver was rebuilt.
 
-    The rows are those of a full load, but no rejects or marks are kept and keys leave gaps.
+    Unlike a load, this withdraws the payments that Silver no longer supports. The others keep their
+    keys, and only those that differ are written.
     """
-    fact = lake.table(FACT)
-    if fact.has_data():
-        raise ValueError(f"{fact.path} already holds payments: use load_fact to change them")
-    fact.append(_stamped(current_payments(feeds), _checked_run(batch_id)), _SURROGATE_KEY)
+    run, tables = _checked_run(batch_id), _silver_tables(lake)
+    stored = lake.table(FACT).recover().read()
+    marks = Watermarks(lake, tables)
+    silver = {name: table.read() for name, table in tables.items()}
+    extracts, feeds = marks.extract(silver, "written_at"), PaymentFeeds(*silver.values(), quotes)
+    with Staging(lake.spark) as staging:
+        changes = _stage_changes(lake, feeds, feeds.details, None, marks.load_key, staging)
+        differences = compare_rows(stored.select(FACT_VALUES), changes.where(IS_WRITTEN), [_ID])
+        differing = staging.freeze(differences.select(_ID, F.isnull("after").alias("is_gone")))
+        gone = stored.join(differing.where("is_gone"), _ID, "left_semi")
+        withdrawn = staging.freeze(gone.select(_ID, FACT.unit_key.alias(OLD_UNIT)))
+        rejects = refused_changes(changes)
+        _apply(lake, changes.join(differing, _ID, "semi"), rejects, marks.load_key, run, withdrawn)
+    marks.advance(extracts, run)
 
 
 def preview_rejects(lake: Lake, feeds: PaymentFeeds, batch_id: str) -> None:
@@ -146,93 +163,111 @@ def preview_rejects(lake: Lake, feeds: PaymentFeeds, batch_id: str) -> None:
 def reprice_fact(lake: Lake, quotes: DataFrame, batch_id: str) -> None:
     """Price stored payments again after late or corrected quotes, and log what that changed.
 
-    Rates have no mark, so a load never does this by itself. Keys and marks stay as they are.
+    Rates have no mark, so a load never does this by itself. Keys and marks stay as they are. A
+    retry under the same batch id logs each payment once.
     """
-    run = _checked_run(batch_id)
+    run, load_key = _checked_run(batch_id), hashlib.sha256(batch_id.encode()).hexdigest()[:16]
     with Staging(lake.spark) as staging:
         repriced = staging.freeze(repriced_rows(lake.table(FACT).recover().read(), quotes))
-        lake.table(REPRICINGS).append(_stamped(repriced, run))
+        _store_log(lake, REPRICINGS, repriced, load_key, run, staging)
         _upsert(lake, repriced.withColumn("old_date_sk", F.col("transaction_date_sk")), run)
 
 
-class _Batch:
-    """The rows that one run extracted.
-
-    A batch that is small beside the fact is staged, and its ids are used to search large tables.
-    For a batch that rivals the fact, as in a first load, that would cost more than it saves.
-    """
-
-    def __init__(self, extracts: Mapping[str, Extract], fact_rows: int, staging: Staging):
-        size = sum(extract.count for extract in extracts.values())
-        self._is_selective = size < fact_rows * SELECTIVE_SHARE
-        self.rows = [extract.rows for extract in extracts.values()]
-        if self._is_selective:
-            self.rows = staging.freeze_all(self.rows)
-        self._ids = union_all(rows.select("transaction_id") for rows in self.rows)
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without those that are cheaply known to have none of the batch's ids."""
-        return KeyFilter(self._ids).candidates(rows) if self._is_selective else rows
-
-    def with_own_ids(self, rows: DataFrame) -> DataFrame:
-        """Exactly those of ``rows`` that have one of the batch's ids."""
-        return rows.join(self._ids.distinct(), "transaction_id", "left_semi")
-
-    def search(self, table: Table) -> DataFrame:
-        """The narrowed rows of a table that is stored by day.
+def _silver_tables(lake: Lake) -> dict[str, Table]:
+    return {
+        f"silver.{silver.source_system}": lake.table(silver.spec).recover()
+        for silver in (CARD_PAYMENTS, ACCOUNT_PAYMENTS, DETAILS)
+    }
 
-        For a selective batch only the id and day columns are scanned in full. Whole rows are read
-        from the days that turn out to hold one of its payments.
-        """
-        if not self._is_selective:
-            return table.read()
-        days = table.days_of(self.with_own_ids(self.narrow(table.read())))
-        return self.narrow(table.read(days))
 
+def _ids_of(extracted: Iterable[DataFrame]) -> DataFrame:
+    return union_all(rows.select(_ID) for rows in extracted).distinct()
 
-class _StoredFact:
-    """The fact as a run finds it, after finishing what a stopped run left half written."""
 
-    def __init__(self, lake: Lake):
-        self._table = lake.table(FACT).recover()
-        self.row_count, self._last_key = key_usage(self._table.read(), _SURROGATE_KEY)
+def _stage_changes(
+    lake: Lake,
+    changed: PaymentFeeds,
+    details: DataFrame,
+    ids: DataFrame | None,
+    load_key: str,
+    staging: Staging,
+) -> DataFrame:
+    """The staged change to each id, with new surrogate keys for inserts. No ``ids`` means all.
 
-    def stage_changes(
-        self, batch: _Batch, changed: PaymentFeeds, details: DataFrame, staging: Staging
-    ) -> DataFrame:
-        """The staged change to each of the batch's ids, with new surrogate keys for inserts."""
-        changes = plan_changes(changed, details, batch.search(self._table))
-        is_new = F.col("action") == "insert"
-        return assign_surrogate_keys(changes, _SURROGATE_KEY, is_new, self._last_key, staging)
+    Keys are given day by day, so that a day's new payments fill few blocks.
+    """
+    fact = lake.table(FACT)
+    stored, last_key = in_parallel(
+        lake.spark,
+        lambda: fact.read() if ids is None else look_up(fact, ids),
+        lambda: _last_key(lake, load_key),
+    )
+    changes = gather_for_write(plan_changes(changed, details, stored), FACT.by_day)
+    changes, last_key = assign_surrogate_keys(
+        changes, _SURROGATE_KEY, F.col("action") == "insert", last_key, staging, [FACT.by_day]
+    )
+    taken = small_frame(lake.spark, [(load_key, last_key)], FACT_KEY_RANGES.schema)
+    lake.table(FACT_KEY_RANGES).recover().append(taken)
+    return changes
 
 
-def _apply(lake: Lake, changes: DataFrame, rejects: DataFrame, load_key: str, run: Run) -> None:
+def _last_key(lake: Lake, load_key: str) -> int:
+    """The last surrogate key in use. Only a retry must ask the fact how far its attempts came."""
+    if not lake.table(FACT).has_data():
+        return 0
+    ranges = lake.table(FACT_KEY_RANGES).recover().read().coalesce(1)
+    last_key, is_retry = ranges.agg(F.max("last_key"), F.max(F.col("load_key") == load_key)).first()
+    if last_key is None or is_retry:
+        return greatest_key(lake.table(FACT).read(), _SURROGATE_KEY)
+    return last_key
+
+
+def _apply(
+    lake: Lake,
+    changes: DataFrame,
+    rejects: DataFrame,
+    load_key: str,
+    run: Run,
+    withdrawn: DataFrame | None = None,
+) -> None:
     in_parallel(
         lake.spark,
-        lambda: _upsert(lake, changes.where(IS_WRITTEN), run),
+        lambda: _upsert(lake, changes.where(IS_WRITTEN), run, withdrawn),
         lambda: lake.table(FACT_REJECTS).replace_batch(_stamped(rejects, run), load_key),
     )
 
 
-def _upsert(lake: Lake, rows: DataFrame, run: Run) -> None:
-    """Rewrite the days that stored payments leave, their ``old_date_sk``, or go to.
+def _upsert(lake: Lake, rows: DataFrame, run: Run, withdrawn: DataFrame | None = None) -> None:
+    """Write rows that have the ``old_date_sk`` of their stored row, if there is one."""
+    old_unit = replace(FACT, by_day="old_date_sk", fields=FACT_CHANGES.fields).unit_key
+    fact = lake.table(FACT)
+    merge = Merge(fact, _stamped(rows, run).withColumn(OLD_UNIT, old_unit), withdrawn)
+    log_changed_days(lake, FACT, merge.days, run.batch_id)
+    merge.apply(gathered=withdrawn is None)
+    fact.register(merge.units)
+
+
+def _store_log(
+    lake: Lake, spec: TableSpec, entries: DataFrame, load_key: str, run: Run, staging: Staging
+) -> None:
+    """Store a load's log ahead of its changes, with each id once however often it is attempted.
 
-    A day that only gains new payments is appended to. A retry finds those as stored rows.
+    A retry may find the fact changed already, so what was before is kept from the first attempt.
     """
-    fact, rows = lake.table(FACT), _stamped(rows, run)
-    day = F.explode(F.array_compact(F.array("transaction_date_sk", "old_date_sk"))).alias("day")
-    touches = rows.select(day, F.isnotnull("old_date_sk").alias("was_stored"))
-    days = dict(touches.groupBy("day").agg(F.bool_or("was_stored")).collect())
-    log_changed_days(lake, FACT, days, run.batch_id)
-
-    rewritten = [day for day, was_stored in days.items() if was_stored]
-    is_merged = F.expr(in_days("transaction_date_sk", rewritten))
-    if rewritten:
-        merged = merge_rows(fact.read(rewritten), rows.where(is_merged), FACT.key)
-        fact.replace_days(merged, rewritten)
-    if len(rewritten) < len(days):
-        fact.append(rows.where(~is_merged))
-    fact.register()
+    log = lake.table(spec)
+    entries = _stamped(entries, run).withColumn("load_key", F.lit(load_key)).select(spec.columns)
+    if log.has_batch(load_key):
+        first = log.read().where(F.col("load_key") == load_key)
+        both = first.selectExpr(_ID, "struct(*) AS first").join(
+            entries.selectExpr(_ID, "struct(*) AS latest"), _ID, "full"
+        )
+        before, after = F.coalesce("first", "latest"), F.coalesce("latest", "first")
+        columns = (
+            (before if name.startswith(("old_", "action")) else after)[name].alias(name)
+            for name in spec.columns
+        )
+        entries = staging.freeze(both.select(*columns))
+    log.replace_batch(entries, load_key)
 
 
 def _stamped(rows: DataFrame, run: Run) -> DataFrame:

@@ -18,8 +18,11 @@ QUERYABLE = (
     model.BRONZE,
     *(table.spec for table in SILVER_TABLES),
     *model.STAR,
+    model.DIM_CUSTOMER_KEYED,
     model.REVENUE_SUMMARY,
     UPLOADS.quarantine,
+    UPLOADS.unrouted,
+    UPLOADS.withdrawn_events,
     UPLOADS.scores,
     model.RULE_RESULTS,
     model.STREAM_LAG,

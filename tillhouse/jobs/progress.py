@@ -15,6 +15,7 @@ from tillhouse.functions.dates import time_literal, utc_now
 from tillhouse.model import BEGINNING, LOAD_HISTORY, TIME, WATERMARKS
 from tillhouse.operators.merge import union_all
 from tillhouse.session import small_frame
+from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Field, Lake, TableSpec
 
 
@@ -54,12 +55,17 @@ class Watermarks:
         return self._marks[name]
 
     def extract(
-        self, sources: Mapping[str, DataFrame], version: str, lookback: timedelta = timedelta(0)
+        self,
+        sources: Mapping[str, DataFrame],
+        version: str,
+        lookback: timedelta = timedelta(0),
+        staging: Staging | None = None,
     ) -> dict[str, Extract]:
         """The rows of each source whose ``version`` is strictly above its mark, less ``lookback``.
 
-        The rows end at the newest version found now, where the mark will go. So whatever a source
-        gains while the run lasts is left to the next one.
+        With ``staging``, each source is read once and frozen, and its count and newest version come
+        from the frozen rows. Only the lake's own tables, which no one else changes during a run,
+        can do without.
         """
         if lookback < timedelta(0):
             raise ValueError("A negative lookback would skip rows")
@@ -68,19 +74,14 @@ class Watermarks:
             start = self[name] - min(lookback, self[name] - BEGINNING)
             return sources[name].where(F.col(version) > time_literal(start))
 
-        changed = {name: changes(name) for name in sources}
+        extracted = map(changes, sources)
+        changed = dict(zip(sources, staging.freeze_all(extracted) if staging else extracted))
         versions = union_all(
             rows.select(F.lit(name).alias("source"), version) for name, rows in changed.items()
         )
         found = versions.groupBy("source").agg(F.count("*"), F.max(version)).collect()
         totals = dict.fromkeys(sources, (0, BEGINNING)) | {row[0]: row[1:] for row in found}
-
-        def extract(name: str) -> Extract:
-            count, newest = totals[name]
-            rows = changed[name].where(F.col(version) <= time_literal(newest))
-            return Extract(rows, count, newest)
-
-        return {name: extract(name) for name in sources}
+        return {name: Extract(changed[name], *totals[name]) for name in sources}
 
     def advance(self, extracts: Mapping[str, Extract], run: Run) -> None:
         """Raise each mark to the newest version extracted, and record the run. Marks never fall.
@@ -129,4 +130,5 @@ class ChangedDays:
         self.last_writers: dict[int, str] = dict(latest.collect())
 
     def mark_as_handled(self, batch_id: str) -> None:
-        self._marks.advance(self._extracts, Run(batch_id))
+        if self.last_writers:
+            self._marks.advance(self._extracts, Run(batch_id))

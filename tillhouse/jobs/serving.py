@@ -2,36 +2,55 @@
 
 Payments and customers are spread over the same buckets by customer, so they are grouped and joined
 by customer without a shuffle. Payments also have one partition per month, so that a refresh
-rewrites only the months that changed.
+rewrites only the months that changed. Those of the few customers who would overfill a bucket are
+kept in a partition of their own.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import astuple, dataclass
 from datetime import date, timedelta
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_of, month_key
 from tillhouse.jobs.progress import ChangedDays
-from tillhouse.model import DIM_CUSTOMER, FACT, STAR
+from tillhouse.model import FACT, STAR
 from tillhouse.operators.layout import MEGABYTE, gather_for_write
 from tillhouse.session import in_parallel
-from tillhouse.sources.compaction import data_files
 from tillhouse.sources.files import Location
-from tillhouse.sources.tables import Lake, TableSpec, create_schema
+from tillhouse.sources.tables import Lake, TableSpec, create_schema, sql_string
 
 BUCKET_BYTES = 1024 * MEGABYTE
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 
-# A bucket counts as hot if it holds this many times its fair share.
-HOT_BUCKET_FACTOR = 2
+# A customer is hot if they alone have this part of a bucket's fair share.
+HOT_SHARE_OF_BUCKET = 0.5
 
 _LAYER = "serving"
-_MONTH = "month_key"
+_MONTH, _HOT = "month_key", "hot"
+_LAYOUT_PROPERTY = "tillhouse.layout"
+# The least share of all rows that Spark's search for frequent values can look for.
+_MIN_SUPPORT = 1e-4
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The number of buckets, and the customers who were hot at the last load of the whole fact."""
+
+    buckets: int
+    hot_customers: list[str]
+
+    def place(self, payments: DataFrame) -> DataFrame:
+        """Payments with their partition columns."""
+        is_hot = F.col("customer_id").isin(self.hot_customers).cast("int")
+        return payments.withColumns({_MONTH: month_key("transaction_date_sk"), _HOT: is_hot})
 
 
 def serving_name(lake: Lake, spec: TableSpec) -> str:
@@ -41,7 +60,7 @@ def serving_name(lake: Lake, spec: TableSpec) -> str:
 
 def served(lake: Lake, spec: TableSpec) -> DataFrame:
     """The rows of a serving table."""
-    return lake.spark.table(serving_name(lake, spec)).drop(_MONTH)
+    return lake.spark.table(serving_name(lake, spec)).drop(_MONTH, _HOT)
 
 
 def load_serving_tables(
@@ -52,19 +71,23 @@ def load_serving_tables(
     buckets = _buckets_needed(lake)
 
     def load(spec: TableSpec) -> None:
-        gold = lake.table(spec).recover()
+        gold, name = lake.table(spec).recover(), serving_name(lake, spec)
         if spec == FACT:
             rows = gold.read_between(key_of(first_day), key_of(date.max))
-            rows = _by_bucket(rows, buckets).withColumn(_MONTH, month_key("transaction_date_sk"))
-            writer = rows.write.partitionBy(_MONTH).bucketBy(buckets, "customer_id")
-            writer = writer.sortBy(*FACT.sort_by)
-        elif spec == DIM_CUSTOMER:
+            layout = _Layout(buckets, _hot_customers(rows, buckets))
+            writer = layout.place(_by_bucket(rows, buckets)).write.partitionBy(_MONTH, _HOT)
+            writer = writer.bucketBy(buckets, "customer_id").sortBy(*FACT.sort_by)
+        elif spec.key == ("customer_id",):
             writer = _by_bucket(gold.read(), buckets).write.bucketBy(buckets, "customer_id")
         else:
             writer = gold.read().write
         path = Location(lake.spark, lake.folder(_LAYER, spec.name)).absolute()
-        name = serving_name(lake, spec)
         writer.saveAsTable(name, "parquet", "overwrite", path=path, compression=spec.codec)
+        if spec == FACT:
+            # From now on an overwrite replaces only the partitions that it has rows for.
+            alter, note = f"ALTER TABLE {name} SET", sql_string(json.dumps(astuple(layout)))
+            lake.spark.sql(f"{alter} SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+            lake.spark.sql(f"{alter} TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = {note})")
 
     in_parallel(lake.spark, *(partial(load, spec) for spec in tables))
 
@@ -74,15 +97,9 @@ def refresh_serving_tables(lake: Lake, batch_id: str, tables: Collection[TableSp
 
     The whole fact is loaded only the first time, and when it has outgrown its buckets.
     """
-    changes, buckets = ChangedDays(lake, _LAYER, [FACT]), _buckets_needed(lake)
-    if _buckets_served(lake) == buckets:
-        for month in sorted({day // 100 for day in changes.last_writers}):
-            rows = lake.table(FACT).read_between(month * 100 + 1, month * 100 + 31)
-            lake.spark.sql(
-                f"INSERT OVERWRITE {serving_name(lake, FACT)} PARTITION ({_MONTH} = {month}) "
-                "SELECT * FROM {rows}",
-                rows=_by_bucket(rows, buckets),
-            )
+    changes, layout = ChangedDays(lake, _LAYER, [FACT]), _served_layout(lake)
+    if layout and layout.buckets == _buckets_needed(lake):
+        _reload_months(lake, {day // 100 for day in changes.last_writers}, layout)
         tables = [spec for spec in tables if spec != FACT]
     load_serving_tables(lake, tables)
     changes.mark_as_handled(batch_id)
@@ -94,18 +111,17 @@ def bucket_count(table_bytes: int) -> int:
     return min(2 ** math.ceil(math.log2(needed)), MAX_BUCKETS)
 
 
-def payments_by_customer(lake: Lake) -> DataFrame:
-    """The serving fact, read in the way that suits a query by customer.
+def query_by_customer(lake: Lake, query: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Answer a ``query`` on the serving fact that treats each customer's payments on their own.
 
-    Spark reads each bucket in one task. If one customer has made a bucket hot, the files are read
-    in ordinary splits instead, and only their partial aggregates are shuffled.
+    Spark reads each bucket in one task, with no shuffle. The hot customers' files are read in
+    ordinary splits instead, and only their partial aggregates are shuffled.
     """
-    path = lake.folder(_LAYER, FACT.name)
-    bucket = F.regexp_extract("file", r"_(\d+)\.[^/]*$", 1)
-    sizes = data_files(lake.spark, path).groupBy(bucket).agg(F.sum("size").alias("size"))
-    if sizes.agg(F.max("size") > F.avg("size") * HOT_BUCKET_FACTOR).first()[0]:
-        return lake.spark.read.schema(FACT.schema).parquet(path).drop(_MONTH)
-    return served(lake, FACT)
+    answer = query(lake.spark.table(serving_name(lake, FACT)).where(f"{_HOT} = 0"))
+    if not _served_layout(lake).hot_customers:
+        return answer
+    files = lake.spark.read.schema(FACT.schema).parquet(lake.folder(_LAYER, FACT.name))
+    return answer.unionByName(query(files.where(f"{_HOT} = 1")))
 
 
 def expose_history(lake: Lake, first_hot_day: date, view: str = "payment_history") -> None:
@@ -131,9 +147,34 @@ def _buckets_needed(lake: Lake) -> int:
     return bucket_count(Location(lake.spark, lake.table(FACT).path).size())
 
 
-def _buckets_served(lake: Lake) -> int | None:
+def _hot_customers(payments: DataFrame, buckets: int) -> list[str]:
+    """One pass names a bounded number of candidates, and a second counts them. Neither shuffles."""
+    share = max(HOT_SHARE_OF_BUCKET / buckets, _MIN_SUPPORT)
+    candidates = payments.freqItems(["customer_id"], share).first()[0]
+    candidate = F.when(F.col("customer_id").isin(candidates), F.col("customer_id"))
+    counts = dict(payments.groupBy(candidate).count().collect())
+    limit = share * sum(counts.values())
+    return sorted(name for name, count in counts.items() if name is not None and count > limit)
+
+
+def _served_layout(lake: Lake) -> _Layout | None:
     name = serving_name(lake, FACT)
     if not lake.spark.catalog.tableExists(name):
         return None
-    description = lake.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    return next(int(row.data_type) for row in description if row.col_name == "Num Buckets")
+    note = dict(lake.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_LAYOUT_PROPERTY)
+    return note and _Layout(*json.loads(note))
+
+
+def _reload_months(lake: Lake, months: Collection[int], layout: _Layout) -> None:
+    if not months:
+        return
+    name, days = serving_name(lake, FACT), [100 * m + day for m in months for day in range(1, 32)]
+    rows = lake.table(FACT).read(days)
+    layout.place(_by_bucket(rows, layout.buckets)).write.insertInto(name, overwrite=True)
+    filled = layout.place(rows).select(_MONTH, _HOT).distinct().collect()
+    # The overwrite passes over partitions that get no rows, which would keep their old ones.
+    expected = product(months, range(2 if layout.hot_customers else 1))
+    for month, hot in set(expected) - set(map(tuple, filled)):
+        partition = f"PARTITION ({_MONTH} = {month}, {_HOT} = {hot})"
+        nothing = lake.table(FACT).read([])
+        lake.spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT * FROM {{rows}}", rows=nothing)

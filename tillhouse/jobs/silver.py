@@ -7,16 +7,20 @@ be retried, and uploads and streamed events can feed the same tables in any orde
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import business_date, time_literal, utc_now
+from tillhouse.functions.records import as_json
+from tillhouse.jobs.evolution import ADDED, widened, with_added_fields
 from tillhouse.jobs.progress import Run, Watermarks, log_changed_days
 from tillhouse.model import BRONZE, INGESTED_FILES
-from tillhouse.operators.merge import Replacement, plan_newest_wins, union_all
+from tillhouse.operators.merge import plan_newest_wins, union_all
 from tillhouse.operators.quality import split_quarantine
+from tillhouse.plans.bronze import field_text
 from tillhouse.plans.silver import (
     SilverConfig,
     SilverTable,
@@ -29,7 +33,9 @@ from tillhouse.plans.silver import (
 from tillhouse.plans.silver_sources import PAYMENT_TABLES, UPLOADS
 from tillhouse.session import in_parallel
 from tillhouse.sources.staging import Staging
-from tillhouse.sources.tables import Lake
+from tillhouse.sources.tables import Field, Lake, TableSpec
+from tillhouse.streaming.events import judge_events
+from tillhouse.streaming.ingest import retained_records
 
 # The two paths by which a row reaches Silver. If both bring the same row, the first counts.
 BATCH, STREAM = "batch", "stream"
@@ -43,7 +49,7 @@ def refine_uploads(
     """Take the Bronze rows that were ingested since the last run into Silver."""
     backlog = _BronzeBacklog(lake, config)
     if not backlog.is_empty:
-        judged = judge(backlog.new_rows(), config.checks, lookup_codes)
+        judged = _judged_bronze(lake, backlog.new_rows(), config, lookup_codes)
         _refine(lake, judged, config, backlog.load_key, batch_id)
     backlog.mark_as_handled(batch_id)
 
@@ -56,52 +62,68 @@ def refine_table(
     lookup_codes: DataFrame | None = None,
     secret: str | None = None,
 ) -> None:
-    """Take a source table's rows into Silver: those with an ``arrived_at`` since the last run."""
+    """Take a source table's rows into Silver: those with an ``arrived_at`` since the last run.
+
+    More rows can arrive at the very time of the mark. So that time is read again, less the rows
+    whose fingerprints an earlier run noted.
+    """
     (table,) = config.tables
     name = table.source_system
-    marks = Watermarks(lake, [name])
-    extracts = marks.extract({name: rows}, "arrived_at")
-    judged = judge(extracts[name].rows, config.checks, lookup_codes).withColumns(
-        {
-            "source_system": F.lit(name),
-            "source_file_name": F.lit(None).cast("string"),
-            "arrival_date": business_date("arrived_at"),
-        }
-    )
-    if extracts[name].count:
-        _refine(lake, judged, config, marks.load_key, batch_id, secret)
+    marks, seen = Watermarks(lake, [name]), lake.table(_rows_at_mark(config))
+    fingerprint = F.sha2(as_json(F.struct(*rows.columns)), 256)
+    with Staging(lake.spark) as staging:
+        extracts = marks.extract({name: rows}, "arrived_at", timedelta(microseconds=1), staging)
+        arrived, _, newest = extracts[name]
+        at_mark = F.col("arrived_at") == time_literal(marks[name])
+        handled = seen.read().where(F.col("load_key") != marks.load_key).select("_fingerprint")
+        again = arrived.where(at_mark).join(handled, fingerprint == handled[0], "left_anti")
+        new = arrived.where(~at_mark).unionByName(again)
+        if not new.isEmpty():
+            judged = _with_lineage(judge(new, config.checks, lookup_codes))
+            judged = judged.withColumn("source_system", F.lit(name))
+            _refine(lake, judged, config, marks.load_key, batch_id, secret)
+            last = new.where(F.col("arrived_at") == time_literal(newest))
+            seen.replace_batch(last.select(fingerprint.alias("_fingerprint")), marks.load_key)
     marks.advance(extracts, Run(batch_id))
 
 
 def rebuild_from_bronze(
     lake: Lake, lookup_codes: DataFrame, batch_id: str, config: SilverConfig = UPLOADS
 ) -> None:
-    """Judge all of Bronze again, after a rule has changed, and replace what it gave before.
+    """Judge all of Bronze again, files and events alike, and replace what it gave before.
 
-    Released rows leave the quarantine, and rows that now fail leave Silver. Rows that came by
-    stream stay, unless an upload beats them.
+    Released rows leave the quarantine, and rows that now fail leave Silver. A version that had lost
+    to one of those returns, by whichever path it came.
     """
     backlog = _BronzeBacklog(lake, config)
-    judged = judge(backlog.all_rows(), config.checks, lookup_codes)
     lineage = {"batch_id": F.lit(batch_id), "load_key": F.lit("rebuilt")}
 
     def rebuild(silver: SilverTable) -> None:
         table = lake.table(silver.spec).recover()
-        stored = table.read()
-        streamed = stored.where(F.col("origin") == STREAM)
-        versions = _versions(valid, silver, BATCH).unionByName(streamed)
-        days = table.days_of(stored.unionByName(versions)) if silver.by_day else None
-        _apply(lake, silver, Replacement(rebuilt_rows(stored, versions, silver), days), batch_id)
+        versions = union_all(_versions(lake, rows, silver, path) for path, rows in valid.items())
+        if silver.by_day:
+            days = table.days_of(table.read().unionByName(versions))
+            log_changed_days(lake, silver.spec, days, batch_id)
+        table.overwrite(rebuilt_rows(table.read(), versions, silver))
+
+    def store(spec: TableSpec, rows: DataFrame) -> None:
+        lake.table(spec).recover().overwrite(rows.withColumns(lineage))
 
     with Staging(lake.spark) as staging:
+        judged = _judged_bronze(lake, backlog.all_rows(), config, lookup_codes)
         judged = _staged(judged, config, staging)
-        valid, failed = split_quarantine(judged)
-        scores = daily_scores(judged, config.checks)
+        valid, aside = {}, {config.scores: daily_scores(judged, config.checks)}
+        valid[BATCH], aside[config.quarantine] = split_quarantine(judged)
+        aside[config.unrouted] = valid[BATCH].where(~_has_table(config))
+        if config.events:
+            events = judge_events(retained_records(lake), lookup_codes, config.events)
+            events = _with_lineage(events.where("was_valid OR failed_rules = ''"))
+            events = _staged(events, config, staging)
+            valid[STREAM], aside[config.withdrawn_events] = split_quarantine(events)
         in_parallel(
             lake.spark,
             *(partial(rebuild, silver) for silver in config.tables),
-            lambda: lake.table(config.quarantine).recover().overwrite(failed.withColumns(lineage)),
-            lambda: lake.table(config.scores).recover().overwrite(scores.withColumns(lineage)),
+            *(partial(store, spec, rows) for spec, rows in aside.items()),
         )
     if not backlog.is_empty:
         backlog.mark_as_handled(batch_id)
@@ -118,11 +140,16 @@ def merge_valid_rows(
     """Merge staged, cleaned and valid rows into the tables of their source systems."""
 
     def merge(silver: SilverTable) -> None:
-        versions = _versions(valid, silver, origin, secret)
-        replacement = plan_newest_wins(lake.table(silver.spec).recover(), versions, silver.version)
-        _apply(lake, silver, replacement, batch_id)
+        table = lake.table(silver.spec).recover()
+        versions = _versions(lake, valid, silver, origin, secret)
+        changes = plan_newest_wins(table, versions, silver.version, staging)
+        log_changed_days(lake, silver.spec, changes.days, batch_id)
+        changes.apply()
+        if table.added_columns:
+            table.register(changes.units)
 
-    in_parallel(lake.spark, *(partial(merge, silver) for silver in tables))
+    with Staging(lake.spark) as staging:
+        in_parallel(lake.spark, *(partial(merge, silver) for silver in tables))
 
 
 def store_quarantine(
@@ -144,7 +171,8 @@ def store_scores(
 
 def silver_payments(lake: Lake, days: Sequence[int] | None = None) -> DataFrame:
     """The stored card and account payments as one table, optionally of some days only."""
-    return union_all(lake.table(table.spec).read(days) for table in PAYMENT_TABLES)
+    card, account = (lake.table(table.spec).read(days) for table in PAYMENT_TABLES)
+    return card.unionByName(account, allowMissingColumns=True)
 
 
 class _BronzeBacklog:
@@ -187,29 +215,51 @@ def _refine(
     with Staging(lake.spark) as staging:
         judged = _staged(judged, config, staging)
         valid, _ = split_quarantine(judged)
+        unrouted = valid.where(~_has_table(config)).withColumn("batch_id", F.lit(batch_id))
         in_parallel(
             lake.spark,
             lambda: merge_valid_rows(lake, valid, config.tables, BATCH, batch_id, secret),
             lambda: store_quarantine(lake, judged, config, load_key, batch_id),
             lambda: store_scores(lake, judged, config, load_key, batch_id),
+            lambda: lake.table(config.unrouted).recover().replace_batch(unrouted, load_key),
         )
 
 
-def _apply(lake: Lake, silver: SilverTable, replacement: Replacement, batch_id: str) -> None:
-    log_changed_days(lake, silver.spec, replacement.days or [], batch_id)
-    replacement.apply_to(lake.table(silver.spec))
+def _judged_bronze(
+    lake: Lake, bronze: DataFrame, config: SilverConfig, lookup_codes: DataFrame
+) -> DataFrame:
+    names = {column.name for table in config.tables for column in table.fields}
+    texts = {name: F.expr(field_text(name)) for name in sorted(names - {"source_system"})}
+    rows = bronze.where(config.takes).withColumns(texts)
+    return judge(with_added_fields(lake, rows, config), config.checks, lookup_codes)
+
+
+def _with_lineage(rows: DataFrame) -> DataFrame:
+    """Rows that came in no file, with the columns by which Bronze tells where a row is from."""
+    no_file, day = F.lit(None).cast("string"), business_date("arrived_at")
+    return rows.withColumns({"source_file_name": no_file, "arrival_date": day})
+
+
+def _has_table(config: SilverConfig) -> Column:
+    return F.col("source_system").isin([table.source_system for table in config.tables])
+
+
+def _rows_at_mark(config: SilverConfig) -> TableSpec:
+    fields = (Field("_fingerprint"), Field("load_key"))
+    return TableSpec("etl", f"{config.name}_rows_at_mark", fields, by_batch="load_key")
 
 
 def _staged(judged: DataFrame, config: SilverConfig, staging: Staging) -> DataFrame:
     """The rules run once for all outputs. Columns that no output needs are left behind."""
     fields = (column.name for table in config.tables for column in table.fields)
-    needed = {*fields, *config.quarantine.columns}
-    judged = with_original_record(judged)
+    needed = {*fields, *config.quarantine.columns, ADDED}
+    judged = with_original_record(judged, also_if=~_has_table(config))
     return staging.freeze(judged.select([name for name in judged.columns if name in needed]))
 
 
 def _versions(
-    valid: DataFrame, silver: SilverTable, origin: str, secret: str | None = None
+    lake: Lake, valid: DataFrame, silver: SilverTable, origin: str, secret: str | None = None
 ) -> DataFrame:
-    rows = conform(valid.where(F.col("source_system") == silver.source_system), silver, secret)
+    silver, own = widened(lake, silver, valid.where(F.col("source_system") == silver.source_system))
+    rows = conform(own, silver, secret)
     return rows.withColumns({"origin": F.lit(origin), "written_at": time_literal(utc_now())})

@@ -52,5 +52,5 @@ def _refresh(
         schema = "changed_day int, refreshed_by string"
         writers = small_frame(lake.spark, list(changes.last_writers.items()), schema)
         rows = summarise(days).join(writers, summary.day_key == F.col("changed_day"))
-        lake.table(summary).recover().replace_days(rows, days)
+        lake.table(summary).recover().replace_units(rows, days)
     changes.mark_as_handled(batch_id)

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs.progress import ChangedDays
 from tillhouse.model import FACT, FACT_VALUE_FIELDS
-from tillhouse.operators.merge import Replacement, compare_rows, union_all
+from tillhouse.operators.merge import compare_rows, union_all
 from tillhouse.plans.dimensions import latest_companies
 from tillhouse.session import in_parallel, small_frame
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Field, Lake, Table, TableSpec
 
-TENANT_FACT = replace(FACT, fields=FACT_VALUE_FIELDS)
+TENANT_FACT = replace(FACT, fields=FACT_VALUE_FIELDS, by_block=None)
 
 # Which tenant had each company at the last refresh, and a checksum of the tenancy then.
 DELIVERED_OWNERS = TableSpec(
@@ -111,9 +111,12 @@ def _deliver(fact: DataFrame, owners: DataFrame, tenancy: Tenancy, days: list[in
     routed = fact.join(owners, "company_id", "left").fillna({"tenant": tenancy.fallback.name})
 
     def deliver(tenant: Tenant) -> None:
-        table = tenant.fact(spark).recover()
-        Replacement(shares.where(F.col("tenant") == tenant.name), days).apply_to(table)
-        table.register()
+        table, share = tenant.fact(spark).recover(), shares.where(F.col("tenant") == tenant.name)
+        if days is None:
+            table.overwrite(share)
+        else:
+            table.replace_units(share, days)
+        table.register(days)
 
     with Staging(spark) as staging:
         shares = staging.freeze(routed.select(*TENANT_FACT.columns, "tenant"), split_by="tenant")

@@ -8,6 +8,7 @@ from tillhouse.model import (
     DELIVERIES,
     EXECUTIONS,
     FACT,
+    FACT_KEY_RANGES,
     INGESTED_FILES,
     JOB_RUNS,
     LOAD_HISTORY,
@@ -22,7 +23,7 @@ _MERGED_TABLES = (FACT, *(table.spec for table in SILVER_TABLES))
 _APPENDED_TABLES = (
     *(BRONZE, INGESTED_FILES, UPLOAD_FIELDS),
     *(*_MERGED_TABLES, *map(changed_days_log, _MERGED_TABLES)),
-    *(LOAD_HISTORY, JOB_RUNS, EXECUTIONS, DELIVERIES),
+    *(LOAD_HISTORY, FACT_KEY_RANGES, JOB_RUNS, EXECUTIONS, DELIVERIES),
 )
 
 

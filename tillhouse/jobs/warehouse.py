@@ -15,7 +15,7 @@ def set_up_warehouse(lake: Lake) -> None:
     No existing row is changed, repeated or dropped.
     """
     for spec in (DIM_DATE, FACT, WATERMARKS):
-        lake.table(spec).create()
+        lake.table(spec).register(units=())
     control = lake.table(WATERMARKS).recover()
     names = control.read().select("table_name").where(F.col("table_name").isin(*CONTROL_NAMES))
     present = {name for (name,) in names.collect()}

@@ -69,6 +69,21 @@ BRONZE = TableSpec(
     codec="snappy",
 )
 
+# The valid events that a replay took from the stream itself, so that a rebuild finds them too.
+REPLAYED_EVENTS = TableSpec(
+    "bronze",
+    "replayed_events",
+    (
+        Field("sequence_number", "bigint"),
+        Field("shard"),
+        Field("shard_key"),
+        Field("arrived_at", TIME),
+        Field("read_at", TIME),
+        Field("payload"),
+    ),
+    by_day="arrived_at",
+)
+
 # Gold
 
 FACT = TableSpec(
@@ -95,6 +110,7 @@ FACT = TableSpec(
     ),
     key=("transaction_id",),
     by_day="transaction_date_sk",
+    by_block="fact_money_in_sk",
     sort_by=("transaction_date_sk", "transaction_source"),
 )
 
@@ -120,6 +136,7 @@ DIM_DATE = TableSpec(
         Field("day_name", required=True, width=10),
         Field("is_weekend", "boolean", required=True),
         Field("is_holiday", "boolean", required=True, default="false"),
+        Field("added_by"),
     ),
     key=("date_sk",),
     sort_by=("date_sk",),
@@ -149,6 +166,7 @@ DIM_CUSTOMER_KEYED = TableSpec(
         Field("written_by"),
     ),
     key=("customer_id",),
+    by_block="customer_sk",
 )
 
 DIM_COMPANY = TableSpec(
@@ -210,6 +228,7 @@ LIVE_REVENUE = TableSpec(
 )
 
 DIMENSIONS = (DIM_DATE, DIM_CUSTOMER, DIM_COMPANY, DIM_CURRENCY)
+KEYED_DIMENSIONS = (DIM_DATE, DIM_CUSTOMER_KEYED, DIM_COMPANY, DIM_CURRENCY)
 STAR = (FACT, *DIMENSIONS)
 
 # Bookkeeping
@@ -267,7 +286,9 @@ FACT_CHANGES = TableSpec(
         Field("old_amount_usd", MONEY),
         Field("new_amount_usd", MONEY),
         Field("etl_load_timestamp", TIME),
+        Field("load_key"),
     ),
+    by_batch="load_key",
 )
 
 REPRICINGS = TableSpec(
@@ -284,7 +305,14 @@ REPRICINGS = TableSpec(
         Field("new_rate_date", "date"),
         Field("new_amount_usd", MONEY),
         Field("etl_batch_id"),
+        Field("load_key"),
     ),
+    by_batch="load_key",
+)
+
+# The last surrogate key that each attempt at a load took, noted before it writes the fact.
+FACT_KEY_RANGES = TableSpec(
+    "etl", "fact_key_ranges", (Field("load_key"), Field("last_key", "bigint")), single_file=True
 )
 
 INGESTED_FILES = TableSpec(

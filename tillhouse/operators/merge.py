@@ -4,31 +4,56 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.bloom import KeyFilter
-from tillhouse.operators.layout import input_bytes
 from tillhouse.operators.versions import latest_per_key
-from tillhouse.sources.tables import Table
+from tillhouse.sources.staging import Staging
+from tillhouse.sources.tables import Table, day_of
 
-# A batch is selective if it is smaller than this share of the table that it changes.
-SELECTIVE_SHARE = 0.125
+# The unit of the stored row that a change concerns, or null if its key is new.
+OLD_UNIT = "_old_unit"
 
 
-class Replacement(NamedTuple):
-    """The complete new content of some days of a table, or with ``days`` None of all of it."""
+class Merge:
+    """Changes to a table: ``rows`` to write, and ``withdrawn`` keys. Both have an ``OLD_UNIT``.
 
-    rows: DataFrame
-    days: list[int] | None
+    Only the units that stored rows leave or go to are rewritten, all together, so that a row which
+    moves is never lost. A unit that just gains new keys is appended to, and a retry finds those as
+    stored rows. The changes are read several times, so they should be staged.
+    """
 
-    def apply_to(self, table: Table) -> None:
-        if self.days is None:
-            table.overwrite(self.rows)
-        else:
-            table.replace_days(self.rows, self.days)
+    def __init__(self, table: Table, rows: DataFrame, withdrawn: DataFrame | None = None):
+        self._table, self._rows = table, rows
+        changes = rows.select(*table.spec.key, OLD_UNIT, table.spec.unit_key.alias("_unit"))
+        if withdrawn is not None:
+            changes = changes.unionByName(withdrawn, allowMissingColumns=True)
+        was_stored = F.isnotnull(OLD_UNIT)
+        self._leaving = changes.where(was_stored).select(*table.spec.key)
+        touches = changes.withColumn("_unit", F.explode(F.array("_unit", OLD_UNIT)))
+        found = touches.where("_unit IS NOT NULL").groupBy("_unit").agg(F.bool_or(was_stored))
+        self._is_rewritten: dict[int, bool] = dict(found.collect())
+
+    @property
+    def units(self) -> list[int]:
+        return sorted(self._is_rewritten)
+
+    @property
+    def days(self) -> list[int]:
+        return sorted(set(map(day_of, self.units))) if self._table.spec.by_day else []
+
+    def apply(self, gathered: bool = False) -> None:
+        """Write the changes. With ``gathered``, the new rows of each unit lie together already."""
+        table = self._table
+        rewritten = [unit for unit in self.units if self._is_rewritten[unit]]
+        is_merged = table.spec.unit_key.isin(rewritten)
+        if rewritten:
+            kept = table.read_units(rewritten).join(self._leaving, [*table.spec.key], "left_anti")
+            merged = kept.unionByName(self._rows.where(is_merged).select(table.spec.columns))
+            table.replace_units(merged, rewritten)
+        if len(rewritten) < len(self.units):
+            table.append(self._rows.where(~is_merged), gathered)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,42 +61,44 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored`` with each incoming row in the place of the row with its key, or added."""
-    candidates, bystanders = _split_by_keys(stored, incoming.select(*key))
-    kept = candidates.join(incoming.select(*key), list(key), "left_anti")
-    return union_all([bystanders, kept, incoming.select(stored.columns)])
+def look_up(table: Table, keys: DataFrame) -> DataFrame:
+    """The stored rows that have one of the staged ``keys``.
 
+    Spark broadcasts the keys if their stored size is small. Only the columns of the key and the
+    unit are scanned in full. Whole rows are read from the units that turn out to hold a key.
+    """
 
-def upsert(table: Table, incoming: DataFrame) -> None:
-    """Insert or overwrite rows by the table's key, rewriting only the days that they belong in.
+    def matching(rows: DataFrame) -> DataFrame:
+        return rows.join(keys, keys.columns, "left_semi").select(table.spec.columns)
 
-    This is for keys that never change their day. ``incoming`` is read several times.
-    """
+    if table.spec.unit_folders and table.has_data():
+        return matching(table.read_units(table.units_of(matching(table.read()))))
+    return matching(table.read())
+
+
+def upsert(table: Table, incoming: DataFrame) -> None:
+    """Insert or overwrite staged rows by the table's key, for keys that never change their unit."""
     if not table.recover().has_data():
         table.append(incoming)
-        return
-    days = table.days_of(incoming) if table.spec.by_day else None
-    Replacement(merge_rows(table.read(days), incoming, table.spec.key), days).apply_to(table)
+    else:
+        Merge(table, incoming.withColumn(OLD_UNIT, table.spec.unit_key)).apply()
 
 
-def plan_newest_wins(table: Table, versions: DataFrame, version: str) -> Replacement:
+def plan_newest_wins(table: Table, versions: DataFrame, version: str, staging: Staging) -> Merge:
     """What changes in ``table`` if each key keeps its latest row, stored or among ``versions``.
 
-    The outcome depends neither on the order of such merges nor on how often one is repeated. A
-    key can move to another day, so the whole table is searched for it, but only its key and day
-    columns are read for that. ``versions`` is read several times, so it should be staged.
+    Ties are broken by the columns of ``versions``, in their order. So the outcome depends neither
+    on the order of such merges nor on how often one is repeated. ``versions`` should be staged.
     """
     key = list(table.spec.key)
-    versions = versions.select(table.spec.columns)
-    keys, days = versions.select(key), None
-    if table.spec.by_day:
-        candidates, _ = _split_by_keys(table.read(), keys)
-        rivals = candidates.join(keys.distinct(), key, "left_semi")
-        days = table.days_of(rivals.unionByName(versions))
-    candidates, bystanders = _split_by_keys(table.read(days), keys)
-    winners = latest_per_key(candidates.unionByName(versions), key, version)
-    return Replacement(winners.unionByName(bystanders), days)
+    if not table.has_data():
+        winners = staging.freeze(latest_per_key(versions, key, version))
+        return Merge(table, winners.withColumn(OLD_UNIT, F.lit(None).cast("bigint")))
+    stored = look_up(table, versions.select(key)).withColumn("_own_unit", table.spec.unit_key)
+    rivals = latest_per_key(versions, key, version).unionByName(stored, allowMissingColumns=True)
+    rivals = rivals.withColumn(OLD_UNIT, F.max("_own_unit").over(Window.partitionBy(key)))
+    winners = latest_per_key(rivals, key, version).where("_own_unit IS NULL").drop("_own_unit")
+    return Merge(table, staging.freeze(winners))
 
 
 def compare_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -97,14 +124,3 @@ def added_or_changed(before: DataFrame, after: DataFrame, key: Sequence[str]) ->
     effect = F.when(F.col("before").isNull(), "added").otherwise("changed")
     differences = compare_rows(before, after, key).where("after IS NOT NULL")
     return differences.select(*key, "after.*", effect.alias("effect"))
-
-
-def _split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have one of ``keys``, and the rest, which a merge needn't shuffle.
-
-    That takes two scans, so it is done only for a selective batch.
-    """
-    if input_bytes(keys) >= input_bytes(rows) * SELECTIVE_SHARE:
-        return rows, rows.limit(0)
-    key_filter = KeyFilter(keys)
-    return key_filter.candidates(rows), key_filter.bystanders(rows)

@@ -15,17 +15,26 @@ from tillhouse.sources.staging import Staging
 
 
 def assign_surrogate_keys(
-    rows: DataFrame, column: str, is_new: Column, last_used: int, staging: Staging
-) -> DataFrame:
-    """Stage ``rows`` and give the new ones the keys after ``last_used``; others keep theirs."""
-    staged, number, _ = _stage_numbered(rows.sortWithinPartitions(is_new.desc()), is_new, staging)
+    rows: DataFrame,
+    column: str,
+    is_new: Column,
+    last_used: int,
+    staging: Staging,
+    order: Sequence[str] = (),
+) -> tuple[DataFrame, int]:
+    """Stage ``rows`` and give the new ones the keys after ``last_used``; others keep theirs.
+
+    Within a task, keys rise with the columns ``order``. Also returns the last key used now.
+    """
+    ordered = rows.sortWithinPartitions(is_new.desc(), *order)
+    staged, number, count = _stage_numbered(ordered, is_new, staging)
     key = F.when(is_new, number + last_used).otherwise(F.col(column))
-    return staged.withColumn(column, key).select(rows.columns)
+    return staged.withColumn(column, key).select(rows.columns), last_used + count
 
 
-def key_usage(rows: DataFrame, column: str) -> tuple[int, int]:
-    """How many rows have a surrogate key, and the greatest key in use, or 0."""
-    return tuple(rows.selectExpr("count(*)", f"nvl(max({column}), 0)").first())
+def greatest_key(rows: DataFrame, column: str) -> int:
+    """The greatest surrogate key in use, or 0."""
+    return rows.selectExpr(f"nvl(max({column}), 0)").first()[0]
 
 
 def rank_rows(

@@ -5,8 +5,8 @@ These are transformations for views. They don't stop anyone who can read the fil
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,29 +22,45 @@ CLEAR, MASKED, TOKENIZED, DENIED = "clear", "masked", "tokenized", "denied"
 
 @dataclass(frozen=True)
 class AccessPolicy:
-    """``tags`` gives each layer's personal columns and their kind, a key of ``MASKS``.
+    """``tags`` gives each table's personal columns and their kind, a key of ``MASKS``.
 
-    ``personas`` gives each persona's treatment of the layers it may see. All else is denied.
+    A table is named ``<layer>.<name>``, or by its layer alone if it stands for all of it.
+    ``personas`` gives each persona's treatment of the layers it may see. All else is denied. Only
+    the personas in ``see_all_rows`` get payments that their principal has no grant for.
     """
 
     tags: Mapping[str, Mapping[str, str]]
     personas: Mapping[str, Mapping[str, str]]
+    see_all_rows: Collection[str] = ()
 
     def __post_init__(self) -> None:
         named = {treatment for layers in self.personas.values() for treatment in layers.values()}
         if unknown := named - {CLEAR, MASKED, TOKENIZED, DENIED}:
             raise ValueError(f"Unknown treatments: {sorted(unknown)}")
+        if unknown := {tag for tags in self.tags.values() for tag in tags.values()} - set(MASKS):
+            raise ValueError(f"Unknown kinds of personal data: {sorted(unknown)}")
 
-    def treatment(self, persona: str, layer: str) -> str:
-        return self.personas.get(persona, {}).get(layer, DENIED)
+    def treatment(self, persona: str, table: str) -> str:
+        return self.personas.get(persona, {}).get(table.partition(".")[0], DENIED)
 
-    def personal_columns(self, rows: DataFrame, layer: str) -> dict[str, str]:
-        return {name: tag for name, tag in self.tags.get(layer, {}).items() if name in rows.columns}
+    def personal_columns(self, rows: DataFrame, table: str) -> dict[str, str]:
+        """The tagged columns, whose names ignore case as Spark's do.
 
+        A tag that matches none is an error: after a slip or a renaming it would protect nothing.
+        """
+        tags = {name.lower(): tag for name, tag in self.tags.get(table, {}).items()}
+        if missing := set(tags) - {name.lower() for name in rows.columns}:
+            raise ValueError(f"{table} lacks the tagged columns {sorted(missing)}")
+        return {name: tags[name.lower()] for name in rows.columns if name.lower() in tags}
 
+
+_UPLOAD_TAGS = {"payer_account": "number", "memo": "free_text"}
+_CUSTOMER_TAG = {"customer_id": "number"}
+
+# For one table per layer: the uploads, the customer profiles and the fact.
 STANDARD_POLICY = AccessPolicy(
     tags={
-        "bronze": {"payer_account": "number", "memo": "free_text"},
+        "bronze": _UPLOAD_TAGS,
         "silver": {
             "full_name": "name",
             "email": "email",
@@ -58,6 +74,21 @@ STANDARD_POLICY = AccessPolicy(
         "scientist": {"silver": TOKENIZED},
         "bi": {"gold": CLEAR},
     },
+    see_all_rows=("platform",),
+)
+
+# For the tables of a stored lake.
+LAKE_POLICY = replace(
+    STANDARD_POLICY,
+    tags={
+        "bronze.uploads": _UPLOAD_TAGS | _CUSTOMER_TAG | {"corrupt_record": "free_text"},
+        "silver.card_money_in": _CUSTOMER_TAG,
+        "silver.account_money_in": _CUSTOMER_TAG,
+        "silver.customer_profiles": _CUSTOMER_TAG,
+        "gold.fact_money_in": _CUSTOMER_TAG,
+        "gold.dim_customer": _CUSTOMER_TAG,
+        "gold.dim_customer_keyed": _CUSTOMER_TAG,
+    },
 )
 
 
@@ -75,17 +106,17 @@ def tokenize_columns(
 
 
 def persona_view(
-    rows: DataFrame, layer: str, persona: str, policy: AccessPolicy, secret: str | None = None
+    rows: DataFrame, table: str, persona: str, policy: AccessPolicy, secret: str | None = None
 ) -> DataFrame:
-    """A table of ``layer`` as ``persona`` may see it; ``PermissionError`` if they may not."""
-    treatment = policy.treatment(persona, layer)
+    """The rows of ``table`` as ``persona`` may see them; ``PermissionError`` if they may not."""
+    treatment = policy.treatment(persona, table)
     if treatment == CLEAR:
         return rows
     if treatment == MASKED:
-        return mask_columns(rows, policy.personal_columns(rows, layer))
+        return mask_columns(rows, policy.personal_columns(rows, table))
     if treatment == TOKENIZED:
-        return tokenize_columns(rows, policy.personal_columns(rows, layer), secret)
-    raise PermissionError(f"{persona!r} has no access to {layer!r}")
+        return tokenize_columns(rows, policy.personal_columns(rows, table), secret)
+    raise PermissionError(f"{persona!r} has no access to {table!r}")
 
 
 def expose(rows: DataFrame, view: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import re
+from collections.abc import Container, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.model import DETAIL_COLUMNS, DETAIL_FEED, PAYMENT_COLUMNS, RECORD_COLUMNS, TIME
 from tillhouse.operators.quality import full_match
 from tillhouse.sources.landing import UPLOAD
+from tillhouse.sources.tables import sql_string
 
 DATE_TEXT = r"(?!0000)\d{4}-\d\d-\d\d"
 TIME_TEXT = rf"{DATE_TEXT}(?:[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?Z?)?"
@@ -23,6 +26,7 @@ _CANDIDATE_TYPES = {
     "date": DATE_TEXT,
     TIME: TIME_TEXT,
 }
+_MAX_NAME_LENGTH = 100
 # Most values begin with a letter, and are spared the patterns above.
 _IS_WORD = "text >= 'A' AND text NOT IN ('true', 'false')"
 
@@ -36,6 +40,19 @@ def spread_fields(names: Sequence[str]) -> list[Column]:
     ]
 
 
+def field_text(name: str) -> str:
+    """SQL for the text of any field of a Bronze row."""
+    return name if name in RECORD_COLUMNS else f"other_fields[{sql_string(name)}]"
+
+
+def column_name(name: str, taken: Container[str] = ()) -> str:
+    """The catalog ignores case and refuses many characters, so such names get a checksum."""
+    plain = re.sub(r"[^a-z0-9_]", "_", name.lower())[:_MAX_NAME_LENGTH]
+    if plain == name and name and name not in taken:
+        return name
+    return f"{plain}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
+
+
 def bronze_rows(records: DataFrame) -> DataFrame:
     """One row per line of data, as text. A corrupt line is kept whole in ``corrupt_record``."""
     return records.where("kind = 'data'").select(

@@ -46,7 +46,21 @@ def date_dimension(
     """One row per day of an inclusive range, with ISO weeks and Monday as day 1."""
     offsets = lookup_codes.sparkSession.range(0, (last - first).days + 1, numPartitions=1)
     day = F.date_add(F.lit(first.isoformat()).cast("date"), F.col("id").cast("int"))
-    days = offsets.select(day.alias("full_date"), day.cast("string").alias("code"))
+    return describe_days(offsets.select(day.alias("full_date")), lookup_codes, weekend)
+
+
+def days_of_years(years: DataFrame) -> DataFrame:
+    """Every ``full_date`` of each distinct ``year``."""
+    whole_year = "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS full_date"
+    return years.select("year").distinct().selectExpr(whole_year)
+
+
+def describe_days(
+    days: DataFrame, lookup_codes: DataFrame, weekend: Collection[int] = (SATURDAY, SUNDAY)
+) -> DataFrame:
+    """The calendar's columns for each ``full_date``, followed by any others that ``days`` has."""
+    others = days.drop("full_date").columns
+    days = days.withColumn("code", F.col("full_date").cast("string"))
     holidays = code_list(lookup_codes, "HOLIDAY").select("code")
     day_of_week = F.weekday("full_date") + 1
     return flag_listed(days, "code", holidays, "is_holiday").select(
@@ -62,6 +76,7 @@ def date_dimension(
         F.date_format("full_date", "EEEE").alias("day_name"),
         day_of_week.isin(*weekend).alias("is_weekend"),
         "is_holiday",
+        *others,
     )
 
 

@@ -21,12 +21,12 @@ from tillhouse.model import (
     SOURCE_TAGS,
     TIME,
 )
-from tillhouse.operators.bloom import KeyFilter
 from tillhouse.operators.merge import union_all
 from tillhouse.operators.quality import field_widths, first_failed_rule, passes, required_fields
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.plans.pricing import FITS_IN_USD, PRICE_COLUMNS, USD, price_in_usd
 from tillhouse.sources.inputs import PaymentFeeds
+from tillhouse.sources.staging import Staging
 
 # What a row must satisfy to enter the fact. The first rule broken is the reason for its rejection.
 FACT_RULES = (
@@ -81,10 +81,12 @@ def current_payments_without_fees(feeds: PaymentFeeds) -> DataFrame:
     """The same rows without their method and fee, for which most details needn't be shuffled.
 
     A detail then matters only if its method is too long, which keeps the payment out of the fact.
+    The ids of such details are staged, so that Spark knows how few they are.
     """
     method_fits = passes([field_widths("too_long", [FACT.field("transaction_method")])])
     suspects = feeds.details.where(~method_fits).select("transaction_id")
-    details = KeyFilter(suspects).candidates(feeds.details)
+    suspects = Staging(suspects.sparkSession).freeze(suspects)
+    details = feeds.details.join(suspects, "transaction_id", "left_semi")
     return current_payments(replace(feeds, details=details)).drop("transaction_method", "in_fee")
 
 

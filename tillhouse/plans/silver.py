@@ -7,7 +7,7 @@ into typed, protected rows. The configurations are in ``silver_sources``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -50,9 +50,10 @@ class Checks:
     def all_rules(self) -> tuple[Rule, ...]:
         return (self.precondition, *self.rules) if self.precondition else self.rules
 
-    def with_cleaning(self, **expressions: str) -> Checks:
-        """These checks with the cleaning of some columns added or corrected."""
-        return replace(self, cleaning={**self.cleaning, **expressions})
+    def corrected(self, cleaning: Mapping[str, str], rules: Iterable[Rule] = ()) -> Checks:
+        """These checks with some cleaning and some rules added, or replaced by name."""
+        by_name = {rule.name: rule for rule in (*self.rules, *rules)}
+        return replace(self, cleaning={**self.cleaning, **cleaning}, rules=(*by_name.values(),))
 
 
 @dataclass(frozen=True)
@@ -96,16 +97,25 @@ class SilverTable:
     def spec(self) -> TableSpec:
         """Each row also records the path that brought it and when it was written."""
         fields = (*self.value_fields, Field("origin"), Field("written_at", TIME))
-        return TableSpec("silver", self.source_system, fields, key=(self.key,), by_day=self.by_day)
+        key = (self.key,)
+        return TableSpec("silver", self.source_system, fields, key, self.by_day, widens=True)
 
 
 @dataclass(frozen=True)
 class SilverConfig:
-    """One Silver job: its checks, and a table for each ``source_system`` among its rows."""
+    """One Silver job: its checks, and a table for each ``source_system`` among its rows.
+
+    ``takes`` is SQL that selects the job's rows in Bronze. ``events`` are the checks for streamed
+    rows, if such feed the tables too. With ``adds_new_fields``, every other field that discovery
+    finds in a source's uploads becomes a text column of its table.
+    """
 
     name: str
     checks: Checks
     tables: tuple[SilverTable, ...]
+    takes: str = "true"
+    events: Checks | None = None
+    adds_new_fields: bool = False
 
     @property
     def quarantine(self) -> TableSpec:
@@ -116,6 +126,16 @@ class SilverConfig:
         fields = (*map(Field, names), *lineage)
         return TableSpec("quarantine", self.name, fields, by_batch="load_key")
 
+    @property
+    def unrouted(self) -> TableSpec:
+        """Rows that pass every rule but come from a source that has no table."""
+        return replace(self.quarantine, name=f"{self.name}_unrouted")
+
+    @property
+    def withdrawn_events(self) -> TableSpec:
+        """Events that were delivered as valid, but failed when Silver was last rebuilt."""
+        return replace(self.quarantine, name=f"{self.name}_withdrawn_events")
+
     @property
     def scores(self) -> TableSpec:
         """The rows that each load checked and failed, per source and day of arrival."""
@@ -147,9 +167,9 @@ def judge(rows: DataFrame, checks: Checks, lookup_codes: DataFrame | None = None
     return judged.withColumn("failed_rules", verdict)
 
 
-def with_original_record(judged: DataFrame) -> DataFrame:
-    """Replace ``original`` by ``original_record``: JSON text, and only for rows that failed."""
-    record = F.when(F.col("failed_rules") != "", as_json(F.col("original")))
+def with_original_record(judged: DataFrame, also_if: Column | bool = False) -> DataFrame:
+    """Replace ``original`` by ``original_record``: JSON text, and only for rows to set aside."""
+    record = F.when((F.col("failed_rules") != "") | also_if, as_json(F.col("original")))
     return judged.withColumn("original_record", record).drop("original")
 
 
@@ -193,7 +213,7 @@ def conform(valid: DataFrame, table: SilverTable, secret: str | None = None) ->
 
 def rebuilt_rows(stored: DataFrame, versions: DataFrame, table: SilverTable) -> DataFrame:
     """The table as ``versions`` alone would fill it. Unchanged rows keep their ``written_at``."""
-    content = F.struct(*table.values, "origin")
+    content = F.struct(*stored.drop("written_at").columns)
     before = stored.select(table.key, content.alias("before"), F.col("written_at").alias("since"))
     written_at = F.when(content.eqNullSafe(F.col("before")), F.col("since"))
     return (

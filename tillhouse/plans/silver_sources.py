@@ -1,7 +1,8 @@
-"""The configuration of every source that feeds Silver. A new source needs only an entry here."""
+"""The configuration of the built-in sources of Silver. Others come from a configuration file."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from tillhouse.functions.money import MONEY
@@ -19,6 +20,12 @@ from tillhouse.plans.bronze import TIME_TEXT
 from tillhouse.plans.silver import TOKEN, Checks, Personal, SilverConfig, SilverTable
 from tillhouse.sources.tables import Field
 
+IS_READABLE = Rule("corrupt", "corrupt_record IS NULL")
+
+# Fields of uploads that must never become a column of Silver as they are.
+PERSONAL_FIELDS = ("payer_account", "memo")
+
+_IS_DETAIL = f"source_system = '{DETAIL_FEED}'"
 _UNKNOWN = "'UNKNOWN'"
 _MONEY_TEXT = r"-?\d{1,14}(?:\.\d{1,4})?"
 _MONEY_COLUMNS = ("amount", "in_fee")
@@ -86,28 +93,23 @@ _VALUE_RULES = (
     Rule("unknown_currency", "currency IS NULL OR currency_is_listed"),
 )
 
-UPLOADS = SilverConfig(
-    "uploads",
-    Checks(
-        text=RECORD_COLUMNS,
-        cleaning={"currency": "upper(currency)"},
-        code_lists={"currency": "CURRENCY"},
-        precondition=Rule("corrupt", "corrupt_record IS NULL"),
-        rules=(
-            Rule(
-                "missing",
-                f"if(source_system = '{DETAIL_FEED}',"
-                f" {_DETAIL_IS_COMPLETE.condition}, {_PAYMENT_IS_COMPLETE.condition})",
-            ),
-            *_VALUE_RULES,
+_UPLOAD_CHECKS = Checks(
+    text=RECORD_COLUMNS,
+    cleaning={"currency": "upper(currency)"},
+    code_lists={"currency": "CURRENCY"},
+    precondition=IS_READABLE,
+    rules=(
+        Rule(
+            "missing",
+            f"if({_IS_DETAIL}, {_DETAIL_IS_COMPLETE.condition}, {_PAYMENT_IS_COMPLETE.condition})",
         ),
+        *_VALUE_RULES,
     ),
-    tables=(*PAYMENT_TABLES, DETAILS),
 )
 
 # An event is always a payment, and names its own source.
 EVENT_CHECKS = replace(
-    UPLOADS.checks,
+    _UPLOAD_CHECKS,
     text=("source_system", *RECORD_COLUMNS),
     rules=(
         _PAYMENT_IS_COMPLETE,
@@ -116,12 +118,24 @@ EVENT_CHECKS = replace(
     ),
 )
 
+UPLOADS = SilverConfig("uploads", _UPLOAD_CHECKS, (*PAYMENT_TABLES, DETAILS), events=EVENT_CHECKS)
+
+
+def corrected_payments(cleaning: Mapping[str, str], rules: Sequence[Rule] = ()) -> SilverConfig:
+    """The built-in job with more cleaning and rules for payments, uploaded and streamed alike."""
+    if clashing := {rule.name for rule in rules} & {rule.name for rule in EVENT_CHECKS.all_rules}:
+        raise ValueError(f"These are the names of built-in rules: {sorted(clashing)}")
+    cleaning = {
+        name: f"if({_IS_DETAIL}, {_UPLOAD_CHECKS.cleaning.get(name, name)}, {sql})"
+        for name, sql in cleaning.items()
+    }
+    rules = [Rule(rule.name, f"{_IS_DETAIL} OR ({rule.condition})") for rule in rules]
+    checks, events = (own.corrected(cleaning, rules) for own in (_UPLOAD_CHECKS, EVENT_CHECKS))
+    return replace(UPLOADS, checks=checks, events=events)
+
+
 # For senders who write the amount of a payment as 12,50.
-_POINTED_AMOUNT = f"if(source_system = '{DETAIL_FEED}', amount, replace(amount, ',', '.'))"
-UPLOADS_WITH_DECIMAL_COMMAS = replace(
-    UPLOADS, checks=UPLOADS.checks.with_cleaning(amount=_POINTED_AMOUNT)
-)
-EVENTS_WITH_DECIMAL_COMMAS = EVENT_CHECKS.with_cleaning(amount=_POINTED_AMOUNT)
+UPLOADS_WITH_DECIMAL_COMMAS = corrected_payments({"amount": "replace(amount, ',', '.')"})
 
 CUSTOMER_PROFILES = SilverTable(
     "customer_profiles",

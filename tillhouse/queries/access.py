@@ -6,14 +6,18 @@ Tokens use the configured secret. Without one, these queries use a random secret
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.privacy import configured_secret, throwaway_secret
+from tillhouse.jobs.bronze import ingest_new_files
+from tillhouse.jobs.fact_load import load_fact
+from tillhouse.jobs.governed import GovernedLake
 from tillhouse.jobs.silver import refine_table
-from tillhouse.model import SOURCE_TAGS
+from tillhouse.model import BRONZE, FACT, SOURCE_TAGS
+from tillhouse.operators.merge import union_all
 from tillhouse.operators.quality import split_quarantine
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.plans import access
-from tillhouse.plans.bronze import bronze_rows
 from tillhouse.plans.dimensions import latest_companies, latest_customers
 from tillhouse.plans.silver import conform
 from tillhouse.plans.silver_sources import (
@@ -22,11 +26,24 @@ from tillhouse.plans.silver_sources import (
     CUSTOMERS,
     SILVER_PAYMENT_KEY,
 )
-from tillhouse.queries.common import fact_rows, judged_uploads, landed_lines
-from tillhouse.sources.inputs import read_input
-from tillhouse.sources.staging import Staging
+from tillhouse.queries.common import fact_rows, judged_uploads, landed_lines, run_first_day
+from tillhouse.session import in_parallel, small_frame
+from tillhouse.sources.inputs import PaymentFeeds, read_input
 from tillhouse.sources.tables import Lake
 
+# An analyst's question, and where each layer has its payments.
+CUSTOMERS_PER_COMPANY = """
+    SELECT company_id, count(*) AS row_count, count(DISTINCT customer_id) AS customers,
+           count_if(customer_id = 'CU0000000000') AS guest_rows
+    FROM {payments} GROUP BY company_id
+"""
+_PAYMENTS_OF_LAYER = {
+    "bronze": "bronze_uploads",
+    "silver": """(SELECT company_id, customer_id FROM silver_card_money_in
+                  UNION ALL SELECT company_id, customer_id FROM silver_account_money_in)""",
+    "gold": "gold_fact_money_in",
+}
+
 
 def silver_customers_onboarding(spark: SparkSession, folder: str) -> DataFrame:
     """Customer profiles in Silver with tokens for personal fields, added by configuration alone."""
@@ -63,14 +80,42 @@ def persona_access_views(
     spark: SparkSession, folder: str, policy: access.AccessPolicy = access.STANDARD_POLICY
 ) -> DataFrame:
     """What each persona can see of each layer, counted in the views that one policy gives them."""
-    layers = {
-        "bronze": bronze_rows(landed_lines(spark, folder).records(Staging(spark))),
-        "silver": _customers(spark, folder),
-        "gold": fact_rows(spark, folder),
-    }
+    lake = Lake.scratch(spark)
+    in_parallel(
+        spark,
+        lambda: ingest_new_files(lake, landed_lines(spark, folder), "run-1"),
+        lambda: load_fact(lake, PaymentFeeds.read(spark, folder), "run-1"),
+    )
+    bronze, gold = lake.table(BRONZE).read(), lake.table(FACT).read()
+    layers = {"bronze": bronze, "silver": _customers(spark, folder), "gold": gold}
     return access.expose_to_personas(layers, policy, _secret(spark))
 
 
+def governed_lake_sql(
+    spark: SparkSession,
+    folder: str,
+    principal: str = "user_000",
+    policy: access.AccessPolicy = access.LAKE_POLICY,
+) -> DataFrame:
+    """What one principal learns about each company from the stored lake, in each persona."""
+    lake = Lake.scratch(spark)
+    run_first_day(lake, folder)
+    grants = read_input(spark, folder, "access_grants")
+    governed = GovernedLake(lake, grants, policy, _secret(spark))
+    columns = "company_id string, row_count bigint, customers bigint, guest_rows bigint"
+
+    def answer(persona: str, layer: str) -> DataFrame:
+        sql = CUSTOMERS_PER_COMPANY.format(payments=_PAYMENTS_OF_LAYER[layer])
+        try:
+            status, rows = "allowed", governed.query(sql, persona, principal)
+        except PermissionError:
+            status, rows = "denied", small_frame(spark, [(None,) * 4], columns)
+        labels = {"persona": persona, "layer": layer, "status": status}
+        return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+    return union_all(answer(who, layer) for who in policy.personas for layer in _PAYMENTS_OF_LAYER)
+
+
 def tenant_row_filter(spark: SparkSession, folder: str, principal: str = "user_000") -> DataFrame:
     """The view ``my_payments``: those of the companies and regions granted to a principal."""
     fact = fact_rows(spark, folder, with_fees=True)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from tillhouse.queries.loads_sql import CURRENT_PAYMENTS, LATEST_COMPANIES, REVENUE_MEASURES
 from tillhouse.queries.star_sql import LATEST_CUSTOMERS
-from tillhouse.queries.uploads_sql import BRONZE_INGEST, SILVER_PAYMENTS_BUILD
+from tillhouse.queries.uploads_sql import BRONZE_INGEST, DAILY_BATCH_RUN, SILVER_PAYMENTS_BUILD
 
 SILVER_CUSTOMERS_IN_THE_CLEAR = """
     WITH cleaned AS (
@@ -76,3 +76,26 @@ TENANT_REVENUE_BY_PRINCIPAL = f"""
            count(DISTINCT company_id) AS companies, {REVENUE_MEASURES}
     FROM ({CURRENT_PAYMENTS}) JOIN ({_ENTITLEMENTS}) USING (company_id)
     WHERE principal_name IS NOT NULL GROUP BY ALL"""
+
+GOVERNED_LAKE_SQL = f"""
+    WITH payments AS (
+        SELECT 'bronze' AS layer, company_id, customer_id FROM ({BRONZE_INGEST})
+        UNION ALL SELECT 'silver', company_id, customer_id FROM ({SILVER_PAYMENTS_BUILD})
+        UNION ALL SELECT 'gold', company_id, customer_id FROM ({DAILY_BATCH_RUN})
+    ), views AS MATERIALIZED ({PERSONA_ACCESS_VIEWS}),
+    granted AS (SELECT company_id FROM ({_ENTITLEMENTS}) WHERE principal_name = 'user_000'),
+    seen AS (
+        SELECT persona, layer, company_id,
+               CASE treatment WHEN 'clear' THEN customer_id WHEN 'tokenized' THEN md5(customer_id)
+                    ELSE lpad(if(length(customer_id) > 4, right(customer_id, 4), ''),
+                              length(customer_id)::INT, '*') END AS customer
+        FROM views JOIN payments USING (layer)
+        WHERE treatment <> 'denied'
+          AND (layer <> 'gold' OR persona = 'platform' OR company_id IN (FROM granted))
+    )
+    SELECT persona, layer, 'allowed' AS status, company_id, count(*) AS row_count,
+           count(DISTINCT customer) AS customers,
+           count(*) FILTER (customer = 'CU0000000000') AS guest_rows
+    FROM seen GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT persona, layer, 'denied' AS status FROM views WHERE treatment = 'denied'"""

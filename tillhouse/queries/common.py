@@ -10,18 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.bronze import ingest_new_files
+from tillhouse.jobs.daily import run_daily_batch
 from tillhouse.jobs.fact_load import LoadOptions, load_fact
 from tillhouse.jobs.silver import refine_uploads, silver_payments
 from tillhouse.plans.bronze import bronze_rows
 from tillhouse.plans.fact import current_payments, current_payments_without_fees
 from tillhouse.plans.silver import judge
 from tillhouse.plans.silver_sources import CARD_PAYMENTS, UPLOADS
-from tillhouse.sources.inputs import PaymentFeeds, input_path, read_input
+from tillhouse.sources.inputs import MasterData, PaymentFeeds, input_path, read_input
 from tillhouse.sources.landing import LandedLines, LandingFolder, restore_uploads
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 from tillhouse.streaming.events import read_records
-from tillhouse.streaming.ingest import delivered_records, ingest_events
+from tillhouse.streaming.ingest import delivered_bytes, ingest_events
 from tillhouse.streaming.merge import AfterBatch, merge_deliveries
 
 # The history that incremental loads replay: each run sees the rows that arrived before its time.
@@ -64,6 +65,13 @@ def land_files(lake: Lake, lines: DataFrame) -> LandingFolder:
     return restore_uploads(lines, lake.folder("landing"))
 
 
+def run_first_day(lake: Lake, folder: str) -> LandingFolder:
+    """Land all uploads as raw files, and take them through the daily job."""
+    landing = land_files(lake, read_input(lake.spark, folder, "landing_lines"))
+    run_daily_batch(lake, landing, MasterData.read(lake.spark, folder), "exec-1")
+    return landing
+
+
 def judged_uploads(spark: SparkSession, folder: str, *sources: str) -> DataFrame:
     """Every Bronze row, cleaned and with the rules that it breaks, without storing any layer."""
     bronze = bronze_rows(landed_lines(spark, folder, *sources).records(Staging(spark)))
@@ -95,8 +103,9 @@ def ingest_stream(lake: Lake, folder: str) -> Lake:
     return lake
 
 
-def catch_up_silver(lake: Lake, batches: int = 1, after_batch: AfterBatch = None) -> Lake:
-    """Merge everything that was delivered into Silver, in so many batches."""
-    files_per_batch = math.ceil(len(delivered_records(lake).inputFiles()) / batches)
-    merge_deliveries(lake, None, files_per_batch, after_batch).awaitTermination()
+def catch_up_silver(lake: Lake, batches: int = 3, after_batch: AfterBatch = None) -> Lake:
+    """Merge everything that was delivered into Silver, in about so many batches or more."""
+    # A batch ends before the file that would overfill it, so the last one is planned half empty.
+    bytes_per_batch = math.ceil(delivered_bytes(lake) / (batches - 0.5))
+    merge_deliveries(lake, None, bytes_per_batch, after_batch).awaitTermination()
     return lake

@@ -71,7 +71,7 @@ def fact_lookback_load(
 def fact_merge_actions(spark: SparkSession, folder: str) -> DataFrame:
     """What each load did to each affected payment, with its day and value before and after."""
     lake = replay_loads(PaymentFeeds.read(spark, folder), LoadOptions(log_changes=True))
-    return lake.table(FACT_CHANGES).read().drop("etl_load_timestamp")
+    return lake.table(FACT_CHANGES).read().drop("etl_load_timestamp", "load_key")
 
 
 def fact_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def fact_reprice_backfill(spark: SparkSession, folder: str) -> DataFrame:
     feeds = PaymentFeeds.read(spark, folder)
     lake = replay_loads(feeds)
     reprice_fact(lake, feeds.quotes, "reprice-1")
-    return lake.table(REPRICINGS).read().drop("etl_batch_id")
+    return lake.table(REPRICINGS).read().drop("etl_batch_id", "load_key")
 
 
 def fact_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -237,6 +237,10 @@ REVENUE_SUMMARY_REFRESH = f"""{_runs()},
     SELECT transaction_date_sk, company_category, {REVENUE_MEASURES}, refreshed_by
     FROM fact JOIN touched USING (transaction_date_sk) GROUP BY ALL"""
 
+YEARS_OF_PAYMENTS = f"""{_runs()}
+    SELECT new_date_sk // 10000 AS paid_in, min(etl_batch_id) AS added_by
+    FROM changes WHERE new_date_sk IS NOT NULL GROUP BY ALL"""
+
 LATEST_COMPANIES = """
     FROM company_profiles WHERE company_id IS NOT NULL
     QUALIFY row_number() OVER (

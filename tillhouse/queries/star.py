@@ -7,19 +7,22 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.jobs.daily import run_warehouse_night
 from tillhouse.jobs.dimensions import (
     build_dimensions,
+    extend_calendar,
     publish_tables,
     read_star,
     store_dimension,
     upsert_customers,
 )
-from tillhouse.jobs.fact_load import snapshot_fact
+from tillhouse.jobs.fact_load import load_fact
 from tillhouse.jobs.serving import (
     expose_history,
     load_serving_tables,
-    payments_by_customer,
+    query_by_customer,
     refresh_serving_tables,
     served,
     slice_fact,
@@ -32,6 +35,7 @@ from tillhouse.model import (
     DIM_DATE,
     FACT,
     FACT_VALUES,
+    REVENUE_SUMMARY,
     STAR,
 )
 from tillhouse.plans.dimensions import (
@@ -43,7 +47,7 @@ from tillhouse.plans.dimensions import (
     date_dimension,
 )
 from tillhouse.plans.fact import payment_versions
-from tillhouse.plans.revenue import customer_totals
+from tillhouse.plans.revenue import customer_totals, summed_measures
 from tillhouse.queries.common import LOAD_SCHEDULE, replay_loads
 from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import MasterData, PaymentFeeds, arrived_between, read_input
@@ -76,8 +80,9 @@ def dim_date_build(
     spark: SparkSession, folder: str, first: date = CALENDAR_START, last: date = CALENDAR_END
 ) -> DataFrame:
     """The calendar, with ISO weeks, quarters, weekends and the listed holidays."""
-    calendar = date_dimension(read_input(spark, folder, "lookup_codes"), first, last)
-    return store_dimension(Lake.scratch(spark), DIM_DATE, calendar)
+    lake, codes = Lake.scratch(spark), read_input(spark, folder, "lookup_codes")
+    extend_calendar(lake, date_dimension(codes, first, last), codes, "run-1")
+    return lake.table(DIM_DATE).read().drop("added_by")
 
 
 def dim_customer_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,8 +123,8 @@ def gold_star_build(spark: SparkSession, folder: str) -> DataFrame:
     master, versions = MasterData.read(spark, folder), payment_versions(feeds.card, feeds.account)
     in_parallel(
         spark,
-        lambda: snapshot_fact(lake, feeds, "run-1"),
-        lambda: build_dimensions(lake, master, versions),
+        lambda: load_fact(lake, feeds, "run-1"),
+        lambda: build_dimensions(lake, master, versions, "run-1"),
     )
     publish_tables(lake, STAR)
     return read_star(lake).select(
@@ -137,12 +142,35 @@ def serving_table_load(spark: SparkSession, folder: str) -> DataFrame:
     customers = customer_dimension(read_input(spark, folder, "customer_profiles"))
     in_parallel(
         spark,
-        lambda: snapshot_fact(lake, PaymentFeeds.read(spark, folder), "run-1"),
+        lambda: load_fact(lake, PaymentFeeds.read(spark, folder), "run-1"),
         lambda: store_dimension(lake, DIM_CUSTOMER, customers),
     )
     load_serving_tables(lake, [FACT, DIM_CUSTOMER])
     load_serving_tables(lake, [FACT, DIM_CUSTOMER])
-    return customer_totals(payments_by_customer(lake), served(lake, DIM_CUSTOMER))
+    return query_by_customer(lake, partial(customer_totals, customers=served(lake, DIM_CUSTOMER)))
+
+
+def warehouse_nightly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day of the served calendar with its payments and revenue, after three whole nights."""
+    lake, feeds = Lake.scratch(spark), PaymentFeeds.read(spark, folder)
+    master = MasterData.read(spark, folder)
+    for batch_id, moment in LOAD_SCHEDULE.items():
+        run_warehouse_night(lake, feeds.as_seen_at(moment), master.as_seen_at(moment), batch_id)
+
+    day = F.col("transaction_date_sk").alias("date_sk")
+    customers = served(lake, DIM_CUSTOMER_KEYED).select("customer_id", "customer_sk")
+    unknown = F.count_if(F.isnull("customer_sk")).alias("without_customer")
+    payments = served(lake, FACT).join(customers, "customer_id", "left")
+    counts = payments.groupBy(day).agg(F.count("*").alias("payments"), unknown)
+    summary = lake.table(REVENUE_SUMMARY).read().groupBy(day)
+    revenue = summary.agg(*summed_measures(), F.max("refreshed_by").alias("refreshed_by"))
+    return (
+        served(lake, DIM_DATE)
+        .select("date_sk", "full_date", "week_of_year", "is_holiday", "added_by")
+        .join(counts, "date_sk", "left")
+        .join(revenue.drop("payments"), "date_sk", "left")
+        .fillna(0, ["payments", "without_customer", "unpriced"])
+    )
 
 
 def serving_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +188,7 @@ def hot_cold_history_sql(
 ) -> DataFrame:
     """The answer to SQL on ``payment_history``: recent days are served, older ones stay files."""
     lake = Lake.scratch(spark)
-    snapshot_fact(lake, PaymentFeeds.read(spark, folder), "run-1")
+    load_fact(lake, PaymentFeeds.read(spark, folder), "run-1")
     load_serving_tables(lake, [FACT], first_hot_day)
     expose_history(lake, first_hot_day)
     return spark.sql(question)
@@ -175,5 +203,5 @@ def fact_date_source_slice(
 ) -> DataFrame:
     """The stored payments of some sources in a range of days, read from those days' folders."""
     lake = Lake.scratch(spark)
-    snapshot_fact(lake, PaymentFeeds.read(spark, folder), "run-1")
+    load_fact(lake, PaymentFeeds.read(spark, folder), "run-1")
     return slice_fact(lake, first, last, sources).select(FACT_VALUES)

@@ -8,6 +8,8 @@ from tillhouse.queries.loads_sql import (
     LATEST_COMPANIES,
     PAYMENT_VERSIONS,
     REVENUE_MEASURES,
+    REVENUE_SUMMARY_REFRESH,
+    YEARS_OF_PAYMENTS,
 )
 
 _PROFILE_TIES = "full_name, email, phone, birth_date, segment, region"
@@ -88,6 +90,29 @@ SERVING_TABLE_LOAD = f"""
            min(transaction_date_sk) AS first_date_sk, max(transaction_date_sk) AS last_date_sk
     FROM ({CURRENT_PAYMENTS}) LEFT JOIN ({DIM_CUSTOMER_BUILD}) USING (customer_id) GROUP BY ALL"""
 
+WAREHOUSE_NIGHTLY_RUN = f"""
+    WITH calendar AS (
+        SELECT strftime(d, '%Y%m%d')::INT AS date_sk, d::DATE AS full_date,
+               weekofyear(d)::SMALLINT AS week_of_year,
+               strftime(d, '%Y-%m-%d') IN (SELECT code FROM lookup_codes WHERE code_set = 'HOLIDAY')
+                   AS is_holiday, added_by
+        FROM (SELECT added_by, unnest(generate_series(
+                  make_date(paid_in, 1, 1), make_date(paid_in, 12, 31), INTERVAL 1 DAY)) AS d
+              FROM ({YEARS_OF_PAYMENTS}))
+    ), paid AS (
+        SELECT transaction_date_sk AS date_sk, count(*) AS payments, count(segment) AS known
+        FROM ({FACT_INCREMENTAL_LOAD}) LEFT JOIN ({DIM_CUSTOMER_BUILD}) USING (customer_id)
+        GROUP BY ALL
+    ), summary AS (
+        SELECT transaction_date_sk AS date_sk, sum(unpriced)::BIGINT AS unpriced,
+               sum(revenue_usd) AS revenue_usd, refreshed_by
+        FROM ({REVENUE_SUMMARY_REFRESH}) GROUP BY ALL
+    )
+    SELECT calendar.*, coalesce(payments, 0) AS payments,
+           coalesce(payments - known, 0) AS without_customer, coalesce(unpriced, 0) AS unpriced,
+           revenue_usd, refreshed_by
+    FROM calendar LEFT JOIN paid USING (date_sk) LEFT JOIN summary USING (date_sk)"""
+
 SERVING_INCREMENTAL_REFRESH = f"SELECT * EXCLUDE (etl_batch_id) FROM ({FACT_INCREMENTAL_LOAD})"
 
 HOT_COLD_HISTORY_SQL = f"""

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.config import Deployment
+from tillhouse.jobs.daily import rebuild_lake
 from tillhouse.jobs.fact_load import refresh_fact_from_silver
 from tillhouse.jobs.models import store_baselines
+from tillhouse.jobs.serving import served
 from tillhouse.jobs.silver import silver_payments
 from tillhouse.jobs.summaries import refresh_live_revenue
-from tillhouse.model import FACT, LIVE_REVENUE, PAYMENT_COLUMNS, SOURCE_TAGS
+from tillhouse.model import FACT, FACT_VALUES, LIVE_REVENUE, PAYMENT_COLUMNS, SOURCE_TAGS
 from tillhouse.operators.merge import added_or_changed
 from tillhouse.plans.silver_sources import (
     CARD_PAYMENTS,
-    EVENTS_WITH_DECIMAL_COMMAS,
     SILVER_PAYMENT_KEY,
+    UPLOADS_WITH_DECIMAL_COMMAS,
 )
 from tillhouse.queries.common import (
     catch_up_silver,
@@ -24,9 +28,11 @@ from tillhouse.queries.common import (
     fill_silver,
     frozen_payments,
     ingest_stream,
+    run_first_day,
 )
 from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import MasterData, read_input
+from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 from tillhouse.streaming.enrichment import (
     ENRICHED_EVENTS,
@@ -38,6 +44,13 @@ from tillhouse.streaming.ingest import dead_letters, delivered_records
 from tillhouse.streaming.merge import redrive_dead_letters
 from tillhouse.streaming.monitors import STREAM_LAG, STREAM_QUALITY, watch_lag, watch_quality
 
+STRICTER_RULES = {
+    "no_category": "company_category IS NOT NULL",
+    "implausible_date": """
+        (try_cast(left(transaction_date, 10) AS date)
+            BETWEEN DATE '2024-01-01' AND try_cast(left(update_date, 10) AS date)) IS NOT FALSE""",
+}
+
 
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The valid events as delivered to hourly Bronze folders, with their fields as text."""
@@ -63,7 +76,7 @@ def dead_letter_redrive(spark: SparkSession, folder: str) -> DataFrame:
     lake = catch_up_silver(ingest_stream(Lake.scratch(spark), folder))
     before = frozen_payments(lake)
     codes = read_input(spark, folder, "lookup_codes")
-    redrive_dead_letters(lake, codes, "redrive-1", EVENTS_WITH_DECIMAL_COMMAS)
+    redrive_dead_letters(lake, codes, "redrive-1", UPLOADS_WITH_DECIMAL_COMMAS.events)
     return added_or_changed(before, silver_payments(lake), SILVER_PAYMENT_KEY)
 
 
@@ -90,6 +103,23 @@ def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return lake.table(FACT).read()
 
 
+def lake_rebuild_from_bronze(
+    spark: SparkSession, folder: str, rules: Mapping[str, str] = STRICTER_RULES
+) -> DataFrame:
+    """The served fact after files and events were judged again under added rules."""
+    lake, master = Lake.scratch(spark), MasterData.read(spark, folder)
+    in_parallel(spark, lambda: run_first_day(lake, folder), lambda: ingest_stream(lake, folder))
+    refresh_fact_from_silver(catch_up_silver(lake), master.quotes, "exec-2")
+    before = Staging(spark).freeze(lake.table(FACT).read().select(FACT_VALUES))
+
+    jobs = Deployment(payments={"rules": rules}).upload_jobs()
+    rebuild_lake(lake, master, "rebuild-1", silver_jobs=jobs)
+    after = served(lake, FACT).select("fact_money_in_sk", *FACT_VALUES)
+    effects = added_or_changed(before, after, FACT.key).select("transaction_id", "effect")
+    compared = after.join(effects, "transaction_id", "left").fillna({"effect": "unchanged"})
+    return compared.select(*after.columns, "effect")
+
+
 def stream_revenue_refresh(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """Daily revenue by category, kept current from the stream after every batch."""
     lake = ingest_stream(Lake.scratch(spark), folder)
@@ -102,7 +132,7 @@ def stream_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid event with its company's name and region and its USD value."""
     lake, master = Lake.scratch(spark), MasterData.read(spark, folder)
     enrich_events(lake, event_stream(spark, folder), master).awaitTermination()
-    return lake.table(ENRICHED_EVENTS).read().drop("arrived_at")
+    return lake.table(ENRICHED_EVENTS).read().drop("shard", "arrived_at")
 
 
 def stream_anomaly_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +140,7 @@ def stream_anomaly_scoring(spark: SparkSession, folder: str) -> DataFrame:
     lake, master = Lake.scratch(spark), MasterData.read(spark, folder)
     store_baselines(lake, fact_rows(spark, folder))
     alert_on_anomalies(lake, event_stream(spark, folder), master).awaitTermination()
-    return lake.table(PAYMENT_ALERTS).read().drop("arrived_at")
+    return lake.table(PAYMENT_ALERTS).read().drop("shard", "arrived_at")
 
 
 def stream_lag_alarm(spark: SparkSession, folder: str) -> DataFrame:

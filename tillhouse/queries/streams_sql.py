@@ -6,6 +6,7 @@ from tillhouse.queries.loads_sql import LATEST_COMPANIES, REVENUE_MEASURES, pric
 from tillhouse.queries.reports_sql import DEVIATION_BASELINES
 from tillhouse.queries.uploads_sql import (
     DAILY_BATCH_RUN,
+    JUDGED_UPLOADS,
     PAYLOAD_FIELDS,
     SILVER_DETAILS_BUILD,
     SILVER_PAYMENTS_BUILD,
@@ -66,6 +67,22 @@ STREAM_GOLD_REFRESH = f"""
           WHERE transaction_id IN (SELECT transaction_id FROM unified WHERE origin = 'stream'))
     QUALIFY etl_batch_id = max(etl_batch_id) OVER (PARTITION BY transaction_id)"""
 
+_STRICT_VERSIONS = " UNION ALL ".join(
+    valid_payments(
+        f"""FROM ({rows}) WHERE company_category IS NOT NULL
+            AND transaction_date[:10] BETWEEN '2024-01-01' AND update_date[:10]"""
+    )
+    for rows in (JUDGED_UPLOADS, JUDGED_EVENTS)
+)
+
+LAKE_REBUILD_FROM_BRONZE = f"""
+    SELECT later.*, CASE WHEN earlier.transaction_id IS NULL THEN 'added'
+                         WHEN earlier IS DISTINCT FROM later THEN 'changed'
+                         ELSE 'unchanged' END AS effect
+    FROM ({fact_from_silver(latest_silver(_STRICT_VERSIONS), SILVER_DETAILS_BUILD)}) later
+    LEFT JOIN (SELECT * EXCLUDE (etl_batch_id) FROM ({STREAM_GOLD_REFRESH})) earlier
+    ON earlier.transaction_id = later.transaction_id"""
+
 STREAM_REVENUE_REFRESH = f"""
     SELECT transaction_date, company_category, {REVENUE_MEASURES}
     FROM ({priced(STREAM_SILVER_MERGE)}) GROUP BY ALL"""

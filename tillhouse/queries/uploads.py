@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.bronze import ingest_new_files
-from tillhouse.jobs.daily import run_daily_batch
+from tillhouse.jobs.bronze import NewUploads, ingest_new_files
 from tillhouse.jobs.discovery import discover_schemas
 from tillhouse.jobs.serving import served
 from tillhouse.jobs.silver import (
     rebuild_from_bronze,
+    refine_uploads,
     silver_payments,
     store_quarantine,
     store_scores,
@@ -35,8 +36,10 @@ from tillhouse.queries.common import (
     judged_uploads,
     land_files,
     landed_lines,
+    run_first_day,
 )
-from tillhouse.sources.inputs import MasterData, arrived_between, read_input
+from tillhouse.sources.inputs import arrived_between, read_input
+from tillhouse.sources.landing import LandedLines
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 
@@ -111,6 +114,28 @@ def silver_reprocess_after_fix(spark: SparkSession, folder: str) -> DataFrame:
     return added_or_changed(before, silver_payments(lake), SILVER_PAYMENT_KEY)
 
 
+def silver_schema_evolution(
+    spark: SparkSession, folder: str, second_run_from: datetime = datetime(2025, 1, 15)
+) -> DataFrame:
+    """Silver payments with two fields that senders added between one run and the next."""
+    lake, lines = Lake.scratch(spark), read_input(spark, folder, "landing_lines")
+    codes, job = read_input(spark, folder, "lookup_codes"), replace(UPLOADS, adds_new_fields=True)
+    for batch_id, moment in {"exec-1": second_run_from, "exec-2": None}.items():
+        with Staging(spark) as staging:
+            new = NewUploads(lake, LandedLines(arrived_between(lines, None, moment)), staging)
+            discover_schemas(lake, new)
+            ingest_new_files(lake, new, batch_id)
+        refine_uploads(lake, codes, batch_id, job)
+
+    def with_field(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+        value = F.col(name) if name in rows.columns else F.lit(None).cast("string")
+        return rows.select(*columns, value.alias(name))
+
+    payments = with_field(silver_payments(lake), CARD_PAYMENTS.values, "channel")
+    details = with_field(lake.table(DETAILS.spec).read(), ["transaction_id"], "instalments")
+    return payments.join(details, "transaction_id", "left").select(*payments.columns, "instalments")
+
+
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where every landed line of each source ended up, to show that none was dropped."""
     lake = fill_silver(Lake.scratch(spark), folder)
@@ -125,6 +150,5 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     """The served fact after the daily job has taken all raw files from end to end."""
     lake = Lake.scratch(spark)
-    landing = land_files(lake, read_input(spark, folder, "landing_lines"))
-    run_daily_batch(lake, landing, MasterData.read(spark, folder), "exec-1")
+    run_first_day(lake, folder)
     return served(lake, FACT)

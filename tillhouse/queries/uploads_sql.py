@@ -59,7 +59,7 @@ def judged(raw: str, is_detail: str, last_rule: str = "NULL") -> str:
           FROM (SELECT * REPLACE ({cleaned}) FROM ({raw})))"""
 
 
-def valid_payments(judged_rows: str) -> str:
+def valid_payments(judged_rows: str, *added: str) -> str:
     """Every valid payment version among ``judged_rows``, as Silver would hold it."""
     return f"""
     SELECT source_system, transaction_id, customer_id,
@@ -68,7 +68,7 @@ def valid_payments(judged_rows: str) -> str:
            coalesce(company_category, 'UNKNOWN') AS company_category,
            try_cast(rtrim(update_date, 'Z') AS TIMESTAMP) AS update_date,
            lpad(if(length(payer_account) > 4, right(payer_account, 4), ''),
-                length(payer_account)::INT, '*') AS payer_masked
+                length(payer_account)::INT, '*') AS payer_masked, {", ".join(added)}
     FROM ({judged_rows})
     WHERE failed_rules = '' AND source_system IN ('card_money_in', 'account_money_in')"""
 
@@ -80,15 +80,16 @@ def latest_silver(versions: str, last_tie: str = "transaction_id") -> str:
         ORDER BY update_date DESC, {SILVER_PAYMENT_LIST}, {last_tie}) = 1"""
 
 
-def silver_details(judged_rows: str) -> str:
+def silver_details(judged_rows: str, *added: str) -> str:
     return f"""
     FROM (SELECT transaction_id, coalesce(transaction_method, 'UNKNOWN') AS transaction_method,
                  try_cast(in_fee AS DECIMAL(18, 4)) AS in_fee,
-                 try_cast(rtrim(update_date, 'Z') AS TIMESTAMP) AS update_date
+                 try_cast(rtrim(update_date, 'Z') AS TIMESTAMP) AS update_date, {", ".join(added)}
           FROM ({judged_rows})
           WHERE failed_rules = '' AND source_system = 'money_in_extended_details')
     QUALIFY row_number() OVER (
-        PARTITION BY transaction_id ORDER BY update_date DESC, transaction_method, in_fee) = 1"""
+        PARTITION BY transaction_id
+        ORDER BY update_date DESC, transaction_method, {", ".join(["in_fee", *added])}) = 1"""
 
 
 def fact_from_silver(payments: str, details: str) -> str:
@@ -177,6 +178,11 @@ SILVER_PAYMENTS_BUILD = latest_silver(valid_payments(JUDGED_UPLOADS))
 
 SILVER_DETAILS_BUILD = silver_details(JUDGED_UPLOADS)
 
+SILVER_SCHEMA_EVOLUTION = f"""
+    SELECT payment.*, instalments
+    FROM ({latest_silver(valid_payments(JUDGED_UPLOADS, "channel"), last_tie="channel")}) payment
+    LEFT JOIN ({silver_details(JUDGED_UPLOADS, "instalments")}) USING (transaction_id)"""
+
 SILVER_QUARANTINE = f"""
     SELECT source_system, source_file_name, transaction_id, failed_rules
     FROM ({JUDGED_UPLOADS}) WHERE failed_rules <> ''"""

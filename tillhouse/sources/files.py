@@ -40,12 +40,10 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return [f"{self.path}/{entry.getPath().getName()}" for entry in entries]
 
-    def modification_times(self) -> dict[str, float]:
-        """When each of the folder's entries was written, in seconds on the file system's clock."""
-        return {
-            f"{self.path}/{entry.getPath().getName()}": entry.getModificationTime() / 1000
-            for entry in self._system.listStatus(self._path)
-        }
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob ``pattern``."""
+        found = self._system.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        return [entry.getPath().toString() for entry in found or []]
 
     def size(self) -> int:
         """The bytes stored at or below this path."""

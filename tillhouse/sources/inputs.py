@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,3 +99,8 @@ class MasterData:
     def read(cls, spark: SparkSession, folder: str) -> MasterData:
         names = ("lookup_codes", "currencies", "customer_profiles", "company_profiles")
         return cls(*(read_input(spark, folder, name) for name in names))
+
+    def as_seen_at(self, moment: datetime | None) -> MasterData:
+        """The quotes and customers as a run at ``moment`` found them; None means everything."""
+        customers = self.customers and arrived_between(self.customers, None, moment)
+        return replace(self, quotes=arrived_between(self.quotes, None, moment), customers=customers)

@@ -12,7 +12,8 @@ Both forms give the same *records*, one per line of text:
     a map from field name to text; null for a blank or corrupt line. A header has its names
     with null values.
 
-Files named ``*.csv`` are CSV, each with its own header. All others hold JSON lines.
+Files named ``*.csv`` are CSV, each with its own header. All others hold JSON lines. A byte-order
+mark at the start of a file is not part of its first line.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ from tillhouse.functions.records import (
 )
 from tillhouse.operators.layout import MEGABYTE, input_bytes, task_slots, use_all_cores
 from tillhouse.session import small_frame
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, literal_path
 from tillhouse.sources.staging import Staging
-from tillhouse.sources.tables import DAY_FOLDERS, FOLDER_DAY, in_days
+from tillhouse.sources.tables import DAY_FOLDERS
 
 UPLOAD = ["source_system", "file_name", "arrival_date"]
 
@@ -44,6 +45,7 @@ Days = Collection[int] | None
 Files = DataFrame | None
 
 _IS_CSV = "endswith(file_name, '.csv')"
+_BYTE_ORDER_MARK = "\ufeff"
 _READING_ORDER = "length(_metadata.file_name), _metadata.file_name, _metadata.file_block_start"
 _FORMAT_SCHEMAS = {
     "text": "line string",
@@ -84,9 +86,9 @@ class LandedLines:
         return self._lines(None).select(*UPLOAD, kind.alias("kind"))
 
     def _lines(self, days: Days) -> DataFrame:
-        lines = self.lines.withColumns(
-            {"arrival_date": business_date("arrived_at"), "line": F.col("line_text")}
-        )
+        first_line = F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")
+        line = F.when(F.col("line_no") == 1, first_line).otherwise(F.col("line_text"))
+        lines = self.lines.withColumns({"arrival_date": business_date("arrived_at"), "line": line})
         return lines if days is None else lines.where(date_key("arrival_date").isin(*days))
 
 
@@ -106,36 +108,38 @@ class LandingFolder:
         return self._scan("binaryFile", days).select(UPLOAD).distinct()
 
     def records(self, staging: Staging, days: Days = None, only: Files = None) -> DataFrame:
-        """Files are read in splits like any text, so one huge file is still read in parallel."""
+        """Each file is scanned once, and in splits, so one huge file is still read in parallel."""
         scanned = self._scan("text", days)
-        lines = _of_files(scanned, only)
-        csv = lines.where(_IS_CSV)
-        # Numbered as they are read, before a join can reorder them.
-        starts = scanned.where(f"{_IS_CSV} AND split.file_block_start = 0")
-        numbered = starts.withColumn("position", F.struct("split", F.monotonically_increasing_id()))
-        first_lines = numbered.groupBy(UPLOAD).agg(F.min_by("line", "position").alias("line"))
-        headers = _frozen_headers(first_lines, staging)
-
-        # Splits carry no line numbers, so the header is told by its text. A later line with the
-        # same text is data: exactly one copy per file is taken out.
-        csv = csv.select(*UPLOAD, "line").join(headers, UPLOAD)
-        one_copy = headers.withColumn("line", F.col("header")).select(csv.columns)
-        repeats = csv.where("line = header").exceptAll(one_copy)
-        csv_body = csv.where("line <> header").unionByName(repeats)
-        return _parse(lines.where(f"NOT {_IS_CSV}"), csv_body, headers)
+        # Splits carry no line numbers. So CSV lines are numbered as they are read, before a join
+        # can reorder them, and staged, after which the header is the line with the least number.
+        position = F.struct("split", F.monotonically_increasing_id()).alias("position")
+        numbered = scanned.where(_IS_CSV).select(*UPLOAD, "line", position)
+        csv = staging.freeze(_of_files(numbered, only))
+        first_lines = csv.groupBy(UPLOAD).agg(F.min(F.struct("position", "line")).alias("first"))
+        headers = _frozen_headers(first_lines.select("*", "first.line"), staging, "first")
+        csv_body = csv.join(headers, UPLOAD).where("position <> first.position")
+        return _parse(_of_files(scanned.where(f"NOT {_IS_CSV}"), only), csv_body, headers)
+
+    def _folders(self, days: Days) -> list[str]:
+        """Spark lists all that lies below a path, so some days are read by naming their folders."""
+        root = Location(self.spark, self.path)
+        if days is None:
+            return [self.path] if root.has_data() else []
+        names = (f"year={d // 10000:04}/month={d // 100 % 100:02}/day={d % 100:02}" for d in days)
+        # A sender may leave out the leading zero of a month or a day.
+        patterns = (f"source=*/{name.replace('=0', '={,0}')}" for name in names)
+        return [folder for pattern in patterns for folder in root.find(pattern)]
 
     def _scan(self, file_format: str, days: Days) -> DataFrame:
         """The format's rows, with their upload and a ``split`` that sorts in reading order."""
-        schema = _FORMAT_SCHEMAS[file_format]
-        if not Location(self.spark, self.path).has_data():
+        schema, paths = _FORMAT_SCHEMAS[file_format], self._folders(days)
+        if not paths:
             upload = "source_system string, file_name string, arrival_date date"
-            split = "split struct<file_block_start: bigint>"
-            return small_frame(self.spark, [], f"{schema}, {upload}, {split}")
+            return small_frame(self.spark, [], f"{schema}, {upload}, split bigint")
         folders = ["source", *DAY_FOLDERS, *(["upload"] if self.in_parts else [])]
         schema += "".join(f", {name} string" for name in folders)
-        rows = self.spark.read.format(file_format).schema(schema).load(self.path)
-        if days is not None:
-            rows = rows.where(in_days(FOLDER_DAY, days))
+        reader = self.spark.read.format(file_format).schema(schema).option("basePath", self.path)
+        rows = reader.load([literal_path(path) for path in paths])
         # Spark reports file names URL-encoded, and an empty folder value as null.
         name = "upload" if self.in_parts else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
         return rows.selectExpr(
@@ -167,11 +171,11 @@ def _of_files(lines: DataFrame, files: Files) -> DataFrame:
     return lines if files is None else lines.join(files, UPLOAD, "left_semi")
 
 
-def _frozen_headers(first_lines: DataFrame, staging: Staging) -> DataFrame:
+def _frozen_headers(first_lines: DataFrame, staging: Staging, *kept: str) -> DataFrame:
     """One row per CSV file. Staged, so that lines are joined to it without a shuffle if small."""
     line = F.col("line")
     return staging.freeze(
-        first_lines.select(*UPLOAD, line.alias("header"), csv_values(line).alias("names"))
+        first_lines.select(*UPLOAD, *kept, line.alias("header"), csv_values(line).alias("names"))
     )
 
 

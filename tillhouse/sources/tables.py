@@ -5,7 +5,7 @@ from __future__ import annotations
 import secrets
 import uuid
 from collections.abc import Collection, Container
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -23,6 +23,10 @@ DAY_FOLDERS = ("year", "month", "day")
 # The yyyyMMdd number of a row's folder. Filters on it prune partitions.
 FOLDER_DAY = "int(year) * 10000 + int(month) * 100 + int(day)"
 
+# A block holds the rows of so many consecutive surrogate keys. Stored tables depend on the number.
+BLOCK_KEYS = 1_000_000
+_BLOCK, _BLOCK_STRIDE = "block", 2**32
+
 
 @dataclass(frozen=True)
 class Field:
@@ -37,7 +41,7 @@ class Field:
     @property
     def declaration(self) -> str:
         """The column as written in ``CREATE TABLE``."""
-        parts = [self.name, f"varchar({self.width})" if self.width else self.type]
+        parts = [f"`{self.name}`", f"varchar({self.width})" if self.width else self.type]
         if self.required:
             parts.append("NOT NULL")
         if self.default:
@@ -51,7 +55,11 @@ class TableSpec:
 
     ``by_day`` names the date, timestamp or yyyyMMdd column that sorts rows into year, month and
     day folders; ``by_batch`` instead names a column with one folder per value. ``single_file`` is
-    for bookkeeping tables that get a few rows per write.
+    for bookkeeping tables that get a few rows per write. A table that ``widens`` can gain text
+    columns after its ``fields``.
+
+    ``by_block`` names a surrogate key whose ranges get folders too, below those of the days. The
+    innermost folder is a *unit*: the least that a change to one row rewrites.
     """
 
     layer: str
@@ -59,10 +67,12 @@ class TableSpec:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     by_day: str | None = None
+    by_block: str | None = None
     by_batch: str | None = None
     sort_by: tuple[str, ...] = ()
     codec: str = "zstd"
     single_file: bool = False
+    widens: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -70,14 +80,16 @@ class TableSpec:
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{field.name} {field.type}" for field in self.fields)
+        return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
     @property
     def folders(self) -> tuple[str, ...]:
         """The partition columns."""
-        if self.by_day:
-            return DAY_FOLDERS
-        return (self.by_batch,) if self.by_batch else ()
+        return (self.by_batch,) if self.by_batch else self.unit_folders
+
+    @property
+    def unit_folders(self) -> tuple[str, ...]:
+        return (DAY_FOLDERS if self.by_day else ()) + ((_BLOCK,) if self.by_block else ())
 
     @property
     def day_key(self) -> Column:
@@ -85,10 +97,30 @@ class TableSpec:
         is_key = self.field(self.by_day).type == "int"
         return F.col(self.by_day) if is_key else date_key(self.by_day)
 
+    @property
+    def unit_key(self) -> Column:
+        """The number of the unit in which a row belongs. Without blocks, that is its day."""
+        day = self.day_key if self.by_day else F.lit(0)
+        if not self.by_block:
+            return day
+        return F.expr(f"{self.by_block} div {BLOCK_KEYS}") * _BLOCK_STRIDE + day
+
+    def unit_names(self, unit: int) -> dict[str, str]:
+        """The value of each partition column in a unit."""
+        day = day_of(unit)
+        names = f"{day // 10000:04}", f"{day // 100 % 100:02}", f"{day % 100:02}"
+        values = dict(zip(DAY_FOLDERS, names)) | {_BLOCK: str((unit - day) // _BLOCK_STRIDE)}
+        return {name: values[name] for name in self.unit_folders}
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
 
+def day_of(unit: int) -> int:
+    """The yyyyMMdd day to which a unit belongs."""
+    return unit - round(unit / _BLOCK_STRIDE) * _BLOCK_STRIDE
+
+
 def in_days(day_key: str, days: Collection[int]) -> str:
     """SQL that is true if the yyyyMMdd expression ``day_key`` is one of ``days``."""
     return f"{day_key} IN ({', '.join(map(str, days))})" if days else "false"
@@ -104,15 +136,16 @@ class Table:
 
     Parquet has no transactions, and an overwrite that stops midway can take rows with it. So a
     replacement is first written in full beside the table and only then copied in. If that copy
-    stops, ``recover`` repeats it. Readers may see some days replaced before others.
+    stops, ``recover`` repeats it. Readers may see some units replaced before others.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str, catalog_schema: str):
         self.spark = spark
-        self.spec = spec
         self.path = path
         self.catalog_schema = catalog_schema
         self._pending = f"{path}.pending"
+        self.added_columns = self._stored_additions() if spec.widens else []
+        self.spec = replace(spec, fields=(*spec.fields, *map(Field, self.added_columns)))
 
     @cached_property
     def _intent(self) -> Intent:
@@ -126,6 +159,9 @@ class Table:
     def has_data(self) -> bool:
         return Location(self.spark, self.path).has_data()
 
+    def has_batch(self, batch: str) -> bool:
+        return Location(self.spark, f"{self.path}/{self.spec.by_batch}={batch}").has_data()
+
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """All rows, or those in the folders of the given yyyyMMdd days."""
         if days is None:
@@ -139,32 +175,47 @@ class Table:
         in_range = f"{FOLDER_DAY} >= {first_day} AND {FOLDER_DAY} <= {last_day}"
         return self._read_folders(months, in_range)
 
+    def read_units(self, units: Collection[int]) -> DataFrame:
+        """The rows of some units."""
+        if not self.spec.by_block:
+            return self.read(units if self.spec.by_day else None)
+        folders, day = [self.path] if self.has_data() else [], "0"
+        if self.spec.by_day:
+            folders, day = self._month_folders({day_of(unit) // 100 for unit in units}), FOLDER_DAY
+        unit = f"bigint({_BLOCK}) * {_BLOCK_STRIDE} + {day}"
+        return self._read_folders(folders, in_days(unit, units))
+
     def days_of(self, rows: DataFrame) -> list[int]:
         """The days in which ``rows`` belong. The calendar bounds their number."""
         return sorted(day for (day,) in rows.select(self.spec.day_key).distinct().collect())
 
-    def append(self, rows: DataFrame, numbered: str | None = None) -> None:
-        """Add rows in new files.
+    def units_of(self, rows: DataFrame) -> list[int]:
+        """The units in which ``rows`` belong: at most one for each folder of the table."""
+        return sorted(unit for (unit,) in rows.select(self.spec.unit_key).distinct().collect())
 
-        The column ``numbered`` is filled, as rows are written, with positive numbers that are
-        unique within this call.
-        """
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Add rows in new files. If they are ``gathered`` by unit already, they aren't shuffled."""
         self._refuse_if_unfinished()
         # Under its default attempt number, Hadoop would also commit what a killed write left.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        self._writer(rows, numbered).options(**attempt).mode("append").save(self.path)
+        self._writer(rows, gathered).options(**attempt).mode("append").save(self.path)
+
+    def add_columns(self, names: Collection[str]) -> None:
+        """Note new text columns for whoever opens the table next. Stored rows have them as null."""
+        for name in set(names) - set(self.spec.columns):
+            Location(self.spark, f"{self.path}.columns/{name}").write_text("")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. ``rows`` may be computed from the table itself."""
         self._replace(rows, None)
 
-    def replace_days(self, rows: DataFrame, days: Collection[int]) -> None:
-        """Make ``rows``, which must lie in ``days``, the whole content of those days.
+    def replace_units(self, rows: DataFrame, units: Collection[int]) -> None:
+        """Make ``rows``, which must lie in ``units``, the whole content of those units.
 
-        A day without rows is left empty. The files of other days are not touched.
+        A unit without rows is left empty. The files of other units are not touched.
         """
-        if days:
-            self._replace(rows, sorted(days))
+        if units:
+            self._replace(rows, sorted(units) if self.spec.unit_folders else None)
 
     def replace_batch(self, rows: DataFrame, batch: str) -> None:
         """Make ``rows`` the whole content of one batch, so that a retry stores nothing twice."""
@@ -184,17 +235,33 @@ class Table:
         """Finish a stopped replacement or compaction. Jobs do this before they rely on a table."""
         finish_compaction(self.spark, self.path)
         if plan := self._intent.unfinished():
-            self._copy_in(plan["days"])
+            self._copy_in(plan["units"])
             self._intent.finish()
         return self
 
-    def create(self) -> None:
-        """Declare the table and its schema in the catalog, unless they are there."""
+    def register(self, units: Collection[int] | None = None) -> None:
+        """Declare the table in the catalog, and tell the catalog about its columns and files.
+
+        If the catalog knows the table already, only the given ``units`` are looked at.
+        """
+        if not self.spark.catalog.tableExists(self.name):
+            self._create()
+            units = None
+        elif self.added_columns:
+            self._declare_additions()
+        if units is None and self.spec.folders:
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        elif units and self.spec.folders:
+            partitions = " ".join(map(self._partition_clause, units))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        else:
+            self.spark.catalog.refreshTable(self.name)
+
+    def _create(self) -> None:
         folder = Location(self.spark, self.path)
         folder.make_folder()
         columns = [field.declaration for field in self.spec.fields]
-        if self.spec.by_day:
-            columns += [f"{name} string" for name in DAY_FOLDERS]
+        columns += [f"{name} string" for name in self.spec.unit_folders]
         layout = f"PARTITIONED BY ({', '.join(self.spec.folders)})" if self.spec.folders else ""
         create_schema(self.spark, self.catalog_schema, folder.absolute().rpartition("/")[0])
         self.spark.sql(
@@ -203,13 +270,18 @@ class Table:
             f"LOCATION {sql_string(folder.absolute())}"
         )
 
-    def register(self) -> None:
-        """Declare the table in the catalog and tell the catalog about its current files."""
-        self.create()
-        if self.spec.folders:
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-        else:
-            self.spark.catalog.refreshTable(self.name)
+    def _declare_additions(self) -> None:
+        declared = self.spark.table(self.name).columns
+        if new := [Field(name).declaration for name in self.added_columns if name not in declared]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(new)})")
+
+    def _stored_additions(self) -> list[str]:
+        notes = Location(self.spark, f"{self.path}.columns").children()
+        return sorted(note.rpartition("/")[2] for note in notes)
+
+    def _partition_clause(self, unit: int) -> str:
+        names = (f"{name} = '{value}'" for name, value in self.spec.unit_names(unit).items())
+        return f"PARTITION ({', '.join(names)})"
 
     def _month_folders(self, months: Container[int]) -> list[str]:
         """The stored folders of some yyyyMM months.
@@ -233,60 +305,59 @@ class Table:
     def _read_folders(self, paths: list[str], condition: str = "true") -> DataFrame:
         if not paths:
             return small_frame(self.spark, [], self.spec.schema)
-        days = [f"{name} string" for name in DAY_FOLDERS if self.spec.by_day]
-        reader = self.spark.read.schema(", ".join([self.spec.schema, *days]))
-        rows = reader.option("basePath", self.path).parquet(*map(literal_path, paths))
-        return rows.where(condition).drop(*DAY_FOLDERS) if days else rows
-
-    def _writer(self, rows: DataFrame, numbered: str | None = None) -> DataFrameWriter:
-        folders = self.spec.folders
-        rows = self._typed(rows.withColumn(numbered, F.lit(0)) if numbered else rows)
-        if self.spec.by_day:
-            gathered = gather_for_write(rows.withColumn("_day", self.spec.day_key), "_day")
-            rows = with_day_folders(gathered, F.col("_day")).drop("_day")
-        else:
-            rows = rows.coalesce(1) if self.spec.single_file else rows.hint("rebalance")
-        if numbered:
-            rows = rows.withColumn(numbered, F.monotonically_increasing_id() + 1)
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
-        writer = rows.write.format("parquet").option("compression", self.spec.codec)
-        return writer.partitionBy(folders)
+        folders = self.spec.unit_folders
+        schema = ", ".join([self.spec.schema, *(f"{name} string" for name in folders)])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*map(literal_path, paths))
+        return rows.where(condition).drop(*folders) if folders else rows
+
+    def _writer(self, rows: DataFrame, gathered: bool = False) -> DataFrameWriter:
+        spec, rows = self.spec, self._typed(rows)
+        if not spec.unit_folders:
+            rows = rows.coalesce(1) if spec.single_file else rows.hint("rebalance")
+        elif not gathered:
+            rows = gather_for_write(rows.withColumn("_unit", spec.unit_key), "_unit").drop("_unit")
+        if spec.by_day:
+            rows = with_day_folders(rows, spec.day_key)
+        if spec.by_block:
+            rows = rows.withColumn(_BLOCK, F.expr(f"{spec.by_block} div {BLOCK_KEYS}"))
+        if spec.sort_by:
+            rows = rows.sortWithinPartitions(*spec.folders, *spec.sort_by)
+        writer = rows.write.format("parquet").option("compression", spec.codec)
+        return writer.partitionBy(spec.folders)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in self.spec.fields)
-        )
+        fields = self.spec.fields
+        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in fields))
 
-    def _replace(self, rows: DataFrame, days: list[int] | None) -> None:
+    def _replace(self, rows: DataFrame, units: list[int] | None) -> None:
         if not self.has_data():
             self.append(rows)
             return
         self._refuse_if_unfinished()
         rows = self._typed(rows.coalesce(1) if self.spec.single_file else rows)
         rows.write.parquet(self._pending, mode="overwrite")
-        self._intent.record({"days": days})
-        self._copy_in(days)
+        self._intent.record({"units": units})
+        self._copy_in(units)
         # Finished first, so that a half-deleted folder is never taken for a replacement.
         self._intent.finish()
         Location(self.spark, self._pending).discard()
 
-    def _copy_in(self, days: list[int] | None) -> None:
+    def _copy_in(self, units: list[int] | None) -> None:
         rows = self.spark.read.schema(self.spec.schema).parquet(self._pending)
-        if days is None:
+        if units is None:
             self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
         else:
-            self._overwrite_days(rows, days)
+            self._overwrite_units(rows, units)
 
-    def _overwrite_days(self, rows: DataFrame, days: list[int]) -> None:
+    def _overwrite_units(self, rows: DataFrame, units: list[int]) -> None:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         filled, _ = in_parallel(
-            self.spark, lambda: self.days_of(rows), lambda: writer.save(self.path)
+            self.spark, lambda: self.units_of(rows), lambda: writer.save(self.path)
         )
-        # A dynamic overwrite passes over days that get no rows, which would keep their old ones.
-        for day in set(days) - set(filled):
-            year, month = divmod(day // 100, 100)
-            folder = f"{self.path}/year={year:04}/month={month:02}/day={day % 100:02}"
+        # A dynamic overwrite passes over units that get no rows, which would keep their old ones.
+        for unit in set(units) - set(filled):
+            folder = "/".join([self.path, *map("=".join, self.spec.unit_names(unit).items())])
             if Location(self.spark, folder).has_data():
                 rows.limit(0).write.parquet(folder, mode="overwrite", compression=self.spec.codec)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import with_day_folders
 from tillhouse.functions.money import MONEY
 from tillhouse.jobs.models import BASELINES
-from tillhouse.model import SOURCE_TAGS, TIME
+from tillhouse.model import DIM_COMPANY, SOURCE_TAGS, TIME
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.anomalies import far_from_baseline
 from tillhouse.plans.dimensions import latest_companies
@@ -35,6 +35,7 @@ ENRICHED_EVENTS = TableSpec(
         Field("company_name"),
         Field("company_region"),
         Field("amount_usd", MONEY),
+        Field("shard"),
         Field("arrived_at", TIME),
     ),
     by_day="arrived_at",
@@ -50,6 +51,7 @@ PAYMENT_ALERTS = TableSpec(
         Field("transaction_source"),
         Field("amount_usd", MONEY),
         Field("score", "double"),
+        Field("shard"),
         Field("arrived_at", TIME),
     ),
     key=("sequence_number",),
@@ -60,9 +62,15 @@ PAYMENT_ALERTS = TableSpec(
 def enrich_events(
     lake: Lake, records: DataFrame, master: MasterData, every: str | None = None
 ) -> StreamingQuery:
-    """Append each valid event with its company's name and region and its USD value."""
-    companies = latest_companies(master.companies).selectExpr(
-        "company_id", "company_name", "region AS company_region"
+    """Append each valid event with its company's name and region and its USD value.
+
+    Unless ``master`` has company profiles, those come from the lake's stored dimension.
+    """
+    profiles = master.companies
+    companies = lake.table(DIM_COMPANY).read() if profiles is None else latest_companies(profiles)
+    # The copy outlasts a dimension that is replaced while the consumer runs.
+    companies = Staging(lake.spark).freeze(
+        companies.selectExpr("company_id", "company_name", "region AS company_region")
     )
     spec = ENRICHED_EVENTS
     enriched = _priced_events(records, master).join(companies, "company_id", "left")

@@ -12,9 +12,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.records import computed_once, json_fields
+from tillhouse.operators.layout import MEGABYTE
 from tillhouse.plans.silver import Checks, judge
 from tillhouse.plans.silver_sources import EVENT_CHECKS
 from tillhouse.sources.files import literal_path
@@ -23,12 +24,20 @@ from tillhouse.sources.tables import Lake
 
 RECORD_SCHEMA = INPUT_SCHEMAS["stream_records"]
 
+# A batch has at most this much compressed input for each core. The rest waits for the next batch.
+BYTES_PER_TASK = 32 * MEGABYTE
 
-def read_records(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+
+def bounded_reader(spark: SparkSession, schema: str, max_bytes: int | None) -> DataStreamReader:
+    """A reader of files that takes a backlog in batches of bounded size, and drops nothing."""
+    limit = BYTES_PER_TASK * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxBytesPerTrigger", min(max_bytes or limit, limit))
+
+
+def read_records(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The records in a Parquet file, or in a folder that keeps gaining files, as a stream."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = bounded_reader(spark, RECORD_SCHEMA, bytes_per_batch)
     # The file source takes a single file only if it is named by a pattern.
     folder, _, name = literal_path(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{folder or '.'}/{{{name}}}")

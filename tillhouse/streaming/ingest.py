@@ -13,15 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import with_hour_folders
 from tillhouse.functions.records import JSON_MICROSECONDS
+from tillhouse.model import REPLAYED_EVENTS
 from tillhouse.operators.layout import task_slots
+from tillhouse.plans.silver import Checks
 from tillhouse.plans.silver_sources import EVENT_CHECKS
 from tillhouse.session import small_frame
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import DAY_FOLDERS, Lake
-from tillhouse.streaming.events import RECORD_SCHEMA, judge_events, start
+from tillhouse.streaming.events import RECORD_SCHEMA, bounded_reader, judge_events, start
 
 DELIVERY_INTERVAL = "60 seconds"
 INGEST = "event_ingest"
+# GZIP can't be read in splits, so no file may grow with a backlog.
+RECORDS_PER_FILE = 500_000
 
 _VALID, _DEAD_LETTERS = "valid", "dead_letters"
 _HOUR_FOLDERS = (*DAY_FOLDERS, "hour")
@@ -32,14 +36,19 @@ _STORED_SCHEMA = RECORD_SCHEMA + "".join(
 
 
 def ingest_events(
-    lake: Lake, records: DataFrame, lookup_codes: DataFrame, every: str | None = DELIVERY_INTERVAL
+    lake: Lake,
+    records: DataFrame,
+    lookup_codes: DataFrame,
+    every: str | None = DELIVERY_INTERVAL,
+    checks: Checks = EVENT_CHECKS,
 ) -> StreamingQuery:
     """Validate each record and write it, payload and all, as GZIP JSON by hour of arrival."""
     store = f"if(failed_rules = '', '{_VALID}', '{_DEAD_LETTERS}') AS store"
-    judged = judge_events(_in_time_slices(records), lookup_codes)
+    judged = judge_events(_in_time_slices(records), lookup_codes, checks)
     as_sent = judged.selectExpr("original.*", "failed_rules", store).drop("corrupt_record")
     writer = with_hour_folders(as_sent, "arrived_at").writeStream.partitionBy(*_FOLDERS)
     writer = writer.options(path=_sink_folder(lake), compression="gzip", **JSON_MICROSECONDS)
+    writer = writer.option("maxRecordsPerFile", RECORDS_PER_FILE)
     return start(writer.format("json"), lake, INGEST, every)
 
 
@@ -54,12 +63,25 @@ def dead_letters(lake: Lake) -> DataFrame:
     return _stored(lake, _DEAD_LETTERS).drop(*EVENT_CHECKS.text)
 
 
-def follow_deliveries(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
+def retained_records(lake: Lake) -> DataFrame:
+    """Every record that was delivered, failed or replayed, and whether it ``was_valid`` then."""
+    columns = REPLAYED_EVENTS.columns
+    valid, failed = (_stored(lake, store).select(columns) for store in (_VALID, _DEAD_LETTERS))
+    replayed = lake.table(REPLAYED_EVENTS).recover().read().distinct()
+    valid = valid.unionByName(replayed.join(valid, "sequence_number", "left_anti"))
+    return valid.selectExpr("*", "true AS was_valid").union(failed.selectExpr("*", "false"))
+
+
+def delivered_bytes(lake: Lake) -> int:
+    """The stored size of all that was delivered."""
+    folders = (f"{_sink_folder(lake)}/store={store}" for store in (_VALID, _DEAD_LETTERS))
+    return sum(Location(lake.spark, folder).size() for folder in folders)
+
+
+def follow_deliveries(lake: Lake, bytes_per_batch: int | None = None) -> DataFrame:
     """The valid records as a stream: each delivered file once, and only when it is complete."""
     Location(lake.spark, _sink_folder(lake)).make_folder()
-    reader = lake.spark.readStream.schema(_STORED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = bounded_reader(lake.spark, _STORED_SCHEMA, bytes_per_batch)
     return reader.json(_sink_folder(lake)).where(F.col("store") == _VALID).drop("failed_rules")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.silver import STREAM, merge_valid_rows
+from tillhouse.model import REPLAYED_EVENTS
 from tillhouse.plans.silver import Checks, clean
 from tillhouse.plans.silver_sources import CARD_PAYMENTS, EVENT_CHECKS, PAYMENT_TABLES
 from tillhouse.sources.inputs import arrived_between
@@ -27,28 +28,48 @@ AfterBatch = Callable[[str], None] | None
 def merge_deliveries(
     lake: Lake,
     every: str | None = MERGE_INTERVAL,
-    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
     after_batch: AfterBatch = None,
+    checks: Checks = EVENT_CHECKS,
 ) -> StreamingQuery:
     """Merge the newly delivered Bronze files into Silver, where the latest version wins.
 
     ``after_batch`` is called with each batch id once that batch is merged, and before its progress
     is stored: the place to refresh what is derived from Silver.
     """
-    events = clean(follow_deliveries(lake, files_per_batch), EVENT_CHECKS)
-    return _merge(lake, events, "silver_merge", every, after_batch)
+
+    def merge(batch: DataFrame, batch_id: str) -> None:
+        _merge_batch(lake, batch, batch_id)
+        if after_batch:
+            after_batch(batch_id)
+
+    events = clean(follow_deliveries(lake, bytes_per_batch), checks)
+    return start_batchwise(events.select(_PAYMENT_FIELDS), merge, lake, "silver_merge", every)
 
 
 def replay_events(
-    lake: Lake, records: DataFrame, lookup_codes: DataFrame, since: datetime, replay_id: str
+    lake: Lake,
+    records: DataFrame,
+    lookup_codes: DataFrame,
+    since: datetime,
+    replay_id: str,
+    checks: Checks = EVENT_CHECKS,
 ) -> StreamingQuery:
     """Merge the retained stream into Silver again, from the records that arrived at ``since``.
 
     What Silver already has changes nothing. Each ``replay_id`` has progress of its own, so a
     stopped replay resumes, and the live merge doesn't notice it.
     """
-    events = valid_events(arrived_between(records, since, None), lookup_codes)
-    return _merge(lake, events, f"replay_{replay_id}", every=None)
+
+    def merge(batch: DataFrame, batch_id: str) -> None:
+        with Staging(lake.spark) as staging:
+            valid = staging.freeze(batch)
+            lake.table(REPLAYED_EVENTS).recover().append(valid)
+            merge_valid_rows(lake, valid, PAYMENT_TABLES, STREAM, batch_id)
+
+    events = valid_events(arrived_between(records, since, None), lookup_codes, checks)
+    events = events.select(*_PAYMENT_FIELDS, *REPLAYED_EVENTS.columns)
+    return start_batchwise(events, merge, lake, f"replay_{replay_id}", every=None)
 
 
 def redrive_dead_letters(
@@ -63,17 +84,6 @@ def redrive_dead_letters(
     _merge_batch(lake, released, batch_id)
 
 
-def _merge(
-    lake: Lake, events: DataFrame, consumer: str, every: str | None, after_batch: AfterBatch = None
-) -> StreamingQuery:
-    def merge(batch: DataFrame, batch_id: str) -> None:
-        _merge_batch(lake, batch, batch_id)
-        if after_batch:
-            after_batch(batch_id)
-
-    return start_batchwise(events.select(_PAYMENT_FIELDS), merge, lake, consumer, every)
-
-
 def _merge_batch(lake: Lake, events: DataFrame, batch_id: str) -> None:
     with Staging(lake.spark) as staging:
         valid = staging.freeze(events.select(_PAYMENT_FIELDS))

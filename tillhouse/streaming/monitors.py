@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
+from functools import reduce
+from itertools import groupby
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import period_start, time_literal
+from tillhouse.functions.dates import key_of, period_start, time_literal
 from tillhouse.model import DELIVERIES, STREAM_LAG, STREAM_QUALITY
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.quality import breaks, quality_scores
@@ -23,16 +29,18 @@ def watch_lag(lake: Lake, records: DataFrame, every: str | None = None) -> Strea
     without end. So envelopes go to a table, from which the periods that a batch reaches are
     measured again.
     """
-    deliveries = lake.table(DELIVERIES)
+    deliveries, arrived_at = lake.table(DELIVERIES), F.col("arrived_at")
+    period = period_start(arrived_at, LAG_PERIOD_MINUTES)
 
     def measure(batch: DataFrame, _: str) -> None:
         with Staging(lake.spark) as staging:
-            arrived_at = F.col("arrived_at")
-            since = batch.agg(period_start(F.min(arrived_at), LAG_PERIOD_MINUTES)).first()[0]
-            if since:
-                deliveries.append(batch)
-                recent = deliveries.read(deliveries.days_of(batch))
-                lag = consumer_lag(recent.where(arrived_at >= time_literal(since)))
+            batch = staging.freeze(batch)
+            starts = sorted(start for (start,) in batch.select(period).distinct().collect())
+            if starts:
+                deliveries.recover().append(batch)
+                days = deliveries.read({key_of(start) for start in starts})
+                reached = days.where(reduce(or_, _time_ranges(arrived_at, starts)))
+                lag = consumer_lag(reached.where(period.isin(batch.select(period))))
                 upsert(lake.table(STREAM_LAG), staging.freeze(lag))
 
     return start_batchwise(records.select(DELIVERIES.columns), measure, lake, "lag_monitor", every)
@@ -51,3 +59,11 @@ def watch_quality(
             upsert(lake.table(STREAM_QUALITY), staging.freeze(changed))
 
     return start_batchwise(scores, store, lake, "quality_monitor", every)
+
+
+def _time_ranges(moment: Column, starts: Sequence[datetime]) -> Iterator[Column]:
+    """For each day, a condition around its periods, by which a scan skips the other files."""
+    for _, of_day in groupby(starts, datetime.date):
+        times = list(of_day)
+        end = times[-1] + timedelta(minutes=LAG_PERIOD_MINUTES)
+        yield (moment >= time_literal(times[0])) & (moment < time_literal(end))
