@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -23,17 +24,19 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 Slices = Iterator[tuple[Texts, pa.RecordBatch]]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, unless it came as an archive."""
     archive = Path(SparkFiles.getRootDirectory(), f"{_PACKAGE.name}-tasks.zip")
-    if archive.exists() or not _PACKAGE.is_dir():
-        return
-    with zipfile.ZipFile(archive, "w") as packed:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            packed.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-    spark.sparkContext.addPyFile(str(archive))
+    with _SHIPPING:
+        if archive.exists() or not _PACKAGE.is_dir():
+            return
+        with zipfile.ZipFile(archive, "w") as packed:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                packed.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
 
 
 def valid_text(text: Column | str = "text") -> Column:
