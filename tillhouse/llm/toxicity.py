@@ -7,6 +7,7 @@ language would drown the few words that matter.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -26,12 +27,12 @@ from tillhouse.sources.staging import Staging
 
 THRESHOLD = 0.7
 
-# A marker passes a G-test at the 0.1% level, and is in ten times the share of toxic texts.
+# A marker passes a G-test at the 0.1% level at least, and is in ten times the share of toxic texts.
 _MIN_EVIDENCE, _MIN_LIFT = 10.83, 10.0
 # Ratios are taken as if a text had so many more words, which steadies those of short texts.
-_PRIOR_WORDS = 20
+_PRIOR_WORDS = 100
 # Beyond this ratio, in nats per word, evidence counts only logarithmically.
-_STRONG_RATIO = 0.02
+_STRONG_RATIO = 0.005
 _FINGERPRINTS, _FINGERPRINT_WORDS = 3, 5
 _FOLDS, _MIN_CALIBRATION_EXAMPLES = 4, 10
 
@@ -190,7 +191,10 @@ def _count_by_class(examples: DataFrame, keys: Callable[[Texts], Ragged]) -> Dat
 
 
 def _find_markers(examples: DataFrame, limit: int) -> pd.Index:
-    all_ordinary, all_toxic = (F.lit(float(size)) for size in _class_sizes(examples))
+    sizes = _class_sizes(examples)
+    all_ordinary, all_toxic = (F.lit(float(size)) for size in sizes)
+    # More texts put more words to the test, so the bar rises to keep chance markers few.
+    needed = max(_MIN_EVIDENCE, 2 * math.log1p(sum(sizes) / 2))
     ordinary, toxic = F.col("ordinary"), F.col("toxic")
 
     def entropy(first: Column, second: Column) -> Column:
@@ -205,7 +209,7 @@ def _find_markers(examples: DataFrame, limit: int) -> pd.Index:
     markers = (
         _count_by_class(examples, lambda texts: _words(texts).distinct())
         .where(toxic * all_ordinary > _MIN_LIFT * ordinary * all_toxic)
-        .where(evidence >= _MIN_EVIDENCE)
+        .where(evidence >= needed)
         .orderBy(evidence.desc(), "key")
         .limit(limit)
     )
