@@ -11,7 +11,7 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +29,8 @@ ID_TYPE, ID_BYTES = "<u4", 4
 MAX_REMEMBERED_CHUNKS = 1_000_000
 ENCODING_SLICE_BYTES = 2 * SLICE_BYTES
 
+_CHUNKS_AT_ONCE = 30_000
+
 # The steps of a tokenizer that drops white space and parts letters from punctuation.
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
@@ -113,7 +115,8 @@ class ChunkEncoder:
         return Ragged(by_chunk.values, by_chunk.offsets[chunks.offsets.to_numpy()])
 
     def _encoded(self, chunks: Sequence[bytes]) -> Ragged:
-        ids = self._encode_chunks(list(map(bytes.decode, chunks)))
+        batches = map(list, batched(map(bytes.decode, chunks), _CHUNKS_AT_ONCE))
+        ids = [found for batch in batches for found in self._encode_chunks(batch)]
         lengths = np.fromiter(map(len, ids), np.int64)
         return Ragged(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(lengths))
 
