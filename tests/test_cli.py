@@ -20,7 +20,7 @@ from tillhouse.cli import main
 from tillhouse.jobs.dimensions import read_star
 from tillhouse.jobs.serving import served
 from tillhouse.jobs.silver import silver_payments
-from tillhouse.model import DIM_DATE, FACT, REVENUE_SUMMARY
+from tillhouse.model import DETAIL_FEED, DIM_DATE, FACT, REVENUE_SUMMARY
 from tillhouse.plans.silver_sources import UPLOADS
 from tillhouse.queries.loads_sql import FACT_FULL_LOAD
 from tillhouse.sources.inputs import INPUT_SCHEMAS, input_path
@@ -77,6 +77,7 @@ def test_a_configured_lake_is_run_daily_and_rebuilt_under_a_new_rule(
     landing = LandingFolder(spark, str(tmp_path / "landing"))
     next_year = payment_text("T1", "12,50", transaction_date="2026-03-01")
     upload(landing, "a.json", next_year, payment_text("T2", "900"))
+    upload(landing, "c.json", payment_text("T2", transaction_method="TAP"), source=DETAIL_FEED)
     claim = {"chargeback_id": "B1", "amount": 5, "cardholder": "Ann", "raised_at": "2025-01-01"}
     upload(landing, "b.json", json.dumps(claim), "{", source="chargebacks")
     run("daily", "--landing", landing.path, "--config", EXAMPLE, "--batch-id", "day-1")

@@ -139,9 +139,11 @@ def rebuild_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> No
     stored = lake.table(FACT).recover().read()
     marks = Watermarks(lake, tables)
     silver = {name: table.read() for name, table in tables.items()}
-    extracts, feeds = marks.extract(silver, "written_at"), PaymentFeeds(*silver.values(), quotes)
+    extracts, (card, account, details) = marks.extract(silver, "written_at"), silver.values()
+    # No detail counts as a change, or it would keep alive a payment that only the fact still has.
+    payments = PaymentFeeds(card, account, details.limit(0), quotes)
     with Staging(lake.spark) as staging:
-        changes = _stage_changes(lake, feeds, feeds.details, None, marks.load_key, staging)
+        changes = _stage_changes(lake, payments, details, None, marks.load_key, staging)
         differences = compare_rows(stored.select(FACT_VALUES), changes.where(IS_WRITTEN), [_ID])
         differing = staging.freeze(differences.select(_ID, F.isnull("after").alias("is_gone")))
         gone = stored.join(differing.where("is_gone"), _ID, "left_semi")
