@@ -87,15 +87,8 @@ def fit_toxicity(
     Labels with a null are ignored, and a document with both labels is toxic. Copies and near
     copies count once. If the examples show no marker, every text with words scores 0.5.
     """
-    sample = (
-        labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    sample = F.broadcast(_sample_labels(labels, max_examples))
+    labelled = docs.select("doc_id", "text").join(sample, "doc_id")
     with Staging(docs.sparkSession) as staging:
         examples = _without_copies(labelled.select("text", "toxic"), staging)
 
@@ -134,6 +127,15 @@ def _bigrams(texts: Texts, markers: pd.Index) -> tuple[Ragged, Ragged]:
     return tokens.previous(len(markers) + 1), tokens
 
 
+def _sample_labels(labels: DataFrame, limit: int) -> DataFrame:
+    """One label for each of the ids with the least hashes. Most others never leave their task."""
+    known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
+    (ids,) = known.select(F.approx_count_distinct("doc_id")).first()
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = known.where(draw * ids <= 2 * limit).groupBy("doc_id")
+    return likely.agg(F.max("toxic").alias("toxic")).orderBy(draw, "doc_id").limit(limit)
+
+
 def _without_copies(labelled: DataFrame, staging: Staging) -> DataFrame:
     """Of the examples that share a label and a MinHash value, keep one.
 
