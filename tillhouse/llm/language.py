@@ -83,7 +83,7 @@ def fit_languages(docs: DataFrame, *, max_calibration_rows: int = 20_000) -> Lan
     """Learn from the ``text`` of all rows that have a ``lang``, of ``MAX_LANGUAGES`` at most.
 
     The n-grams of every such row are counted, repeated rows too. The bits' log-odds and their trust
-    are then fitted on at most ``max_calibration_rows``, drawn evenly from the languages.
+    are then fitted on at most ``max_calibration_rows`` distinct texts, drawn evenly by language.
     """
     labelled = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
@@ -188,6 +188,8 @@ def _sample_margins(
     sample = drawn.where(F.col("draw") < F.get(F.lit(rates), "language")).select(
         "language", F.xxhash64("draw").alias("turn"), text_column("text", margins, "array<double>")
     )
-    language, _, found = sample.orderBy("turn").limit(limit).toArrow().columns
+    # Copies are drawn all together or not at all, and must not fill the sample.
+    distinct = sample.dropDuplicates(["turn", "language"])
+    language, _, found = distinct.orderBy("turn", "language").limit(limit).toArrow().columns
     found = found.combine_chunks().flatten().to_numpy().reshape(len(language), weights.shape[1])
     return language.to_numpy(), found
