@@ -78,7 +78,8 @@ def test_every_document_is_scored_and_its_id_decides_its_fold(database, ids, nam
     ],
 )
 def test_models_and_rules_agree_with_the_labels(database, claim, rows, least_share):
-    assert database.sql(f"SELECT avg(({claim})::int) FROM {rows}").fetchone()[0] >= least_share
+    ((share,),) = database.sql(f"SELECT avg(({claim})::int) FROM {rows}").fetchall()
+    assert share >= least_share
 
 
 def test_the_round_trip_has_the_digests_of_the_library(database, ids, tokenizer):
