@@ -26,6 +26,9 @@ WITHOUT_SQL = {
     "transaction_anomaly_model",
 }
 
+# Surrogate keys have no gaps, except those left by rows that another query's result still has.
+BEFORE_WITHDRAWALS = {"lake_rebuild_from_bronze": "stream_gold_refresh"}
+
 END_TO_END = ("fact_incremental_load", "daily_batch_run", "stream_gold_refresh", "gold_star_build")
 
 CASES = [(name, "sample") for name in END_TO_END] + [(name, "odd") for name in EXPECTED]
@@ -59,7 +62,10 @@ def test_query_matches_its_sql(results, folders, name, inputs):
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
     for surrogate_key in {"fact_money_in_sk", "customer_sk"} & set(result.column_names):
-        assert sorted(result[surrogate_key].to_pylist()) == list(range(1, result.num_rows + 1))
+        before = BEFORE_WITHDRAWALS.get(name)
+        given = (ask_duckdb(folders[inputs], EXPECTED[before]) if before else result).num_rows
+        keys = set(result[surrogate_key].to_pylist())
+        assert len(keys) == result.num_rows and keys <= set(range(1, given + 1))
 
 
 def test_no_query_goes_unchecked():
