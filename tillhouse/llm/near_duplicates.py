@@ -206,18 +206,23 @@ def _remaining_tiles(members: DataFrame, staging: Staging) -> DataFrame:
 
     A bucket's largest component is its core. The blocks of the rest meet each other and those of
     the core, which don't meet each other. So a few strays beside a huge group cost linear time.
+    Of buckets with the very same members, only that of the first band has pairs to deal with.
     """
+    lineup = F.bit_xor(F.xxhash64("set_id")).alias("lineup")
     buckets = staging.freeze(
         members.groupBy("bucket", "label")
-        .agg(F.sum("blocks").alias("blocks"), F.count("*").alias("count"))
+        .agg(F.sum("blocks").alias("blocks"), F.count("*").alias("count"), lineup)
         .groupBy("bucket")
         .agg(
             F.max(F.struct("blocks", "label"))["label"].alias("core"),
             F.ceil(F.max("blocks")).alias("core_blocks"),
             F.ceil(F.sum("blocks") - F.max("blocks")).alias("rest_blocks"),
             F.sum("count").alias("count"),
+            F.bit_xor("lineup").alias("lineup"),
         )
         .where("rest_blocks > 0")
+        .groupBy("lineup", "count", "core", "core_blocks", "rest_blocks")
+        .agg(F.min_by("bucket", F.pmod("bucket", F.lit(BANDS))).alias("bucket"))
     )
     in_core, rest = F.col("label") == F.col("core"), F.col("rest_blocks")
     own = F.when(in_core, rest + _block("core_blocks")).otherwise(_block(rest))
