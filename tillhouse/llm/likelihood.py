@@ -37,6 +37,7 @@ _ENDINGS = 127
 _RARE = SYMBOLS - 1
 _COMMONEST = _RARE - _ENDINGS
 _SLICES_PER_COUNT = 16
+_LEVELS_PER_DOUBLING = 16
 _WEIGHT_BLOCKS, _LEARNERS_PER_SUM = 192, 256
 
 
@@ -142,10 +143,7 @@ def fit_likelihood(
         partial.groupBy("token").agg(F.sum("count").alias("count"), F.min("ending").alias("ending"))
     )
     total, distinct = vocabulary.selectExpr("nvl(sum(count), 0)", "count(*)").first()
-    # Tokens that were seen once are always rare: they teach the model where unknown ones occur.
-    commonest = vocabulary.where("count > 1").orderBy(F.desc("count"), "token")
-    columns = commonest.limit(frequent_tokens).toArrow().columns
-    frequent = FrequentTokens(*(column.to_numpy() for column in columns))
+    frequent = _frequent_tokens(vocabulary, frequent_tokens)
 
     shares = np.bincount(frequent.symbols[:-1], frequent.counts + 0.5, SYMBOLS).astype(float)
     shares[_RARE] = total + 0.5 * (distinct + 1) - shares.sum()
@@ -162,6 +160,21 @@ def _tokens(lower: Texts) -> Ragged:
     return words.like(words.values.view(np.int64)).append(_END)
 
 
+def _frequent_tokens(vocabulary: DataFrame, limit: int) -> FrequentTokens:
+    """A histogram of the counts finds the cut-off, so only the tokens above it are ever gathered.
+
+    Tokens that were seen once are always rare: they teach the model where unknown ones occur.
+    """
+    repeated = vocabulary.where("count > 1")
+    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+    levels, sizes = repeated.groupBy(level).count().toArrow().columns
+    order = np.argsort(levels.to_numpy())[::-1]
+    excluded = levels.to_numpy()[order][np.cumsum(sizes.to_numpy()[order]) > limit]
+    found = repeated.where(level > int(excluded.max(initial=0))).toArrow()
+    columns = found.sort_by([("count", "descending"), ("token", "ascending")]).columns
+    return FrequentTokens(*(column.to_numpy() for column in columns))
+
+
 def _partial_counts(parts: Slices) -> Iterator[Columns]:
     def summed(tokens: np.ndarray, endings: np.ndarray, counts: np.ndarray | None) -> Columns:
         codes, token = pd.factorize(tokens)
