@@ -20,7 +20,7 @@ from tillhouse.cli import main
 from tillhouse.jobs.dimensions import read_star
 from tillhouse.jobs.serving import served
 from tillhouse.jobs.silver import silver_payments
-from tillhouse.model import DETAIL_FEED, DIM_DATE, FACT, REVENUE_SUMMARY
+from tillhouse.model import DETAIL_FEED, DIM_DATE, FACT, REVENUE_SUMMARY, STREAM_QUALITY
 from tillhouse.plans.silver_sources import UPLOADS
 from tillhouse.queries.loads_sql import FACT_FULL_LOAD
 from tillhouse.sources.inputs import INPUT_SCHEMAS, input_path
@@ -119,10 +119,12 @@ def test_a_night_is_served_and_feeds_the_consumers_and_governed_sql(lake, inputs
     calendar = served(lake, DIM_DATE).groupBy("added_by").count()
     assert rows(calendar) == [("early", 2), ("night-1", 364)]
 
-    stream = inputs("stream_records", *events(payment_text("T1"), payment_text("T2", "9000")))
+    stream = inputs("stream_records", *events(payment_text("T1"), payment_text("T2", "9000,5")))
     main(["learn-baselines", "--lake", lake.root], lake.spark)
-    run("enrich-events", "--stream", stream)
-    run("alert-events", "--stream", stream)
+    run("enrich-events", "--stream", stream, "--config", EXAMPLE)
+    run("alert-events", "--stream", stream, "--config", EXAMPLE)
+    run("watch-quality", "--stream", stream, "--config", EXAMPLE)
+    assert rows(lake.table(STREAM_QUALITY).read(), "rows_checked", "rows_failed") == [(2, 0)]
     assert rows(lake.table(ENRICHED_EVENTS).read(), "company_name") == [("Kiosk",)] * 2
     assert rows(lake.table(PAYMENT_ALERTS).read(), "transaction_id") == [("T2",)]
 

@@ -199,12 +199,13 @@ def _merge_events(spark: SparkSession, args: Namespace) -> None:
     merge_deliveries(_lake(spark, args), every, checks=checks).awaitTermination()
 
 
-@_command("enrich-events", "--lake", "--inputs", "--stream", "--continuous")
+@_command("enrich-events", "--lake", "--inputs", "--stream", "--config", "--continuous")
 def _enrich_events(spark: SparkSession, args: Namespace) -> None:
     """Store each valid event with its USD value and its company, as the lake knows that."""
     records, every = read_records(spark, args.stream), _interval(args, DELIVERY_INTERVAL)
     master = replace(MasterData.read(spark, args.inputs), companies=None)
-    enrich_events(_lake(spark, args), records, master, every).awaitTermination()
+    checks = _event_checks(spark, args)
+    enrich_events(_lake(spark, args), records, master, every, checks).awaitTermination()
 
 
 @_command("learn-baselines", "--lake")
@@ -214,12 +215,12 @@ def _learn_baselines(spark: SparkSession, args: Namespace) -> None:
     store_baselines(lake, lake.table(FACT).read())
 
 
-@_command("alert-events", "--lake", "--inputs", "--stream", "--continuous")
+@_command("alert-events", "--lake", "--inputs", "--stream", "--config", "--continuous")
 def _alert_events(spark: SparkSession, args: Namespace) -> None:
     """Store an alert for each event that is far from its stored baseline."""
     records, every = read_records(spark, args.stream), _interval(args, DELIVERY_INTERVAL)
-    master = MasterData.read(spark, args.inputs)
-    alert_on_anomalies(_lake(spark, args), records, master, every).awaitTermination()
+    master, checks = MasterData.read(spark, args.inputs), _event_checks(spark, args)
+    alert_on_anomalies(_lake(spark, args), records, master, every, checks).awaitTermination()
 
 
 @_command("watch-lag", "--lake", "--stream", "--continuous")
@@ -229,11 +230,12 @@ def _watch_lag(spark: SparkSession, args: Namespace) -> None:
     watch_lag(_lake(spark, args), records, every).awaitTermination()
 
 
-@_command("watch-quality", "--lake", "--inputs", "--stream", "--continuous")
+@_command("watch-quality", "--lake", "--inputs", "--stream", "--config", "--continuous")
 def _watch_quality(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly share of valid events and its alarm up to date."""
     records, every = read_records(spark, args.stream), _interval(args, DELIVERY_INTERVAL)
-    watch_quality(_lake(spark, args), records, _codes(spark, args), every).awaitTermination()
+    codes, checks = _codes(spark, args), _event_checks(spark, args)
+    watch_quality(_lake(spark, args), records, codes, every, checks).awaitTermination()
 
 
 # Repairs and upkeep

@@ -14,8 +14,8 @@ from tillhouse.operators.merge import upsert
 from tillhouse.plans.anomalies import far_from_baseline
 from tillhouse.plans.dimensions import latest_companies
 from tillhouse.plans.pricing import price_in_usd
-from tillhouse.plans.silver import typed
-from tillhouse.plans.silver_sources import CARD_PAYMENTS
+from tillhouse.plans.silver import Checks, typed
+from tillhouse.plans.silver_sources import CARD_PAYMENTS, EVENT_CHECKS
 from tillhouse.sources.inputs import MasterData
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Field, Lake, TableSpec
@@ -60,7 +60,11 @@ PAYMENT_ALERTS = TableSpec(
 
 
 def enrich_events(
-    lake: Lake, records: DataFrame, master: MasterData, every: str | None = None
+    lake: Lake,
+    records: DataFrame,
+    master: MasterData,
+    every: str | None = None,
+    checks: Checks = EVENT_CHECKS,
 ) -> StreamingQuery:
     """Append each valid event with its company's name and region and its USD value.
 
@@ -73,7 +77,7 @@ def enrich_events(
         companies.selectExpr("company_id", "company_name", "region AS company_region")
     )
     spec = ENRICHED_EVENTS
-    enriched = _priced_events(records, master).join(companies, "company_id", "left")
+    enriched = _priced_events(records, master, checks).join(companies, "company_id", "left")
     placed = with_day_folders(enriched.select(spec.columns), spec.day_key)
     writer = placed.writeStream.format("parquet").partitionBy(*spec.folders)
     writer = writer.options(path=lake.table(spec).path, compression=spec.codec)
@@ -81,7 +85,11 @@ def enrich_events(
 
 
 def alert_on_anomalies(
-    lake: Lake, records: DataFrame, master: MasterData, every: str | None = None
+    lake: Lake,
+    records: DataFrame,
+    master: MasterData,
+    every: str | None = None,
+    checks: Checks = EVENT_CHECKS,
 ) -> StreamingQuery:
     """Store an alert for each event that is far from the stored baseline of its company and source.
 
@@ -90,7 +98,7 @@ def alert_on_anomalies(
     source = F.coalesce(
         *(F.when(F.col("source_system") == feed, tag) for feed, tag in SOURCE_TAGS.items())
     )
-    payments = _priced_events(records, master).withColumn("transaction_source", source)
+    payments = _priced_events(records, master, checks).withColumn("transaction_source", source)
     baselines = lake.table(BASELINES).read()
 
     def store(batch: DataFrame, _: str) -> None:
@@ -102,6 +110,6 @@ def alert_on_anomalies(
     return start_batchwise(payments.select(needed), store, lake, "alerts", every)
 
 
-def _priced_events(records: DataFrame, master: MasterData) -> DataFrame:
-    payments = typed(valid_events(records, master.lookup_codes), CARD_PAYMENTS)
+def _priced_events(records: DataFrame, master: MasterData, checks: Checks) -> DataFrame:
+    payments = typed(valid_events(records, master.lookup_codes, checks), CARD_PAYMENTS)
     return price_in_usd(payments, master.quotes, F.col("transaction_date"))

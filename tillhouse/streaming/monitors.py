@@ -17,6 +17,8 @@ from tillhouse.model import DELIVERIES, STREAM_LAG, STREAM_QUALITY
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.quality import breaks, quality_scores
 from tillhouse.plans.monitoring import LAG_PERIOD_MINUTES, consumer_lag
+from tillhouse.plans.silver import Checks
+from tillhouse.plans.silver_sources import EVENT_CHECKS
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Lake
 from tillhouse.streaming.events import evenly, judge_events, start_batchwise
@@ -47,12 +49,16 @@ def watch_lag(lake: Lake, records: DataFrame, every: str | None = None) -> Strea
 
 
 def watch_quality(
-    lake: Lake, records: DataFrame, lookup_codes: DataFrame, every: str | None = None
+    lake: Lake,
+    records: DataFrame,
+    lookup_codes: DataFrame,
+    every: str | None = None,
+    checks: Checks = EVENT_CHECKS,
 ) -> StreamingQuery:
     """Keep the share of valid records per hour up to date. The state is three counts per hour."""
     hour = period_start(F.col("arrived_at"), 60).alias("arrival_hour")
     corrupt = F.count_if(breaks("corrupt")).alias("rows_corrupt")
-    scores = quality_scores(judge_events(evenly(records), lookup_codes), [hour], corrupt)
+    scores = quality_scores(judge_events(evenly(records), lookup_codes, checks), [hour], corrupt)
 
     def store(changed: DataFrame, _: str) -> None:
         with Staging(lake.spark) as staging:
