@@ -1,3 +1,3 @@
 """A payments lakehouse on PySpark: from uploads and event streams to a priced star schema."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
