@@ -56,6 +56,13 @@ def test_dropping_keeps_whole_rows_whatever_their_columns(spark):
     assert sorted(map(str, kept.collect())) == sorted(str(given[n]) for n in (3, 4, 5, 6, 9, 11))
 
 
+def test_dropping_shuffles_the_corpus_once(spark, staging, spread_out):
+    kept = drop_exact_duplicates(staging.freeze(documents(spark, TEXTS, IDS)))
+    assert len(kept.collect()) == 6
+    final_plan = physical_plan(kept).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text", final_plan)) == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()

@@ -72,9 +72,10 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     hot = HotKeys(repeated, "digest")
     digests = repeated.select("digest")
 
+    # Both joins need the very same columns of the rows, so Spark shuffles them only once.
     whole = F.struct("others", "text")
     suspects = hot.join(rows, digests, "left_semi").select(
-        "doc_id",
+        "others.doc_id",
         "digest",
         _content().alias("content"),
         _length().alias("length"),

@@ -36,7 +36,7 @@ class HotKeys:
 
     def salted(self, rows: DataFrame, spread_by: Column) -> DataFrame:
         """``rows`` with a ``salt``, which is 0 unless their key is hot."""
-        salt = F.pmod(F.xxhash64(spread_by), F.coalesce("salts", F.lit(1)))
+        salt = F.coalesce(F.pmod(F.xxhash64(spread_by), "salts"), F.lit(0))
         return rows.join(self._hot, self._key, "left").withColumn("salt", salt).drop("salts")
 
     def join(
