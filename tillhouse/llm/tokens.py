@@ -77,6 +77,7 @@ class TokenizerFile:
             (spec["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (spec["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
             and not any(token["single_word"] or token["normalized"] for token in added)
+            and not any(content.isalpha() for content in contents)
             and parted.values.to_pylist() == contents
         )
 
@@ -141,12 +142,22 @@ def _library_encoder(file: TokenizerFile) -> ChunkEncoder:
     """One encoder per worker process, which keeps what it has learnt from task to task."""
     # Spark gives each task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encode_batch = file.load().encode_batch_fast
-
-    def encode_chunks(chunks: list[str]) -> list[list[int]]:
-        return [found.ids for found in encode_batch(chunks, add_special_tokens=False)]
-
-    return ChunkEncoder(file, encode_chunks)
+    library = file.load()
+    tokenize = library.model.tokenize
+
+    def encode_texts(texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        # The steps before the model only lower-case a run of ASCII letters, at twice its cost.
+        is_plain = [word.isascii() and word.isalpha() for word in words]
+        others = iter(encode_texts([word for word, plain in zip(words, is_plain) if not plain]))
+        return [
+            [token.id for token in tokenize(word.lower())] if plain else next(others)
+            for word, plain in zip(words, is_plain)
+        ]
+
+    return ChunkEncoder(file, encode_words if file.encodes_words_alone else encode_texts)
 
 
 def _chunks(texts: Texts) -> pa.ListArray:
