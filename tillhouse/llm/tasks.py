@@ -24,10 +24,18 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 Slices = Iterator[tuple[Texts, pa.RecordBatch]]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPING = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the package, and keep the batches for Python small unless the session sizes them."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, unless it came as an archive."""
     archive = Path(SparkFiles.getRootDirectory(), f"{_PACKAGE.name}-tasks.zip")
     with _SHIPPING:
@@ -55,7 +63,7 @@ def batch_function(
     compute: Callable[[pa.Array], pa.Array | Columns], returns: str, size: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """``compute`` as a function of a string or binary column. A mapping becomes a struct."""
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -97,7 +105,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Give ``compute`` each partition, batch by batch."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(_batch, compute(batches)), schema)
 
 
@@ -105,7 +113,7 @@ def map_groups(
     rows: DataFrame, keys: Iterable[str], compute: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Give ``compute`` each group whole. The caller must have bounded the size of the groups."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(dict(compute(group))), schema)
 
 

@@ -26,10 +26,10 @@ from tillhouse.llm.tasks import SLICE_BYTES, text_column
 from tillhouse.llm.texts import Texts, between, is_space
 
 ID_TYPE, ID_BYTES = "<u4", 4
-MAX_REMEMBERED_CHUNKS = 1_000_000
+MAX_REMEMBERED_CHUNKS = 600_000
 ENCODING_SLICE_BYTES = 2 * SLICE_BYTES
 
-_CHUNKS_AT_ONCE = 30_000
+_CHUNKS_AT_ONCE = 10_000
 
 # The steps of a tokenizer that drops white space and parts letters from punctuation.
 _WORD_NORMALIZERS = [
@@ -100,8 +100,8 @@ class ChunkEncoder:
         if not self._by_word:
             return self._encoded(texts.to_binary().to_pylist())
         if len(self._known) > MAX_REMEMBERED_CHUNKS:
-            # Common words come early, so the later half is the one to forget.
-            for _ in range(len(self._known) // 2):
+            # Common words come early, so the latest quarter is the one to forget.
+            for _ in range(len(self._known) // 4):
                 self._known.popitem()
         chunks = _chunks(texts)
         coded = chunks.values.dictionary_encode()
