@@ -44,6 +44,17 @@ def staging(spark):
         yield area
 
 
+@pytest.fixture
+def shared(spark, tmp_path):
+    """A shared folder for this test alone, with a name that looks like a glob pattern."""
+    folder = tmp_path / "shared [1]"
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    spark.conf.set("spark.checkpoint.dir", str(folder))
+    yield folder
+    spark.conf.unset("spark.checkpoint.dir")
+    spark.conf.unset("spark.sql.legacy.setCommandRejectsSparkCoreConfs")
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     """Realistic input tables, with about fifteen thousand payments."""

@@ -12,7 +12,7 @@ from tests.support import data_files, physical_plan, rows
 from tillhouse.operators.merge import plan_newest_wins, upsert
 from tillhouse.session import shared_folder, small_frame
 from tillhouse.sources.staging import Staging
-from tillhouse.sources.tables import Field, Table, TableSpec
+from tillhouse.sources.tables import Field, Lake, Table, TableSpec
 
 NOTES = TableSpec(
     "silver",
@@ -49,6 +49,16 @@ def test_an_upsert_touches_only_the_days_of_its_rows(spark, notes):
     assert before & data_files(notes.path) == {file for file in before if "year=2024" in file}
 
 
+def test_a_table_in_a_folder_named_like_a_pattern_is_replaced_and_compacted(spark, tmp_path):
+    notes = Lake(spark, str(tmp_path / "lake [eu]")).table(NOTES)
+    for row in STORED:
+        notes.append(small_frame(spark, [row], NOTES.schema))
+    upsert(notes, small_frame(spark, [("a", EVE, 2)], NOTES.schema))
+    notes.compact()
+    assert rows(notes.read()) == [("a", EVE, 2), *STORED[1:]]
+    assert len(data_files(f"{notes.path}/year=2025")) == 1
+
+
 def test_a_row_that_leaves_its_day_empty_leaves_no_copy(spark, notes, staging):
     versions = small_frame(spark, [("a", NEW_YEAR, 2), ("b", EVE, 0)], NOTES.schema)
     plan_newest_wins(notes, versions, "version", staging).apply()

@@ -24,7 +24,7 @@ from tillhouse.jobs.progress import ChangedDays
 from tillhouse.model import FACT, STAR
 from tillhouse.operators.layout import MEGABYTE, gather_for_write
 from tillhouse.session import in_parallel
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, literal_path
 from tillhouse.sources.tables import Lake, TableSpec, create_schema, sql_string
 
 BUCKET_BYTES = 1024 * MEGABYTE
@@ -120,7 +120,8 @@ def query_by_customer(lake: Lake, query: Callable[[DataFrame], DataFrame]) -> Da
     answer = query(lake.spark.table(serving_name(lake, FACT)).where(f"{_HOT} = 0"))
     if not _served_layout(lake).hot_customers:
         return answer
-    files = lake.spark.read.schema(FACT.schema).parquet(lake.folder(_LAYER, FACT.name))
+    folder = literal_path(lake.folder(_LAYER, FACT.name))
+    files = lake.spark.read.schema(FACT.schema).parquet(folder)
     return answer.unionByName(query(files.where(f"{_HOT} = 1")))
 
 

@@ -34,7 +34,7 @@ class FileSizes:
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file``, ``folder`` and ``size`` of a table's data files. No file is opened."""
-    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    listing = spark.read.load(literal_path(path), format="binaryFile", recursiveFileLookup=True)
     return listing.selectExpr(
         "_metadata.file_path AS file",
         "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS folder",

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import in_parallel, shared_folder
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, literal_path
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
@@ -43,14 +43,18 @@ class Staging:
         """
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path, partitionBy=split_by, compression=codec)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(literal_path(path))
 
     def freeze_all(self, frames: Iterable[DataFrame]) -> list[DataFrame]:
         """Freeze several tables side by side."""
         return in_parallel(self._spark, *(partial(self.freeze, rows) for rows in frames))
 
+    def release(self) -> None:
+        """Delete the folder. What was frozen in it can no longer be read."""
+        self._folder.discard()
+
     def __enter__(self) -> Staging:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._folder.discard()
+        self.release()

@@ -344,7 +344,7 @@ class Table:
         Location(self.spark, self._pending).discard()
 
     def _copy_in(self, units: list[int] | None) -> None:
-        rows = self.spark.read.schema(self.spec.schema).parquet(self._pending)
+        rows = self.spark.read.schema(self.spec.schema).parquet(literal_path(self._pending))
         if units is None:
             self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
         else:
