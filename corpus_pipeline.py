@@ -60,9 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written and read back."""
-    staging = Staging(spark)
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to the folder's documents. Each result is written and read back.
+
+    A result is released as soon as the next one is stored, so no more than two take up room.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
+        staging = Staging(spark)
         docs = staging.freeze(stage(spark, docs, sf_dir), codec="zstd")
+        if previous:
+            previous.release()
+        previous = staging
     return docs

@@ -1,5 +1,6 @@
 """The corpus pipeline, on made-up documents with faults planted in them."""
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -51,6 +52,13 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, folder, staging,
     assert rebuilt == {doc_id: packed([*library_ids(text), 2]) for doc_id, text in CLEAN.items()}
 
 
+def test_a_run_packs_the_clean_documents_and_leaves_no_copy_of_their_texts(spark, folder, shared):
+    pieces = corpus_pipeline.run(spark, folder)
+    assert {doc_id for (doc_id,) in rows(pieces, "doc_id")} == set(CLEAN)
+    stored = {name for file in shared.rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert "ids" in stored and "text" not in stored
+
+
 def test_packing_gives_a_text_without_words_its_end_token(spark):
     pieces = corpus_pipeline.pack_sequences(spark, documents(spark, [None, ""]).coalesce(1), "")
     assert rows(pieces, "doc_id", "ids") == [(0, packed([2])), (1, packed([2]))]
