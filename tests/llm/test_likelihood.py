@@ -25,6 +25,12 @@ def patterned(seed):
     return " ".join(triples)
 
 
+def paired(seed, shift=0):
+    """Each word in twos foretells the next. There are 1,200 of them, all with one ending."""
+    pairs = random.Random(seed).choices(range(600), k=100)
+    return " ".join(f"ask{n}ing tell{(n + shift) % 600}ing" for n in pairs)
+
+
 def test_base_scores_are_exact_for_frequent_rare_and_unknown_tokens(spark, spread_out):
     training = [*ODD_TEXTS, *map(prose, range(20)), prose(1)]
     docs = with_clashing_columns(documents(spark, training))
@@ -62,6 +68,27 @@ def test_training_learns_the_order_of_words(spark):
     assert shuffled < shuffled_base
 
 
+def test_words_that_share_a_symbol_are_told_apart_as_contexts_and_as_outcomes(spark):
+    commonest = [" ".join(f"common{n}" for n in range(200))] * 400
+    model = fit_likelihood(documents(spark, [*map(paired, range(1500)), *commonest]))
+    texts = [paired(-1), paired(-1, shift=1)]
+    (*_, base, right), (*_, other_base, wrong) = rows(model.score(documents(spark, texts)))
+    assert ((right - base) - (wrong - other_base)) / 100 > 0.5
+
+
+def test_the_model_is_a_distribution_over_all_words_of_large_classes():
+    draw = np.random.default_rng(0)
+    sizes, symbols = np.array([1] * 40 + [2, 16, 17, 300, 5000]), np.array([3] + [130] * 43 + [9])
+    shares = draw.dirichlet(np.ones(len(sizes))) / sizes
+    model = MaxEnt.untrained(shares, sizes, symbols, train_tokens=10_000)
+    model.weights[:] = draw.normal(size=model.weights.shape)
+    continued = Ragged.from_matrix(np.array([[7, 200, word] for word in range(sizes.sum())]))
+    lifts = model.log_lifts(continued)[2::3]
+    assert np.repeat(shares, sizes) @ np.exp(lifts) == pytest.approx(1, abs=1e-5)
+    assert len(set(lifts)) > 0.99 * sizes.sum()
+    assert MaxEnt.untrained(shares, sizes, symbols, 1_000_000).weights.size > model.weights.size
+
+
 def test_without_training_texts_no_token_is_known(spark):
     model = fit_likelihood(documents(spark, []))
     ((_, n_tokens, n_known, base, score),) = rows(model.score(documents(spark, ["two words"])))

@@ -4,11 +4,11 @@ A text's tokens are its words, lower-cased from A to Z and parted at ASCII white
 one end token. A null text has only that. Tokens are told apart by a 64-bit hash.
 
 The *base* model gives a token that was seen ``c`` times the probability
-``(c + 0.5) / (N + 0.5 * (V + 1))``, for ``N`` training tokens of ``V`` kinds. The full model maps
-tokens to a fixed number of symbols: one each for the commonest, one per group of endings for the
-other frequent ones, and one for all the rest. It predicts the symbol from its context, and shares
-the symbol's probability among its tokens as the base model does. So it is a proper distribution
-over a vocabulary of any size, and equals the base model until it is trained.
+``(c + 0.5) / (N + 0.5 * (V + 1))``, for ``N`` training tokens of ``V`` kinds. The full model knows
+each of the ``V`` tokens by its rank, as a context and as an outcome, and has one more outcome for
+an unknown token. It predicts the token's symbol, and then the token among those of that symbol.
+The commonest tokens have a symbol each, and any other has that of its ending, even if it is
+unknown. The model is a proper distribution, and equals the base model until it is trained.
 """
 
 from __future__ import annotations
@@ -16,62 +16,42 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
 from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged
-from tillhouse.llm.maxent import SYMBOLS, WEIGHT_ROWS, MaxEnt
-from tillhouse.llm.tasks import Columns, Slices, map_batches, map_texts, text_column
+from tillhouse.llm.maxent import MaxEnt
+from tillhouse.llm.tasks import Columns, Slices, map_batches, map_texts, slices, text_column
 from tillhouse.llm.texts import Texts
+from tillhouse.llm.word_tree import SYMBOLS
 from tillhouse.operators.layout import task_slots
+from tillhouse.operators.numbering import rank_rows
 from tillhouse.sources.staging import Staging
 
 _END = 0
 _ENDINGS = 127
-_RARE = SYMBOLS - 1
-_COMMONEST = _RARE - _ENDINGS
+_UNKNOWN = SYMBOLS - 1
+_COMMONEST = _UNKNOWN - _ENDINGS
 _SLICES_PER_COUNT = 16
-_LEVELS_PER_DOUBLING = 16
 _WEIGHT_BLOCKS, _LEARNERS_PER_SUM = 192, 256
 
 
-@dataclass(frozen=True, eq=False)
-class FrequentTokens:
-    """The part of the vocabulary that every task holds, commonest first."""
-
-    tokens: np.ndarray
-    counts: np.ndarray
-    endings: np.ndarray
-
-    @cached_property
-    def symbols(self) -> np.ndarray:
-        """Each token's symbol, and last that of the rest."""
-        ranks, shared = np.arange(len(self.tokens)), _COMMONEST + self.endings.astype(int)
-        return np.append(np.where(ranks < _COMMONEST, ranks, shared), _RARE)
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.tokens)
-
-    def ranks(self, tokens: Ragged) -> np.ndarray:
-        """Each token's rank, or -1 if it is not a frequent one."""
-        return self._index.get_indexer(tokens.values)
-
-
 @dataclass(frozen=True, eq=False)
 class LikelihoodModel:
-    """``vocabulary`` is a stored table with the ``count`` of every ``token``, however many."""
+    """``vocabulary`` is a stored table with the ``count`` and ``rank`` of every ``token``.
+
+    ``frequent`` are its first tokens, which every task holds.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    frequent: FrequentTokens
+    frequent: pd.Index
     maxent: MaxEnt
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -80,52 +60,62 @@ class LikelihoodModel:
         The scores are the log10 probabilities of the whole text under the base and the full model.
         Each row is scored alone, even if its id is null or repeated. No rows give no rows.
         """
-        frequent, maxent = self.frequent, self.maxent
-        log_counts = np.append(np.log10(frequent.counts + 0.5), 0)
-
-        def measure(texts: Texts) -> Columns:
-            tokens = _tokens(texts.lower_ascii())
-            ranks = frequent.ranks(tokens)
-            lifts = maxent.log_lifts(tokens.like(frequent.symbols[ranks]))
-            return {
-                "n_tokens": tokens.lengths,
-                "log_counts": tokens.total(log_counts[ranks]),
-                "log_lift": tokens.total(lifts) / math.log(10),
-                "n_rare": tokens.count(ranks < 0),
-                "rare": tokens.where(ranks < 0).to_lists(),
-            }
-
-        schema = "n_tokens bigint, log_counts double, log_lift double, n_rare bigint"
-        measured = text_column("text", measure, f"{schema}, rare array<bigint>")
-        rows = docs.select("doc_id", measured.alias("measured")).select("doc_id", "measured.*")
-        rows = Staging(docs.sparkSession).freeze(
-            rows.withColumn("row", F.monotonically_increasing_id())
-        )
+        maxent, unknown = self.maxent, self.distinct_tokens
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for ranks, part in _read_ranks(batches):
+                known = ranks.values >= 0
+                words = ranks.like(np.where(known, ranks.values, unknown))
+                runs = maxent.tree.runs(words.values)
+                symbols = np.where(known, maxent.tree.symbols[runs], _COMMONEST + ~ranks.values)
+                base = words.total(np.log10(maxent.tree.shares)[runs])
+                lift = words.total(maxent.log_lifts(words, symbols)) / math.log(10)
+                yield {
+                    "doc_id": part["doc_id"],
+                    "n_tokens": words.lengths,
+                    "n_known": words.count(known),
+                    "base_score": base,
+                    "score": np.minimum(base + lift, 0.0),
+                }
+
+        rows = self._encode(docs, F.col("doc_id"), Staging(docs.sparkSession))
+        tasks = max(task_slots(rows), rows.rdd.getNumPartitions())
+        id_type = docs.schema["doc_id"].dataType.simpleString()
+        schema = "n_tokens bigint, n_known bigint, base_score double, score double"
+        return map_batches(self._look_up(rows, tasks), measure, f"doc_id {id_type}, {schema}")
+
+    def _encode(self, docs: DataFrame, carried: Column, staging: Staging) -> DataFrame:
+        """Store each text as the ``ranks`` of its tokens, with the ``rare`` ones still to be found.
+
+        In the place of a rare token stands the complement of its ending, which is negative.
+        """
+        frequent = self.frequent
+
+        def encode(texts: Texts) -> Columns:
+            lower = texts.lower_ascii()
+            tokens = _tokens(lower)
+            ranks = frequent.get_indexer(tokens.values)
+            marked = tokens.like(np.where(ranks < 0, ~_endings(lower), ranks).astype(np.int32))
+            return {"ranks": marked.to_binary(), "rare": tokens.where(ranks < 0).to_lists()}
+
+        encoded = text_column("text", encode, "ranks binary, rare array<bigint>").alias("encoded")
+        rows = docs.select(carried, encoded).select("*", "encoded.*").drop("encoded")
+        return staging.freeze(rows.withColumn("row", F.monotonically_increasing_id()), codec="zstd")
+
+    def _look_up(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Encoded rows with the ranks ``found`` for their rare tokens, -1 for an unknown one."""
         # Only the rare tokens are looked up by a join. The frequent ones would be its hot keys.
-        looked_up = (
-            rows.select("row", F.explode("rare").alias("token"))
-            .join(self.vocabulary.select("token", "count"), "token")
+        in_order = F.sort_array(F.collect_list(F.struct("place", "rank")))["rank"]
+        found = (
+            rows.select("row", F.posexplode("rare").alias("place", "token"))
+            .join(self.vocabulary.select("token", "rank"), "token", "left")
+            .select("row", "place", F.coalesce("rank", F.lit(-1)).alias("rank"))
+            .repartition(tasks, "row")
             .groupBy("row")
-            .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 0.5)).alias("more"))
-        )
-        unknown = F.col("n_rare") - F.col("found")
-        base = (
-            F.col("log_counts")
-            + F.col("more")
-            + unknown * math.log10(0.5)
-            - F.col("n_tokens") * math.log10(self.train_tokens + 0.5 * (self.distinct_tokens + 1))
-        )
-        return (
-            rows.join(looked_up, "row", "left")
-            .fillna(0, ["found", "more"])
-            .select(
-                "doc_id",
-                "n_tokens",
-                (F.col("n_tokens") - unknown).alias("n_known"),
-                base.alias("base_score"),
-                F.least(base + F.col("log_lift"), F.lit(0.0)).alias("score"),
-            )
+            .agg(in_order.alias("found"))
         )
+        dealt = rows.drop("rare").repartition(tasks, "row")
+        return dealt.join(found.hint("merge"), "row", "left").sortWithinPartitions("row")
 
 
 def fit_likelihood(
@@ -139,20 +129,25 @@ def fit_likelihood(
     """
     texts = docs.select("text")
     partial = map_texts(texts, _partial_counts, "token bigint, ending tinyint, count bigint")
-    vocabulary = Staging(docs.sparkSession).freeze(
-        partial.groupBy("token").agg(F.sum("count").alias("count"), F.min("ending").alias("ending"))
-    )
-    total, distinct = vocabulary.selectExpr("nvl(sum(count), 0)", "count(*)").first()
-    frequent = _frequent_tokens(vocabulary, frequent_tokens)
-
-    shares = np.bincount(frequent.symbols[:-1], frequent.counts + 0.5, SYMBOLS).astype(float)
-    shares[_RARE] = total + 0.5 * (distinct + 1) - shares.sum()
-    maxent = MaxEnt.untrained(shares / shares.sum())
-    learners = max(task_slots(texts), texts.rdd.getNumPartitions() // max(syncs, 1))
-    for share in range(syncs):
-        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(syncs)) == share)
-        maxent = _train(maxent, dealt.coalesce(learners), frequent)
-    return LikelihoodModel(vocabulary, total, distinct, frequent, maxent)
+    summed = F.sum("count").alias("count"), F.min("ending").alias("ending")
+    order = F.desc("count"), F.col("ending"), F.col("token")
+    with Staging(docs.sparkSession) as staging:
+        counts = staging.freeze(partial.groupBy("token").agg(*summed))
+        ranked, distinct = rank_rows(counts, order, "rank", Staging(docs.sparkSession))
+    vocabulary = ranked.withColumn("rank", F.col("rank") - 1)
+    first = vocabulary.where(F.col("rank") < frequent_tokens).select("rank", "token").toArrow()
+    frequent = pd.Index(first.sort_by("rank")["token"].to_numpy())
+    total, maxent = _untrained(vocabulary)
+    model = LikelihoodModel(vocabulary, total, distinct, frequent, maxent)
+
+    # A further learner is only worth it for as many tokens as it has weights to send back.
+    learners = max(task_slots(texts), total // max(syncs, 1) // maxent.weights.size)
+    shares = F.pmod(F.xxhash64("text"), F.lit(max(syncs, 1))).alias("share")
+    with Staging(docs.sparkSession) as staging:
+        rows = model._encode(texts, shares, staging)
+        for share in range(syncs):
+            maxent = _train(maxent, model._look_up(rows.where(F.col("share") == share), learners))
+    return replace(model, maxent=maxent)
 
 
 def _tokens(lower: Texts) -> Ragged:
@@ -160,19 +155,35 @@ def _tokens(lower: Texts) -> Ragged:
     return words.like(words.values.view(np.int64)).append(_END)
 
 
-def _frequent_tokens(vocabulary: DataFrame, limit: int) -> FrequentTokens:
-    """A histogram of the counts finds the cut-off, so only the tokens above it are ever gathered.
+def _endings(lower: Texts) -> np.ndarray:
+    return (lower.words.endings(2).hashes.append(0).values % _ENDINGS).astype(np.int8)
 
-    Tokens that were seen once are always rare: they teach the model where unknown ones occur.
+
+def _untrained(vocabulary: DataFrame) -> tuple[int, MaxEnt]:
+    """The number of training tokens, and the model that their counts alone give.
+
+    Tokens of one count and symbol have consecutive ranks, so only one row is gathered for them.
     """
-    repeated = vocabulary.where("count > 1")
-    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    levels, sizes = repeated.groupBy(level).count().toArrow().columns
-    order = np.argsort(levels.to_numpy())[::-1]
-    excluded = levels.to_numpy()[order][np.cumsum(sizes.to_numpy()[order]) > limit]
-    found = repeated.where(level > int(excluded.max(initial=0))).toArrow()
-    columns = found.sort_by([("count", "descending"), ("token", "ascending")]).columns
-    return FrequentTokens(*(column.to_numpy() for column in columns))
+    rank = F.col("rank")
+    symbol = F.when(rank < _COMMONEST, rank).otherwise(F.col("ending") + _COMMONEST)
+    runs = vocabulary.groupBy("count", symbol.alias("symbol"))
+    runs = runs.agg(F.count("*").alias("size"), F.min(rank).alias("start")).toArrow()
+    counts, sizes, symbols = (
+        np.append(runs.sort_by("start")[name].to_numpy(), of_unknown)
+        for name, of_unknown in (("count", 0), ("size", 1), ("symbol", _UNKNOWN))
+    )
+    total = int(counts @ sizes)
+    shares = (counts + 0.5) / (total + 0.5 * sizes.sum())
+    return total, MaxEnt.untrained(shares, sizes, symbols, total)
+
+
+def _read_ranks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Ragged, pa.RecordBatch]]:
+    """Slices of rows with the rank of every token. Only the unknown ones stay negative."""
+    for part in (batch[rows] for batch in batches for rows in slices(batch["ranks"])):
+        marked, found = Ragged.from_arrow(part["ranks"], "i4"), part["found"].flatten().to_numpy()
+        ranks, rare = marked.values.astype(np.int64), np.flatnonzero(marked.values < 0)
+        ranks[rare[found >= 0]] = found[found >= 0]
+        yield marked.like(ranks), part
 
 
 def _partial_counts(parts: Slices) -> Iterator[Columns]:
@@ -184,53 +195,53 @@ def _partial_counts(parts: Slices) -> Iterator[Columns]:
 
     def count(texts: Texts) -> Columns:
         lower = texts.lower_ascii()
-        endings = lower.words.endings(2).hashes.append(0).values % _ENDINGS
-        return summed(_tokens(lower).values, endings, None)
+        return summed(_tokens(lower).values, _endings(lower), None)
 
     for found in batched((count(texts) for texts, _ in parts), _SLICES_PER_COUNT):
         yield summed(*(np.concatenate([part[name] for part in found]) for name in found[0]))
 
 
-def _train(start: MaxEnt, texts: DataFrame, frequent: FrequentTokens) -> MaxEnt:
+def _train(start: MaxEnt, rows: DataFrame) -> MaxEnt:
     """Average the weights that the tasks learn, each in proportion to its tokens."""
-    size = start.weights.size
 
-    def learn(parts: Slices) -> Iterator[Columns]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         model = replace(start, weights=start.weights.copy())
-        evidence, seen = np.zeros(WEIGHT_ROWS, np.float32), 0
-        for batch, _ in parts:
-            tokens = _tokens(batch.lower_ascii())
-            model.learn(tokens.like(frequent.symbols[frequent.ranks(tokens)]), evidence)
-            seen += len(tokens.values)
-        changes = seen * (model.weights - start.weights).reshape(_WEIGHT_BLOCKS, -1)
-        yield _updates(np.full(_WEIGHT_BLOCKS, seen), changes)
+        evidence, seen = np.zeros(len(model.weights), np.float32), 0
+        for ranks, _ in _read_ranks(batches):
+            model.learn(ranks, evidence)
+            seen += len(ranks.values)
+        before, after = (own.weights.reshape(_WEIGHT_BLOCKS, -1) for own in (start, model))
+        for block in range(_WEIGHT_BLOCKS if seen else 0):
+            yield _update(block, seen, seen * (after[block] - before[block]))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        yield _updates(*_sum_updates(batches, size))
+        return (_update(block, *summed) for block, summed in _sum_updates(batches).items())
 
     # The sum is a tree over blocks of weights, so no task reads more than a share of the updates.
     schema = "block bigint, tokens bigint, change binary"
     team = (F.spark_partition_id() / _LEARNERS_PER_SUM).cast("int")
-    updates = map_texts(texts, learn, schema).withColumn("team", team)
+    updates = map_batches(rows, learn, schema).withColumn("team", team)
     for keys in (["block", "team"], ["block"]):
         updates = map_batches(updates.repartition(*keys), add_up, schema)
-    tokens, changes = _sum_updates(updates.toArrow().to_batches(), size)
-    change = (changes / np.maximum(tokens, 1)[:, None]).reshape(start.weights.shape)
-    return replace(start, weights=start.weights + change.astype(np.float32))
+    weights = start.weights.copy()
+    for block, (tokens, change) in _sum_updates(updates.toArrow().to_batches()).items():
+        weights.reshape(_WEIGHT_BLOCKS, -1)[block] += change / tokens
+    # Otherwise this step's shuffle files would stay until the JVM happens to collect garbage.
+    updates._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return replace(start, weights=weights)
 
 
-def _updates(tokens: np.ndarray, changes: np.ndarray) -> Columns:
-    blocks = np.flatnonzero(tokens)
-    change = Ragged.from_matrix(changes[blocks]).to_binary()
-    return {"block": blocks, "tokens": tokens[blocks], "change": change}
+def _update(block: int, tokens: int, change: np.ndarray) -> Columns:
+    change = Ragged.from_matrix(change[None]).to_binary()
+    return {"block": np.array([block]), "tokens": np.array([tokens]), "change": change}
 
 
-def _sum_updates(batches: Iterable[pa.RecordBatch], weights: int) -> tuple[np.ndarray, np.ndarray]:
-    tokens = np.zeros(_WEIGHT_BLOCKS, np.int64)
-    changes = np.zeros((_WEIGHT_BLOCKS, weights // _WEIGHT_BLOCKS), np.float32)
+def _sum_updates(batches: Iterable[pa.RecordBatch]) -> dict[int, tuple[int, np.ndarray]]:
+    """For each block, the sums of its tokens and of its changes."""
+    sums = {}
     for batch in batches:
-        found = Ragged.from_arrow(batch["change"], "f4")
-        np.add.at(tokens, batch["block"].to_numpy(), batch["tokens"].to_numpy())
-        for row, block in enumerate(batch["block"].to_numpy()):
-            changes[block] += found[row]
-    return tokens, changes
+        found, seen = Ragged.from_arrow(batch["change"], "f4"), batch["tokens"].to_pylist()
+        for row, block in enumerate(batch["block"].to_pylist()):
+            tokens, change = sums.get(block, (0, 0))
+            sums[block] = tokens + seen[row], change + found[row]
+    return sums

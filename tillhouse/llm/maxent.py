@@ -1,105 +1,139 @@
-"""A maximum-entropy model of the next symbol, with hashed features and a class-factored softmax.
+"""A maximum-entropy model of the next word, with hashed features and a class-factored softmax.
 
-There are ``CLASSES`` times ``MEMBERS`` symbols. The model first predicts a symbol's class and then
-its place in the class, so a prediction costs the sum of the two numbers rather than their product.
-Both softmaxes add up weights for the bigram, the trigram and the skip-gram context.
+The model predicts a word's class and then the word in the class. Large classes are factored again,
+as a ``WordTree``, so the cost of a prediction grows with the logarithm of the vocabulary. Every
+softmax adds up weights for the bigram, the trigram and the skip-gram of the words before. Those
+that choose the symbol also have the same three of symbols, which carry over to unfamiliar words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-from tillhouse.llm.arrays import Ragged
+from tillhouse.llm.arrays import GOLDEN, Ragged, mix
+from tillhouse.llm.word_tree import BRANCHES, DIGIT_BITS, LEAF, SYMBOL_LEVELS, SYMBOLS, WordTree
 
-CLASSES = MEMBERS = 16
-SYMBOLS = CLASSES * MEMBERS
+# Each kind of context has a table of its own. Those of words grow with the root of the corpus.
+_CONTEXTS = 3
+_SYMBOL_ROWS, _WORD_ROWS_PER_ROOT = 1 << 15, 32
 
-# Each kind of context has a table of its own for each of the two softmaxes.
-_CONTEXTS, _TABLE_BITS = 3, 14
-WEIGHT_ROWS = 2 * _CONTEXTS << _TABLE_BITS
-
-_STEP_SYMBOLS = 4096
+_STEP_WORDS = 4096
 _LEARNING_RATE = 0.5
 # A row of weights moves as if it had seen this much evidence already, which keeps rare ones calm.
 _PRIOR_EVIDENCE = 10.0
-# A prime near 2**32 divided by the golden ratio, for multiplicative hashing.
-_HASH_FACTOR = np.uint32(0x9E3779B1)
-_ONES = np.ones(MEMBERS, np.float32)
+_ONES = np.ones(BRANCHES, np.float32)
+_PAIR_CELLS = np.arange(_STEP_WORDS * BRANCHES // 2).reshape(_STEP_WORDS, -1)
 
 
 @dataclass(frozen=True, eq=False)
 class MaxEnt:
-    """``priors`` are log-probabilities: a row for the members of each class, then the classes'."""
+    """``weights`` has a row for each hashed pair of context and node, and a column per branch."""
 
-    priors: np.ndarray
+    tree: WordTree
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, shares: np.ndarray) -> MaxEnt:
-        """The model that gives each symbol its share, whatever the context."""
-        shares = np.maximum(shares, 1e-20).reshape(CLASSES, MEMBERS)
-        classes = shares.sum(axis=1)
-        priors = np.log(np.vstack([shares / classes[:, None], classes / classes.sum()]))
-        return cls(priors.astype(np.float32), np.zeros((WEIGHT_ROWS, MEMBERS), np.float32))
-
-    def log_lifts(self, symbols: Ragged) -> np.ndarray:
-        """For each symbol, its log-probability in its context less that without a context."""
-        lifts = np.zeros(len(symbols.values))
-        for step, rows, prior, target in _predictions(symbols):
-            odds = self._odds(rows, prior)
-            chosen = odds.take(MEMBERS * np.arange(len(target)) + target) / (odds @ _ONES)
-            lifts[step] += np.log(chosen) - self.priors.take(MEMBERS * prior + target)
+    def untrained(
+        cls,
+        shares: np.ndarray,
+        sizes: np.ndarray | None = None,
+        symbols: np.ndarray | None = None,
+        train_tokens: int = 0,
+    ) -> MaxEnt:
+        """The model that gives each word the share of its run, whatever the context.
+
+        Unless ``sizes`` and ``symbols`` say otherwise, a run is one word with a symbol of its own.
+        """
+        sizes = np.ones(len(shares), int) if sizes is None else sizes
+        symbols = np.arange(len(shares)) if symbols is None else symbols
+        rows = _CONTEXTS * (_SYMBOL_ROWS + _WORD_ROWS_PER_ROOT * (math.isqrt(train_tokens) + 1))
+        return cls(WordTree.from_runs(shares, sizes, symbols), np.zeros((rows, BRANCHES), "f4"))
+
+    def log_lifts(self, words: Ragged, symbols: np.ndarray | None = None) -> np.ndarray:
+        """For each word, its log-probability in its context less that without a context.
+
+        ``symbols`` are what the words stand for as contexts, by default their symbols in the tree.
+        """
+        lifts = np.zeros(len(words.values))
+        for places, rows, nodes, target in self._predictions(words, symbols):
+            odds = self._odds(rows, nodes)
+            chosen = odds.take(BRANCHES * np.arange(len(target)) + target) / (odds @ _ONES)
+            lifts[places] += np.log(chosen) - self.tree.priors.take(BRANCHES * nodes + target)
         return lifts
 
-    def learn(self, symbols: Ragged, evidence: np.ndarray) -> None:
+    def learn(self, words: Ragged, evidence: np.ndarray) -> None:
         """Take AdaGrad steps in place. ``evidence`` sums each row's squared gradients."""
-        for _, rows, prior, target in _predictions(symbols):
-            errors = self._odds(rows, prior)
+        for _, rows, nodes, target in self._predictions(words):
+            errors = self._odds(rows, nodes)
             errors *= (1 / (errors @ _ONES))[:, None]
-            errors.ravel()[MEMBERS * np.arange(len(target)) + target] -= 1
-            by_member = errors.T.astype(np.float64, order="C")
+            errors.ravel()[BRANCHES * np.arange(len(target)) + target] -= 1
             for context_rows in rows:
-                touched, place = _compact(context_rows)
-                gradient = np.array([np.bincount(place, column) for column in by_member], "f4")
-                evidence[touched] += np.square(gradient).sum(axis=0)
-                gradient *= _LEARNING_RATE / np.sqrt(evidence[touched] + _PRIOR_EVIDENCE)
-                self.weights[touched] = self.weights.take(touched, axis=0) - gradient.T
-
-    def _odds(self, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        logits = self.priors.take(prior, axis=0)
+                touched, gradient = _sum_by_row(context_rows, errors)
+                summed = evidence.take(touched) + np.square(gradient) @ _ONES
+                evidence[touched] = summed
+                gradient *= (-_LEARNING_RATE / np.sqrt(summed + _PRIOR_EVIDENCE))[:, None]
+                gradient += self.weights.take(touched, axis=0)
+                _whole_rows(self.weights).put(touched, _whole_rows(gradient))
+
+    def _odds(self, rows: list[np.ndarray], nodes: np.ndarray) -> np.ndarray:
+        logits = self.tree.priors.take(nodes, axis=0)
         for context_rows in rows:
             logits += self.weights.take(context_rows, axis=0)
         return np.exp(logits.clip(-40, 40, out=logits), out=logits)
 
-
-def _predictions(symbols: Ragged) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each step and softmax: the rows of weights, the row of priors and the right answer."""
-    symbols = symbols.like(symbols.values.astype(np.uint32))
-    last = symbols.previous(SYMBOLS)
-    skipped = last.previous(SYMBOLS)
-    tables = (np.arange(2 * _CONTEXTS) << _TABLE_BITS).reshape(2, _CONTEXTS, 1)
-    for start in range(0, len(symbols.values), _STEP_SYMBOLS):
-        step = slice(start, start + _STEP_SYMBOLS)
-        near, far = last.values[step], skipped.values[step]
-        contexts = np.stack([near, far * (SYMBOLS + 1) + near, far])
-        group, member = np.divmod(symbols.values[step], MEMBERS)
-        yield step, tables[0] + _hashed(contexts), np.full(len(group), CLASSES), group
-        yield step, tables[1] + _hashed(contexts * CLASSES + group), group, member
-
-
-def _hashed(features: np.ndarray) -> np.ndarray:
-    return features * _HASH_FACTOR >> (32 - _TABLE_BITS)
-
-
-def _compact(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of one table, and the place of each given row among them."""
-    first = rows[0] >> _TABLE_BITS << _TABLE_BITS
-    seen = np.zeros(1 << _TABLE_BITS, bool)
-    seen[rows - first] = True
-    touched = np.flatnonzero(seen)
-    places = np.empty(len(seen), np.intp)
-    places[touched] = np.arange(len(touched))
-    return touched + first, places[rows - first]
+    def _predictions(self, words: Ragged, symbols: np.ndarray | None = None) -> Iterator[tuple]:
+        """For each step and level: which words get there, their weights, nodes and branches."""
+        runs = self.tree.runs(words.values)
+        paths = self.tree.paths(words.values, runs)
+        symbols = self.tree.symbols[runs] if symbols is None else symbols
+        of_words, of_symbols = _contexts(words), _contexts(words.like(symbols))
+        word_rows = len(self.weights) // _CONTEXTS - _SYMBOL_ROWS
+        for start in range(0, len(paths), _STEP_WORDS):
+            places = np.arange(start, min(start + _STEP_WORDS, len(paths)))
+            nodes, bits = np.full(len(places), self.tree.root), 0
+            while len(places):
+                path = paths.take(places)
+                # Runs of one size share their nodes, so weights are keyed by the way to the node.
+                way = mix(path & (1 << bits) - 1 | 1 << bits)
+                features = of_words.take(places, axis=1) ^ way
+                rows = _hashed(features, _CONTEXTS * _SYMBOL_ROWS, word_rows)
+                if bits < SYMBOL_LEVELS * DIGIT_BITS:
+                    rows += _hashed(of_symbols.take(places, axis=1) ^ way, 0, _SYMBOL_ROWS)
+                target = (path >> bits & BRANCHES - 1).view(np.int64)
+                yield places, rows, nodes, target
+                nodes = self.tree.children.take(BRANCHES * nodes + target)
+                inner = np.flatnonzero(nodes != LEAF)
+                places, nodes, bits = places[inner], nodes[inner], bits + DIGIT_BITS
+
+
+def _contexts(values: Ragged) -> np.ndarray:
+    """The 64-bit hashes of the bigram, trigram and skip-gram context of each value."""
+    last = values.like(mix(values.values)).previous(0)
+    near, far = last.values, last.previous(0).values
+    return np.stack([near, far * GOLDEN + near, far])
+
+
+def _hashed(features: np.ndarray, first: int, size: int) -> list[np.ndarray]:
+    """The rows of each kind of feature, in tables of ``size`` rows from row ``first`` on."""
+    rows = ((features * GOLDEN >> 32) * size >> 32).view(np.int64)
+    return [own + (first + table * size) for table, own in enumerate(rows)]
+
+
+def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the errors for each."""
+    place, touched = pd.factorize(rows)
+    sums = np.zeros((len(touched), BRANCHES), np.float32)
+    # Read as complex numbers, the errors are added two at a time.
+    cells = _PAIR_CELLS.take(place, axis=0).ravel()
+    np.add.at(sums.view(np.complex64).ravel(), cells, errors.view(np.complex64).ravel())
+    return touched, sums
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with one item per row, so that NumPy copies rows in one piece."""
+    return matrix.view(f"V{BRANCHES * matrix.itemsize}")
