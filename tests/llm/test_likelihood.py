@@ -89,6 +89,16 @@ def test_the_model_is_a_distribution_over_all_words_of_large_classes():
     assert MaxEnt.untrained(shares, sizes, symbols, 1_000_000).weights.size > model.weights.size
 
 
+def test_the_size_of_the_table_in_the_tasks_does_not_change_the_scores(spark):
+    docs = documents(spark, map(paired, range(100)))
+    texts = documents(spark, [paired(-1), f"never seen {paired(-2)}", None])
+    few, every = (
+        np.array(rows(fit_likelihood(docs, syncs=1, frequent_tokens=limit).score(texts)))
+        for limit in (5, 10_000)
+    )
+    assert few == pytest.approx(every, rel=1e-6)
+
+
 def test_without_training_texts_no_token_is_known(spark):
     model = fit_likelihood(documents(spark, []))
     ((_, n_tokens, n_known, base, score),) = rows(model.score(documents(spark, ["two words"])))

@@ -125,7 +125,8 @@ def fit_likelihood(
 
     The texts are dealt into ``syncs`` shares. For each in turn, every task takes gradient steps
     from the same weights, and Spark averages where they end. At most ``frequent_tokens`` tokens are
-    sent to the tasks, and the other counts stay in a table. Without rows, no token is known.
+    sent to the tasks. The others are found by a join, and have the same place and features in the
+    model either way. Without rows, no token is known.
     """
     texts = docs.select("text")
     partial = map_texts(texts, _partial_counts, "token bigint, ending tinyint, count bigint")
