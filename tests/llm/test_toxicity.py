@@ -1,5 +1,7 @@
 """Toxicity, on made-up texts with made-up insults."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -17,6 +19,10 @@ from tillhouse.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity
 from tillhouse.session import small_frame
 
 COPIED = insulting(999)
+AS_RARE_AS_HARMLESS_WORDS = pytest.mark.xfail(
+    reason="Insults seen twice share a grade with harmless words, so some texts are missed",
+    strict=True,
+)
 
 
 def labels(spark, content):
@@ -62,6 +68,24 @@ def test_insults_at_the_very_end_of_a_text_count(spark, model):
     assert plain < THRESHOLD <= spoilt
 
 
+@pytest.mark.parametrize(
+    ("stem", "kinds"),
+    [pytest.param("", 300, marks=AS_RARE_AS_HARMLESS_WORDS), ("dunder", 700)],
+    ids=["each seen twice", "new forms of a stem"],
+)
+def test_insults_too_rare_to_be_markers_still_count(spark, stem, kinds):
+    insults = [stem + "".join(letters) for letters in product("chjqwxy", repeat=4)][:kinds]
+
+    def spoilt(n):
+        return " ".join(f"{prose(6 * n + k, 20)} {insults[(6 * n + k) % kinds]}" for k in range(6))
+
+    docs = documents(spark, [*map(prose, range(1000, 1400)), *map(spoilt, range(100))])
+    model = fit_toxicity(docs, labels(spark, [*enumerate([0] * 400 + [1] * 100)]))
+    unseen = [*map(spoilt, range(100, 110)), *map(prose, range(3000, 3010))]
+    scores = column_values(documents(spark, unseen), model.score())
+    assert min(scores[:10]) >= THRESHOLD > max(scores[10:])
+
+
 def test_odd_texts_get_scores_and_those_without_words_get_zero(spark, model):
     scores = column_values(documents(spark, ODD_TEXTS), model.score())
     assert scores[:3] == [0, 0, 0] and all(0 <= score < THRESHOLD for score in scores)

@@ -104,6 +104,10 @@ class Spans(Ragged):
     sizes: np.ndarray
     source: np.ndarray
 
+    def beginnings(self, size: int) -> Spans:
+        """The first ``size`` bytes of each stretch."""
+        return Spans(self.values, self.offsets, np.minimum(self.sizes, size), self.source)
+
     def endings(self, size: int) -> Spans:
         """The last ``size`` bytes of each stretch."""
         sizes = np.minimum(self.sizes, size)

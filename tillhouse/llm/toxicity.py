@@ -1,8 +1,9 @@
 """Toxicity scores from two Kneser-Ney models, one of toxic texts and one of ordinary texts.
 
 Words are runs of letters in lower case. Those that are clearly commoner in toxic texts are
-*markers*, and every other word is read as one and the same token. Otherwise a text's topic and
-language would drown the few words that matter.
+*markers*, with a token each. Every other word backs off to a *grade*: how far it or its stem leans
+to the toxic texts. Words of one grade share a token, so the models learn what even a single
+sighting is worth, while a text's topic and language can't drown the few words that matter.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ THRESHOLD = 0.7
 
 # A marker passes a G-test at the 0.1% level at least, and is in ten times the share of toxic texts.
 _MIN_EVIDENCE, _MIN_LIFT = 10.83, 10.0
+# Each grade takes twice the sightings of the one before, so these are enough for any sample.
+_GRADES, _STEM_BYTES = 32, 6
 # Ratios are taken as if a text had so many more words, which steadies those of short texts.
 _PRIOR_WORDS = 100
 # Beyond this ratio, in nats per word, evidence counts only logarithmically.
@@ -37,11 +40,53 @@ _FINGERPRINTS, _FINGERPRINT_WORDS = 3, 5
 _FOLDS, _MIN_CALIBRATION_EXAMPLES = 4, 10
 
 
+@dataclass(frozen=True, eq=False)
+class Sightings:
+    """In how many ordinary and toxic examples each key occurs. The last column is for any other."""
+
+    keys: pd.Index
+    counts: np.ndarray
+
+    @classmethod
+    def gather(cls, table: DataFrame) -> Sightings:
+        keys, *counts = (column.to_numpy() for column in table.toArrow().columns)
+        return cls(pd.Index(keys), np.pad(np.array(counts, np.float32), [(0, 0), (0, 1)]))
+
+    def of(self, keys: Ragged) -> np.ndarray:
+        return self.counts.take(self.keys.get_indexer(keys.values), axis=1)
+
+
+@dataclass(frozen=True, eq=False)
+class Leanings:
+    """All words and stems that lean toxic, and the fingerprints of the examples.
+
+    One sighting in an ordinary example cancels ``offset`` sightings in toxic ones.
+    """
+
+    forms: Sightings
+    examples: Sightings
+    offset: float
+
+    def grades(self, texts: Texts, forms: Ragged) -> np.ndarray:
+        """Each word's net toxic sightings, or its stem's if more, in doublings. Without any, 0.
+
+        An example is left out of the counts for itself and its near copies. Otherwise each word
+        that only it has would seem to foretell its label.
+        """
+        copied = self.examples.of(_fingerprints(texts)).reshape(2, -1, _FINGERPRINTS)
+        own = np.repeat(np.median(copied, axis=2), forms.lengths, axis=1)
+        ordinary, toxic = np.maximum(self.forms.of(forms) - own, 0)
+        net = np.maximum(toxic - self.offset * ordinary, 0)
+        net = np.maximum(net[::2], net[1::2])
+        return np.log2(1 + net).astype(int) + (net > 0)
+
+
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The markers' hashes, the two models over them, and the line from margins to log-odds."""
+    """What makes words tokens, the two models over those, and the line from margins to log-odds."""
 
     markers: pd.Index
+    leanings: Leanings
     models: ClassModels
     slope: float = 0.0
     intercept: float = 0.0
@@ -64,7 +109,7 @@ class ToxicityModel:
         return text_column(text, lambda texts: pa.array(self._margins(texts)), "double")
 
     def _margins(self, texts: Texts) -> np.ndarray:
-        previous, tokens = _bigrams(texts, self.markers)
+        previous, tokens = _bigrams(texts, self.markers, self.leanings)
         ordinary, toxic = self.models.log_probabilities(previous.values, tokens.values).T
         ratios = tokens.total(toxic - ordinary) / (tokens.lengths + _PRIOR_WORDS)
         return np.where(tokens.lengths > 0, np.arcsinh(ratios / _STRONG_RATIO), np.nan)
@@ -81,11 +126,12 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their ids, so the
-    corpus is never shuffled. The model keeps the best ``max_markers`` and the commonest
-    ``max_bigrams``, which bounds what is sent to the executors.
+    corpus is never shuffled. The model keeps the counts of all their words and stems that lean
+    toxic. The best ``max_markers`` get a token of their own, and the commonest ``max_bigrams`` of
+    tokens are kept.
 
     Labels with a null are ignored, and a document with both labels is toxic. Copies and near
-    copies count once. If the examples show no marker, every text with words scores 0.5.
+    copies count once. If no word leans toxic, every text with words scores 0.5.
     """
     sample = F.broadcast(_sample_labels(labels, max_examples))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
@@ -93,11 +139,12 @@ def fit_toxicity(
         examples = _without_copies(labelled.select("text", "toxic"), staging)
 
         def fit(rows: DataFrame) -> ToxicityModel:
-            markers = _find_markers(rows, max_markers)
-            return ToxicityModel(markers, _count_bigrams(rows, markers, max_bigrams))
+            markers, leanings = _find_markers(rows, max_markers), _find_leanings(rows)
+            models = _count_bigrams(rows, markers, leanings, max_bigrams)
+            return ToxicityModel(markers, leanings, models)
 
         model = rehearsal = fit(examples)
-        if model.markers.empty:
+        if model.leanings.forms.keys.empty:
             return model
         # Margins are calibrated on texts that their model hasn't seen, if enough can be spared.
         spared = F.pmod("content", F.lit(_FOLDS)) == 0
@@ -120,11 +167,29 @@ def _words(texts: Texts) -> Ragged:
     return words.like(words.values.view(np.int64))
 
 
-def _bigrams(texts: Texts, markers: pd.Index) -> tuple[Ragged, Ragged]:
-    """The token before each word, and its own: 0 for any other word, then markers, then a start."""
-    words = _words(texts)
-    tokens = words.like(markers.get_indexer(words.values) + 1)
-    return tokens.previous(len(markers) + 1), tokens
+def _forms(texts: Texts) -> Ragged:
+    """The hash of each word, followed by that of its stem."""
+    lower = texts.lower()
+    words = lower.runs(lower.in_letter)
+    both = words.hashes.values, ~words.beginnings(_STEM_BYTES).hashes.values
+    return Ragged(np.stack(both, axis=1).ravel().view(np.int64), 2 * words.offsets)
+
+
+def _fingerprints(texts: Texts) -> Ragged:
+    shingles = texts.lower_ascii().words.hashes.append(0).windows(_FINGERPRINT_WORDS)
+    least = [
+        np.minimum.reduceat(shingles.values * (factor | 1), shingles.offsets[:-1])
+        for factor in mix(np.arange(_FINGERPRINTS))
+    ]
+    return Ragged.from_matrix(np.stack(least, axis=1).view(np.int64))
+
+
+def _bigrams(texts: Texts, markers: pd.Index, leanings: Leanings) -> tuple[Ragged, Ragged]:
+    """The token before each word, and its own: first the grades, then markers, then a start."""
+    forms = _forms(texts)
+    marker, grades = markers.get_indexer(forms.values[::2]), leanings.grades(texts, forms)
+    tokens = Ragged(np.where(marker < 0, grades, _GRADES + marker), forms.offsets // 2)
+    return tokens.previous(_GRADES + len(markers)), tokens
 
 
 def _sample_labels(labels: DataFrame, limit: int) -> DataFrame:
@@ -141,21 +206,13 @@ def _without_copies(labelled: DataFrame, staging: Staging) -> DataFrame:
 
     A text that was copied a thousand times would make markers of all its words.
     """
-
-    def fingerprints(texts: Texts) -> pa.Array:
-        shingles = texts.lower_ascii().words.hashes.append(0).windows(_FINGERPRINT_WORDS)
-        least = [
-            np.minimum.reduceat(shingles.values * (factor | 1), shingles.offsets[:-1])
-            for factor in mix(np.arange(_FINGERPRINTS))
-        ]
-        return Ragged.from_matrix(np.stack(least, axis=1).view(np.int64)).to_lists()
-
+    fingerprints = text_column("text", lambda texts: _fingerprints(texts).to_lists(), "array<long>")
     examples = staging.freeze(
         labelled.withColumns(
             {
                 "content": F.xxhash64("text"),
                 "row": F.monotonically_increasing_id(),
-                "fingerprints": text_column("text", fingerprints, "array<bigint>"),
+                "fingerprints": fingerprints,
             }
         )
     )
@@ -218,11 +275,29 @@ def _find_markers(examples: DataFrame, limit: int) -> pd.Index:
     return pd.Index(markers.toArrow()["key"].to_numpy())
 
 
-def _count_bigrams(examples: DataFrame, markers: pd.Index, limit: int) -> ClassModels:
-    size = len(markers) + 2
+def _find_leanings(examples: DataFrame) -> Leanings:
+    all_ordinary, all_toxic = _class_sizes(examples)
+    odds = max(all_toxic, 1) / max(all_ordinary, 1)
+    # Each sighting counts by its log-likelihood ratio between a marker's lift and no lift.
+    against = math.log((1 + _MIN_LIFT * odds) / (1 + odds))
+    offset = against / (math.log(_MIN_LIFT) - against)
+    # A form may lean toxic only once the example that is being graded is left out.
+    leans = F.col("toxic") > offset * F.greatest(F.col("ordinary") - 1, F.lit(0))
+    forms = _count_by_class(examples, lambda texts: _forms(texts).distinct())
+    return Leanings(
+        Sightings.gather(forms.where(leans & F.lit(all_ordinary > 0))),
+        Sightings.gather(_count_by_class(examples, _fingerprints)),
+        offset,
+    )
+
+
+def _count_bigrams(
+    examples: DataFrame, markers: pd.Index, leanings: Leanings, limit: int
+) -> ClassModels:
+    size = _GRADES + len(markers) + 1
 
     def keys(texts: Texts) -> Ragged:
-        previous, tokens = _bigrams(texts, markers)
+        previous, tokens = _bigrams(texts, markers, leanings)
         return tokens.like(previous.values * size + tokens.values)
 
     commonest = (F.col("ordinary") + F.col("toxic")).desc()
