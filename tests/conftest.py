@@ -44,6 +44,16 @@ def staging(spark):
         yield area
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Small tables take the ways of large ones, and Spark broadcasts none of its own accord."""
+    monkeypatch.setattr("tillhouse.operators.merge.MIN_BYTES_LEFT_IN_PLACE", 0)
+    monkeypatch.setattr("tillhouse.jobs.fact_load.MIN_BYTES_JOINED_BY_KEY", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def shared(spark, tmp_path):
     """A shared folder for this test alone, with a name that looks like a glob pattern."""

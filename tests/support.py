@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import io
 import json
+import re
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tillhouse.model import ACCOUNT_FEED, CARD_FEED, DETAIL_FEED
 from tillhouse.session import small_frame
@@ -95,6 +98,31 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans(column: str) -> Iterator[list[str]]:
+    """The physical plans of all that is written meanwhile and has ``column``."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *args, **options):
+            if column in writer._df.columns:
+                plans.append(physical_plan(writer._df))
+            return write(writer, *args, **options)
+
+        return record
+
+    with ExitStack() as patches:
+        for name in ("save", "parquet", "saveAsTable", "insertInto"):
+            record = recording(getattr(DataFrameWriter, name))
+            patches.enter_context(patch.object(DataFrameWriter, name, record))
+        yield plans
+
+
+def shuffles(plans: list[str]) -> list[bool]:
+    """For each plan, whether it shuffles."""
+    return [bool(re.search(r"\bExchange ", plan)) for plan in plans]
+
+
 def ask_duckdb(folder: str, sql: str, **results: pa.Table) -> pa.Table:
     """Run SQL over the input tables in ``folder``, and over any ``results`` by their names."""
     with duckdb.connect() as database:

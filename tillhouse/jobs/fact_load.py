@@ -7,7 +7,7 @@ copy beside it, and its marks move only once everything else is stored.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
-from tillhouse.jobs.progress import Run, Watermarks, log_changed_days
+from tillhouse.jobs.progress import Extract, Run, Watermarks, log_changed_days
 from tillhouse.jobs.warehouse import set_up_warehouse
 from tillhouse.model import (
     BEGINNING,
@@ -30,17 +30,19 @@ from tillhouse.model import (
     PAYMENT_COLUMNS,
     REPRICINGS,
 )
-from tillhouse.operators.layout import gather_for_write
+from tillhouse.operators.layout import MEGABYTE, gather_for_write, input_bytes
 from tillhouse.operators.merge import OLD_UNIT, Merge, compare_rows, look_up, union_all
 from tillhouse.operators.numbering import assign_surrogate_keys, greatest_key
 from tillhouse.plans.fact import (
     IS_WRITTEN,
     change_log,
+    ids_without_payment,
     loadable,
     plan_changes,
     refused_changes,
     repriced_rows,
     unidentified_rows,
+    without_unused_times,
 )
 from tillhouse.plans.silver_sources import ACCOUNT_PAYMENTS, CARD_PAYMENTS, DETAILS
 from tillhouse.session import in_parallel, small_frame
@@ -50,6 +52,13 @@ from tillhouse.sources.tables import Lake, Table, TableSpec
 
 _ID, _SURROGATE_KEY = "transaction_id", "fact_money_in_sk"
 
+# A load with more changes than this for each stored payment reaches nearly all units. It joins the
+# fact and the details directly, since searching them for its ids first would shuffle them twice.
+BULK_SHARE = 0.125
+# From this size of the fact on, such a load first asks which stored payments it needs whole.
+MIN_BYTES_JOINED_BY_KEY = 8 * MEGABYTE
+MAX_BROADCAST_IDS = 2_000_000
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -87,17 +96,19 @@ def load_fact(
     if not lake.table(FACT).recover().has_data():
         set_up_warehouse(lake)
     marks = Watermarks(lake, CONTROL_NAMES)
-    with Staging(lake.spark) as staging:
+    with Staging(lake.spark, FACT.codec) as staging:
         extracts = marks.extract(tracked_feeds(feeds), "update_date", options.lookback, staging)
         if any(extract.count for extract in extracts.values()):
             rows = [extract.rows for extract in extracts.values()]
-            changed, ids = PaymentFeeds(*rows, feeds.quotes), _ids_of(rows)
+            changed, last_key = PaymentFeeds(*rows, feeds.quotes), _last_key(lake, marks.load_key)
+            ids = None if _is_bulk(extracts, last_key) else staging.freeze(_ids_of(rows))
             details = changed.details
             # From the beginning, the extract has all the details that there are.
             if marks[CONTROL_NAMES[-1]] > BEGINNING and not options.changed_details_only:
-                ids = staging.freeze(ids)
-                details = loadable(feeds.details).join(ids, _ID, "left_semi")
-            changes = _stage_changes(lake, changed, details, ids, marks.load_key, staging)
+                details = _of_ids(loadable(feeds.details), ids)
+            changes = _stage_changes(
+                lake, changed, details, ids, marks.load_key, last_key, staging, options.log_changes
+            )
             if options.log_changes:
                 _store_log(lake, FACT_CHANGES, change_log(changes), marks.load_key, run, staging)
             rejects = refused_changes(changes).unionByName(unidentified_rows(*rows))
@@ -116,7 +127,7 @@ def refresh_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> No
     marks = Watermarks(lake, tables)
     extracts = marks.extract({name: table.read() for name, table in tables.items()}, "written_at")
     if any(extract.count for extract in extracts.values()):
-        with Staging(lake.spark) as staging:
+        with Staging(lake.spark, FACT.codec) as staging:
             card, account, details = written = [extract.rows for extract in extracts.values()]
             ids = _ids_of(written)
             if any(marks[name] > BEGINNING for name in tables):
@@ -124,7 +135,8 @@ def refresh_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> No
                 searches = (partial(look_up, table, ids) for table in tables.values())
                 card, account, details = in_parallel(lake.spark, *searches)
             changed = PaymentFeeds(card, account, written[-1], quotes)
-            changes = _stage_changes(lake, changed, details, ids, marks.load_key, staging)
+            last_key = _last_key(lake, marks.load_key)
+            changes = _stage_changes(lake, changed, details, ids, marks.load_key, last_key, staging)
             _apply(lake, changes, refused_changes(changes), marks.load_key, run)
     marks.advance(extracts, run)
 
@@ -142,8 +154,9 @@ def rebuild_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> No
     extracts, (card, account, details) = marks.extract(silver, "written_at"), silver.values()
     # No detail counts as a change, or it would keep alive a payment that only the fact still has.
     payments = PaymentFeeds(card, account, details.limit(0), quotes)
-    with Staging(lake.spark) as staging:
-        changes = _stage_changes(lake, payments, details, None, marks.load_key, staging)
+    with Staging(lake.spark, FACT.codec) as staging:
+        last_key = _last_key(lake, marks.load_key)
+        changes = _stage_changes(lake, payments, details, None, marks.load_key, last_key, staging)
         differences = compare_rows(stored.select(FACT_VALUES), changes.where(IS_WRITTEN), [_ID])
         differing = staging.freeze(differences.select(_ID, F.isnull("after").alias("is_gone")))
         gone = stored.join(differing.where("is_gone"), _ID, "left_semi")
@@ -169,7 +182,7 @@ def reprice_fact(lake: Lake, quotes: DataFrame, batch_id: str) -> None:
     retry under the same batch id logs each payment once.
     """
     run, load_key = _checked_run(batch_id), hashlib.sha256(batch_id.encode()).hexdigest()[:16]
-    with Staging(lake.spark) as staging:
+    with Staging(lake.spark, FACT.codec) as staging:
         repriced = staging.freeze(repriced_rows(lake.table(FACT).recover().read(), quotes))
         _store_log(lake, REPRICINGS, repriced, load_key, run, staging)
         _upsert(lake, repriced.withColumn("old_date_sk", F.col("transaction_date_sk")), run)
@@ -186,25 +199,39 @@ def _ids_of(extracted: Iterable[DataFrame]) -> DataFrame:
     return union_all(rows.select(_ID) for rows in extracted).distinct()
 
 
+def _of_ids(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
+    return rows if ids is None else rows.join(ids, _ID, "left_semi")
+
+
+def _is_bulk(extracts: Mapping[str, Extract], last_key: int) -> bool:
+    """Keys are given without gaps, so the last one tells how large the fact is at most."""
+    return sum(extract.count for extract in extracts.values()) > BULK_SHARE * last_key
+
+
 def _stage_changes(
     lake: Lake,
     changed: PaymentFeeds,
     details: DataFrame,
     ids: DataFrame | None,
     load_key: str,
+    last_key: int,
     staging: Staging,
+    with_old_amounts: bool = False,
 ) -> DataFrame:
     """The staged change to each id, with new surrogate keys for inserts. No ``ids`` means all.
 
     Keys are given day by day, so that a day's new payments fill few blocks.
     """
     fact = lake.table(FACT)
-    stored, last_key = in_parallel(
-        lake.spark,
-        lambda: fact.read() if ids is None else look_up(fact, ids),
-        lambda: _last_key(lake, load_key),
-    )
-    changes = gather_for_write(plan_changes(changed, details, stored), FACT.by_day)
+    stored = fact.read() if ids is None else look_up(fact, ids)
+    if not with_old_amounts:
+        stored = stored.withColumn("amount_usd", F.lit(None).cast(FACT.field("amount_usd").type))
+    without_payment = None
+    if ids is None and input_bytes(stored) >= MIN_BYTES_JOINED_BY_KEY:
+        found = staging.freeze(ids_without_payment(changed))
+        without_payment = found if found.count() <= MAX_BROADCAST_IDS else None
+    changes = without_unused_times(plan_changes(changed, details, stored, without_payment))
+    changes = gather_for_write(changes, FACT.by_day)
     changes, last_key = assign_surrogate_keys(
         changes, _SURROGATE_KEY, F.col("action") == "insert", last_key, staging, [FACT.by_day]
     )
@@ -242,8 +269,8 @@ def _apply(
 def _upsert(lake: Lake, rows: DataFrame, run: Run, withdrawn: DataFrame | None = None) -> None:
     """Write rows that have the ``old_date_sk`` of their stored row, if there is one."""
     old_unit = replace(FACT, by_day="old_date_sk", fields=FACT_CHANGES.fields).unit_key
-    fact = lake.table(FACT)
-    merge = Merge(fact, _stamped(rows, run).withColumn(OLD_UNIT, old_unit), withdrawn)
+    fact, rows = lake.table(FACT), _stamped(rows, run).withColumn(OLD_UNIT, old_unit)
+    merge = Merge(fact, rows, withdrawn, looked_up=True)
     log_changed_days(lake, FACT, merge.days, run.batch_id)
     merge.apply(gathered=withdrawn is None)
     fact.register(merge.units)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MEGABYTE = 1024 * 1024
@@ -11,6 +14,7 @@ MEGABYTE = 1024 * 1024
 _SMALL_BYTES, _TINY_BYTES = 64 * MEGABYTE, MEGABYTE // 4
 _MAX_TASKS_IF_SMALL = 32
 _KEY_BUCKETS = 4096
+_SPLIT_SETTING, _SORTABLE_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", 32 * MEGABYTE
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -30,6 +34,22 @@ def gather_for_write(rows: DataFrame, folder: str) -> DataFrame:
     return rows.hint("rebalance", folder)
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in splits that a writer can sort in memory, unless the session sizes them.
+
+    Rows take about ten times as much room in a sort as in compressed Parquet.
+    """
+    if spark.conf.get(_SPLIT_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, _SORTABLE_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SPLIT_SETTING)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a table that is too small for a parallel scan, ahead of costly work per row."""
     if _TINY_BYTES < input_bytes(rows) < _SMALL_BYTES:

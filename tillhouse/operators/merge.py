@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.layout import MEGABYTE, input_bytes
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.sources.staging import Staging
-from tillhouse.sources.tables import Table, day_of
+from tillhouse.sources.tables import Table, day_of, in_days
 
 # The unit of the stored row that a change concerns, or null if its key is new.
 OLD_UNIT = "_old_unit"
 
+# Beyond so many leaving keys, the units with the most of them are joined by a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
+MAX_FILES_PER_UNIT = 8
+# Less than this is cheaper to shuffle than to spread over more files.
+MIN_BYTES_LEFT_IN_PLACE = 8 * MEGABYTE
+
 
 class Merge:
     """Changes to a table: ``rows`` to write, and ``withdrawn`` keys. Both have an ``OLD_UNIT``.
@@ -22,18 +31,29 @@ class Merge:
     Only the units that stored rows leave or go to are rewritten, all together, so that a row which
     moves is never lost. A unit that just gains new keys is appended to, and a retry finds those as
     stored rows. The changes are read several times, so they should be staged.
+
+    With ``looked_up``, each change that has an ``OLD_UNIT`` is known to concern a different row
+    stored there. A unit all of whose rows leave then needn't be joined.
     """
 
-    def __init__(self, table: Table, rows: DataFrame, withdrawn: DataFrame | None = None):
-        self._table, self._rows = table, rows
+    def __init__(
+        self,
+        table: Table,
+        rows: DataFrame,
+        withdrawn: DataFrame | None = None,
+        looked_up: bool = False,
+    ):
+        self._table, self._rows, self._looked_up = table, rows, looked_up
         changes = rows.select(*table.spec.key, OLD_UNIT, table.spec.unit_key.alias("_unit"))
         if withdrawn is not None:
             changes = changes.unionByName(withdrawn, allowMissingColumns=True)
         was_stored = F.isnotnull(OLD_UNIT)
-        self._leaving = changes.where(was_stored).select(*table.spec.key)
-        touches = changes.withColumn("_unit", F.explode(F.array("_unit", OLD_UNIT)))
-        found = touches.where("_unit IS NOT NULL").groupBy("_unit").agg(F.bool_or(was_stored))
-        self._is_rewritten: dict[int, bool] = dict(found.collect())
+        self._leaving = changes.where(was_stored)
+        ends = F.posexplode(F.array("_unit", OLD_UNIT)).alias("leaves", "_unit")
+        touches = changes.select(OLD_UNIT, ends).where("_unit IS NOT NULL")
+        found = touches.groupBy("_unit").agg(F.bool_or(was_stored), F.sum("leaves")).collect()
+        self._is_rewritten = {unit: is_rewritten for unit, is_rewritten, _ in found}
+        self._leavers = {unit: leavers for unit, _, leavers in found}
 
     @property
     def units(self) -> list[int]:
@@ -49,12 +69,51 @@ class Merge:
         rewritten = [unit for unit in self.units if self._is_rewritten[unit]]
         is_merged = table.spec.unit_key.isin(rewritten)
         if rewritten:
-            kept = table.read_units(rewritten).join(self._leaving, [*table.spec.key], "left_anti")
-            merged = kept.unionByName(self._rows.where(is_merged).select(table.spec.columns))
-            table.replace_units(merged, rewritten)
+            incoming = self._rows.where(is_merged).select(table.spec.columns)
+            self._rewrite(rewritten, incoming, gathered)
         if len(rewritten) < len(self.units):
             table.append(self._rows.where(~is_merged), gathered)
 
+    def _rewrite(self, units: list[int], incoming: DataFrame, gathered: bool) -> None:
+        """The rows that stay in a quiet unit go from file to file, without a shuffle.
+
+        Its incoming rows get a file of their own, until it has so many that it is gathered again.
+        """
+        table, (quiet, busy) = self._table, self._quiet_and_busy(units)
+        scattered = [self._kept(table.read_units(busy), busy, "merge")] if busy else []
+        stored = table.read_units(quiet)
+        if not (quiet and table.spec.unit_folders) or input_bytes(stored) < MIN_BYTES_LEFT_IN_PLACE:
+            scattered += [self._kept(stored, quiet, "broadcast")] if quiet else []
+            table.replace_units(union_all([*scattered, incoming]), units)
+            return
+        files = table.file_counts(quiet)
+        if fragmented := [unit for unit in quiet if files[unit] >= MAX_FILES_PER_UNIT]:
+            scattered.append(self._kept(table.read_units(fragmented), fragmented, "broadcast"))
+            quiet = [unit for unit in quiet if files[unit] < MAX_FILES_PER_UNIT]
+            stored = table.read_units(quiet)
+        together = [self._kept(stored, quiet, "broadcast")]
+        (together if gathered else scattered).append(incoming)
+        if scattered:
+            together.append(table.gather(union_all(scattered)))
+        table.replace_units(union_all(together), units, gathered=True)
+
+    def _quiet_and_busy(self, units: list[int]) -> tuple[list[int], list[int]]:
+        """As many units as one broadcast has room for, and the others that may keep a row."""
+        ordered = sorted(units, key=self._leavers.get)
+        keys_so_far = list(accumulate(self._leavers[unit] for unit in ordered))
+        fitting = bisect_right(keys_so_far, MAX_BROADCAST_KEYS)
+        quiet, busy = ordered[:fitting], ordered[fitting:]
+        if busy and self._looked_up:
+            sizes = self._table.read_units(busy).groupBy(self._table.spec.unit_key.alias("_unit"))
+            busy = [unit for unit, size in sizes.count().collect() if size != self._leavers[unit]]
+        return quiet, busy
+
+    def _kept(self, stored: DataFrame, units: list[int], strategy: str) -> DataFrame:
+        """The ``stored`` rows of ``units`` that no change concerns."""
+        key = list(self._table.spec.key)
+        leaving = self._leaving.where(in_days(OLD_UNIT, units)).select(key)
+        return stored.join(leaving.hint(strategy), key, "left_anti")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""

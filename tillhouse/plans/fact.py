@@ -90,7 +90,18 @@ def current_payments_without_fees(feeds: PaymentFeeds) -> DataFrame:
     return current_payments(replace(feeds, details=details)).drop("transaction_method", "in_fee")
 
 
-def plan_changes(changed: PaymentFeeds, details: DataFrame, stored: DataFrame) -> DataFrame:
+def ids_without_payment(changed: PaymentFeeds) -> DataFrame:
+    """The distinct ids that changed only in their details."""
+    ids = changed.details.select("transaction_id").dropna().distinct()
+    return ids.join(payment_versions(changed.card, changed.account), "transaction_id", "left_anti")
+
+
+def plan_changes(
+    changed: PaymentFeeds,
+    details: DataFrame,
+    stored: DataFrame,
+    without_payment: DataFrame | None = None,
+) -> DataFrame:
     """Rebuild each id that occurs in ``changed`` and decide what becomes of it: one row per id.
 
     A row is rebuilt from its latest changed payment, whole, nulls included. An id that changed
@@ -100,10 +111,20 @@ def plan_changes(changed: PaymentFeeds, details: DataFrame, stored: DataFrame) -
     Besides the fact's values, the result has the stored surrogate key, ``old_date_sk``,
     ``old_amount_usd``, the ``reason`` for a rejection, and the ``action``: ``orphan``,
     ``reject``, ``insert``, ``update`` or ``details_only``.
+
+    A caller who has found ``ids_without_payment`` few enough to broadcast may pass them. The other
+    stored rows then go through the join with their keys and old values alone.
     """
+    is_needed, stand_ins = "true", changed.details.select("transaction_id")
+    if without_payment is not None:
+        # A hash that matches by chance merely takes one more payment along.
+        id_hash = F.xxhash64("transaction_id")
+        needed = F.broadcast(without_payment.select(id_hash.alias("_needed")).distinct())
+        stored = stored.join(needed, id_hash == F.col("_needed"), "left")
+        is_needed, stand_ins = "_needed IS NOT NULL", without_payment
     # A changed detail stands in as an empty version of its payment, which any real version beats.
     versions = payment_versions(changed.card, changed.account).unionByName(
-        changed.details.select("transaction_id"), allowMissingColumns=True
+        stand_ins, allowMissingColumns=True
     )
     payment = f"struct({', '.join(_PAYMENT_VALUES)})"
     extracted = latest_payments(versions).selectExpr(
@@ -113,7 +134,7 @@ def plan_changes(changed: PaymentFeeds, details: DataFrame, stored: DataFrame) -
     stored = stored.withColumn("transaction_date", midnight).selectExpr(
         "transaction_id",
         "fact_money_in_sk",
-        f"{payment} AS stored",
+        f"if({is_needed}, {payment}, NULL) AS stored",
         "transaction_date_sk AS old_date_sk",
         "amount_usd AS old_amount_usd",
     )
@@ -126,7 +147,7 @@ def plan_changes(changed: PaymentFeeds, details: DataFrame, stored: DataFrame) -
     action = F.expr(
         """CASE WHEN payment IS NULL THEN 'orphan'
                 WHEN reason IS NOT NULL THEN 'reject'
-                WHEN stored IS NULL THEN 'insert'
+                WHEN old_date_sk IS NULL THEN 'insert'
                 WHEN extracted IS NOT NULL THEN 'update'
                 ELSE 'details_only' END"""
     )
@@ -135,6 +156,12 @@ def plan_changes(changed: PaymentFeeds, details: DataFrame, stored: DataFrame) -
     return judged.withColumn("action", action).drop("extracted", "stored", "payment")
 
 
+def without_unused_times(changes: DataFrame) -> DataFrame:
+    """Planned changes in which only the refused ones keep the times that their records show."""
+    times = ("transaction_date", "detail_update_date")
+    return changes.withColumns({name: F.expr(f"if({IS_WRITTEN}, NULL, {name})") for name in times})
+
+
 def change_log(changes: DataFrame) -> DataFrame:
     """Planned changes as the day and USD value of each id before and after."""
     return changes.selectExpr(

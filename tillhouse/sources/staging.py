@@ -25,10 +25,11 @@ class Staging:
 
     As a context manager it is released when the block ends, also after a failure. Otherwise it
     lasts until the application ends, which suits results that are handed back unevaluated.
+    A ``codec`` replaces the session's compression for all of its tables.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, codec: str | None = None):
+        self._spark, self._codec = spark, codec
         self._folder = new_folder(spark, "staging")
 
     def freeze(
@@ -42,7 +43,7 @@ class Staging:
         replaces the session's compression.
         """
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=split_by, compression=codec)
+        rows.write.parquet(path, partitionBy=split_by, compression=codec or self._codec)
         return self._spark.read.schema(rows.schema).parquet(literal_path(path))
 
     def freeze_all(self, frames: Iterable[DataFrame]) -> list[DataFrame]:

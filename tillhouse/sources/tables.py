@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 import uuid
+from collections import Counter
 from collections.abc import Collection, Container
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, with_day_folders
-from tillhouse.operators.layout import gather_for_write
+from tillhouse.operators.layout import gather_for_write, sortable_splits
 from tillhouse.session import in_parallel, small_frame
 from tillhouse.sources.compaction import compact, finish_compaction
 from tillhouse.sources.files import Intent, Location, literal_path
@@ -112,6 +113,10 @@ class TableSpec:
         values = dict(zip(DAY_FOLDERS, names)) | {_BLOCK: str((unit - day) // _BLOCK_STRIDE)}
         return {name: values[name] for name in self.unit_folders}
 
+    def unit_folder(self, unit: int) -> str:
+        """The path of a unit within the table."""
+        return "/".join(map("=".join, self.unit_names(unit).items()))
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
@@ -193,29 +198,43 @@ class Table:
         """The units in which ``rows`` belong: at most one for each folder of the table."""
         return sorted(unit for (unit,) in rows.select(self.spec.unit_key).distinct().collect())
 
+    def file_counts(self, units: Collection[int]) -> dict[int, int]:
+        """The number of files in each of some units."""
+        depth, files = len(self.spec.unit_folders), self.read_units(units).inputFiles()
+        counts = Counter("/".join(file.split("/")[-1 - depth : -1]) for file in files)
+        return {unit: counts[self.spec.unit_folder(unit)] for unit in units}
+
     def append(self, rows: DataFrame, gathered: bool = False) -> None:
         """Add rows in new files. If they are ``gathered`` by unit already, they aren't shuffled."""
         self._refuse_if_unfinished()
         # Under its default attempt number, Hadoop would also commit what a killed write left.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        self._writer(rows, gathered).options(**attempt).mode("append").save(self.path)
+        with sortable_splits(self.spark):
+            self._writer(rows, gathered).options(**attempt).mode("append").save(self.path)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each unit together, so that it is written to few files."""
+        return gather_for_write(rows.withColumn("_unit", self.spec.unit_key), "_unit").drop("_unit")
 
     def add_columns(self, names: Collection[str]) -> None:
         """Note new text columns for whoever opens the table next. Stored rows have them as null."""
         for name in set(names) - set(self.spec.columns):
             Location(self.spark, f"{self.path}.columns/{name}").write_text("")
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
         """Replace the whole table. ``rows`` may be computed from the table itself."""
-        self._replace(rows, None)
+        self._replace(rows, None, gathered)
 
-    def replace_units(self, rows: DataFrame, units: Collection[int]) -> None:
+    def replace_units(
+        self, rows: DataFrame, units: Collection[int], gathered: bool = False
+    ) -> None:
         """Make ``rows``, which must lie in ``units``, the whole content of those units.
 
-        A unit without rows is left empty. The files of other units are not touched.
+        A unit without rows is left empty. The files of other units are not touched. Rows that are
+        ``gathered`` by unit already aren't shuffled.
         """
         if units:
-            self._replace(rows, sorted(units) if self.spec.unit_folders else None)
+            self._replace(rows, sorted(units) if self.spec.unit_folders else None, gathered)
 
     def replace_batch(self, rows: DataFrame, batch: str) -> None:
         """Make ``rows`` the whole content of one batch, so that a retry stores nothing twice."""
@@ -316,7 +335,7 @@ class Table:
         if not spec.unit_folders:
             rows = rows.coalesce(1) if spec.single_file else rows.hint("rebalance")
         elif not gathered:
-            rows = gather_for_write(rows.withColumn("_unit", spec.unit_key), "_unit").drop("_unit")
+            rows = self.gather(rows)
         if spec.by_day:
             rows = with_day_folders(rows, spec.day_key)
         if spec.by_block:
@@ -330,13 +349,17 @@ class Table:
         fields = self.spec.fields
         return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in fields))
 
-    def _replace(self, rows: DataFrame, units: list[int] | None) -> None:
+    def _replace(self, rows: DataFrame, units: list[int] | None, gathered: bool = False) -> None:
         if not self.has_data():
-            self.append(rows)
+            self.append(rows, gathered)
             return
         self._refuse_if_unfinished()
         rows = self._typed(rows.coalesce(1) if self.spec.single_file else rows)
-        rows.write.parquet(self._pending, mode="overwrite")
+        # Gathered first, so that no attempt at the copy has to shuffle.
+        if self.spec.unit_folders and not gathered:
+            rows = self.gather(rows)
+        with sortable_splits(self.spark):
+            rows.write.parquet(self._pending, mode="overwrite", compression=self.spec.codec)
         self._intent.record({"units": units})
         self._copy_in(units)
         # Finished first, so that a half-deleted folder is never taken for a replacement.
@@ -345,19 +368,23 @@ class Table:
 
     def _copy_in(self, units: list[int] | None) -> None:
         rows = self.spark.read.schema(self.spec.schema).parquet(literal_path(self._pending))
-        if units is None:
-            self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
-        else:
-            self._overwrite_units(rows, units)
+        with sortable_splits(self.spark):
+            if units is None:
+                writer = self._writer(rows, gathered=True)
+                writer.save(self.path, mode="overwrite", partitionOverwriteMode="static")
+            else:
+                self._overwrite_units(rows, units)
 
     def _overwrite_units(self, rows: DataFrame, units: list[int]) -> None:
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, gathered=True).option("partitionOverwriteMode", "dynamic")
         filled, _ = in_parallel(
-            self.spark, lambda: self.units_of(rows), lambda: writer.save(self.path)
+            self.spark,
+            lambda: self.units_of(rows),
+            lambda: writer.save(self.path, mode="overwrite"),
         )
         # A dynamic overwrite passes over units that get no rows, which would keep their old ones.
         for unit in set(units) - set(filled):
-            folder = "/".join([self.path, *map("=".join, self.spec.unit_names(unit).items())])
+            folder = f"{self.path}/{self.spec.unit_folder(unit)}"
             if Location(self.spark, folder).has_data():
                 rows.limit(0).write.parquet(folder, mode="overwrite", compression=self.spec.codec)
 
