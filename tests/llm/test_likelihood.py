@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import rows
+from tillhouse.llm import likelihood
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.likelihood import fit_likelihood
 from tillhouse.llm.maxent import SYMBOLS, MaxEnt
@@ -99,6 +101,19 @@ def test_the_size_of_the_table_in_the_tasks_does_not_change_the_scores(spark):
     assert few == pytest.approx(every, rel=1e-6)
 
 
+def test_a_small_corpus_has_few_learners_however_wide_the_cluster_is(spark, monkeypatch):
+    shares = []
+
+    def note(start, texts):
+        shares.append((texts.rdd.getNumPartitions(), texts.count()))
+        return start
+
+    monkeypatch.setattr(likelihood, "task_slots", lambda _: 40)
+    with patch.object(likelihood, "_train", note):
+        fit_likelihood(documents(spark, map(paired, range(100))), syncs=1)
+    assert shares == [(8, 100)]
+
+
 def test_without_training_texts_no_token_is_known(spark):
     model = fit_likelihood(documents(spark, []))
     ((_, n_tokens, n_known, base, score),) = rows(model.score(documents(spark, ["two words"])))

@@ -39,6 +39,7 @@ _UNKNOWN = SYMBOLS - 1
 _COMMONEST = _UNKNOWN - _ENDINGS
 _SLICES_PER_COUNT = 16
 _WEIGHT_BLOCKS, _LEARNERS_PER_SUM = 192, 256
+_MAX_WEIGHTS_SENT_PER_TOKEN = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -123,7 +124,7 @@ def fit_likelihood(
 ) -> LikelihoodModel:
     """Count the tokens of every row's text, and train on each once. Repeated rows count again.
 
-    The texts are dealt into ``syncs`` shares. For each in turn, every task takes gradient steps
+    The texts are dealt into ``syncs`` shares. For each in turn, every learner takes gradient steps
     from the same weights, and Spark averages where they end. At most ``frequent_tokens`` tokens are
     sent to the tasks. The others are found by a join, and have the same place and features in the
     model either way. Without rows, no token is known.
@@ -141,16 +142,27 @@ def fit_likelihood(
     total, maxent = _untrained(vocabulary)
     model = LikelihoodModel(vocabulary, total, distinct, frequent, maxent)
 
-    # A further learner is only worth it for as many tokens as it has weights to send back.
-    learners = max(task_slots(texts), total // max(syncs, 1) // maxent.weights.size)
+    learners = _learner_count(total // max(syncs, 1), maxent.weights.size, task_slots(texts))
+    tasks = max(learners, task_slots(texts))
     shares = F.pmod(F.xxhash64("text"), F.lit(max(syncs, 1))).alias("share")
     with Staging(docs.sparkSession) as staging:
         rows = model._encode(texts, shares, staging)
         for share in range(syncs):
-            maxent = _train(maxent, model._look_up(rows.where(F.col("share") == share), learners))
+            found = model._look_up(rows.where(F.col("share") == share), tasks)
+            maxent = _train(maxent, found.coalesce(learners))
     return replace(model, maxent=maxent)
 
 
+def _learner_count(tokens: int, weights: int, slots: int) -> int:
+    """How many tasks learn side by side, however many partitions their texts lie in.
+
+    Each sends back a whole table of weights, so their number follows the tokens. Idle cores add
+    learners only while what they send stays in proportion to the corpus.
+    """
+    worthwhile = max(tokens // weights, 1)
+    return max(worthwhile, min(slots, _MAX_WEIGHTS_SENT_PER_TOKEN * worthwhile))
+
+
 def _tokens(lower: Texts) -> Ragged:
     words = lower.words.hashes
     return words.like(words.values.view(np.int64)).append(_END)
