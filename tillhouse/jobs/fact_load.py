@@ -129,13 +129,16 @@ def refresh_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> No
     if any(extract.count for extract in extracts.values()):
         with Staging(lake.spark, FACT.codec) as staging:
             card, account, details = written = [extract.rows for extract in extracts.values()]
-            ids = _ids_of(written)
-            if any(marks[name] > BEGINNING for name in tables):
-                ids = staging.freeze(ids)
+            ids, last_key = None, _last_key(lake, marks.load_key)
+            if not _is_bulk(extracts, last_key):
+                ids = staging.freeze(_ids_of(written))
                 searches = (partial(look_up, table, ids) for table in tables.values())
                 card, account, details = in_parallel(lake.spark, *searches)
+            elif any(marks[name] > BEGINNING for name in tables):
+                touched = staging.freeze(_ids_of(written))
+                card, account, details = (table.read() for table in tables.values())
+                card, account = _of_ids(card, touched), _of_ids(account, touched)
             changed = PaymentFeeds(card, account, written[-1], quotes)
-            last_key = _last_key(lake, marks.load_key)
             changes = _stage_changes(lake, changed, details, ids, marks.load_key, last_key, staging)
             _apply(lake, changes, refused_changes(changes), marks.load_key, run)
     marks.advance(extracts, run)

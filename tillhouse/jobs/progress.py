@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal, utc_now
 from tillhouse.model import BEGINNING, LOAD_HISTORY, TIME, WATERMARKS
+from tillhouse.operators.layout import in_one_task_if_tiny
 from tillhouse.operators.merge import union_all
 from tillhouse.session import small_frame
 from tillhouse.sources.staging import Staging
@@ -79,7 +80,8 @@ class Watermarks:
         versions = union_all(
             rows.select(F.lit(name).alias("source"), version) for name, rows in changed.items()
         )
-        found = versions.groupBy("source").agg(F.count("*"), F.max(version)).collect()
+        by_source = in_one_task_if_tiny(versions).groupBy("source")
+        found = by_source.agg(F.count("*"), F.max(version)).collect()
         totals = dict.fromkeys(sources, (0, BEGINNING)) | {row[0]: row[1:] for row in found}
         return {name: Extract(changed[name], *totals[name]) for name in sources}
 
@@ -125,9 +127,12 @@ class ChangedDays:
             logs[f"{reader}.{table.name}"] = lake.table(changed_days_log(table)).recover().read()
         self._marks = Watermarks(lake, logs)
         self._extracts = self._marks.extract(logs, "logged_at")
-        entries = union_all(extract.rows for extract in self._extracts.values())
+        self.last_writers: dict[int, str] = {}
+        if not any(extract.count for extract in self._extracts.values()):
+            return
+        entries = in_one_task_if_tiny(union_all(rows for rows, _, _ in self._extracts.values()))
         latest = entries.groupBy("changed_day").agg(F.max_by("batch_id", "logged_at"))
-        self.last_writers: dict[int, str] = dict(latest.collect())
+        self.last_writers = dict(latest.collect())
 
     def mark_as_handled(self, batch_id: str) -> None:
         if self.last_writers:
