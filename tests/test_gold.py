@@ -3,7 +3,17 @@
 import re
 from datetime import datetime
 
-from tests.support import data_files, feeds, january, payment, physical_plan, rows, table
+from tests.support import (
+    data_files,
+    feeds,
+    january,
+    payment,
+    physical_plan,
+    rows,
+    shuffles,
+    table,
+    written_plans,
+)
 from tillhouse.jobs.dimensions import store_dimension, upsert_customers
 from tillhouse.jobs.fact_load import load_fact
 from tillhouse.jobs.serving import (
@@ -60,6 +70,21 @@ def test_a_serving_refresh_rewrites_only_the_months_that_changed(spark, lake):
     assert [file.partition("/")[0] for file in files & data_files(folder)] == ["month_key=202410"]
 
 
+def test_a_large_fact_is_dealt_into_few_buckets_without_a_shuffle(spark, lake, monkeypatch):
+    monkeypatch.setattr("tillhouse.jobs.serving.MIN_UNSHUFFLED_BYTES", 0)
+    card = [payment(f"T{n}", paid=1 + n % 2, customer=f"C{n % 25}") for n in range(100)]
+    for batch_id, found in {"run-1": card, "run-2": [*card, payment("T1", 5, version=3)]}.items():
+        load_fact(lake, feeds(spark, found), batch_id)
+        with written_plans("customer_id") as plans:
+            refresh_serving_tables(lake, batch_id, [FACT])
+        assert shuffles(plans) == [False]
+    stored, serving = lake.table(FACT).read(), served(lake, FACT)
+    assert rows(serving) == rows(stored)
+    by_customer = serving.groupBy("customer_id").count()
+    assert "Exchange" not in physical_plan(by_customer)
+    assert rows(by_customer) == rows(stored.groupBy("customer_id").count())
+
+
 def totals_of(lake, customers):
     """The query by customer on serving tables that hold one payment for each of ``customers``."""
     card = [payment(f"T{hash(str(n))}", customer=name) for n, name in enumerate(customers)]

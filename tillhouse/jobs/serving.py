@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import key_of, month_key
 from tillhouse.jobs.progress import ChangedDays
 from tillhouse.model import FACT, STAR
-from tillhouse.operators.layout import MEGABYTE, gather_for_write
+from tillhouse.operators.layout import MEGABYTE, gather_for_write, input_bytes, sortable_splits
 from tillhouse.session import in_parallel
 from tillhouse.sources.files import Location, literal_path
 from tillhouse.sources.tables import Lake, TableSpec, create_schema, sql_string
@@ -30,6 +30,9 @@ from tillhouse.sources.tables import Lake, TableSpec, create_schema, sql_string
 BUCKET_BYTES = 1024 * MEGABYTE
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 
+# From so many bytes on, and up to so many buckets, every split fills a file in each bucket.
+MIN_UNSHUFFLED_BYTES, MAX_UNSHUFFLED_BUCKETS = 8 * MEGABYTE, 16
+
 # A customer is hot if they alone have this part of a bucket's fair share.
 HOT_SHARE_OF_BUCKET = 0.5
 
@@ -89,7 +92,8 @@ def load_serving_tables(
             lake.spark.sql(f"{alter} SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
             lake.spark.sql(f"{alter} TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = {note})")
 
-    in_parallel(lake.spark, *(partial(load, spec) for spec in tables))
+    with sortable_splits(lake.spark):
+        in_parallel(lake.spark, *(partial(load, spec) for spec in tables))
 
 
 def refresh_serving_tables(lake: Lake, batch_id: str, tables: Collection[TableSpec] = STAR) -> None:
@@ -139,7 +143,13 @@ def slice_fact(lake: Lake, first: date, last: date, sources: Collection[str]) ->
 
 
 def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    """Give each bucket one writer, and a hot bucket as many as it needs."""
+    """Give each bucket one writer, and a hot bucket as many as it needs.
+
+    That only serves to avoid tiny files. With few buckets and many rows, each task instead deals
+    out the rows that it reads.
+    """
+    if buckets <= MAX_UNSHUFFLED_BUCKETS and input_bytes(rows) >= MIN_UNSHUFFLED_BYTES:
+        return rows
     placed = rows.withColumn("_bucket", F.pmod(F.hash("customer_id"), F.lit(buckets)))
     return gather_for_write(placed, "_bucket").drop("_bucket")
 
@@ -171,7 +181,8 @@ def _reload_months(lake: Lake, months: Collection[int], layout: _Layout) -> None
         return
     name, days = serving_name(lake, FACT), [100 * m + day for m in months for day in range(1, 32)]
     rows = lake.table(FACT).read(days)
-    layout.place(_by_bucket(rows, layout.buckets)).write.insertInto(name, overwrite=True)
+    with sortable_splits(lake.spark):
+        layout.place(_by_bucket(rows, layout.buckets)).write.insertInto(name, overwrite=True)
     filled = layout.place(rows).select(_MONTH, _HOT).distinct().collect()
     # The overwrite passes over partitions that get no rows, which would keep their old ones.
     expected = product(months, range(2 if layout.hot_customers else 1))
