@@ -14,7 +14,9 @@ from tests.support import (
     january,
     payment,
     rows,
+    shuffles,
     table,
+    written_plans,
 )
 from tillhouse.jobs.fact_load import load_fact
 from tillhouse.jobs.governed import GovernedLake
@@ -127,6 +129,19 @@ def test_a_tenant_loses_the_payments_of_a_company_that_leaves_its_region(spark,
         Tenancy((tenant("a", "AMER"), tenant("b", "AMER")), tenant("rest"))
 
 
+def test_stored_payments_reach_their_tenants_without_a_shuffle(spark, lake, tenant, as_if_large):
+    tenancy = Tenancy((tenant("west", "AMER"),), tenant("rest"))
+    profiles = table(spark, "company_profiles", ("K1", "One", None, "AMER", None))
+    card = [payment("T1"), payment("T2"), payment("T2", 5, version=3)]
+    for batch_id, found in {"run-1": card[:2], "run-2": card}.items():
+        load_fact(lake, feeds(spark, found), batch_id)
+        with written_plans("transaction_id") as plans:
+            refresh_tenants(lake, profiles, tenancy, batch_id)
+        assert set(shuffles(plans)) == {False}
+    delivered = rows(tenancy.read(spark), "tenant", "transaction_id", "amount")
+    assert delivered == [("west", "T1", 100), ("west", "T2", 5)]
+
+
 def test_a_refresh_follows_changed_days_companies_and_tenants(spark, lake, tenant):
     west = tenant("west", "AMER")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs.progress import ChangedDays
 from tillhouse.model import FACT, FACT_VALUE_FIELDS
+from tillhouse.operators.layout import MEGABYTE, input_bytes, sortable_splits
 from tillhouse.operators.merge import compare_rows, union_all
 from tillhouse.plans.dimensions import latest_companies
 from tillhouse.session import in_parallel, small_frame
@@ -20,6 +21,8 @@ from tillhouse.sources.tables import Field, Lake, Table, TableSpec
 
 TENANT_FACT = replace(FACT, fields=FACT_VALUE_FIELDS, by_block=None)
 
+MAX_BROADCAST_OWNER_BYTES = 8 * MEGABYTE
+
 # Which tenant had each company at the last refresh, and a checksum of the tenancy then.
 DELIVERED_OWNERS = TableSpec(
     "etl", "tenant_companies", (Field("company_id"), Field("tenant"), Field("tenancy"))
@@ -94,7 +97,10 @@ def refresh_tenants(
             days = sorted({*changes.last_writers, *moved_days})
         # If the delivery stops, these companies still count as moved, even if they move back.
         delivered.append(moved.withColumns({"tenant": F.lit(None), "tenancy": F.lit(version)}))
-        _deliver(fact.read(days), owners, tenancy, days)
+        # The fact is stored by day, and a broadcast join leaves each day's rows together.
+        are_few = input_bytes(owners) <= MAX_BROADCAST_OWNER_BYTES
+        routes = F.broadcast(owners) if are_few else owners
+        _deliver(fact.read(days), routes, tenancy, days, gathered=are_few)
         delivered.overwrite(owners.withColumn("tenancy", F.lit(version)))
     changes.mark_as_handled(batch_id)
 
@@ -106,18 +112,24 @@ def _owners(company_profiles: DataFrame, tenancy: Tenancy) -> DataFrame:
     return latest_companies(company_profiles).join(regions, "region").select("company_id", "tenant")
 
 
-def _deliver(fact: DataFrame, owners: DataFrame, tenancy: Tenancy, days: list[int] | None) -> None:
+def _deliver(
+    fact: DataFrame,
+    owners: DataFrame,
+    tenancy: Tenancy,
+    days: list[int] | None,
+    gathered: bool = False,
+) -> None:
     spark = fact.sparkSession
     routed = fact.join(owners, "company_id", "left").fillna({"tenant": tenancy.fallback.name})
 
     def deliver(tenant: Tenant) -> None:
         table, share = tenant.fact(spark).recover(), shares.where(F.col("tenant") == tenant.name)
         if days is None:
-            table.overwrite(share)
+            table.overwrite(share, gathered)
         else:
-            table.replace_units(share, days)
+            table.replace_units(share, days, gathered)
         table.register(days)
 
-    with Staging(spark) as staging:
+    with Staging(spark, TENANT_FACT.codec) as staging, sortable_splits(spark):
         shares = staging.freeze(routed.select(*TENANT_FACT.columns, "tenant"), split_by="tenant")
         in_parallel(spark, *(partial(deliver, tenant) for tenant in tenancy.everyone))
