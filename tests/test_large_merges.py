@@ -5,12 +5,13 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import detail, feeds, payment, rows, shuffles, written_plans
+from tests.support import detail, feeds, payment, physical_plan, rows, shuffles, written_plans
 from tillhouse.jobs import fact_load
 from tillhouse.jobs.fact_load import LoadOptions, load_fact
 from tillhouse.jobs.progress import Watermarks
 from tillhouse.model import FACT, FACT_CHANGES
 from tillhouse.operators import merge
+from tillhouse.operators.bitmaps import without_keys
 from tillhouse.operators.layout import sortable_splits
 from tillhouse.session import small_frame
 from tillhouse.sources.tables import Field, Table, TableSpec
@@ -37,6 +38,22 @@ LOADED = [
 ]
 
 
+@pytest.fixture
+def rewrites(monkeypatch):
+    """The plans that rewrite the fact, while a broadcast has room for one key or one bitmap."""
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(merge, "KEYS_PER_BITMAP", 1)
+    plans, replace_units = [], Table.replace_units
+
+    def record(table, content, *args, **options):
+        if table.spec == FACT:
+            plans.append(physical_plan(content))
+        replace_units(table, content, *args, **options)
+
+    monkeypatch.setattr(Table, "replace_units", record)
+    return plans
+
+
 def loaded(lake):
     columns = "transaction_id", "transaction_date_sk", "amount_usd", "in_fee"
     return rows(lake.table(FACT).read(), *columns)
@@ -92,3 +109,24 @@ def test_the_size_of_splits_is_left_as_it_was_found(spark):
             assert spark.conf.get(setting) == "1g"
         assert spark.conf.get(setting) == "1g"
     assert spark.conf.get(setting, None) is None
+
+
+def test_a_bitmap_removes_exactly_its_keys(spark):
+    gone = [-4097, -1, 0, 63, 64, 4095, 4096, 2**40 + 1, 2**63 - 1]
+    kept = [-4096, -2, 1, 31, 62, 65, 127, 4097, 8192, 2**40, 2**63 - 2]
+    stored = small_frame(spark, [(key,) for key in [*gone, *kept, None]], "key bigint")
+    keys = small_frame(spark, [(key,) for key in [*gone, *gone, None]], "key bigint")
+    assert rows(without_keys(stored, keys, "key")) == [(key,) for key in [*kept, None]]
+
+
+def test_more_corrections_than_a_broadcast_holds_do_not_shuffle_the_fact(spark, lake, rewrites):
+    load_fact(lake, feeds(spark, FIRST, details=DETAILS[:1]), "run-1")
+    load_fact(lake, feeds(spark, FIRST + SECOND, details=DETAILS), "run-2")
+    assert loaded(lake) == LOADED
+
+    fact = lake.table(FACT)
+    stored = fact.read().withColumn(merge.OLD_UNIT, FACT.unit_key)
+    withdrawn = stored.where("transaction_id IN ('alone', 'new fee')")
+    merge.Merge(fact, stored.limit(0), withdrawn, looked_up=True).apply()
+    assert loaded(lake) == LOADED[1:-1]
+    assert ["SortMergeJoin" in plan for plan in rewrites] == [False, False]

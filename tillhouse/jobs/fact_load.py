@@ -163,7 +163,7 @@ def rebuild_fact_from_silver(lake: Lake, quotes: DataFrame, batch_id: str) -> No
         differences = compare_rows(stored.select(FACT_VALUES), changes.where(IS_WRITTEN), [_ID])
         differing = staging.freeze(differences.select(_ID, F.isnull("after").alias("is_gone")))
         gone = stored.join(differing.where("is_gone"), _ID, "left_semi")
-        withdrawn = staging.freeze(gone.select(_ID, FACT.unit_key.alias(OLD_UNIT)))
+        withdrawn = staging.freeze(gone.select(_ID, _SURROGATE_KEY, FACT.unit_key.alias(OLD_UNIT)))
         rejects = refused_changes(changes)
         _apply(lake, changes.join(differing, _ID, "semi"), rejects, marks.load_key, run, withdrawn)
     marks.advance(extracts, run)

@@ -10,16 +10,19 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bitmaps import without_keys
 from tillhouse.operators.layout import MEGABYTE, input_bytes
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.sources.staging import Staging
-from tillhouse.sources.tables import Table, day_of, in_days
+from tillhouse.sources.tables import BLOCK_KEYS, Table, day_of, in_days
 
 # The unit of the stored row that a change concerns, or null if its key is new.
 OLD_UNIT = "_old_unit"
 
 # Beyond so many leaving keys, the units with the most of them are joined by a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
+# The bitmap of a whole block takes as much room in a broadcast as so many keys.
+KEYS_PER_BITMAP = BLOCK_KEYS // 512
 MAX_FILES_PER_UNIT = 8
 # Less than this is cheaper to shuffle than to spread over more files.
 MIN_BYTES_LEFT_IN_PLACE = 8 * MEGABYTE
@@ -33,7 +36,8 @@ class Merge:
     stored rows. The changes are read several times, so they should be staged.
 
     With ``looked_up``, each change that has an ``OLD_UNIT`` is known to concern a different row
-    stored there. A unit all of whose rows leave then needn't be joined.
+    stored there, and has that row's surrogate key if the table has blocks. Many leaving rows are
+    then marked in a bitmap, and a unit all of whose rows leave needn't be joined.
     """
 
     def __init__(
@@ -44,9 +48,11 @@ class Merge:
         looked_up: bool = False,
     ):
         self._table, self._rows, self._looked_up = table, rows, looked_up
-        changes = rows.select(*table.spec.key, OLD_UNIT, table.spec.unit_key.alias("_unit"))
+        self._surrogate_key = table.spec.by_block if looked_up else None
+        names = [*dict.fromkeys(filter(None, [*table.spec.key, self._surrogate_key, OLD_UNIT]))]
+        changes = rows.select(*names, table.spec.unit_key.alias("_unit"))
         if withdrawn is not None:
-            changes = changes.unionByName(withdrawn, allowMissingColumns=True)
+            changes = changes.unionByName(withdrawn.select(names), allowMissingColumns=True)
         was_stored = F.isnotnull(OLD_UNIT)
         self._leaving = changes.where(was_stored)
         ends = F.posexplode(F.array("_unit", OLD_UNIT)).alias("leaves", "_unit")
@@ -99,6 +105,8 @@ class Merge:
 
     def _quiet_and_busy(self, units: list[int]) -> tuple[list[int], list[int]]:
         """As many units as one broadcast has room for, and the others that may keep a row."""
+        if self._marks_in_bitmap():
+            return units, []
         ordered = sorted(units, key=self._leavers.get)
         keys_so_far = list(accumulate(self._leavers[unit] for unit in ordered))
         fitting = bisect_right(keys_so_far, MAX_BROADCAST_KEYS)
@@ -108,11 +116,18 @@ class Merge:
             busy = [unit for unit, size in sizes.count().collect() if size != self._leavers[unit]]
         return quiet, busy
 
+    def _marks_in_bitmap(self) -> bool:
+        """Whether a bitmap of the leaving rows fits a broadcast, and is smaller than their keys."""
+        blocks = {unit - day_of(unit) for unit, leavers in self._leavers.items() if leavers}
+        room = min(sum(self._leavers.values()), MAX_BROADCAST_KEYS)
+        return bool(self._surrogate_key) and len(blocks) * KEYS_PER_BITMAP <= room
+
     def _kept(self, stored: DataFrame, units: list[int], strategy: str) -> DataFrame:
         """The ``stored`` rows of ``units`` that no change concerns."""
-        key = list(self._table.spec.key)
-        leaving = self._leaving.where(in_days(OLD_UNIT, units)).select(key)
-        return stored.join(leaving.hint(strategy), key, "left_anti")
+        key, leaving = list(self._table.spec.key), self._leaving.where(in_days(OLD_UNIT, units))
+        if self._marks_in_bitmap():
+            return without_keys(stored, leaving, self._surrogate_key)
+        return stored.join(leaving.select(key).hint(strategy), key, "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
