@@ -34,8 +34,7 @@ from tillhouse.plans.silver_sources import PAYMENT_TABLES, UPLOADS
 from tillhouse.session import in_parallel
 from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import Field, Lake, TableSpec
-from tillhouse.streaming.events import judge_events
-from tillhouse.streaming.ingest import retained_records
+from tillhouse.streaming.ingest import retained_events
 
 # The two paths by which a row reaches Silver. If both bring the same row, the first counts.
 BATCH, STREAM = "batch", "stream"
@@ -116,7 +115,7 @@ def rebuild_from_bronze(
         valid[BATCH], aside[config.quarantine] = split_quarantine(judged)
         aside[config.unrouted] = valid[BATCH].where(~_has_table(config))
         if config.events:
-            events = judge_events(retained_records(lake), lookup_codes, config.events)
+            events = judge(retained_events(lake), config.events, lookup_codes)
             events = _with_lineage(events.where("was_valid OR failed_rules = ''"))
             events = _staged(events, config, staging)
             valid[STREAM], aside[config.withdrawn_events] = split_quarantine(events)

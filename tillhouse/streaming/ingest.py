@@ -20,7 +20,13 @@ from tillhouse.plans.silver_sources import EVENT_CHECKS
 from tillhouse.session import small_frame
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import DAY_FOLDERS, Lake
-from tillhouse.streaming.events import RECORD_SCHEMA, bounded_reader, judge_events, start
+from tillhouse.streaming.events import (
+    RECORD_SCHEMA,
+    bounded_reader,
+    judge_events,
+    parse_events,
+    start,
+)
 
 DELIVERY_INTERVAL = "60 seconds"
 INGEST = "event_ingest"
@@ -63,13 +69,18 @@ def dead_letters(lake: Lake) -> DataFrame:
     return _stored(lake, _DEAD_LETTERS).drop(*EVENT_CHECKS.text)
 
 
-def retained_records(lake: Lake) -> DataFrame:
-    """Every record that was delivered, failed or replayed, and whether it ``was_valid`` then."""
-    columns = REPLAYED_EVENTS.columns
-    valid, failed = (_stored(lake, store).select(columns) for store in (_VALID, _DEAD_LETTERS))
+def retained_events(lake: Lake) -> DataFrame:
+    """Every record that was delivered, failed or replayed, and whether it ``was_valid`` then.
+
+    All have the fields of ``parse_events``. Delivered records bring theirs along from Bronze.
+    """
+    columns, was_valid = REPLAYED_EVENTS.columns, F.lit(True).alias("was_valid")
+    valid, failed = (_stored(lake, store) for store in (_VALID, _DEAD_LETTERS))
     replayed = lake.table(REPLAYED_EVENTS).recover().read().distinct()
-    valid = valid.unionByName(replayed.join(valid, "sequence_number", "left_anti"))
-    return valid.selectExpr("*", "true AS was_valid").union(failed.selectExpr("*", "false"))
+    replayed = replayed.join(valid, "sequence_number", "left_anti")
+    unparsed = replayed.select(*columns, was_valid).union(failed.select(*columns, F.lit(False)))
+    parsed = valid.select(*columns, was_valid, *EVENT_CHECKS.text)
+    return parsed.unionByName(parse_events(unparsed), allowMissingColumns=True)
 
 
 def delivered_bytes(lake: Lake) -> int:
