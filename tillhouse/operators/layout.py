@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +14,15 @@ MEGABYTE = 1024 * 1024
 _SMALL_BYTES, _TINY_BYTES = 64 * MEGABYTE, MEGABYTE // 4
 _MAX_TASKS_IF_SMALL = 32
 _KEY_BUCKETS = 4096
+_UNKNOWN_BYTES = 2**63 - 1
 _SPLIT_SETTING, _SORTABLE_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", 32 * MEGABYTE
+_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS = 32 * MEGABYTE, 32_768
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all tables that ``rows`` is computed from. No job is run."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+    return sum(_input_sizes(rows))
 
 
 def gather_for_write(rows: DataFrame, folder: str) -> DataFrame:
@@ -40,14 +42,25 @@ def sortable_splits(spark: SparkSession) -> Iterator[None]:
 
     Rows take about ten times as much room in a sort as in compressed Parquet.
     """
-    if spark.conf.get(_SPLIT_SETTING, None) is not None:
+    with _unless_set(spark, _SPLIT_SETTING, _SORTABLE_SPLIT_BYTES):
         yield
-        return
-    spark.conf.set(_SPLIT_SETTING, _SORTABLE_SPLIT_BYTES)
-    try:
+
+
+@contextmanager
+def sortable_tasks(rows: DataFrame) -> Iterator[None]:
+    """Compute ``rows`` in tasks that can sort in memory, both before a shuffle and after it.
+
+    Spark merges shuffle partitions that are too small, but leaves evenly overfull ones to spill.
+    So their number follows the size of the input, and is at least the session's. A source that
+    doesn't know its size counts for nothing.
+    """
+    spark = rows.sparkSession
+    stored = sum(size for size in _input_sizes(rows) if size < _UNKNOWN_BYTES)
+    needed = min(stored // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    has_enough = needed <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = nullcontext() if has_enough else _unless_set(spark, _PARTITIONS_SETTING, needed)
+    with sortable_splits(spark), partitions:
         yield
-    finally:
-        spark.conf.unset(_SPLIT_SETTING)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -78,3 +91,20 @@ def possibly_hot(rows: DataFrame, key: str, max_rows: int) -> Column | None:
 def task_slots(rows: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
     return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _input_sizes(rows: DataFrame) -> list[int]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size())]
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

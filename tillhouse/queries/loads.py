@@ -14,6 +14,7 @@ from tillhouse.jobs.fact_load import (
     tracked_feeds,
 )
 from tillhouse.jobs.progress import Run, Watermarks
+from tillhouse.jobs.reconciliation import reconcile_fact
 from tillhouse.jobs.summaries import refresh_revenue_summary
 from tillhouse.jobs.tenants import Tenancy, Tenant, deliver_to_tenants, refresh_tenants
 from tillhouse.model import (
@@ -25,7 +26,6 @@ from tillhouse.model import (
     REPRICINGS,
     REVENUE_SUMMARY,
 )
-from tillhouse.plans.audits import fact_drift
 from tillhouse.plans.fact import current_payments
 from tillhouse.queries.common import LOAD_SCHEDULE, replay_loads
 from tillhouse.sources.inputs import PaymentFeeds, read_input
@@ -103,7 +103,7 @@ def fact_reprice_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def fact_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The payments on which the incrementally kept fact has drifted from its sources."""
     feeds = PaymentFeeds.read(spark, folder)
-    return fact_drift(replay_loads(feeds).table(FACT).read(), current_payments(feeds))
+    return reconcile_fact(replay_loads(feeds), feeds)
 
 
 def revenue_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
