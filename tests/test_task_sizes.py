@@ -1,12 +1,14 @@
 """Jobs that sort much data take more tasks as it grows, rather than larger ones."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
-from tests.support import feeds, payment, rows, written_plans
-from tillhouse.jobs.fact_load import load_fact
+from tests.support import detail, feeds, payment, rows, written_plans
+from tillhouse.jobs.fact_load import LoadOptions, load_fact
 from tillhouse.jobs.reconciliation import reconcile_fact
+from tillhouse.model import FACT
 
 SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -32,3 +34,17 @@ def test_a_reconciliation_has_as_many_partitions_as_its_input_needs(spark, lake)
         ("gone", "extra", None, 100, None),
         ("late", "missing", None, None, 8),
     ]
+
+
+def test_a_load_has_as_many_partitions_as_its_input_needs(spark, lake):
+    card = [payment("old", version=1), payment("on time", version=9)]
+    load_fact(lake, feeds(spark, card), "run-1")
+    late = feeds(spark, [*card, payment("late", version=7)], details=[detail("old", version=9)])
+    with written_plans("transaction_id") as plans:
+        load_fact(lake, late, "run-2", LoadOptions(lookback=timedelta(days=3)))
+    assert partitions_by_id(plans) == {"11"} and spark.conf.get(SETTING, None) is None
+    assert rows(lake.table(FACT).read(), "transaction_id", "in_fee", "etl_batch_id") == [
+        ("late", None, "run-2"),
+        ("old", 1, "run-2"),
+        ("on time", None, "run-2"),
+    ]

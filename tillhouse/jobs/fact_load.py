@@ -30,7 +30,7 @@ from tillhouse.model import (
     PAYMENT_COLUMNS,
     REPRICINGS,
 )
-from tillhouse.operators.layout import MEGABYTE, gather_for_write, input_bytes
+from tillhouse.operators.layout import MEGABYTE, gather_for_write, input_bytes, sortable_tasks
 from tillhouse.operators.merge import OLD_UNIT, Merge, compare_rows, look_up, union_all
 from tillhouse.operators.numbering import assign_surrogate_keys, greatest_key
 from tillhouse.plans.fact import (
@@ -231,13 +231,16 @@ def _stage_changes(
         stored = stored.withColumn("amount_usd", F.lit(None).cast(FACT.field("amount_usd").type))
     without_payment = None
     if ids is None and input_bytes(stored) >= MIN_BYTES_JOINED_BY_KEY:
-        found = staging.freeze(ids_without_payment(changed))
+        found = ids_without_payment(changed)
+        with sortable_tasks(found):
+            found = staging.freeze(found)
         without_payment = found if found.count() <= MAX_BROADCAST_IDS else None
     changes = without_unused_times(plan_changes(changed, details, stored, without_payment))
     changes = gather_for_write(changes, FACT.by_day)
-    changes, last_key = assign_surrogate_keys(
-        changes, _SURROGATE_KEY, F.col("action") == "insert", last_key, staging, [FACT.by_day]
-    )
+    with sortable_tasks(changes):
+        changes, last_key = assign_surrogate_keys(
+            changes, _SURROGATE_KEY, F.col("action") == "insert", last_key, staging, [FACT.by_day]
+        )
     taken = small_frame(lake.spark, [(load_key, last_key)], FACT_KEY_RANGES.schema)
     lake.table(FACT_KEY_RANGES).recover().append(taken)
     return changes
