@@ -130,3 +130,10 @@ def test_more_corrections_than_a_broadcast_holds_do_not_shuffle_the_fact(spark,
     merge.Merge(fact, stored.limit(0), withdrawn, looked_up=True).apply()
     assert loaded(lake) == LOADED[1:-1]
     assert ["SortMergeJoin" in plan for plan in rewrites] == [False, False]
+
+
+def test_the_log_of_a_load_is_written_without_a_shuffle(spark, lake):
+    with written_plans("new_date_sk") as plans:
+        load_fact(lake, feeds(spark, FIRST), "run-1", LoadOptions(log_changes=True))
+    assert shuffles(plans) == [False]
+    assert rows(lake.table(FACT_CHANGES).read(), "action") == [("insert",)] * len(FIRST)

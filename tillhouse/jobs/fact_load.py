@@ -302,7 +302,7 @@ def _store_log(
             for name in spec.columns
         )
         entries = staging.freeze(both.select(*columns))
-    log.replace_batch(entries, load_key)
+    log.replace_batch(entries, load_key, gathered=True)
 
 
 def _stamped(rows: DataFrame, run: Run) -> DataFrame:

@@ -236,14 +236,18 @@ class Table:
         if units:
             self._replace(rows, sorted(units) if self.spec.unit_folders else None, gathered)
 
-    def replace_batch(self, rows: DataFrame, batch: str) -> None:
-        """Make ``rows`` the whole content of one batch, so that a retry stores nothing twice."""
+    def replace_batch(self, rows: DataFrame, batch: str, gathered: bool = False) -> None:
+        """Make ``rows`` the whole content of one batch, so that a retry stores nothing twice.
+
+        Rows that are ``gathered`` in tasks of a good size already aren't shuffled.
+        """
         if not batch.isalnum():
             raise ValueError(f"A batch is named by letters and digits, not {batch!r}")
         column = self.spec.by_batch
         rows = self._typed(rows.withColumn(column, F.lit(batch))).drop(column)
         folder = f"{self.path}/{column}={batch}"
-        rows.hint("rebalance").write.parquet(folder, "overwrite", compression=self.spec.codec)
+        rows = rows if gathered else rows.hint("rebalance")
+        rows.write.parquet(folder, "overwrite", compression=self.spec.codec)
 
     def compact(self) -> None:
         """Merge the small files that appends have left, keeping the table's codec and order."""
