@@ -27,8 +27,8 @@ _CANDIDATE_TYPES = {
     TIME: TIME_TEXT,
 }
 _MAX_NAME_LENGTH = 100
-# Most values begin with a letter, and are spared the patterns above.
-_IS_WORD = "text >= 'A' AND text NOT IN ('true', 'false')"
+# Only for these can a text match the pattern and yet be no value, like the 30th of February.
+_CALENDAR_TYPES = ("date", TIME)
 
 
 def spread_fields(names: Sequence[str]) -> list[Column]:
@@ -70,11 +70,20 @@ def field_statistics(records: DataFrame) -> DataFrame:
     ``fitting_types`` has one bit for each candidate type, so uploads can be combined later without
     being read again.
     """
-    bits = " + ".join(
-        f"if({full_match('text', pattern)} AND try_cast(text AS {name}) IS NOT NULL, {1 << bit}, 0)"
-        for bit, (name, pattern) in enumerate(_CANDIDATE_TYPES.items())
+
+    def bit(name: str) -> str:
+        fits = full_match("text", _CANDIDATE_TYPES[name])
+        if name in _CALENDAR_TYPES:
+            fits += f" AND try_cast(text AS {name}) IS NOT NULL"
+        return f"if({fits}, {1 << list(_CANDIDATE_TYPES).index(name)}, 0)"
+
+    # The first and the fifth character rule out most patterns.
+    fitting = F.expr(
+        f"""CASE WHEN text IN ('true', 'false') THEN {bit("boolean")}
+                 WHEN text >= 'A' THEN 0
+                 WHEN substr(text, 5, 1) = '-' THEN {bit("date")} + {bit(TIME)}
+                 WHEN text IS NOT NULL THEN {bit("bigint")} + {bit("decimal(38,18)")} END"""
     )
-    fitting = F.expr(f"CASE WHEN {_IS_WORD} THEN 0 WHEN text IS NOT NULL THEN {bits} END")
     return (
         records.select(*UPLOAD, F.explode("fields").alias("field_name", "text"))
         .groupBy(*UPLOAD, "field_name")
