@@ -14,6 +14,7 @@ from tillhouse.operators import merge
 from tillhouse.operators.bitmaps import without_keys
 from tillhouse.operators.layout import sortable_splits
 from tillhouse.session import small_frame
+from tillhouse.sources import tables
 from tillhouse.sources.tables import Field, Table, TableSpec
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -137,3 +138,14 @@ def test_the_log_of_a_load_is_written_without_a_shuffle(spark, lake):
         load_fact(lake, feeds(spark, FIRST), "run-1", LoadOptions(log_changes=True))
     assert shuffles(plans) == [False]
     assert rows(lake.table(FACT_CHANGES).read(), "action") == [("insert",)] * len(FIRST)
+
+
+def test_a_heavy_load_over_several_blocks_is_retried_without_loss(spark, lake, rewrites):
+    with patch.object(tables, "BLOCK_KEYS", 2), patch.object(merge, "KEYS_PER_BITMAP", 0):
+        load_fact(lake, feeds(spark, FIRST, details=DETAILS[:1]), "run-1")
+        second = feeds(spark, FIRST + SECOND, details=DETAILS)
+        with patch.object(Watermarks, "advance", side_effect=OSError), pytest.raises(OSError):
+            load_fact(lake, second, "run-2")
+        load_fact(lake, second, "retry")
+    assert loaded(lake) == LOADED
+    assert ["SortMergeJoin" in plan for plan in rewrites] == [False, False]
