@@ -5,9 +5,18 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import detail, feeds, payment, physical_plan, rows, shuffles, written_plans
+from tests.support import (
+    detail,
+    feeds,
+    payment,
+    physical_plan,
+    quote,
+    rows,
+    shuffles,
+    written_plans,
+)
 from tillhouse.jobs import fact_load
-from tillhouse.jobs.fact_load import LoadOptions, load_fact
+from tillhouse.jobs.fact_load import LoadOptions, load_fact, reprice_fact
 from tillhouse.jobs.progress import Watermarks
 from tillhouse.model import FACT, FACT_CHANGES
 from tillhouse.operators import merge
@@ -149,3 +158,12 @@ def test_a_heavy_load_over_several_blocks_is_retried_without_loss(spark, lake, r
         load_fact(lake, second, "retry")
     assert loaded(lake) == LOADED
     assert ["SortMergeJoin" in plan for plan in rewrites] == [False, False]
+
+
+def test_a_wide_repricing_shuffles_neither_its_log_nor_the_fact(spark, lake, rewrites):
+    card = [payment("dollars"), payment("one euro", 1, "EUR"), payment("ten euros", 10, "EUR")]
+    load_fact(lake, feeds(spark, card), "run-1")
+    with written_plans("new_rate") as plans:
+        reprice_fact(lake, feeds(spark, quotes=[quote("EUR", "2", day=2)]).quotes, "reprice-1")
+    assert [row[2] for row in loaded(lake)] == [100, 2, 20]
+    assert shuffles(plans)[1:] == ["SortMergeJoin" in plan for plan in rewrites] == [False]
