@@ -18,7 +18,8 @@ from tests.support import (
 from tillhouse.jobs import fact_load
 from tillhouse.jobs.fact_load import LoadOptions, load_fact, reprice_fact
 from tillhouse.jobs.progress import Watermarks
-from tillhouse.model import FACT, FACT_CHANGES
+from tillhouse.jobs.summaries import refresh_revenue_summary
+from tillhouse.model import FACT, FACT_CHANGES, REVENUE_SUMMARY
 from tillhouse.operators import merge
 from tillhouse.operators.bitmaps import without_keys
 from tillhouse.operators.layout import sortable_splits
@@ -167,3 +168,12 @@ def test_a_wide_repricing_shuffles_neither_its_log_nor_the_fact(spark, lake, rew
         reprice_fact(lake, feeds(spark, quotes=[quote("EUR", "2", day=2)]).quotes, "reprice-1")
     assert [row[2] for row in loaded(lake)] == [100, 2, 20]
     assert shuffles(plans)[1:] == ["SortMergeJoin" in plan for plan in rewrites] == [False]
+
+
+def test_the_revenue_summary_follows_a_heavy_load(spark, lake, rewrites):
+    for batch_id, card in {"run-1": FIRST, "run-2": FIRST + SECOND}.items():
+        load_fact(lake, feeds(spark, card), batch_id)
+        refresh_revenue_summary(lake, batch_id)
+    assert ["SortMergeJoin" in plan for plan in rewrites] == [False]
+    revenue = rows(lake.table(REVENUE_SUMMARY).read(), "transaction_date_sk", "revenue_usd")
+    assert revenue == [(20250101, 8), (20250102, 200), (20250103, 7), (20250104, 9)]
