@@ -177,3 +177,11 @@ def test_the_revenue_summary_follows_a_heavy_load(spark, lake, rewrites):
     assert ["SortMergeJoin" in plan for plan in rewrites] == [False]
     revenue = rows(lake.table(REVENUE_SUMMARY).read(), "transaction_date_sk", "revenue_usd")
     assert revenue == [(20250101, 8), (20250102, 200), (20250103, 7), (20250104, 9)]
+
+
+def test_a_heavy_load_of_changed_details_only_does_not_shuffle_the_fact(spark, lake, rewrites):
+    options = LoadOptions(changed_details_only=True)
+    load_fact(lake, feeds(spark, FIRST, details=DETAILS[:1]), "run-1", options)
+    load_fact(lake, feeds(spark, FIRST + SECOND, details=DETAILS), "run-2", options)
+    assert loaded(lake) == [*LOADED[:3], ("moved", 20250103, 7, None), LOADED[4]]
+    assert ["SortMergeJoin" in plan for plan in rewrites] == [False]
