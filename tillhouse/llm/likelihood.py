@@ -14,7 +14,7 @@ unknown. The model is a proper distribution, and equals the base model until it
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import batched
 
@@ -26,8 +26,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.maxent import MaxEnt
-from tillhouse.llm.tasks import Columns, Slices, map_batches, map_texts, slices, text_column
-from tillhouse.llm.texts import Texts
+from tillhouse.llm.tasks import (
+    SLICE_BYTES,
+    Columns,
+    Slices,
+    map_batches,
+    map_texts,
+    slices,
+    text_column,
+)
+from tillhouse.llm.texts import Spans, Texts
 from tillhouse.llm.word_tree import SYMBOLS
 from tillhouse.operators.layout import task_slots
 from tillhouse.operators.numbering import rank_rows
@@ -38,6 +46,8 @@ _ENDINGS = 127
 _UNKNOWN = SYMBOLS - 1
 _COMMONEST = _UNKNOWN - _ENDINGS
 _SLICES_PER_COUNT = 16
+# Scoring makes many 64-bit numbers of each rank, which should stay in the processor's caches.
+_SCORED_BYTES = SLICE_BYTES // 4
 _WEIGHT_BLOCKS, _LEARNERS_PER_SUM = 192, 256
 _MAX_WEIGHTS_SENT_PER_TOKEN = 8
 
@@ -61,15 +71,16 @@ class LikelihoodModel:
         The scores are the log10 probabilities of the whole text under the base and the full model.
         Each row is scored alone, even if its id is null or repeated. No rows give no rows.
         """
-        maxent, unknown = self.maxent, self.distinct_tokens
+        trained, unknown = self.maxent, self.distinct_tokens
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for ranks, part in _read_ranks(batches):
+            maxent, log_shares = trained.working_copy(), np.log10(trained.tree.shares)
+            for ranks, part in _read_ranks(batches, _SCORED_BYTES):
                 known = ranks.values >= 0
                 words = ranks.like(np.where(known, ranks.values, unknown))
                 runs = maxent.tree.runs(words.values)
                 symbols = np.where(known, maxent.tree.symbols[runs], _COMMONEST + ~ranks.values)
-                base = words.total(np.log10(maxent.tree.shares)[runs])
+                base = words.total(log_shares[runs])
                 lift = words.total(maxent.log_lifts(words, symbols)) / math.log(10)
                 yield {
                     "doc_id": part["doc_id"],
@@ -96,7 +107,8 @@ class LikelihoodModel:
             lower = texts.lower_ascii()
             tokens = _tokens(lower)
             ranks = frequent.get_indexer(tokens.values)
-            marked = tokens.like(np.where(ranks < 0, ~_endings(lower), ranks).astype(np.int32))
+            marked, rare = tokens.like(ranks.astype(np.int32)), np.flatnonzero(ranks < 0)
+            marked.values[rare] = ~_endings(lower, rare)
             return {"ranks": marked.to_binary(), "rare": tokens.where(ranks < 0).to_lists()}
 
         encoded = text_column("text", encode, "ranks binary, rare array<bigint>").alias("encoded")
@@ -106,11 +118,14 @@ class LikelihoodModel:
     def _look_up(self, rows: DataFrame, tasks: int) -> DataFrame:
         """Encoded rows with the ranks ``found`` for their rare tokens, -1 for an unknown one."""
         # Only the rare tokens are looked up by a join. The frequent ones would be its hot keys.
-        in_order = F.sort_array(F.collect_list(F.struct("place", "rank")))["rank"]
+        # Place and rank travel as one number, which Spark gathers and sorts faster than a struct.
+        outcomes = F.lit(self.distinct_tokens + 1).cast("bigint")
+        placed = F.col("place") * outcomes + F.coalesce(F.col("rank") + 1, F.lit(0))
+        in_order = F.transform(F.sort_array(F.collect_list("placed")), lambda at: at % outcomes - 1)
         found = (
             rows.select("row", F.posexplode("rare").alias("place", "token"))
             .join(self.vocabulary.select("token", "rank"), "token", "left")
-            .select("row", "place", F.coalesce("rank", F.lit(-1)).alias("rank"))
+            .select("row", placed.alias("placed"))
             .repartition(tasks, "row")
             .groupBy("row")
             .agg(in_order.alias("found"))
@@ -168,8 +183,18 @@ def _tokens(lower: Texts) -> Ragged:
     return words.like(words.values.view(np.int64)).append(_END)
 
 
-def _endings(lower: Texts) -> np.ndarray:
-    return (lower.words.endings(2).hashes.append(0).values % _ENDINGS).astype(np.int8)
+def _endings(lower: Texts, places: np.ndarray) -> np.ndarray:
+    """The endings of the tokens at some places. That of the end token is 0."""
+    words = lower.words
+    ends = words.offsets[1:] + np.arange(len(words))
+    owners = np.searchsorted(ends, places)
+    is_word = places != ends[owners]
+    chosen = (places - owners)[is_word]
+    one_row = np.array([0, len(chosen)])
+    spans = Spans(words.values[chosen], one_row, words.sizes[chosen], words.source)
+    endings = np.zeros(len(places), np.int8)
+    endings[is_word] = spans.endings(2).hashes.values % _ENDINGS
+    return endings
 
 
 def _untrained(vocabulary: DataFrame) -> tuple[int, MaxEnt]:
@@ -190,9 +215,11 @@ def _untrained(vocabulary: DataFrame) -> tuple[int, MaxEnt]:
     return total, MaxEnt.untrained(shares, sizes, symbols, total)
 
 
-def _read_ranks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Ragged, pa.RecordBatch]]:
+def _read_ranks(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
+) -> Iterator[tuple[Ragged, pa.RecordBatch]]:
     """Slices of rows with the rank of every token. Only the unknown ones stay negative."""
-    for part in (batch[rows] for batch in batches for rows in slices(batch["ranks"])):
+    for part in (batch[rows] for batch in batches for rows in slices(batch["ranks"], size)):
         marked, found = Ragged.from_arrow(part["ranks"], "i4"), part["found"].flatten().to_numpy()
         ranks, rare = marked.values.astype(np.int64), np.flatnonzero(marked.values < 0)
         ranks[rare[found >= 0]] = found[found >= 0]
@@ -200,25 +227,27 @@ def _read_ranks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Ragged, pa.
 
 
 def _partial_counts(parts: Slices) -> Iterator[Columns]:
-    def summed(tokens: np.ndarray, endings: np.ndarray, counts: np.ndarray | None) -> Columns:
+    def summed(tokens: np.ndarray, endings_at: Callable, counts: np.ndarray | None) -> Columns:
         codes, token = pd.factorize(tokens)
-        ending = np.empty(len(token), np.int8)
-        ending[codes] = endings
-        return {"token": token, "ending": ending, "count": np.bincount(codes, counts).astype(int)}
+        places = np.empty(len(token), np.int64)
+        places[codes] = np.arange(len(codes))
+        totals = np.bincount(codes, counts).astype(int)
+        return {"token": token, "ending": endings_at(places), "count": totals}
 
     def count(texts: Texts) -> Columns:
         lower = texts.lower_ascii()
-        return summed(_tokens(lower).values, _endings(lower), None)
+        return summed(_tokens(lower).values, lambda places: _endings(lower, places), None)
 
     for found in batched((count(texts) for texts, _ in parts), _SLICES_PER_COUNT):
-        yield summed(*(np.concatenate([part[name] for part in found]) for name in found[0]))
+        tokens, endings, counts = (np.concatenate([own[key] for own in found]) for key in found[0])
+        yield summed(tokens, endings.take, counts)
 
 
 def _train(start: MaxEnt, rows: DataFrame) -> MaxEnt:
     """Average the weights that the tasks learn, each in proportion to its tokens."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        model = replace(start, weights=start.weights.copy())
+        model = start.working_copy()
         evidence, seen = np.zeros(len(model.weights), np.float32), 0
         for ranks, _ in _read_ranks(batches):
             model.learn(ranks, evidence)
@@ -237,8 +266,10 @@ def _train(start: MaxEnt, rows: DataFrame) -> MaxEnt:
     for keys in (["block", "team"], ["block"]):
         updates = map_batches(updates.repartition(*keys), add_up, schema)
     weights = start.weights.copy()
-    for block, (tokens, change) in _sum_updates(updates.toArrow().to_batches()).items():
-        weights.reshape(_WEIGHT_BLOCKS, -1)[block] += change / tokens
+    # Each block comes once by now, so taking them batch by batch spares a copy of the table.
+    for batch in updates.toArrow().to_batches():
+        for block, (tokens, change) in _sum_updates([batch]).items():
+            weights.reshape(_WEIGHT_BLOCKS, -1)[block] += change / tokens
     # Otherwise this step's shuffle files would stay until the JVM happens to collect garbage.
     updates._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return replace(start, weights=weights)

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 
 from tillhouse.llm.arrays import GOLDEN, Ragged, mix
 from tillhouse.llm.word_tree import BRANCHES, DIGIT_BITS, LEAF, SYMBOL_LEVELS, SYMBOLS, WordTree
@@ -27,6 +26,11 @@ _LEARNING_RATE = 0.5
 # A row of weights moves as if it had seen this much evidence already, which keeps rare ones calm.
 _PRIOR_EVIDENCE = 10.0
 _ONES = np.ones(BRANCHES, np.float32)
+# Viewed as one item, a row is copied in one piece.
+_WHOLE_ROW = np.dtype(f"V{_ONES.nbytes}")
+_MIXED = mix(np.arange(2 * BRANCHES * SYMBOLS))
+_PLACES = np.arange(_STEP_WORDS, dtype=np.int32)
+_FIRST_CELLS = BRANCHES * np.arange(_STEP_WORDS)
 _PAIR_CELLS = np.arange(_STEP_WORDS * BRANCHES // 2).reshape(_STEP_WORDS, -1)
 
 
@@ -54,36 +58,48 @@ class MaxEnt:
         rows = _CONTEXTS * (_SYMBOL_ROWS + _WORD_ROWS_PER_ROOT * (math.isqrt(train_tokens) + 1))
         return cls(WordTree.from_runs(shares, sizes, symbols), np.zeros((rows, BRANCHES), "f4"))
 
+    def working_copy(self) -> MaxEnt:
+        """A copy in which each row of weights fills one cache line, rather than parts of two."""
+        weights = _aligned_rows(len(self.weights))
+        weights[:] = self.weights
+        return replace(self, weights=weights)
+
     def log_lifts(self, words: Ragged, symbols: np.ndarray | None = None) -> np.ndarray:
         """For each word, its log-probability in its context less that without a context.
 
         ``symbols`` are what the words stand for as contexts, by default their symbols in the tree.
         """
-        lifts = np.zeros(len(words.values))
+        lifts, rooms = np.zeros(len(words.values)), _Rooms()
         for places, rows, nodes, target in self._predictions(words, symbols):
-            odds = self._odds(rows, nodes)
-            chosen = odds.take(BRANCHES * np.arange(len(target)) + target) / (odds @ _ONES)
-            lifts[places] += np.log(chosen) - self.tree.priors.take(BRANCHES * nodes + target)
+            odds = self._odds(rows, nodes, rooms)
+            chosen = odds.ravel()[_FIRST_CELLS[: len(target)] + target] / (odds @ _ONES)
+            lifts[places] += np.log(chosen) - self.tree.priors.ravel()[BRANCHES * nodes + target]
         return lifts
 
     def learn(self, words: Ragged, evidence: np.ndarray) -> None:
         """Take AdaGrad steps in place. ``evidence`` sums each row's squared gradients."""
+        weights, rooms = self.weights.view(_WHOLE_ROW), _Rooms()
+        # Evidence that was just read is in the cache, so its cells serve as slots until it returns.
+        slots = evidence.view(f"i{evidence.itemsize}")
         for _, rows, nodes, target in self._predictions(words):
-            errors = self._odds(rows, nodes)
-            errors *= (1 / (errors @ _ONES))[:, None]
-            errors.ravel()[BRANCHES * np.arange(len(target)) + target] -= 1
-            for context_rows in rows:
-                touched, gradient = _sum_by_row(context_rows, errors)
-                summed = evidence.take(touched) + np.square(gradient) @ _ONES
+            errors = self._odds(rows, nodes, rooms)
+            errors *= _for_each_branch(1 / (errors @ _ONES))
+            errors.ravel()[_FIRST_CELLS[: len(target)] + target] -= 1
+            # The rows that were read last are the likeliest to be in the cache still.
+            for context_rows in reversed(rows):
+                earlier = evidence[context_rows]
+                firsts, gradient = _sum_by_row(context_rows, errors, slots, rooms)
+                touched, summed = context_rows[firsts], earlier[firsts]
+                summed += np.square(gradient, out=rooms.spare[: len(touched)]) @ _ONES
                 evidence[touched] = summed
-                gradient *= (-_LEARNING_RATE / np.sqrt(summed + _PRIOR_EVIDENCE))[:, None]
-                gradient += self.weights.take(touched, axis=0)
-                _whole_rows(self.weights).put(touched, _whole_rows(gradient))
+                gradient *= _for_each_branch(-_LEARNING_RATE / np.sqrt(summed + _PRIOR_EVIDENCE))
+                gradient += _take(self.weights, touched, rooms.spare)
+                weights.put(touched, gradient.view(_WHOLE_ROW))
 
-    def _odds(self, rows: list[np.ndarray], nodes: np.ndarray) -> np.ndarray:
-        logits = self.tree.priors.take(nodes, axis=0)
+    def _odds(self, rows: list[np.ndarray], nodes: np.ndarray, rooms: _Rooms) -> np.ndarray:
+        logits = _take(self.tree.priors, nodes, rooms.odds)
         for context_rows in rows:
-            logits += self.weights.take(context_rows, axis=0)
+            logits += _take(self.weights, context_rows, rooms.spare)
         return np.exp(logits.clip(-40, 40, out=logits), out=logits)
 
     def _predictions(self, words: Ragged, symbols: np.ndarray | None = None) -> Iterator[tuple]:
@@ -91,49 +107,98 @@ class MaxEnt:
         runs = self.tree.runs(words.values)
         paths = self.tree.paths(words.values, runs)
         symbols = self.tree.symbols[runs] if symbols is None else symbols
-        of_words, of_symbols = _contexts(words), _contexts(words.like(symbols))
+        of_words = _contexts(words.like(mix(words.values)))
+        of_symbols = _contexts(words.like(_MIXED[symbols]))
         word_rows = len(self.weights) // _CONTEXTS - _SYMBOL_ROWS
+        children = self.tree.children.ravel()
         for start in range(0, len(paths), _STEP_WORDS):
-            places = np.arange(start, min(start + _STEP_WORDS, len(paths)))
+            step = slice(start, start + _STEP_WORDS)
+            path, by_word, by_symbol = paths[step], of_words[:, step], of_symbols[:, step]
+            places = np.arange(start, start + len(path))
             nodes, bits = np.full(len(places), self.tree.root), 0
             while len(places):
-                path = paths.take(places)
                 # Runs of one size share their nodes, so weights are keyed by the way to the node.
-                way = mix(path & (1 << bits) - 1 | 1 << bits)
-                features = of_words.take(places, axis=1) ^ way
-                rows = _hashed(features, _CONTEXTS * _SYMBOL_ROWS, word_rows)
+                way = path & (1 << bits) - 1 | 1 << bits
+                way = _MIXED[way.view(np.int64)] if 2 << bits <= len(_MIXED) else mix(way)
+                rows = _hashed(by_word ^ way, _CONTEXTS * _SYMBOL_ROWS, word_rows)
                 if bits < SYMBOL_LEVELS * DIGIT_BITS:
-                    rows += _hashed(of_symbols.take(places, axis=1) ^ way, 0, _SYMBOL_ROWS)
+                    rows += _hashed(by_symbol ^ way, 0, _SYMBOL_ROWS)
                 target = (path >> bits & BRANCHES - 1).view(np.int64)
                 yield places, rows, nodes, target
-                nodes = self.tree.children.take(BRANCHES * nodes + target)
-                inner = np.flatnonzero(nodes != LEAF)
-                places, nodes, bits = places[inner], nodes[inner], bits + DIGIT_BITS
-
+                nodes, bits = children[BRANCHES * nodes + target].astype(int), bits + DIGIT_BITS
+                # Every word passes all the levels that choose its symbol.
+                if bits >= SYMBOL_LEVELS * DIGIT_BITS:
+                    (inner,) = (nodes != LEAF).nonzero()
+                    places, path, nodes = places[inner], path[inner], nodes[inner]
+                    by_word = by_word.take(inner, axis=1)
 
-def _contexts(values: Ragged) -> np.ndarray:
-    """The 64-bit hashes of the bigram, trigram and skip-gram context of each value."""
-    last = values.like(mix(values.values)).previous(0)
-    near, far = last.values, last.previous(0).values
-    return np.stack([near, far * GOLDEN + near, far])
 
+class _Rooms:
+    """Arrays that every step fills anew, and that so stay in the processor's cache."""
 
-def _hashed(features: np.ndarray, first: int, size: int) -> list[np.ndarray]:
-    """The rows of each kind of feature, in tables of ``size`` rows from row ``first`` on."""
-    rows = ((features * GOLDEN >> 32) * size >> 32).view(np.int64)
-    return [own + (first + table * size) for table, own in enumerate(rows)]
+    def __init__(self):
+        self.odds, self.sums, self.spare, cells = map(_aligned_rows, [_STEP_WORDS] * 4)
+        self.cells = cells.view(_PAIR_CELLS.dtype)
 
 
-def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, and the sum of the errors for each."""
-    place, touched = pd.factorize(rows)
-    sums = np.zeros((len(touched), BRANCHES), np.float32)
-    # Read as complex numbers, the errors are added two at a time.
-    cells = _PAIR_CELLS.take(place, axis=0).ravel()
-    np.add.at(sums.view(np.complex64).ravel(), cells, errors.view(np.complex64).ravel())
-    return touched, sums
+def _contexts(hashes: Ragged) -> np.ndarray:
+    """The 64-bit hashes of the bigram, trigram and skip-gram context of each hashed value."""
+    near, both, far = contexts = np.empty((_CONTEXTS, len(hashes.values)), np.uint64)
+    starts = hashes.offsets[:-1][hashes.lengths > 0]
+    for earlier, later in (near, hashes.values), (far, near):
+        earlier[1:] = later[:-1]
+        earlier[starts] = 0
+    np.multiply(far, GOLDEN, out=both)
+    both += near
+    return contexts
 
 
-def _whole_rows(matrix: np.ndarray) -> np.ndarray:
-    """A view with one item per row, so that NumPy copies rows in one piece."""
-    return matrix.view(f"V{BRANCHES * matrix.itemsize}")
+def _hashed(features: np.ndarray, first: int, size: int) -> list[np.ndarray]:
+    """Turn each kind of feature into its rows, in tables of ``size`` rows from row ``first`` on."""
+    features *= GOLDEN
+    features >>= 32
+    features *= size
+    features >>= 32
+    return [own + (first + table * size) for table, own in enumerate(features.view(np.int64))]
+
+
+def _sum_by_row(
+    rows: np.ndarray, errors: np.ndarray, slots: np.ndarray, rooms: _Rooms
+) -> tuple[np.ndarray, np.ndarray]:
+    """The place at which each distinct row occurs first, and the sum of the errors for each.
+
+    Most rows occur once in a step, so each starts as its first error and only repeats are added.
+    The items of ``slots`` that ``rows`` name are overwritten.
+    """
+    places = _PLACES[: len(rows)]
+    # Of several assignments to one slot the last one stays, which here is the first place.
+    slots[rows[::-1]] = places[::-1]
+    first = slots[rows]
+    is_first = first == places
+    (firsts,), (repeats,) = is_first.nonzero(), (~is_first).nonzero()
+    sums = _take(errors, firsts, rooms.sums)
+    if len(repeats):
+        numbers = np.empty_like(places)
+        numbers[firsts] = _PLACES[: len(firsts)]
+        # Read as complex numbers, the errors are added two at a time.
+        cells = _take(_PAIR_CELLS, numbers.take(first[repeats]), rooms.cells)
+        further = _take(errors, repeats, rooms.spare).view(np.complex64)
+        np.add.at(sums.view(np.complex64).ravel(), cells.ravel(), further.ravel())
+    return firsts, sums
+
+
+def _for_each_branch(factors: np.ndarray) -> np.ndarray:
+    """Each factor as a whole row. NumPy is slower at broadcasting over such short rows."""
+    return factors.repeat(BRANCHES).reshape(-1, BRANCHES)
+
+
+def _take(matrix: np.ndarray, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Copy rows that are known to exist. In its default mode NumPy would go through a buffer."""
+    return matrix.take(rows, axis=0, out=room[: len(rows)], mode="clip")
+
+
+def _aligned_rows(count: int) -> np.ndarray:
+    """An unfilled matrix with a column per branch, each row of which starts a cache line."""
+    room = np.empty((count + 1) * BRANCHES, np.float32)
+    start = -room.ctypes.data % _WHOLE_ROW.itemsize // room.itemsize
+    return room[start : start + count * BRANCHES].reshape(count, BRANCHES)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 
@@ -21,6 +21,7 @@ BRANCHES = 1 << DIGIT_BITS
 SYMBOL_LEVELS = 2
 SYMBOLS = BRANCHES**SYMBOL_LEVELS
 LEAF = -1
+_LISTED_WORDS = 1 << 18
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,10 +88,18 @@ class WordTree:
         return len(self.children) - 1
 
     def runs(self, words: np.ndarray) -> np.ndarray:
-        """The run of each word."""
-        return np.searchsorted(self.starts, words, "right") - 1
+        """The run of each word. Those of the first words are listed, the others searched for."""
+        runs = self._listed_runs.take(words, mode="clip").astype(np.int64)
+        others = np.flatnonzero(words >= _LISTED_WORDS)
+        runs[others] = np.searchsorted(self.starts, words[others], "right") - 1
+        return runs
 
     def paths(self, words: np.ndarray, runs: np.ndarray) -> np.ndarray:
         """The branches from the root to each word, the first one in the lowest bits."""
         places = (words - self.starts[runs]).astype(np.uint64)
         return self.prefixes[runs] | places << self.prefix_bits[runs]
+
+    @cached_property
+    def _listed_runs(self) -> np.ndarray:
+        sizes = np.diff(np.minimum(self.starts, _LISTED_WORDS), append=_LISTED_WORDS)
+        return np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
