@@ -30,6 +30,7 @@ from tillhouse.model import (
     PAYMENT_COLUMNS,
     REPRICINGS,
 )
+from tillhouse.operators.bitmaps import Sieve
 from tillhouse.operators.layout import MEGABYTE, gather_for_write, input_bytes, sortable_tasks
 from tillhouse.operators.merge import OLD_UNIT, Merge, compare_rows, look_up, union_all
 from tillhouse.operators.numbering import assign_surrogate_keys, greatest_key
@@ -102,10 +103,12 @@ def load_fact(
             rows = [extract.rows for extract in extracts.values()]
             changed, last_key = PaymentFeeds(*rows, feeds.quotes), _last_key(lake, marks.load_key)
             ids = None if _is_bulk(extracts, last_key) else staging.freeze(_ids_of(rows))
+            sieve = _sieve_of(lake, extracts, staging) if ids is None else None
             details = changed.details
             # From the beginning, the extract has all the details that there are.
             if marks[CONTROL_NAMES[-1]] > BEGINNING and not options.changed_details_only:
-                details = _of_ids(loadable(feeds.details), ids)
+                details = loadable(feeds.details)
+                details = sieve.sift(details) if sieve else _of_ids(details, ids)
             changes = _stage_changes(
                 lake, changed, details, ids, marks.load_key, last_key, staging, options.log_changes
             )
@@ -206,6 +209,14 @@ def _of_ids(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
     return rows if ids is None else rows.join(ids, _ID, "left_semi")
 
 
+def _sieve_of(lake: Lake, extracts: Mapping[str, Extract], staging: Staging) -> Sieve | None:
+    """What keeps the history of unchanged payments out of the joins, once there is much of it."""
+    if input_bytes(lake.table(FACT).read()) < MIN_BYTES_JOINED_BY_KEY:
+        return None
+    ids = union_all(extract.rows.select(_ID) for extract in extracts.values())
+    return Sieve(ids, sum(extract.count for extract in extracts.values()), staging)
+
+
 def _is_bulk(extracts: Mapping[str, Extract], last_key: int) -> bool:
     """Keys are given without gaps, so the last one tells how large the fact is at most."""
     return sum(extract.count for extract in extracts.values()) > BULK_SHARE * last_key

@@ -1,10 +1,15 @@
-"""Sets of surrogate keys as bitmaps, which take one bit for each key of the range they cover."""
+"""Sets of keys as bitmaps, which fit into a broadcast when the keys themselves would not."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.staging import Staging
+
+SIEVE_BITS_PER_KEY, MAX_SIEVE_BITS = 8, 1 << 28
+_PAGE_BITS = 1 << 15
+
 
 def without_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The ``rows`` whose whole number in ``column`` is not among ``keys``: an exact anti join.
@@ -23,3 +28,30 @@ def without_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     )
     paged = rows.join(F.broadcast(pages), page == F.col("_page"), "left")
     return paged.where(f"nvl(bit_get(_words[{word}], {bit}), 0) = 0").select(rows.columns)
+
+
+class Sieve:
+    """The hashes of about ``count`` keys as a staged bitmap, to thin a table out before a join.
+
+    Every row with one of the keys passes, and so do a few others, which the join then drops. Once
+    the bitmap has its greatest size, further keys only let more of those others pass.
+    """
+
+    def __init__(self, keys: DataFrame, count: int, staging: Staging):
+        size = min(max(SIEVE_BITS_PER_KEY * count, _PAGE_BITS), MAX_SIEVE_BITS)
+        slot = F.pmod(F.xxhash64(*keys.columns), F.lit(size)) + 1
+        self._page, self._bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+        pages = keys.select(self._page.alias("_page"), self._bit.alias("_bit")).groupBy("_page")
+        pages = pages.agg(F.bitmap_construct_agg("_bit").alias("_bytes"))
+        # An array is read in place, whereas a binary page would be copied for every row.
+        word = "bigint(conv(hex(substring(_bytes, 8 * at + 1, 8)), 16, -10))"
+        words = f"transform(sequence(0, {_PAGE_BITS // 64 - 1}), at -> {word}) AS _words"
+        self._pages = staging.freeze(pages.selectExpr("_page", words))
+
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that may have one of the keys. They aren't shuffled."""
+        word = F.col("_words")[F.shiftright(self._bit, 6).cast("int")]
+        # The first byte of a word is its highest.
+        bit = self._bit.bitwiseAND(63).bitwiseXOR(56).cast("int")
+        is_marked = (self._page == F.col("_page")) & (F.bit_get(word, bit) == 1)
+        return rows.join(F.broadcast(self._pages), is_marked, "left_semi")
