@@ -4,10 +4,10 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import detail, feeds, payment, physical_plan, rows, shuffles
+from tests.support import detail, feeds, payment, physical_plan, rows, shuffles, written_plans
 from tillhouse.jobs import fact_load
 from tillhouse.jobs.fact_load import LoadOptions, load_fact
-from tillhouse.model import FACT
+from tillhouse.model import FACT, FACT_REJECTS
 from tillhouse.operators import bitmaps
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -52,3 +52,14 @@ def test_the_details_of_unchanged_payments_stay_out_of_the_join(spark, lake):
     details, _ = second_load(spark, lake)
     assert details == {"T1", "T2", "new"}
     assert rebuilt(lake) == [("T1", 7, 1), ("T2", 100, 5), ("new", 100, 1)]
+
+
+def test_a_first_load_shuffles_each_feed_once_and_still_finds_orphans(spark, lake):
+    details = [detail("paid", fee=2, version=3), detail("paid"), detail("orphan"), detail(None)]
+    with written_plans("action") as plans:
+        load_fact(lake, feeds(spark, [payment("paid")], [payment("bare")], details * 2), "run-1")
+    assert [plan.count("FileScan") for plan in plans] == [3]
+    fees = rows(lake.table(FACT).read(), "transaction_id", "in_fee")
+    assert fees == [("bare", None), ("paid", 2)]
+    rejects = rows(lake.table(FACT_REJECTS).read(), "transaction_id", "reason")
+    assert rejects == [("orphan", "orphan_detail"), (None, "null_id"), (None, "null_id")]

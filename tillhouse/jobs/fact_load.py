@@ -246,8 +246,9 @@ def _stage_changes(
         with sortable_tasks(found):
             found = staging.freeze(found)
         without_payment = found if found.count() <= MAX_BROADCAST_IDS else None
-    changes = without_unused_times(plan_changes(changed, details, stored, without_payment))
-    changes = gather_for_write(changes, FACT.by_day)
+    is_first = details is changed.details and not fact.has_data()
+    changes = plan_changes(changed, details, stored, without_payment, is_first)
+    changes = gather_for_write(without_unused_times(changes), FACT.by_day)
     with sortable_tasks(changes):
         changes, last_key = assign_surrogate_keys(
             changes, _SURROGATE_KEY, F.col("action") == "insert", last_key, staging, [FACT.by_day]

@@ -101,6 +101,7 @@ def plan_changes(
     details: DataFrame,
     stored: DataFrame,
     without_payment: DataFrame | None = None,
+    is_first: bool = False,
 ) -> DataFrame:
     """Rebuild each id that occurs in ``changed`` and decide what becomes of it: one row per id.
 
@@ -114,6 +115,9 @@ def plan_changes(
 
     A caller who has found ``ids_without_payment`` few enough to broadcast may pass them. The other
     stored rows then go through the join with their keys and old values alone.
+
+    ``is_first`` says that nothing is stored and that all ``details`` are changed ones. They then
+    bring their own ids into the join, and so are shuffled only once.
     """
     is_needed, stand_ins = "true", changed.details.select("transaction_id")
     if without_payment is not None:
@@ -122,10 +126,10 @@ def plan_changes(
         needed = F.broadcast(without_payment.select(id_hash.alias("_needed")).distinct())
         stored = stored.join(needed, id_hash == F.col("_needed"), "left")
         is_needed, stand_ins = "_needed IS NOT NULL", without_payment
+    versions = payment_versions(changed.card, changed.account)
     # A changed detail stands in as an empty version of its payment, which any real version beats.
-    versions = payment_versions(changed.card, changed.account).unionByName(
-        stand_ins, allowMissingColumns=True
-    )
+    if not is_first:
+        versions = versions.unionByName(stand_ins, allowMissingColumns=True)
     payment = f"struct({', '.join(_PAYMENT_VALUES)})"
     extracted = latest_payments(versions).selectExpr(
         "transaction_id", f"if(transaction_source IS NULL, NULL, {payment}) AS extracted"
@@ -140,7 +144,7 @@ def plan_changes(
     )
     rebuilt = (
         extracted.join(stored, "transaction_id", "left")
-        .join(latest_details(details), "transaction_id", "left")
+        .join(latest_details(details), "transaction_id", "full" if is_first else "left")
         .selectExpr("*", "coalesce(extracted, stored) AS payment")
         .selectExpr("*", "payment.*")
     )
