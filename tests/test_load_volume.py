@@ -63,3 +63,9 @@ def test_a_first_load_shuffles_each_feed_once_and_still_finds_orphans(spark, lak
     assert fees == [("bare", None), ("paid", 2)]
     rejects = rows(lake.table(FACT_REJECTS).read(), "transaction_id", "reason")
     assert rejects == [("orphan", "orphan_detail"), (None, "null_id"), (None, "null_id")]
+
+
+def test_unchanged_stored_payments_stay_out_of_the_join(spark, lake):
+    _, stored = second_load(spark, lake, LoadOptions(changed_details_only=True))
+    assert stored == {"T1", "T2"}
+    assert rebuilt(lake) == [("T1", 7, None), ("T2", 100, 5), ("new", 100, None)]

@@ -110,7 +110,15 @@ def load_fact(
                 details = loadable(feeds.details)
                 details = sieve.sift(details) if sieve else _of_ids(details, ids)
             changes = _stage_changes(
-                lake, changed, details, ids, marks.load_key, last_key, staging, options.log_changes
+                lake,
+                changed,
+                details,
+                ids,
+                marks.load_key,
+                last_key,
+                staging,
+                options.log_changes,
+                sieve,
             )
             if options.log_changes:
                 _store_log(lake, FACT_CHANGES, change_log(changes), marks.load_key, run, staging)
@@ -231,6 +239,7 @@ def _stage_changes(
     last_key: int,
     staging: Staging,
     with_old_amounts: bool = False,
+    sieve: Sieve | None = None,
 ) -> DataFrame:
     """The staged change to each id, with new surrogate keys for inserts. No ``ids`` means all.
 
@@ -238,6 +247,8 @@ def _stage_changes(
     """
     fact = lake.table(FACT)
     stored = fact.read() if ids is None else look_up(fact, ids)
+    if sieve:
+        stored = sieve.sift(stored)
     if not with_old_amounts:
         stored = stored.withColumn("amount_usd", F.lit(None).cast(FACT.field("amount_usd").type))
     without_payment = None
