@@ -165,6 +165,9 @@ def fit_likelihood(
         for share in range(syncs):
             found = model._look_up(rows.where(F.col("share") == share), tasks)
             maxent = _train(maxent, found.coalesce(learners))
+            # The allocators would otherwise keep the room that the collected updates took.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
     return replace(model, maxent=maxent)
 
 
@@ -244,7 +247,7 @@ def _partial_counts(parts: Slices) -> Iterator[Columns]:
 
 
 def _train(start: MaxEnt, rows: DataFrame) -> MaxEnt:
-    """Average the weights that the tasks learn, each in proportion to its tokens."""
+    """Move ``start``, in place, to the mean of what the tasks learn, weighted by their tokens."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         model = start.working_copy()
@@ -265,14 +268,13 @@ def _train(start: MaxEnt, rows: DataFrame) -> MaxEnt:
     updates = map_batches(rows, learn, schema).withColumn("team", team)
     for keys in (["block", "team"], ["block"]):
         updates = map_batches(updates.repartition(*keys), add_up, schema)
-    weights = start.weights.copy()
     # Each block comes once by now, so taking them batch by batch spares a copy of the table.
     for batch in updates.toArrow().to_batches():
         for block, (tokens, change) in _sum_updates([batch]).items():
-            weights.reshape(_WEIGHT_BLOCKS, -1)[block] += change / tokens
+            start.weights.reshape(_WEIGHT_BLOCKS, -1)[block] += change / tokens
     # Otherwise this step's shuffle files would stay until the JVM happens to collect garbage.
     updates._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
-    return replace(start, weights=weights)
+    return start
 
 
 def _update(block: int, tokens: int, change: np.ndarray) -> Columns:
